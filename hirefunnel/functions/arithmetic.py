@@ -1,15 +1,9 @@
-"""Sums and averages of money."""
+"""Exact arithmetic on money."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def sum_where(condition: Column, amount: Column | str) -> Column:
-    """The sum of `amount` over a group's rows that meet the condition, 0 if there are none."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
-
-
 def mean_to_cents(total: str, count: str) -> Column:
     """`total / count` to two decimals, halves away from zero; null if the count is 0.
 

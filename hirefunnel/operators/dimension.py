@@ -20,6 +20,7 @@ def with_owner(rows: DataFrame, jobs: DataFrame) -> DataFrame:
 def with_listed_companies(rows: DataFrame, jobs: DataFrame) -> DataFrame:
     """Add company_id as the warehouse loads do: one copy of the row for each dimension row of its job.
 
-    The dimension's campaign and group are left out, because the ones that the event reported count.
+    The dimension's campaign and group are left out, because the ones that the event reported count. Spark broadcasts
+    the dimension while it is small; beyond that both sides are shuffled, and adaptive execution splits a hot job.
     """
     return rows.join(jobs.select("job_id", "company_id"), "job_id", "left")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from hirefunnel.functions.arithmetic import mean_to_cents
 from hirefunnel.functions.clock import utc_date, utc_hour
-from hirefunnel.operators.dimension import with_listed_companies, with_owner
+from hirefunnel.operators.dimension import job_owners, with_listed_companies
 from hirefunnel.operators.events import fill_unknown, job_events
 from hirefunnel.operators.grouping import sums
+from hirefunnel.operators.joins import lookup_join
 from hirefunnel.schemas import FACT, FACT_COUNTS, FUNNEL_COUNTS, GRAIN, MEASURED_KINDS, conform
 
 # The name of the event store that facts carry in `sources` unless the caller gives another.
@@ -86,7 +87,7 @@ def hourly_facts(events: DataFrame, jobs: DataFrame, stamp: datetime | None, sou
 
 def funnel_by_grain(events: DataFrame, jobs: DataFrame) -> DataFrame:
     """The funnel with exactly one row per grain and with bid and spend from clicks only, so that it sums safely."""
-    return with_owner(tally(events.where("ts IS NOT NULL")), jobs).select(
+    return lookup_join(tally(events.where("ts IS NOT NULL")), job_owners(jobs), ["job_id"], "left").select(
         *GRAIN,
         mean_to_cents("click_bids", "clicks").alias("bid_set"),
         F.col("click_bids").alias("spend_hour"),

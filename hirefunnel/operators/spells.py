@@ -22,21 +22,13 @@ def spell_pieces(rows: DataFrame, keys: Sequence[str], time: str, gap_seconds: i
     )
 
 
-def with_spell_number(pieces: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
-    """Add `spell`, which is the same for a key's pieces that overlap or are at most the gap apart."""
+def unite_spells(pieces: DataFrame, keys: Sequence[str], gap_seconds: int, *totals: str) -> DataFrame:
+    """Unite a key's pieces, or earlier spells, that overlap or are at most the gap apart, and sum the `totals`."""
     along = Window.partitionBy(*keys).orderBy("first_event", "last_event")
     reached = F.max("last_event").over(along.rowsBetween(Window.unboundedPreceding, -1))
     return (
         pieces.withColumn("opens", micros_between(reached, "first_event") > gap_seconds * MICROS)
         .withColumn("spell", F.count_if("opens").over(along))
-        .drop("opens")
-    )
-
-
-def unite_spells(pieces: DataFrame, keys: Sequence[str], gap_seconds: int, *totals: str) -> DataFrame:
-    """Unite pieces, or earlier spells and new pieces, into whole spells and sum the columns `totals`."""
-    return (
-        with_spell_number(pieces, keys, gap_seconds)
         .groupBy(*keys, "spell")
         .agg(F.min("first_event").alias("first_event"), F.max("last_event").alias("last_event"), *sums(*totals))
         .drop("spell")

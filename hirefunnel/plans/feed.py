@@ -1,6 +1,6 @@
 """Publishing events to the topic: from the polled feed's responses, or from the stored history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirefunnel.functions.json_text import array_items
@@ -11,9 +11,12 @@ from hirefunnel.schemas import API_RESPONSE
 from hirefunnel.session import materialize
 from hirefunnel.sources.protocols import EventStore, Topic, Warehouse
 from hirefunnel.sources.stored import StoredTable
-from hirefunnel.streaming.ingest import QUARANTINED_MESSAGE, ingest
+from hirefunnel.streaming.ingest import ingest
 
-SKIPPED_RESPONSE = {**API_RESPONSE, "reason": "string"}
+
+def skipped_responses(spark: SparkSession, state_dir: str) -> StoredTable:
+    """Where the responses that published nothing are recorded, with the reason."""
+    return StoredTable(spark, f"{state_dir}/skipped", {**API_RESPONSE, "reason": "string"})
 
 
 def publish_feed(responses: DataFrame, topic: Topic, skipped: StoredTable) -> None:
@@ -58,8 +61,6 @@ def run_feed_chain(
 
     `state_dir` receives the ingest's progress, the skipped responses and the quarantined messages.
     """
-    spark = responses.sparkSession
-    publish_feed(responses, topic, StoredTable(spark, f"{state_dir}/skipped", SKIPPED_RESPONSE))
-    quarantine = StoredTable(spark, f"{state_dir}/quarantine", QUARANTINED_MESSAGE)
-    ingest(topic.stream(), events, quarantine, state_dir).awaitTermination()
+    publish_feed(responses, topic, skipped_responses(responses.sparkSession, state_dir))
+    ingest(topic.stream(), events, state_dir).awaitTermination()
     return poll(events.read(), jobs, warehouse, source)

@@ -30,7 +30,8 @@ def load_all(events: DataFrame, jobs: DataFrame, warehouse: Warehouse, source: s
     """Append facts for the whole event history, events without a time included."""
     high = newest_time(events, "ts")
     seen = events.where(F.col("ts").isNull() | (F.col("ts") <= F.lit(high)))
-    return Load(None, high, warehouse.load(hourly_facts(seen, jobs, high, source), high))
+    mark = max(filter(None, [high, warehouse.mark()]), default=None)
+    return Load(None, high, warehouse.load(hourly_facts(seen, jobs, high, source), mark))
 
 
 def poll(events: DataFrame, jobs: DataFrame, warehouse: Warehouse, source: str = DEFAULT_SOURCE) -> Load | None:

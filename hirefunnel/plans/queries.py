@@ -4,6 +4,7 @@ Each function runs its job against new tables in the shared folder, never change
 stored, read back.
 """
 
+import uuid
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from hirefunnel.plans import event_upkeep, fact_upkeep, feed, loads
 from hirefunnel.plans.synthetic import sample_events
 from hirefunnel.schemas import EVENT, FACT, JOB
 from hirefunnel.session import materialize, work_folder
-from hirefunnel.sources.database import DatabaseFactTable, DatabaseTable, session_database, unique_table_name
+from hirefunnel.sources.database import DatabaseFactTable, DatabaseTable, configured_database, embedded_database
 from hirefunnel.sources.datasets import as_job_dimension, read_dataset, read_jobs
 from hirefunnel.sources.event_table import EventTable
 from hirefunnel.sources.stored import FactTable, StoredTable
@@ -62,10 +63,14 @@ def load_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write facts and jobs to new tables in the session's database, and read the facts back with `job_listed`."""
-    database = session_database(spark)
-    job_table = DatabaseTable(spark, database, unique_table_name("job"), JOB, split_by="id")
-    fact_table = DatabaseFactTable(spark, database, unique_table_name("facts"))
+    """Write facts and jobs to new tables in a database, and read the facts back with whether their job is listed.
+
+    The database is the one in the session's settings, or else an embedded one.
+    """
+    database = configured_database(spark) or embedded_database(spark, work_folder(spark, "database"))
+    run = uuid.uuid4().hex[:16]
+    job_table = DatabaseTable(spark, database, f"job_{run}", JOB, split_by="id")
+    fact_table = DatabaseFactTable(spark, database, f"facts_{run}")
     job_table.append(read_dataset(spark, data_dir, "job"))
     fact_table.append(read_dataset(spark, data_dir, "warehouse_facts"))
     listed = materialize(as_job_dimension(job_table.read()).select("job_id", F.lit(True).alias("listed")).distinct())
@@ -77,8 +82,7 @@ def api_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the first item of every feed response to a topic, and read the messages back."""
     folder = work_folder(spark, "feed")
     topic = FolderTopic(spark, f"{folder}/topic")
-    skipped = StoredTable(spark, f"{folder}/skipped", feed.SKIPPED_RESPONSE)
-    feed.publish_feed(read_dataset(spark, data_dir, "api_responses"), topic, skipped)
+    feed.publish_feed(read_dataset(spark, data_dir, "api_responses"), topic, feed.skipped_responses(spark, folder))
     return _decoded(topic).selectExpr("msg_offset AS response_id", "create_time", "message")
 
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from hirefunnel.functions.clock import DAY, MICROS, micros_between
 from hirefunnel.operators.events import click_spend, dated_events, is_kind, kind_counts
+from hirefunnel.operators.grouping import sums
 from hirefunnel.operators.joins import lookup_join
-from hirefunnel.operators.ordered import latest, total, with_preceding
+from hirefunnel.operators.ordered import Fold, latest, total, with_preceding
 from hirefunnel.session import materialize
 
-# What happens at a point of the time line, in the order that applies at equal times.
-_CLICK_OPENS, _APPLICATION, _CLICK_EXPIRES = 0, 1, 2
+# The points of an application's look-back and the clicks between them, in the order that applies at equal times.
+_LOOK_BACK_STARTS, _CLICK, _APPLICATION = -1, 0, 1
 
 
 def last_click(events: DataFrame, within_seconds: int = DAY) -> DataFrame:
@@ -33,42 +34,45 @@ def last_click(events: DataFrame, within_seconds: int = DAY) -> DataFrame:
 
 
 def shared_credit(events: DataFrame, within_seconds: int = DAY) -> DataFrame:
-    """Per publisher, the applications it reports against those it earns when all recent clicks on a job share each one.
+    """Per publisher, the applications it reports against those it earns if a job's recent clicks share each one.
 
-    A first pass counts the clicks that are open at each application, which gives the share of each. A second pass adds
-    the shares up along the job's time line; a click earns what that sum gains between its opening and its expiry.
-    Shares are decimals, so that the two readings cancel exactly.
+    A first pass reads a running count of clicks at both ends of each application's look-back, which gives one click's
+    share. A second pass adds that share where the look-back starts and takes it off where it ends, so the running sum
+    at a click is all that it earns. Shares are decimals, so that they cancel exactly.
     """
-    points = (
+    instants = materialize(
         dated_events(events, "click", "conversion")
-        .groupBy("job_id", F.unix_micros("ts").alias("time"), "publisher_id", is_kind("click").alias("is_click"))
-        .agg(F.count("*").alias("events"))
-        .selectExpr("*", f"explode(IF(is_click, array({_CLICK_OPENS}, {_CLICK_EXPIRES}), array({_APPLICATION}))) AS step")
-        .selectExpr(
-            "job_id",
-            f"IF(step = {_CLICK_EXPIRES}, time + {within_seconds * MICROS}, time) AS time",
-            "step",
-            "publisher_id",
-            f"CASE step WHEN {_CLICK_OPENS} THEN events WHEN {_CLICK_EXPIRES} THEN -events ELSE 0 END AS opened",
-            "IF(is_click, 0, events) AS applications",
+        .groupBy("job_id", F.unix_micros("ts").alias("time"), "publisher_id")
+        .agg(*kind_counts("click", "conversion"))
+    )
+    clicks = instants.where("clicks > 0").selectExpr("job_id", "time", f"{_CLICK} AS point", "publisher_id", "clicks")
+
+    def time_line(applications: DataFrame, **running: Fold) -> DataFrame:
+        ends = applications.selectExpr(
+            "* EXCEPT (time)",
+            f"stack(2, time - {within_seconds * MICROS}, {_LOOK_BACK_STARTS}, time, {_APPLICATION}) AS (time, point)",
         )
+        points = clicks.unionByName(ends, allowMissingColumns=True)
+        return with_preceding(points, ["job_id"], ["time", "point", "publisher_id"], **running)
+
+    applications = instants.where("conversions > 0").selectExpr("* EXCEPT (clicks)", "time AS applied_at")
+    shares = materialize(
+        time_line(applications, clicks_before=total(F.col("clicks")))
+        .where(f"point <> {_CLICK}")
+        .groupBy("job_id", F.col("applied_at").alias("time"), "publisher_id", "conversions")
+        .agg(F.expr("CAST(try_divide(conversions, sum(point * clicks_before)) AS decimal(28, 18)) AS share"))
     )
-    order = ["time", "step", "publisher_id"]
-    shares = with_preceding(points, ["job_id"], order, open_clicks=total(F.col("opened"))).selectExpr(
-        "* EXCEPT (open_clicks)",
-        "CAST(try_divide(nullif(applications, 0), open_clicks) AS decimal(28, 18)) AS share",
+    earned = (
+        time_line(shares.where("share IS NOT NULL"), per_click=total(F.expr(f"IF(point = {_APPLICATION}, -share, share)")))
+        .where(f"point = {_CLICK}")
+        .selectExpr("publisher_id", "clicks", "0 AS conversions", "clicks * double(per_click) AS credit")
     )
+    reported = shares.selectExpr("publisher_id", "0 AS clicks", "conversions", "IF(share IS NULL, conversions, 0) AS credit")
     return (
-        with_preceding(shares, ["job_id"], order, earned=total(F.col("share")))
+        earned.unionByName(reported)
         .groupBy("publisher_id")
-        .agg(
-            F.expr("sum(greatest(opened, 0)) AS clicks"),
-            F.expr("sum(applications) AS reported_conversions"),
-            F.expr(
-                "double(sum(CAST(earned AS decimal(28, 18)) * CAST(-opened AS decimal(13))))"
-                " + sum(IF(share IS NULL, applications, 0)) AS credited_conversions"
-            ),
-        )
+        .agg(*sums("clicks", "conversions", "credit"))
+        .withColumnsRenamed({"conversions": "reported_conversions", "credit": "credited_conversions"})
     )
 
 

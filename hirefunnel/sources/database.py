@@ -5,10 +5,10 @@ and loses an hour when the clocks change. So times cross the connection as UTC t
 databases such as MySQL also convert it to and from an existing DATETIME column.
 """
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -16,13 +16,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from hirefunnel.functions.clock import from_utc_text, utc_text
 from hirefunnel.schemas import FACT, Schema, conform, ddl
-from hirefunnel.session import materialize
+from hirefunnel.session import materialize, settings_under
 
 JDBC_SETTINGS = "spark.hirefunnel.jdbc."
 
-# Derby ships with Spark. In memory it needs no server, but only the process that opened it can see it.
-_EMBEDDED_URL = "jdbc:derby:memory:hirefunnel;create=true"
-
 # SQLSTATE codes for a table that does not exist, in MySQL, PostgreSQL and Derby.
 _NO_SUCH_TABLE = ("42S02", "42P01", "42X05")
 
@@ -45,25 +42,18 @@ class Database:
         return f"`{name}`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else f'"{name}"'
 
 
-def session_database(spark: SparkSession) -> Database:
-    """The database named by the session's `spark.hirefunnel.jdbc.*` settings: `url`, `user`, `password` and so on.
-
-    A session that runs in a single process may go without them and gets an embedded database.
-    """
-    settings = {
-        name.removeprefix(JDBC_SETTINGS): value
-        for name, value in spark.conf.getAll.items()
-        if name.startswith(JDBC_SETTINGS)
-    }
-    if "url" in settings:
-        return Database(settings.pop("url"), settings)
-    if spark.sparkContext.master.split("[")[0] != "local":
-        raise RuntimeError(f"Set {JDBC_SETTINGS}url to a database that all executors can reach")
-    return Database(_EMBEDDED_URL)
+def configured_database(spark: SparkSession) -> Database | None:
+    """The database named by the session's `spark.hirefunnel.jdbc.*` settings (`url`, `user`, `password`...), if any."""
+    settings = settings_under(spark, JDBC_SETTINGS)
+    return Database(settings.pop("url"), settings) if "url" in settings else None
 
 
-def unique_table_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:16]}"
+def embedded_database(spark: SparkSession, path: str) -> Database:
+    """A Derby database in a local folder. It needs no server, but only one process can open it, so not a cluster."""
+    location = urlparse(str(path))
+    if spark.sparkContext.master.split("[")[0] != "local" or location.scheme not in ("", "file"):
+        raise RuntimeError(f"Set {JDBC_SETTINGS}url to a database that all executors can reach")
+    return Database(f"jdbc:derby:{location.path};create=true")
 
 
 class DatabaseTable:

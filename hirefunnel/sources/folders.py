@@ -14,6 +14,9 @@ class Folder:
         self._root = self._new_path(path)
         self._fs = self._root.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._root)
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
@@ -22,6 +25,11 @@ class Folder:
         found = self._fs.globStatus(self._path(pattern)) or []
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
+    def last(self, pattern: str) -> str | None:
+        """The file name that sorts last among the matches, without fetching the others."""
+        found = self._fs.globStatus(self._path(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

@@ -4,15 +4,18 @@ import math
 from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirefunnel.schemas import ddl
-from hirefunnel.sources.datasets import DATASETS, dataset_path, read_dataset
+from hirefunnel.sources.datasets import dataset_path, read_dataset
+from hirefunnel.sources.folders import Folder
 
 DEFAULT_BATCHES = 3
 
+# Below this many rows, opening another file costs more than reading it in parallel saves.
+_LEAST_ROWS_PER_FILE = 5_000
+
 
 def stream_dataset(
     spark: SparkSession, data_dir: str, name: str, staging_dir: str, batches: int = DEFAULT_BATCHES
@@ -20,16 +23,17 @@ def stream_dataset(
     """A table of the data folder as a stream of about this many batches, in no promised order.
 
     Batches are made of whole files. A table with enough of them is streamed where it lies; any other is first cut
-    into more files in `staging_dir`.
+    into more files in `staging_dir`, where a later call finds them again.
     """
     path, rows = dataset_path(data_dir, name), read_dataset(spark, data_dir, name)
-    schema = ddl(DATASETS[name])
     files = len(rows.inputFiles())
     if files < batches:
         path = staging_dir
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
-        files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max(1, round(files / batches))).parquet(path)
+        if not Folder(spark, path).exists("_SUCCESS"):
+            _in_small_files(rows, rows_per_batch=rows.count() / batches).parquet(path)
+        files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
+    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(files / batches))
+    return stream.parquet(path)
 
 
 def replay_by_arrival(
@@ -40,14 +44,22 @@ def replay_by_arrival(
     `start` starts the job so that it ends once it has caught up. It is called again after each delivery, and resumes
     from its own progress.
     """
-    fractions = [number / batches for number in range(1, batches)]
-    cuts = messages.agg(F.percentile_approx(F.unix_micros("arrived_at"), fractions)).first()[0] if fractions else None
+    arrival = F.unix_micros("arrived_at")
+    fractions = [(number + 1) / batches for number in range(batches)]
+    count, first, last, ends = messages.agg(
+        F.count("*"), F.min(arrival), F.max(arrival), F.percentile_approx(arrival, fractions)
+    ).first()
+    if not count:
+        return
     stream = messages.sparkSession.readStream.schema(messages.schema)
-    for after, until in pairwise([None, *sorted(set(cuts or [])), None]):
-        due = messages
-        if after is not None:
-            due = due.where(f"arrived_at > timestamp_micros({after})")
-        if until is not None:
-            due = due.where(f"arrived_at <= timestamp_micros({until})")
-        due.write.mode("append").parquet(inbox_dir)
+    for after, until in pairwise(sorted({first - 1, *ends, last})):
+        due = messages.where(f"arrived_at > timestamp_micros({after}) AND arrived_at <= timestamp_micros({until})")
+        _in_small_files(due, rows_per_batch=count / batches).mode("append").parquet(inbox_dir)
         start(stream.parquet(inbox_dir)).awaitTermination()
+
+
+def _in_small_files(rows: DataFrame, rows_per_batch: float) -> DataFrameWriter:
+    """A writer whose files are small enough for one batch to keep all cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files_per_batch = max(1, min(cores, rows_per_batch // _LEAST_ROWS_PER_FILE))
+    return rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch))

@@ -22,6 +22,8 @@ from hirefunnel.sources.folders import Folder
 
 Days = Iterable[date | str | None]
 
+COMMITS = "_commits"
+
 # Spark's folder name for the rows whose date is null.
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -53,6 +55,7 @@ class StoredTable:
         self.schema = schema
         self.by = by
         self._folder = Folder(spark, self.path)
+        self._commits = Folder(spark, f"{self.path}/{COMMITS}")
         self._known: _Commit | None = None
 
     @property
@@ -75,7 +78,7 @@ class StoredTable:
         return self._scan(self._folders_of(days))
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **progress: Any) -> DataFrame:
-        """Add rows and return them as stored. A batch that the table already holds adds nothing."""
+        """Add rows and return them as stored. A batch that the table already holds is not added again."""
         return self._scan(self._write(rows, [], batch, progress))
 
     def replace(self, rows: DataFrame, days: Days | None = None, batch: Batch | None = None, **progress: Any) -> None:
@@ -87,10 +90,12 @@ class StoredTable:
         days = None if days is None else list(days)
         self.replace(self.read(days), days)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, for a retention job to remove while nothing is running."""
-        written = self._folder.glob(self._write_pattern("*"))
-        return [f"{self.path}/{folder}" for folder in sorted(set(written) - set(self._latest().folders))]
+    def unused_paths(self) -> list[str]:
+        """Replaced or unfinished writes and old commits, for a retention job to remove while nothing is running."""
+        latest = self._latest()
+        present = {name for pattern in ("write=*", "*/write=*", f"{COMMITS}/*") for name in self._folder.glob(pattern)}
+        in_use = {*latest.folders, f"{COMMITS}/{_commit_name(latest.version)}"}
+        return [f"{self.path}/{name}" for name in sorted(present - in_use)]
 
     def _write(self, rows: DataFrame, replaced: list[str], batch: Batch | None, progress: dict) -> list[str]:
         base = self._latest()
@@ -105,7 +110,7 @@ class StoredTable:
             divided.write.mode("append").partitionBy(self.by, "write").parquet(self.path)
         else:
             rows.write.parquet(f"{self.path}/write={write_id}")
-        added = self._folder.glob(self._write_pattern(write_id))
+        added = self._folder.glob(f"*/write={write_id}" if self.by else f"write={write_id}")
         if batch:
             progress = {**progress, batch.query_id: {"batch": batch.number, "folders": added}}
         folders = sorted({*base.folders, *added} - set(replaced))
@@ -114,13 +119,11 @@ class StoredTable:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.range(0).selectExpr(*(f"CAST(NULL AS {t}) AS `{name}`" for name, t in self.schema.items()))
+            nulls = self.spark.range(1).selectExpr(*(f"NULL AS `{name}`" for name in self.schema))
+            return conform(nulls, self.schema).limit(0)
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
         return conform(reader.parquet(*(f"{self.path}/{folder}" for folder in folders)), self.schema)
 
-    def _write_pattern(self, write_id: str) -> str:
-        return f"{self.by}=*/write={write_id}" if self.by else f"write={write_id}"
-
     def _day_of(self, folder: str) -> str | None:
         day = folder.split("/")[0].removeprefix(f"{self.by}=")
         return day if self.by and day != _NO_DATE else None
@@ -133,13 +136,13 @@ class StoredTable:
         return [folder for folder in folders if self._day_of(folder) in wanted]
 
     def _latest(self) -> _Commit:
-        if self._known is None or self._folder.exists(_commit_name(self._known.version + 1)):
-            names = self._folder.glob("_commits/*.json")
-            self._known = _Commit(**json.loads(self._folder.read_text(names[-1]))) if names else _Commit(0, [], {})
+        if self._known is None or self._commits.exists(_commit_name(self._known.version + 1)):
+            newest = self._commits.last("*.json")
+            self._known = _Commit(**json.loads(self._commits.read_text(newest))) if newest else _Commit(0, [], {})
         return self._known
 
     def _publish(self, commit: _Commit) -> None:
-        self._folder.publish_text(_commit_name(commit.version), json.dumps(commit._asdict()))
+        self._commits.publish_text(_commit_name(commit.version), json.dumps(commit._asdict()))
         self._known = commit
 
 
@@ -195,7 +198,9 @@ class FactTable(StoredTable):
     def mark(self) -> datetime | None:
         """How far events have been loaded: as the last load recorded it, or else the newest stamp among the facts."""
         recorded = self.progress.get("mark")
-        return datetime.fromisoformat(recorded) if recorded else newest_time(self.read(), "latest_modified_time")
+        if recorded:
+            return datetime.fromisoformat(recorded)
+        return newest_time(self.read(), "latest_modified_time") if self.version else None
 
     def load(self, facts: DataFrame, mark: datetime | None) -> DataFrame:
         """Append the facts of one load and advance the mark in the same step. Returns the rows as stored."""
@@ -203,4 +208,4 @@ class FactTable(StoredTable):
 
 
 def _commit_name(version: int) -> str:
-    return f"_commits/{version:012d}.json"
+    return f"{version:012d}.json"

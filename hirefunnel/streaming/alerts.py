@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirefunnel.functions.clock import MINUTE, time_slot, utc_date
+from hirefunnel.functions.clock import MICROS, MINUTE, time_slot, utc_date
 from hirefunnel.operators.events import dated_events, is_kind
 from hirefunnel.operators.grouping import sums
 from hirefunnel.sources.stored import Batch, KeyedTable, StoredTable, days_of
@@ -20,6 +20,7 @@ BUDGET_ALERT = {
     "reached_at": "timestamp",
     "spend": "bigint",
 }
+_CAMPAIGN_DAY = ["campaign_id", "dates"]
 _INSTANT_SPEND = {"campaign_id": "bigint", "dates": "date", "ts": "timestamp", "spend": "bigint"}
 
 # A campaign's day is summed in slots of this length, so that no task has to sort all of its clicks.
@@ -47,13 +48,26 @@ def watch_budgets(
     interval_seconds: float | None = None,
     thresholds: Sequence[int] = BUDGET_THRESHOLDS,
 ) -> StreamingQuery:
-    """Keep one alert for each threshold that a campaign's running spend of a UTC day has reached, with the moment."""
+    """Keep one alert for each threshold that a campaign's running spend of a UTC day has reached, with the moment.
+
+    A batch has only those campaign days worked out again that it can still change. Once a campaign has passed every
+    threshold, as the busiest do early in the day, its later clicks are merely stored.
+    """
     spend = KeyedTable(alerts.spark, f"{state_dir}/spend", _INSTANT_SPEND, _add_instant_spend, by="dates")
 
     def check(clicks: DataFrame, batch: Batch) -> None:
         days = spend.upsert(_add_instant_spend(clicks), batch)
-        if days:
-            alerts.replace(first_crossings(spend.read(days), thresholds), days, batch)
+        raised = alerts.read(days)
+        unsettled = (
+            clicks.groupBy(*_CAMPAIGN_DAY)
+            .agg(F.min("ts").alias("earliest"))
+            .join(raised.where(F.col("threshold") == max(thresholds)), _CAMPAIGN_DAY, "left")
+            .where("reached_at IS NULL OR earliest <= reached_at")
+            .select(*_CAMPAIGN_DAY)
+        )
+        with cached(unsettled):
+            redone = first_crossings(spend.read(days, keys=unsettled), thresholds)
+            alerts.replace(raised.join(unsettled, _CAMPAIGN_DAY, "left_anti").unionByName(redone), days, batch)
 
     clicks = dated_events(events, "click").selectExpr("campaign_id", "ts", "bid AS spend")
     return start_stream(clicks.withColumn("dates", utc_date("ts")), check, state_dir, interval_seconds)
@@ -65,23 +79,23 @@ def first_crossings(spend: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     Refunds make the running spend fall as well as rise. So each slot is summed up with the peak it reaches on the
     way, which tells the one slot in which a threshold is first reached; only that slot's instants are searched.
     """
-    day = "campaign_id, dates"
+    day = ", ".join(_CAMPAIGN_DAY)
     instants = spend.withColumn("slot", time_slot("ts", _SPEND_SLOT_SECONDS)).selectExpr(
         "*", f"sum(spend) OVER (PARTITION BY {day}, slot ORDER BY ts) AS in_slot"
     )
     crossing_slots = (
-        instants.groupBy("campaign_id", "dates", "slot")
+        instants.groupBy(*_CAMPAIGN_DAY, "slot")
         .agg(F.expr("sum(spend) AS spend"), F.expr("max(in_slot) AS peak"))
         .selectExpr("*", f"sum(spend) OVER (PARTITION BY {day} ORDER BY slot) - spend AS opening")
         .withColumn("threshold", F.explode(F.lit(list(thresholds))))
         .where("opening + peak >= threshold")
-        .groupBy("campaign_id", "dates", "threshold")
+        .groupBy(*_CAMPAIGN_DAY, "threshold")
         .agg(F.expr("min(slot) AS slot"), F.expr("min_by(opening, slot) AS opening"))
     )
     return (
-        instants.join(crossing_slots, ["campaign_id", "dates", "slot"])
+        instants.join(crossing_slots, [*_CAMPAIGN_DAY, "slot"])
         .where("opening + in_slot >= threshold")
-        .groupBy("campaign_id", "dates", "threshold")
+        .groupBy(*_CAMPAIGN_DAY, "threshold")
         .agg(F.expr("min(ts) AS reached_at"), F.expr("min_by(opening + in_slot, ts) AS spend"))
     )
 
@@ -118,7 +132,7 @@ def watch_conversions(
 
 
 def _add_instant_spend(spend: DataFrame) -> DataFrame:
-    return spend.groupBy("campaign_id", "dates", "ts").agg(*sums("spend"))
+    return spend.groupBy(*_CAMPAIGN_DAY, "ts").agg(*sums("spend"))
 
 
 def _click_cover(clicks: DataFrame, within_seconds: int) -> DataFrame:
@@ -128,7 +142,7 @@ def _click_cover(clicks: DataFrame, within_seconds: int) -> DataFrame:
         "publisher_id",
         time_slot("ts", within_seconds).alias("slot"),
         F.col("ts").alias("covered_from"),
-        F.expr(f"ts + INTERVAL '{within_seconds}' SECOND AS covered_to"),
+        F.expr(f"timestamp_micros(unix_micros(ts) + {within_seconds * MICROS}) AS covered_to"),
     )
     days = F.sequence(utc_date("covered_from"), utc_date("covered_to"))
     return _widest_cover(stretches.withColumn("dates", F.explode(days)))

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from hirefunnel.functions.clock import utc_date
 from hirefunnel.operators.dimension import with_owner
 from hirefunnel.operators.events import click_spend, dated_events, kind_counts
-from hirefunnel.operators.grouping import sums, top_per_key
+from hirefunnel.operators.grouping import last_per_key, sums, top_per_key
 from hirefunnel.sources.stored import Batch, KeyedTable, StoredTable
-from hirefunnel.streaming.runner import start_stream
+from hirefunnel.streaming.runner import cached, start_stream
 
 COMPANY_SPEND = {
     "company_id": "bigint",
@@ -29,7 +29,8 @@ CURRENT_BID = {
     "highest_bid": "int",
     "click_key": "string",
 }
-_WINDOW_CLICKS = {"window_start": "timestamp", "job_id": "bigint", "clicks": "bigint", "spend": "bigint", "dates": "date"}
+_WINDOW_JOB = {"window_start": "timestamp", "job_id": "bigint"}
+_WINDOW_CLICKS = {**_WINDOW_JOB, "clicks": "bigint", "spend": "bigint", "dates": "date"}
 LEADER = {"window_start": "timestamp", "place": "int", **_WINDOW_CLICKS}
 
 
@@ -86,14 +87,20 @@ def rank_trending_jobs(
     window: str = "1 hour",
     slide: str = "15 minutes",
 ) -> StreamingQuery:
-    """Keep the most clicked jobs of every sliding window. All jobs' counts are kept, as late clicks may lift any."""
+    """Keep the most clicked jobs of every sliding window.
+
+    All jobs' counts are stored, since late clicks may lift any of them. But counts only rise, so a batch need rank
+    no others than the present leaders and the jobs that it brought clicks for.
+    """
     counts = KeyedTable(leaderboard.spark, f"{state_dir}/counts", _WINDOW_CLICKS, _add_window_clicks, by="dates")
 
     def rank(clicks: DataFrame, batch: Batch) -> None:
-        days = counts.upsert(_add_window_clicks(clicks), batch)
-        if days:
-            leaders = top_per_key(counts.read(days), ["window_start"], [F.desc("clicks"), "job_id"], places)
-            leaderboard.replace(leaders, days, batch)
+        with cached(_add_window_clicks(clicks)) as added:
+            days = counts.upsert(added, batch)
+            risen = counts.read(days, keys=added.select(*_WINDOW_JOB))
+            leaders = leaderboard.read(days).drop("place")
+            contenders = last_per_key(_best(risen, places).drop("place").unionByName(leaders), _WINDOW_JOB, ["clicks"])
+            leaderboard.replace(_best(contenders, places), days, batch)
 
     windowed = (
         dated_events(events, "click")
@@ -124,4 +131,8 @@ def _newest_bids(bids: DataFrame) -> DataFrame:
 
 
 def _add_window_clicks(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("window_start", "job_id", "dates").agg(*sums("clicks", "spend"))
+    return counts.groupBy(*_WINDOW_JOB, "dates").agg(*sums("clicks", "spend"))
+
+
+def _best(counts: DataFrame, places: int) -> DataFrame:
+    return top_per_key(counts, ["window_start"], [F.desc("clicks"), "job_id"], places)

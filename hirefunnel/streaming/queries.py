@@ -19,7 +19,7 @@ def event_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "ingest")
     events = EventTable(spark, f"{folder}/events")
     events.upsert(read_dataset(spark, data_dir, "tracking_live"), distinct_keys=True)
-    ingest.ingest(_messages(spark, data_dir, folder), events, _quarantine(spark, folder), folder).awaitTermination()
+    ingest.ingest(_messages(spark, data_dir, folder), events, folder).awaitTermination()
     return events.read()
 
 
@@ -49,7 +49,6 @@ def topic_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         read_jobs(spark, data_dir),
         EventTable(spark, f"{folder}/events"),
         warehouse,
-        _quarantine(spark, folder),
         folder,
         interval_seconds=None,
     ).awaitTermination()
@@ -148,7 +147,3 @@ def _events(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
 
 def _messages(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     return stream_dataset(spark, data_dir, "topic_messages", f"{folder}/input")
-
-
-def _quarantine(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/quarantine", ingest.QUARANTINED_MESSAGE)
