@@ -1,7 +1,8 @@
 """Strict reading of JSON text.
 
 On its own, `from_json` accepts single quotes, ignores whatever follows the first value, and reads any value into a
-string field. These wrappers hold senders to RFC 8259 and to the declared types.
+string field. These wrappers hold senders to RFC 8259 and to the declared types. Sound text is parsed once; only
+doubtful text is looked at a second time.
 """
 
 from collections.abc import Callable
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 
 from hirefunnel.schemas import Schema, ddl
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING = f'"{_STRING_BODY}"'
 
+# What a string field holds after it was given an array, an object, a boolean or a number.
+_LIKE_ANOTHER_TYPE = r'\A(?:[\[{"]|(?:true|false|[-+.\deE]++)\z)'
+
 # Array items nested up to this deep are cut out of the text as they are. Deeper ones are parsed and written again.
 _VERBATIM_DEPTH = 16
 
@@ -26,17 +30,34 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def json_object(text: Column, fields: Schema) -> Column:
-    """These fields of text that is exactly one well-formed object, null for any other text.
+    """These string and integer fields of text that is exactly one well-formed object, null for any other text.
 
-    A field that does not fit its type is null and leaves the others intact. Of a repeated name the last counts.
+    A field whose value does not fit its type is null and leaves the others intact. Of a repeated name the last counts.
     """
-    element = f"struct<{ddl(fields)}, _seal string>"
-    return _parse_whole(text, element, '{"_seal":%s}', lambda last: last["_seal"])
+    seal = _seal(text)
+    sealed = _sealed(text, F.concat(F.lit('{"_seal":'), seal, F.lit("}")))
+    strings = [name for name, sql_type in fields.items() if sql_type == "string"]
+
+    def rechecked(values: Column) -> Column:
+        def typed(shapes: Column) -> Column:
+            numbers = {name: shapes[name].try_cast(fields[name]) for name in fields if name not in strings}
+            texts = {name: F.when(shapes[name] == "", values[name]) for name in strings}
+            return F.struct(*({**numbers, **texts}[name].alias(name) for name in fields))
+
+        # The parser steps over an error in a field it was asked for, be it of type or of syntax. Asked for no field,
+        # it can only meet the latter.
+        is_well_formed = F.from_json(sealed, "faulty string", _STRICT)["faulty"].isNull()
+        shapes = F.from_json(_strings_emptied(text), ddl(dict.fromkeys(fields, "string")), _STRICT)
+        return F.when(is_well_formed, let(shapes, typed))
 
+    def opened(parsed: Column) -> Column:
+        values, is_doubtful = F.get(parsed["items"], 0), parsed["faulty"].isNotNull()
+        for name in strings:
+            is_doubtful |= values[name].rlike(_LIKE_ANOTHER_TYPE)
+        is_object = (F.get(parsed["items"], 1)["_seal"] == seal) & values.isNotNull()
+        return F.when(is_object, F.when(is_doubtful, rechecked(values)).otherwise(values.dropFields("_seal")))
 
-def json_string(variant: Column) -> Column:
-    """The text of a variant that holds a JSON string, else null."""
-    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
+    return let(F.from_json(sealed, f"items array<struct<{ddl(fields)}, _seal string>>, faulty string", _STRICT), opened)
 
 
 def array_items(text: Column) -> Column:
@@ -48,7 +69,11 @@ def array_items(text: Column) -> Column:
     for _ in range(_VERBATIM_DEPTH - 1):
         inside = rf'(?:[^"\[\]{{}}]++|{_STRING}|[\[{{]{inside}[\]}}])*+'
     item = rf'\G\s*+[\[,]\s*+({_STRING}|[\[{{]{inside}[\]}}]|[^\s,"\[\]{{}}]++)'
-    parsed = _parse_whole(text, "array<string>", "[%s]", lambda last: F.get(last, 0))
+    seal = _seal(text)
+    parsed = let(
+        F.from_json(_sealed(text, F.concat(F.lit("["), seal, F.lit("]"))), "items array<array<string>>", _STRICT),
+        lambda both: F.when(F.get(both["items"], 1) == F.array(seal), F.get(both["items"], 0)),
+    )
     return F.zip_with(parsed, F.regexp_extract_all(text, F.lit(item), 1), lambda again, cut: F.coalesce(cut, again))
 
 
@@ -63,22 +88,24 @@ def field_types(text: Column) -> Column:
             lambda entry: F.struct(entry["key"].alias("field_name"), _json_type(entry["value"]).alias("json_type")),
         )
 
-    strings_emptied = F.regexp_replace(text, rf'({_STRING}\s*+:)|("){_STRING_BODY}(")', "$1$2$3")
-    return let(F.reverse(F.map_entries(F.from_json(strings_emptied, "map<string, string>", _STRICT))), described)
+    return let(F.reverse(F.map_entries(F.from_json(_strings_emptied(text), "map<string, string>", _STRICT))), described)
+
 
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
-def _parse_whole(text: Column, sql_type: str, seal_format: str, read_seal: Callable[[Column], Column]) -> Column:
-    """Parse the text as the first item of an array whose second item holds the text's hash.
 
-    The parser finds that seal in its place only if the text neither stops short nor carries more than one value.
+def _sealed(text: Column, seal_item: Column) -> Column:
+    """A document whose `items` are the text and, after it, an item that holds the text's hash.
+
+    A parser finds that hash in second place only if the text neither stops short nor carries more than one value.
     """
-    seal = F.xxhash64(text).cast("string")
-    before, after = seal_format.split("%s")
-    sealed = F.concat(F.lit("["), text, F.lit(f",{before}"), seal, F.lit(f"{after}]"))
-    return let(
-        F.from_json(sealed, f"array<{sql_type}>", _STRICT),
-        lambda items: F.when(read_seal(F.get(items, 1)) == seal, F.get(items, 0)),
-    )
+    return F.concat(F.lit('{"items":['), text, F.lit(","), seal_item, F.lit("]}"))
+
+
+def _strings_emptied(text: Column) -> Column:
+    """Well-formed text with "" for every string value. Field names stay."""
+    return F.regexp_replace(text, rf'({_STRING}\s*+:)|("){_STRING_BODY}(")', "$1$2$3")
 
 
 def _json_type(value: Column) -> Column:

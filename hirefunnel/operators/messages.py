@@ -8,17 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirefunnel.functions.clock import utc_text
-from hirefunnel.functions.json_text import json_object, json_string, let
+from hirefunnel.functions.json_text import json_object, let
 from hirefunnel.functions.timeuuid import is_time_uuid, time_uuid
 from hirefunnel.schemas import EVENT, EVENT_ATTRIBUTES, EVENT_VALUES, POSITION, ddl
 
 _LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d:\d\d)"
 
-# These fields are JSON strings. They are parsed as variants, because a string field would accept any value.
-_TEXT_FIELDS = ("create_time", "ts", "custom_track")
-_PARSED_FIELDS = {**EVENT, **dict.fromkeys(_TEXT_FIELDS, "variant")}
-
 
 def event_json() -> Column:
     """A row's eight event columns as a one-line JSON object that `with_event_fields` reads back without loss."""
@@ -33,15 +29,11 @@ def message_text() -> Column:
 
 def with_event_fields(rows: DataFrame, text: Column) -> DataFrame:
     """Add the eight event columns as JSON `text` has them, and `is_object`. The key is not checked or changed."""
-    parsed = F.col("_parsed")
-    fields = {name: json_string(parsed[name]) if name in _TEXT_FIELDS else parsed[name] for name in EVENT}
-    fields["is_object"] = parsed.isNotNull()
+    fields = {name: F.col(f"_parsed.{name}") for name in EVENT}
+    fields |= {"ts": _event_time(fields["ts"]), "is_object": F.isnotnull("_parsed")}
     # Catalyst copies a projected expression into every filter that uses it. Behind a generator it runs once per row.
-    return (
-        rows.select("*", F.explode(F.array(json_object(text, _PARSED_FIELDS))).alias("_parsed"))
-        .select(*rows.columns, F.inline(F.array(F.struct(*(value.alias(name) for name, value in fields.items())))))
-        .withColumn("ts", F.explode(F.array(_event_time(F.col("ts")))))
-    )
+    parsed = rows.withColumn("_parsed", F.explode(F.array(json_object(text, {**EVENT, "ts": "string"}))))
+    return parsed.select(*rows.columns, F.inline(F.array(F.struct(*(fields[name].alias(name) for name in fields)))))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:

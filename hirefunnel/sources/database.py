@@ -11,7 +11,6 @@ from datetime import UTC, datetime
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from hirefunnel.functions.clock import from_utc_text, utc_text
@@ -93,7 +92,7 @@ class DatabaseTable:
     def exists(self) -> bool:
         try:
             self._reader([]).option("dbtable", self.name).load()
-        except (Py4JJavaError, AnalysisException) as error:
+        except Py4JJavaError as error:
             if _sql_state(error) not in _NO_SUCH_TABLE:
                 raise
             return False
@@ -125,8 +124,11 @@ class DatabaseFactTable(DatabaseTable):
         return facts
 
 
-def _sql_state(error: Py4JJavaError | AnalysisException) -> str | None:
-    if isinstance(error, AnalysisException):
-        return error.getSqlState()
-    cause = error.java_exception
-    return cause.getSQLState() if "getSQLState" in dir(cause) else None
+def _sql_state(error: Py4JJavaError) -> str | None:
+    """The code of the database's own error, which Spark may have wrapped in others."""
+    cause, state = error.java_exception, None
+    while cause is not None:
+        if "getSQLState" in dir(cause):
+            state = cause.getSQLState()
+        cause = cause.getCause()
+    return state

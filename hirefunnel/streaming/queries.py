@@ -26,7 +26,7 @@ def event_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a ledger of the topic's batches, and return its totals per partition."""
     folder = work_folder(spark, "ledger")
-    ledger = StoredTable(spark, f"{folder}/ledger", ingest.LEDGER_ENTRY)
+    ledger = ingest.ledger_table(spark, f"{folder}/ledger")
     ingest.keep_ledger(_messages(spark, data_dir, folder), ledger, folder).awaitTermination()
     return ingest.ledger_totals(ledger.read())
 
@@ -132,7 +132,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_publisher_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record when a publisher's tracker is silent for more than three hours, and when it comes back."""
     folder = work_folder(spark, "publisher-silence")
-    table = StoredTable(spark, f"{folder}/silences", topic_watch.SILENCE)
+    table = topic_watch.silence_table(spark, f"{folder}/silences")
     replay_by_arrival(
         read_dataset(spark, data_dir, "topic_messages"),
         f"{folder}/input",

@@ -118,6 +118,10 @@ def watch_feed_health(
     return start_stream(windows, store, state_dir, interval_seconds, output_mode="update")
 
 
+def silence_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, SILENCE)
+
+
 def watch_publisher_silence(
     messages: DataFrame,
     silences: StoredTable,
