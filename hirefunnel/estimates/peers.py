@@ -1,11 +1,13 @@
 """Approximate nearest neighbours among jobs, by the cosine of their clicks per publisher.
 
-Comparing all pairs of jobs is out of the question. Instead the jobs are sorted several times, each time by their leading
-publishers under a different random weighting, so that similar jobs tend to land close together. Each order is cut into
-blocks of equal size and a job keeps the best peers it meets in any of its blocks. The work is linear in the number of
-jobs, and a crowd of identical jobs merely fills more blocks.
+Comparing all pairs of jobs is out of the question. Instead the jobs are sorted several times, each time by their
+leading publishers under a different random weighting, so that similar jobs tend to land close together. Each order is
+cut into blocks of equal size and a job keeps the best peers it meets in any of its blocks. The work is linear in the
+number of jobs, and a crowd of identical jobs merely fills more blocks.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -61,7 +63,9 @@ def _with_sort_keys(profiles: DataFrame, seed: int, orders: int) -> DataFrame:
     )
 
 
-def _best_in_block(peers: int):
+def _best_in_block(peers: int) -> Callable[[pa.Table], pa.Table]:
+    """A function that gives each job of a block its nearest others there, from one matrix product."""
+
     def best(block: pa.Table) -> pa.Table:
         job_ids, profiles = block["job_id"].to_numpy(), block["profile"].combine_chunks()
         publishers, clicks = (field.to_numpy() for field in profiles.flatten().flatten())

@@ -67,10 +67,13 @@ def _in_chunks(outcomes: DataFrame, chunk_counts: DataFrame) -> DataFrame:
     chunks = (
         lookup_join(outcomes, chunk_counts, ["publisher_id"])
         .groupBy("publisher_id", F.expr("pmod(xxhash64(clicks, conversions), chunks) AS chunk"))
-        .agg(F.expr("sum(count) AS jobs"), F.expr("sort_array(collect_list(array(clicks, conversions, count))) AS outcomes"))
+        .agg(
+            F.expr("sum(count) AS jobs"),
+            F.expr("sort_array(collect_list(array(clicks, conversions, count))) AS outcomes"),
+        )
     )
     layout = chunks.groupBy("publisher_id").agg(F.expr("sort_array(collect_list(array(chunk, jobs))) AS layout"))
-    return chunks.join(layout, "publisher_id")
+    return chunks.drop("jobs").join(layout, "publisher_id")
 
 
 def _resampled_totals(chunks: DataFrame, seed: int, replicates: int) -> DataFrame:
@@ -81,17 +84,19 @@ def _resampled_totals(chunks: DataFrame, seed: int, replicates: int) -> DataFram
     """
     names = ["publisher_id", "replicate", "clicks", "conversions"]
 
-    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def resample(publisher_id: int, chunk: int, outcomes: list, layout: list) -> pa.RecordBatch:
+        common_seed = [seed % 2**64, publisher_id % 2**64]
+        common, own = np.random.default_rng(common_seed), np.random.default_rng([*common_seed, chunk + 1])
+        numbers, jobs = np.array(layout).T
+        split = common.multinomial(jobs.sum(), jobs / jobs.sum(), replicates)
+        clicks, conversions, copies = np.array(outcomes).T
+        drawn = own.multinomial(split[:, np.searchsorted(numbers, chunk)], copies / copies.sum())
+        columns = [np.full(replicates, publisher_id), np.arange(replicates), drawn @ clicks, drawn @ conversions]
+        return pa.record_batch(columns, names)
+
+    def resample_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index in range(batch.num_rows):
-                (row,) = batch.slice(index, 1).to_pylist()
-                common_seed = [seed % 2**64, row["publisher_id"] % 2**64]
-                numbers, jobs = np.array(row["layout"]).T
-                split = np.random.default_rng(common_seed).multinomial(jobs.sum(), jobs / jobs.sum(), replicates)
-                own_part = split[:, np.searchsorted(numbers, row["chunk"])]
-                clicks, conversions, copies = np.array(row["outcomes"]).T
-                drawn = np.random.default_rng([*common_seed, row["chunk"] + 1]).multinomial(own_part, copies / copies.sum())
-                publisher = np.full(replicates, row["publisher_id"])
-                yield pa.record_batch([publisher, np.arange(replicates), drawn @ clicks, drawn @ conversions], names)
-
-    return chunks.mapInArrow(resample, ", ".join(f"{name} bigint" for name in names))
+                yield resample(**batch.slice(index, 1).to_pylist()[0])
+
+    return chunks.mapInArrow(resample_all, ", ".join(f"{name} bigint" for name in names))

@@ -14,6 +14,8 @@ JOB_SKETCH = {"publisher_id": "bigint", "dates": "date", "events": "bigint", "jo
 # 2^14 HyperLogLog buckets take 16 kB and give a standard error of 0.8%.
 _LOG2_BUCKETS = 14
 
+_LAG_PERCENTS = (50, 95, 99)
+
 # The frequent-items sketch with M counters is off by at most this many times N / M.
 _FREQUENT_ITEMS_ERROR = 3.5
 
@@ -28,7 +30,7 @@ def daily_job_sketches(events: DataFrame) -> DataFrame:
 
 
 def active_jobs(sketches: DataFrame) -> DataFrame:
-    """Events and estimated distinct jobs per publisher for each 'day', each 'week' and 'all', from the summaries alone."""
+    """Events and estimated distinct jobs per publisher for each 'day', each 'week' and 'all', from the summaries."""
     return (
         sketches.selectExpr("*", "stack(3, 'day', dates, 'week', trunc(dates, 'week'), 'all', NULL) AS (span, period)")
         .groupBy("publisher_id", "span", "period")
@@ -44,15 +46,17 @@ def active_jobs(sketches: DataFrame) -> DataFrame:
 def ingest_lag(messages: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Per publisher, estimated percentiles and the exact maximum of the seconds from an event to its arrival."""
     lag = micros_between("ts", "arrived_at") / MICROS
+    accuracy = math.ceil(1 / rank_error)
+    percentiles = [f"lags[{index}] AS lag_p{percent}" for index, percent in enumerate(_LAG_PERCENTS)]
     return (
         fill_unknown(message_events(messages).where("ts IS NOT NULL"))
         .groupBy("publisher_id")
         .agg(
             F.count("*").alias("messages"),
-            F.percentile_approx(lag, [0.5, 0.95, 0.99], math.ceil(1 / rank_error)).alias("lags"),
+            F.percentile_approx(lag, [percent / 100 for percent in _LAG_PERCENTS], accuracy).alias("lags"),
             F.max(lag).alias("max_lag"),
         )
-        .selectExpr("publisher_id", "messages", "lags[0] AS lag_p50", "lags[1] AS lag_p95", "lags[2] AS lag_p99", "max_lag")
+        .selectExpr("publisher_id", "messages", *percentiles, "max_lag")
     )
 
 

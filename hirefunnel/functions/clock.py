@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
-WEEK = 7 * DAY
 MICROS = 1_000_000
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)

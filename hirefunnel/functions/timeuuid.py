@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 # A key's time counts steps of 100 nanoseconds from 1582-10-15. This many had passed at the Unix epoch.
 TICKS_AT_EPOCH = 122_192_928_000_000_000
 TICKS_PER_MICROSECOND = 10
-TICKS_PER_SECOND = 10_000_000
 
 # The clock sequence and the node together leave this many bits to tell keys of the same time apart.
 SERIAL_BITS = 62

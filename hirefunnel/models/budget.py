@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirefunnel.models.conversion import PRIOR, SWEEPS
-from hirefunnel.models.factors import COUNTS, FactorModel, fit_factors, overall
+from hirefunnel.models.factors import COUNTS, FactorModel
 from hirefunnel.operators.events import click_spend, fill_unknown, job_events, kind_counts
 from hirefunnel.operators.joins import lookup_join
 from hirefunnel.session import materialize
@@ -30,12 +29,16 @@ def allocate_budgets(
         .groupBy("campaign_id", "job_id", "publisher_id")
         .agg(*kind_counts("click", "qualified"), click_spend())
     )
-    _train_yield_model(placements, model)
+    cells = placements.groupBy("job_id", "publisher_id").agg(
+        F.sum("clicks").alias("trials"), F.sum("qualified").alias("successes")
+    )
+    model.train(cells.where("trials > 0"), COUNTS)
     listed = jobs.select("job_id", "campaign_id", F.lit(True).alias("listed")).distinct()
     paid = materialize(
         model.with_rate(placements.where("campaign_id <> 0 AND spend > 0"))
         .join(listed, ["job_id", "campaign_id"], "left")
-        .selectExpr("*", "listed IS NOT NULL AND publisher_id <> 0 AS adjustable", "clicks * rate AS expected_qualified")
+        .selectExpr("*", "listed IS NOT NULL AND publisher_id <> 0 AS adjustable")
+        .selectExpr("*", "clicks * rate AS expected_qualified")
         .selectExpr("*", f"spend * pow(expected_qualified / spend, {1 / (1 - returns)}D) AS claim")
     )
     pots = paid.where("adjustable").groupBy("campaign_id").agg(F.expr("sum(spend) / sum(claim) AS spend_per_claim"))
@@ -47,13 +50,3 @@ def allocate_budgets(
         f"{proposal} AS proposed_spend",
         f"expected_qualified * pow({proposal} / spend, {returns}D) AS proposed_qualified",
     )
-
-
-def _train_yield_model(placements: DataFrame, model: FactorModel) -> None:
-    cells = materialize(
-        placements.groupBy("job_id", "publisher_id")
-        .agg(F.sum("clicks").alias("trials"), F.sum("qualified").alias("successes"))
-        .where("trials > 0")
-    )
-    qualified, clicks = overall(cells)
-    model.save(fit_factors(cells, (qualified + 0.5) / (clicks + 1), COUNTS, PRIOR, SWEEPS))

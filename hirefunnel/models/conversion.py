@@ -11,10 +11,6 @@ from hirefunnel.models.factors import COUNTS, ODDS, FactorModel, fit_factors, ov
 from hirefunnel.operators.events import clicked_placements, dated_events, is_kind, kind_counts
 from hirefunnel.session import materialize
 
-# A job or publisher starts as if this many successes had been both expected and seen.
-PRIOR = 3
-SWEEPS = 3
-
 _AS_TRIALS = {"clicks": "trials", "conversions": "successes"}
 
 
@@ -29,9 +25,7 @@ def adjusted_lift(events: DataFrame, sweeps: int = 10) -> DataFrame:
 
 def train_conversion_model(events: DataFrame, model: FactorModel) -> None:
     """Learn the applications per click from these events."""
-    cells = materialize(clicked_placements(events).withColumnsRenamed(_AS_TRIALS))
-    conversions, clicks = overall(cells)
-    model.save(fit_factors(cells, (conversions + 0.5) / (clicks + 1), COUNTS, PRIOR, SWEEPS))
+    model.train(clicked_placements(events).withColumnsRenamed(_AS_TRIALS), COUNTS)
 
 
 def backtest_conversion_model(events: DataFrame, cut: datetime, model_dir: str) -> DataFrame:
@@ -63,9 +57,7 @@ def backtest_conversion_model(events: DataFrame, cut: datetime, model_dir: str)
 
 def train_quality_model(events: DataFrame, model: FactorModel) -> None:
     """Learn from these events the odds that a verdict on an application is 'qualified'."""
-    cells = materialize(_verdicts(events))
-    qualified, verdicts = overall(cells)
-    model.save(fit_factors(cells, max(qualified, 0.5) / max(verdicts - qualified, 0.5), ODDS, PRIOR, SWEEPS))
+    model.train(_verdicts(events), ODDS)
 
 
 def backtest_quality_model(events: DataFrame, cut: datetime, model_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ def evaluation_table(spark: SparkSession, model_dir: str) -> StoredTable:
     return StoredTable(spark, f"{model_dir}/evaluation", EVALUATION)
 
 
-def record_evaluation(scored: DataFrame, model_dir: str, metric: str, cases: Column, model: Column, baseline: Column) -> None:
+def record_evaluation(
+    scored: DataFrame, model_dir: str, metric: str, cases: Column, model: Column, baseline: Column
+) -> None:
     """Store these three aggregates of the held-out rows beside the model."""
     figures = scored.agg(F.lit(metric), cases, model, baseline).toDF(*EVALUATION)
     evaluation_table(scored.sparkSession, model_dir).replace(figures)

@@ -7,14 +7,17 @@ factor for every job, so the model is a table throughout and never has to fit on
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirefunnel.operators.joins import lookup_join, measured_size
+from hirefunnel.session import materialize
 from hirefunnel.sources.stored import StoredTable
 
 FACTOR = {"term": "string", "id": "bigint", "factor": "double"}
 
+_OF_JOB = "OVER (PARTITION BY job_id)"
+
 
 class Evidence(NamedTuple):
     """SQL for what a row contributes to a factor, where `rate` is its prediction without that factor."""
@@ -33,7 +36,6 @@ ODDS = Evidence("successes / (1 + rate)", "(trials - successes) * rate / (1 + ra
 class Factors(NamedTuple):
     """A fitted model: (job_id, factor) and (publisher_id, factor), both still to be computed."""
 
-    base: float
     jobs: DataFrame
     publishers: DataFrame
 
@@ -49,23 +51,20 @@ def fit_factors(cells: DataFrame, base: float, evidence: Evidence, prior: float,
     The cells are shuffled by job once, and Spark reuses that shuffle in every sweep. A job has one row per publisher,
     so its window is small.
     """
-    observed, expected = f"sum({evidence.observed})", f"sum({evidence.expected})"
-    of_job = "OVER (PARTITION BY job_id)"
+
+    def estimate(over: str = "") -> Column:
+        observed, expected = (f"({prior}D + sum({side}) {over})" for side in evidence)
+        return F.expr(f"{observed} / {expected}")
+
+    rate = F.col("factor") * base
     by_job = cells.select("job_id", "publisher_id", "trials", "successes").repartition("job_id")
     publishers = cells.select("publisher_id", F.lit(1.0).alias("factor")).distinct()
     max_bytes = measured_size(publishers)
     for _ in range(sweeps):
-        with_job_factor = (
-            lookup_join(by_job, publishers, ["publisher_id"], max_bytes=max_bytes)
-            .selectExpr("* EXCEPT (factor)", f"{base!r}D * factor AS rate")
-            .selectExpr("* EXCEPT (rate)", f"({prior}D + {observed} {of_job}) / ({prior}D + {expected} {of_job}) AS factor")
-        )
-        publishers = (
-            with_job_factor.selectExpr("*", f"{base!r}D * factor AS rate")
-            .groupBy("publisher_id")
-            .agg(F.expr(f"({prior}D + {observed}) / ({prior}D + {expected}) AS factor"))
-        )
-    return Factors(base, with_job_factor.select("job_id", "factor").distinct(), publishers)
+        with_publisher_factor = lookup_join(by_job, publishers, ["publisher_id"], max_bytes=max_bytes)
+        with_job_factor = with_publisher_factor.withColumn("rate", rate).withColumn("factor", estimate(_OF_JOB))
+        publishers = with_job_factor.withColumn("rate", rate).groupBy("publisher_id").agg(estimate().alias("factor"))
+    return Factors(with_job_factor.select("job_id", "factor").distinct(), publishers)
 
 
 class FactorModel:
@@ -78,10 +77,15 @@ class FactorModel:
     def base(self) -> float:
         return self.table.progress["base"]
 
-    def save(self, factors: Factors) -> None:
+    def train(self, cells: DataFrame, evidence: Evidence, prior: float = 3, sweeps: int = 3) -> None:
+        """Fit and store the model. Half a success or failure stands in for none, so that no rate is 0 or infinite."""
+        cells = materialize(cells)
+        successes, trials = overall(cells)
+        base = max(successes, 0.5) / max(trials - successes if evidence is ODDS else trials, 0.5)
+        factors = fit_factors(cells, base, evidence, prior, sweeps)
         jobs = factors.jobs.selectExpr("'job' AS term", "job_id AS id", "factor")
         publishers = factors.publishers.selectExpr("'publisher' AS term", "publisher_id AS id", "factor")
-        self.table.replace(jobs.unionByName(publishers), base=factors.base)
+        self.table.replace(jobs.unionByName(publishers), base=base)
 
     def with_rate(self, rows: DataFrame) -> DataFrame:
         """Add the predicted `rate` of each row's job and publisher. An id that was never seen has factor 1."""

@@ -70,9 +70,13 @@ def backtest_click_forecast(events: DataFrame, start: datetime, model_dir: str)
     actual = (
         hourly.where(f"elapsed >= -{HOURS_PER_WEEK}")
         .groupBy("publisher_id", F.expr(f"pmod(elapsed, {HOURS_PER_WEEK}) AS hour"))
-        .agg(F.expr("sum(IF(elapsed >= 0, clicks, 0)) AS actual_clicks"), F.expr("sum(IF(elapsed < 0, clicks, 0)) AS last_week"))
+        .agg(
+            F.expr("sum(IF(elapsed >= 0, clicks, 0)) AS actual_clicks"),
+            F.expr("sum(IF(elapsed < 0, clicks, 0)) AS last_week"),
+        )
     )
-    scored = materialize(forecast_week(hourly.where("elapsed < 0")).join(actual, ["publisher_id", "hour"], "left").fillna(0))
+    predicted = forecast_week(hourly.where("elapsed < 0"))
+    scored = materialize(predicted.join(actual, ["publisher_id", "hour"], "left").fillna(0))
     record_evaluation(
         scored,
         model_dir,

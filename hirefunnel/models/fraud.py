@@ -52,15 +52,20 @@ def traffic_signals(events: DataFrame) -> DataFrame:
 
 def normal_traffic(signals: DataFrame) -> DataFrame:
     """One row with the centre and spread of each signal."""
-    percentiles = signals.agg(*(F.percentile_approx(name, [0.5, _UPPER_PERCENTILE]).alias(name) for name in SIGNALS))
-    return percentiles.selectExpr(
-        *(f"{name}[0] AS {name}_centre" for name in SIGNALS),
-        *(f"greatest(({name}[1] - {name}[0]) / {_UPPER_DEVIATIONS}, {_LEAST_SPREAD}) AS {name}_spread" for name in SIGNALS),
-    )
+    figures = []
+    for name in SIGNALS:
+        percentiles = F.percentile_approx(name, [0.5, _UPPER_PERCENTILE])
+        spread = F.greatest((percentiles[1] - percentiles[0]) / _UPPER_DEVIATIONS, F.lit(_LEAST_SPREAD))
+        figures += [percentiles[0].alias(f"{name}_centre"), spread.alias(f"{name}_spread")]
+    return signals.agg(*figures)
 
 
 def score_traffic(events: DataFrame, normal_table: StoredTable, threshold: float = 5) -> DataFrame:
-    """Learn and store what is normal, then give each day a `score`: how many spreads its signals lie above that."""
+    """Learn and store what is normal, then score every day.
+
+    Each signal becomes the number of spreads by which it lies above its centre. `score` is the length of these three
+    as a vector, and `main_signal` names the largest.
+    """
     signals = materialize(traffic_signals(events))
     normal_table.replace(normal_traffic(signals))
     normal = normal_table.read().first()
@@ -68,9 +73,10 @@ def score_traffic(events: DataFrame, normal_table: StoredTable, threshold: float
         name: F.greatest((F.col(name) - F.lit(normal[f"{name}_centre"])) / normal[f"{name}_spread"], F.lit(0.0))
         for name in SIGNALS
     }
-    strongest = ", ".join(f"struct({name} AS excess, '{name}' AS signal)" for name in SIGNALS)
+    strongest = F.greatest(*(F.struct(F.col(name).alias("excess"), F.lit(name).alias("signal")) for name in SIGNALS))
     return (
         signals.withColumns(excess)
-        .selectExpr("*", f"sqrt({' + '.join(f'{name} * {name}' for name in SIGNALS)}) AS score")
-        .selectExpr("*", f"score >= {threshold} AS suspicious", f"IF(score > 0, greatest({strongest}).signal, NULL) AS main_signal")
+        .withColumn("score", F.sqrt(sum(F.col(name) ** 2 for name in SIGNALS)))
+        .withColumn("suspicious", F.col("score") >= threshold)
+        .withColumn("main_signal", F.when(F.col("score") > 0, strongest["signal"]))
     )

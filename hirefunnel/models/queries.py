@@ -1,4 +1,4 @@
-"""The models, trained and applied on the tables of a data folder. Each is stored in a new folder in the shared folder."""
+"""The models, trained and applied on the tables of a data folder. Each run stores its own in the shared folder."""
 
 from datetime import UTC, datetime
 

@@ -1,9 +1,10 @@
 """Recommending to a job the publishers it has not used, from where similar jobs get their clicks.
 
 Jobs count as similar when they lean on the same publishers. A job's anchors are the few publishers with the largest
-share of its clicks. Each anchor has an audience: the average mix of publishers of the jobs anchored there. A job's score
-for a publisher is that publisher's share in the audiences of its anchors. Every job is also anchored, very lightly, on
-publisher 0, whose audience is thus the whole market and ranks the publishers that no real anchor leads to.
+share of its clicks. Each anchor has an audience: the average mix of publishers of the jobs anchored there. A job's
+score for a publisher is the best share that the publisher has in one of these audiences, times the anchor's weight.
+Every job is also anchored, very lightly, on publisher 0. Its audience is thus the whole market, which fills the places
+that no real anchor can.
 """
 
 from datetime import datetime
@@ -26,27 +27,20 @@ _MARKET_WEIGHT = 0.001
 
 
 def recommend(placements: DataFrame, places: int) -> DataFrame:
-    """From the `clicks` of each job at each publisher, the best unused publishers for every job."""
-    anchored = (
-        placements.groupBy("job_id")
-        .agg(F.expr("sort_array(collect_list(struct(clicks, publisher_id)), false) AS mix"), F.expr("sum(clicks) AS total"))
-        .selectExpr(
-            "*",
-            f"inline(array_append(transform(slice(mix, 1, {_ANCHORS}), m -> struct(m.publisher_id AS anchor, m.clicks / total AS weight)),"
-            f" struct(0L AS anchor, {_MARKET_WEIGHT}D AS weight)))",
-        )
-    )
-    audiences = materialize(
-        anchored.selectExpr("anchor", "weight", "total", "inline(mix)")
-        .groupBy("anchor", "publisher_id")
-        .agg(F.expr("sum(weight * clicks / total) AS mass"))
-        .selectExpr("anchor", "publisher_id", "mass / sum(mass) OVER (PARTITION BY anchor) AS share")
+    """From the `clicks` of each job at each publisher, the best unused publishers for every job.
+
+    Jobs are not scored against all publishers. Going down an audience, a job has met `places` unused publishers at
+    the latest after that many more than it uses, and none further down can beat them through this anchor.
+    """
+    anchored = _with_anchors(placements)
+    candidates = anchored.selectExpr(
+        "job_id", "anchor", "weight", "mix.publisher_id AS used", f"explode(sequence(1, size(mix) + {places})) AS rank"
     )
     scores = (
-        lookup_join(anchored.selectExpr("job_id", "anchor", "weight", "mix.publisher_id AS used"), audiences, ["anchor"])
+        lookup_join(candidates, materialize(_audiences(anchored)), ["anchor", "rank"])
         .where("NOT array_contains(used, publisher_id)")
         .groupBy("job_id", "publisher_id")
-        .agg(F.expr("rint(sum(weight * share) * 1e12) / 1e12 AS score"))
+        .agg(F.expr("max(weight * share) AS score"))
     )
     return top_per_key(scores, ["job_id"], [F.desc("score"), "publisher_id"], places).select(*RECOMMENDATION)
 
@@ -76,8 +70,33 @@ def backtest_recommendations(events: DataFrame, cut: datetime, model_dir: str, p
     return table.read()
 
 
+def _with_anchors(placements: DataFrame) -> DataFrame:
+    """One row per job and `anchor`, with its `weight`, the job's `mix` of publishers and its `total` clicks."""
+    mixes = placements.groupBy("job_id").agg(
+        F.sort_array(F.collect_list(F.struct("clicks", "publisher_id")), asc=False).alias("mix"),
+        F.sum("clicks").alias("total"),
+    )
+    anchors = F.transform(
+        F.slice("mix", 1, _ANCHORS),
+        lambda entry: F.struct(entry.publisher_id.alias("anchor"), (entry.clicks / F.col("total")).alias("weight")),
+    )
+    market = F.expr(f"struct(0L AS anchor, {_MARKET_WEIGHT}D AS weight)")
+    return mixes.select("*", F.inline(F.array_append(anchors, market)))
+
+
+def _audiences(anchored: DataFrame) -> DataFrame:
+    """Each publisher's `share` and `rank` in each anchor's audience. Rounding keeps ties apart from summation noise."""
+    return (
+        anchored.selectExpr("anchor", "weight", "total", "inline(mix)")
+        .groupBy("anchor", "publisher_id")
+        .agg(F.expr("sum(weight * clicks / total) AS mass"))
+        .selectExpr("anchor", "publisher_id", "round(mass / sum(mass) OVER (PARTITION BY anchor), 12) AS share")
+        .selectExpr("*", "row_number() OVER (PARTITION BY anchor ORDER BY share DESC, publisher_id) AS rank")
+    )
+
+
 def _new_pairs(placements: DataFrame) -> DataFrame:
-    """Known jobs and publishers that first met after the cut, with how many more popular publishers the job had left."""
+    """Known jobs and publishers that first met after the cut, with how many more popular ones the job had left."""
     popularity = placements.where("clicks > 0").groupBy("publisher_id").count()
     ranks = with_index(popularity, [], [F.desc("count"), "publisher_id"], "ahead").drop("count")
     return (

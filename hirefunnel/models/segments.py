@@ -25,24 +25,26 @@ Centres = list[tuple[float, ...]]
 
 def click_profiles(events: DataFrame, min_clicks: int) -> DataFrame:
     """For each job with enough clicks, the share of them in each block of the UTC day."""
-    in_block = [F.expr(f"count_if(hour DIV {HOURS_PER_BLOCK} = {i}) / count(*) AS {name}") for i, name in enumerate(SHARES)]
+    in_block = [F.expr(f"count_if(block = {block}) / count(*) AS {name}") for block, name in enumerate(SHARES)]
     return (
         dated_events(events, "click")
-        .withColumn("hour", utc_hour("ts"))
+        .withColumn("block", F.floor(utc_hour("ts") / HOURS_PER_BLOCK))
         .groupBy("job_id")
         .agg(F.count("*").alias("clicks"), *in_block)
         .where(F.col("clicks") >= min_clicks)
     )
 
 
-def segment_jobs(events: DataFrame, centre_table: StoredTable, seed: int, segments: int = 4, min_clicks: int = 20) -> DataFrame:
+def segment_jobs(
+    events: DataFrame, centre_table: StoredTable, seed: int, segments: int = 4, min_clicks: int = 20
+) -> DataFrame:
     """Each job's segment and its distance from the mean of that segment's profiles. The means are stored."""
     profiles = materialize(click_profiles(events, min_clicks))
     divided = profiles.withColumn("segment", _nearest(_fit_centres(profiles, segments, seed)))
     centre_table.replace(_means(divided))
     centres = centre_table.read().select("segment", F.struct(*SHARES).alias("centre"))
-    squares = " + ".join(f"pow({name} - centre.{name}, 2)" for name in SHARES)
-    return divided.join(F.broadcast(centres), "segment").selectExpr("job_id", "clicks", "segment", f"sqrt({squares}) AS distance")
+    distance = F.sqrt(sum(F.expr(f"pow({name} - centre.{name}, 2)") for name in SHARES)).alias("distance")
+    return divided.join(F.broadcast(centres), "segment").select("job_id", "clicks", "segment", distance)
 
 
 def _fit_centres(profiles: DataFrame, segments: int, seed: int) -> Centres:
@@ -51,8 +53,8 @@ def _fit_centres(profiles: DataFrame, segments: int, seed: int) -> Centres:
     for _ in range(_MAX_STEPS):
         stayed = F.count_if(F.col("segment") == _nearest(previous or [])).alias("stayed")
         means = sorted(_means(profiles.withColumn("segment", _nearest(centres)), stayed).collect())
-        if not means or previous and sum(row.stayed for row in means) >= _SETTLED_SHARE * sum(row.jobs for row in means):
-            return previous or centres
+        if sum(row.stayed for row in means) >= _SETTLED_SHARE * sum(row.jobs for row in means):
+            break
         moved = [tuple(round(row[name], 12) for name in SHARES) for row in means]
         if len(moved) == len(centres):
             previous, centres = centres, moved

@@ -30,6 +30,11 @@ def total(value: Column) -> Fold:
     return Fold(value, F.sum, lambda earlier, later: F.coalesce(earlier + later, earlier, later, F.lit(0)))
 
 
+def product(value: Column) -> Fold:
+    """The product of the values, 1 if there are none."""
+    return Fold(value, F.product, lambda earlier, later: F.coalesce(earlier * later, earlier, later, F.lit(1.0)))
+
+
 def greatest(value: Column) -> Fold:
     """The greatest value, null if there is none."""
     return Fold(value, F.max, F.greatest)
@@ -70,7 +75,9 @@ def with_index(rows: DataFrame, keys: Sequence[str], order: Order, name: str) ->
     return with_preceding(rows, keys, order, **{name: total(F.lit(1))})
 
 
-def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], weight: Column) -> DataFrame:
+def runs(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], weight: Column
+) -> DataFrame:
     """Collapse each key's consecutive rows with equal `values` into one row; null equals null.
 
     Returns the keys, `run_no` from 1, the structs `current` and `previous` with the values of this run and of the one
@@ -148,7 +155,7 @@ def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
 
 
 def _with_borders(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Flag the first and last row of each range, and pack the keys into `_key`, which joins even where they are null."""
+    """Flag the first and last row of each range, and pack the keys into `_key`, which joins even on nulls."""
     whole_range = Window.partitionBy("_range").orderBy(*keys, *order)
     return rows.withColumns(
         {

@@ -1,6 +1,6 @@
 WITH keyed AS MATERIALIZED (
     FROM {{live_events}}
-    WHERE regexp_full_match(create_time, '[[:xdigit:]]{8}-[[:xdigit:]]{4}-1[[:xdigit:]]{3}-[[:xdigit:]]{4}-[[:xdigit:]]{12}')
+    WHERE regexp_full_match(lower(create_time), '[0-9a-f]{8}-[0-9a-f]{4}-1[0-9a-f]{3}-[0-9a-f]{4}-[0-9a-f]{12}')
 ), timed AS (
     SELECT *, ('0x' || create_time[16:18] || create_time[10:13] || create_time[1:8])::BIGINT AS ticks,
            epoch_ms(ticks // 10000 + epoch_ms(TIMESTAMP '1582-10-15')) AS repaired_ts

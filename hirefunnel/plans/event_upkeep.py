@@ -80,6 +80,7 @@ def repair_times(events: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
 
 def time_repairs(events: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     """The events that `repair_times` changes, with the reason and whether they move to another hour of the funnel."""
+    reason = F.expr("CASE WHEN ts IS NULL THEN 'missing' WHEN ts > repaired_ts THEN 'ahead' ELSE 'behind' END")
     same_hour = time_slot("ts", HOUR).eqNullSafe(time_slot("repaired_ts", HOUR))
     return (
         _with_key_time(events)
@@ -89,7 +90,7 @@ def time_repairs(events: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
             "publisher_id",
             "ts",
             "repaired_ts",
-            F.expr("CASE WHEN ts IS NULL THEN 'missing' WHEN ts > repaired_ts THEN 'ahead' ELSE 'behind' END AS reason"),
+            reason.alias("reason"),
             (~same_hour).alias("changes_hour"),
         )
     )

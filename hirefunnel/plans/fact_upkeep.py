@@ -43,7 +43,7 @@ def backfill_dates(
 
 
 def restate_companies(warehouse: FactTable, jobs: DataFrame) -> DataFrame:
-    """Give every stored fact its job's current company, if the job has one. Returns what moved, per job and old company."""
+    """Give every stored fact its job's current company, if the job has one, and return what moved."""
     stale = materialize(
         warehouse.read()
         .groupBy("job_id", F.col("company_id").alias("old_company_id"), "dates")

@@ -41,10 +41,11 @@ def poll(events: DataFrame, jobs: DataFrame, warehouse: Warehouse, source: str =
     The price is that events of that second may count twice. `load_next` has no such overlap.
     """
     low = _whole_seconds(warehouse.mark() or EARLIEST_TIME)
-    high = _whole_seconds(newest_time(events, "ts") or low)
-    if high <= low:
+    pending = events.where(F.col("ts") >= low)
+    high = _whole_seconds(newest_time(pending, "ts") or low)
+    if high == low:
         return None
-    fresh = events.where((F.col("ts") >= low) & (F.col("ts") < high + _SECOND))
+    fresh = pending.where(F.col("ts") < high + _SECOND)
     return Load(low, high, warehouse.load(hourly_facts(fresh, jobs, high, source), high))
 
 

@@ -1,7 +1,7 @@
 WITH changes AS (
     SELECT *, (ts, job_id, custom_track, bid, campaign_id, group_id, publisher_id) AS fields,
-           fields IS DISTINCT FROM lag(fields) OVER (PARTITION BY create_time ORDER BY arrived_at, partition_id, msg_offset)
-               AS opens
+           fields IS DISTINCT FROM lag(fields)
+               OVER (PARTITION BY create_time ORDER BY arrived_at, partition_id, msg_offset) AS opens
     FROM {{parsed_messages}}
     WHERE is_valid
 ), versions AS (
@@ -14,5 +14,6 @@ WITH changes AS (
     )
     GROUP BY ALL
 )
-SELECT * EXCLUDE (deliveries), lead(valid_from) OVER (PARTITION BY create_time ORDER BY version_no) AS valid_to, deliveries
+SELECT * EXCLUDE (deliveries),
+       lead(valid_from) OVER (PARTITION BY create_time ORDER BY version_no) AS valid_to, deliveries
 FROM versions

@@ -2,18 +2,17 @@
 
 import string
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirefunnel.functions.clock import MICROS, MINUTE, micros_between, utc_date
+from hirefunnel.functions.clock import EARLIEST_TIME, HOUR, time_slot, utc_date
 from hirefunnel.operators.domains import value_counts
-from hirefunnel.operators.events import dated_events, fill_unknown, is_kind, job_events
+from hirefunnel.operators.events import fill_unknown, is_kind, job_events
 from hirefunnel.operators.grouping import sums
-from hirefunnel.operators.ordered import latest, with_preceding
+from hirefunnel.operators.joins import lookup_join
+from hirefunnel.operators.ordered import total, with_preceding
 from hirefunnel.schemas import MEASURED_KINDS
-
-# A burst is looked for in slots this many windows long, each with the last window of the slot before as its lead-in.
-_WINDOWS_PER_SLOT = 15
+from hirefunnel.session import materialize
 
 
 def drop_accounting(events: DataFrame) -> DataFrame:
@@ -51,46 +50,38 @@ def column_profile(events: DataFrame) -> DataFrame:
     )
 
 
-def double_fired(events: DataFrame, within_seconds: int = 1) -> DataFrame:
-    """The measured events that follow one with the same job, publisher, kind and bid this closely, under another key."""
-    same = ["job_id", "publisher_id", "custom_track", "bid"]
-    measured = dated_events(events, *MEASURED_KINDS).select("create_time", "ts", *same)
-    return (
-        with_preceding(measured, same, ["ts", "create_time"], previous=latest(F.struct("ts", "create_time")))
-        .withColumn("gap_micros", micros_between("previous.ts", "ts"))
-        .where(F.col("gap_micros") <= within_seconds * MICROS)
-        .selectExpr("create_time", "previous.create_time AS previous_key", *same, "ts", "gap_micros")
-    )
-
-
-def click_bursts(events: DataFrame, window_seconds: int = MINUTE, min_density: int = 10) -> DataFrame:
-    """Per job, publisher and day with a burst, the clicks that closed a window of at least `min_density` clicks.
+def outages(events: DataFrame, min_expected: float = 20) -> DataFrame:
+    """Runs of whole hours in which a publisher sent nothing although at least `min_expected` events were due.
 
-    A click's density is the difference of two running counts, which takes linear time where a sliding frame would
-    take quadratic time in a burst. The counts run within short time slots, so a hot placement spreads over tasks.
+    What was due follows from what all others sent in those hours, at the publisher's usual ratio to them. So quiet
+    nights and small publishers raise no alarm.
     """
-    window = window_seconds * MICROS
-    slot = _WINDOWS_PER_SLOT * window
-    clicks = fill_unknown(job_events(events, "click").where("ts IS NOT NULL").distinct())
-    instants = (
-        clicks.groupBy("job_id", "publisher_id", F.unix_micros("ts").alias("micros"))
-        .agg(F.count("*").alias("clicks"), F.sum("bid").alias("spend"))
-        .selectExpr("*", f"micros - pmod(micros, {slot}) AS own_slot")
-        .selectExpr("*", f"explode(sequence(own_slot, micros + {window}, {slot})) AS slot")
+    hourly = materialize(
+        events.where((F.col("publisher_id") != 0) & (F.col("ts") >= EARLIEST_TIME))
+        .groupBy("publisher_id", time_slot("ts", HOUR).alias("hour"))
+        .agg(F.count("*").alias("events"))
     )
-    along = Window.partitionBy("job_id", "publisher_id", "slot").orderBy("micros")
-    so_far, before_window = (F.sum("clicks").over(along.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -window))
+    market = hourly.groupBy("hour").agg(F.sum("events").alias("during"))
+    market = with_preceding(market, [], ["hour"], before=total(F.col("during")))
+    lifetime, along = "OVER (PARTITION BY publisher_id)", "OVER (PARTITION BY publisher_id ORDER BY hour)"
     return (
-        instants.withColumn("density", so_far - F.coalesce(before_window, F.lit(0)))
-        .where("slot = own_slot")
-        .groupBy("job_id", "publisher_id", utc_date(F.timestamp_micros("micros")).alias("dates"))
-        .agg(
-            F.sum("clicks").alias("clicks"),
-            F.expr(f"sum(IF(density >= {min_density}, clicks, 0)) AS suspect_clicks"),
-            F.expr(f"sum(IF(density >= {min_density}, spend, 0)) AS suspect_spend"),
-            F.max("density").alias("peak_density"),
+        lookup_join(hourly, market, ["hour"])
+        .selectExpr(
+            "publisher_id",
+            "hour",
+            f"lag(hour) {along} + 1 AS first_silent_hour",
+            f"before - lag(before + during) {along} AS sent_meanwhile",
+            f"sum(events) {lifetime} AS sent",
+            f"max(before + during) {lifetime} - min(before) {lifetime} AS sent_by_all",
         )
-        .where("suspect_clicks > 0")
+        .selectExpr(
+            "publisher_id",
+            f"timestamp_seconds(first_silent_hour * {HOUR}) AS silent_from",
+            f"timestamp_seconds(hour * {HOUR}) AS resumed_at",
+            "hour - first_silent_hour AS silent_hours",
+            "try_divide(sent, sent_by_all - sent) * sent_meanwhile AS expected_events",
+        )
+        .where(F.col("expected_events") >= min_expected)
     )
 
 
@@ -100,7 +91,10 @@ def dimension_audit(events: DataFrame, jobs: DataFrame) -> DataFrame:
     Both tables are reduced to counts per job, attribute and value, and meet in that aggregation rather than in a join.
     """
     reported = job_events(events).selectExpr(
-        "job_id", "stack(2, 'campaign', campaign_id, 'group', group_id) AS (attribute, id)", "1 AS events", "0 AS listings"
+        "job_id",
+        "stack(2, 'campaign', campaign_id, 'group', group_id) AS (attribute, id)",
+        "1 AS events",
+        "0 AS listings",
     )
     listed = jobs.selectExpr(
         "job_id",

@@ -4,7 +4,8 @@ WITH listed AS (
     FROM job
     GROUP BY id
 ), counts AS (
-    SELECT job_id, coalesce(listings, 0) AS dimension_rows, coalesce(owners, 0) AS companies, count(create_time) AS events,
+    SELECT job_id, coalesce(listings, 0) AS dimension_rows, coalesce(owners, 0) AS companies,
+           count(create_time) AS events,
            count(*) FILTER (campaign_id <> 0 AND NOT list_contains(campaigns, campaign_id)) AS campaign_mismatches,
            count(*) FILTER (group_id <> 0 AND NOT list_contains(ad_groups, group_id)) AS group_mismatches
     FROM (FROM tracking WHERE job_id IS NOT NULL) FULL JOIN listed USING (job_id)

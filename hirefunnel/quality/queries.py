@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirefunnel.operators.domains import value_counts
 from hirefunnel.plans.queries import warehouse_full_load
-from hirefunnel.quality import events, topic, warehouse
+from hirefunnel.quality import billing, events, topic, warehouse
 from hirefunnel.session import work_folder
 from hirefunnel.sources.datasets import read_dataset, read_jobs
 from hirefunnel.sources.stored import StoredTable
@@ -66,12 +66,22 @@ def daily_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_fired_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find live events sent twice within a second under different keys, which are billed twice."""
-    return events.double_fired(read_dataset(spark, data_dir, "tracking_live"))
+    return billing.double_fired(read_dataset(spark, data_dir, "tracking_live"))
 
 
 def click_burst_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag ten or more clicks within a minute on one ad at one publisher, with the spend to dispute."""
-    return events.click_bursts(read_dataset(spark, data_dir, "tracking"))
+    return billing.click_bursts(read_dataset(spark, data_dir, "tracking"))
+
+
+def overpriced_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find clicks billed at twenty times their job's usual bid or more, with the spend to claim back."""
+    return billing.overpriced_clicks(read_dataset(spark, data_dir, "tracking"))
+
+
+def publisher_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the hours that are missing from a publisher's history, and estimate how many events were lost in them."""
+    return events.outages(read_dataset(spark, data_dir, "tracking"))
 
 
 def job_dimension_audit(spark: SparkSession, data_dir: str) -> DataFrame:

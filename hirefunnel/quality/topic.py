@@ -82,7 +82,8 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 def version_history(messages: DataFrame) -> DataFrame:
     """Each key's successive versions, with when each was in force. A redelivery starts no version."""
-    versions = runs(message_events(messages), ["create_time"], list(POSITION), EVENT_VALUES, weight=F.lit(1))
+    events = materialize(message_events(messages))
+    versions = runs(events, ["create_time"], list(POSITION), EVENT_VALUES, weight=F.lit(1))
     return versions.selectExpr(
         "create_time", "int(run_no) AS version_no", "current.*", "valid_from", "valid_to", "weight AS deliveries"
     )
@@ -121,7 +122,7 @@ def missed_by_polling(messages: DataFrame, poll_seconds: int = MINUTE) -> DataFr
 
 def unpublished_events(responses: DataFrame) -> DataFrame:
     """The valid events that the feed listed but never listed first, in the version of the newest response."""
-    items = responses.select("response_id", "fetched_at", F.posexplode(array_items(F.col("body"))).alias("place", "item"))
+    items = responses.select("*", F.posexplode(array_items(F.col("body"))).alias("place", "item"))
     listed = (
         with_event_fields(items, F.col("item"))
         .where(is_time_uuid("create_time"))

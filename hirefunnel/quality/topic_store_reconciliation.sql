@@ -1,8 +1,3 @@
-WITH sent AS (
-    FROM {{parsed_messages}}
-    WHERE is_valid
-    QUALIFY row_number() OVER (PARTITION BY create_time ORDER BY arrived_at DESC, partition_id DESC, msg_offset DESC) = 1
-)
 SELECT m.create_time, if(s.create_time IS NULL, 'missing', 'different') AS status,
        if(s.create_time IS NULL, NULL, concat_ws(',',
            if(m.bid IS DISTINCT FROM s.bid, 'bid', NULL),
@@ -14,5 +9,5 @@ SELECT m.create_time, if(s.create_time IS NULL, 'missing', 'different') AS statu
            if(m.ts IS DISTINCT FROM s.ts, 'ts', NULL)
        )) AS differing_fields,
        partition_id, msg_offset
-FROM sent AS m LEFT JOIN {{live_events}} AS s ON m.create_time = s.create_time
+FROM {{last_messages}} AS m LEFT JOIN {{live_events}} AS s ON m.create_time = s.create_time
 WHERE differing_fields IS DISTINCT FROM ''

@@ -25,7 +25,8 @@ def load_history(facts: DataFrame) -> DataFrame:
             F.expr("sum(IF(company_id IS NULL, copies, 0)) AS rows_without_company"),
         )
     )
-    opened = per_grain.groupBy(*GRAIN).agg(F.min(_STAMP).alias(_STAMP)).groupBy(_STAMP).agg(F.count("*").alias("opened"))
+    first_loads = per_grain.groupBy(*GRAIN).agg(F.min(_STAMP).alias(_STAMP))
+    opened = first_loads.groupBy(_STAMP).agg(F.count("*").alias("opened"))
     loads = per_grain.groupBy(_STAMP).agg(
         *sums("fact_rows", "repeated_rows", "rows_without_company"), F.count("*").alias("grains")
     )

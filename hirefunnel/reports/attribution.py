@@ -25,8 +25,9 @@ def last_click(events: DataFrame, within_seconds: int = DAY) -> DataFrame:
     )
     click = F.expr("IF(is_application, NULL, struct(create_time AS click_key, ts AS click_ts, bid AS click_bid))")
     is_recent = micros_between("click.click_ts", "ts") <= within_seconds * MICROS
+    clicks_first = ["ts", "is_application", "create_time"]
     return (
-        with_preceding(touches, ["job_id", "publisher_id"], ["ts", "is_application", "create_time"], click=latest(click))
+        with_preceding(touches, ["job_id", "publisher_id"], clicks_first, click=latest(click))
         .where("is_application")
         .withColumn("click", F.when(is_recent, F.col("click")))
         .select("create_time", "job_id", "publisher_id", "ts", "click.*")
@@ -62,12 +63,15 @@ def shared_credit(events: DataFrame, within_seconds: int = DAY) -> DataFrame:
         .groupBy("job_id", F.col("applied_at").alias("time"), "publisher_id", "conversions")
         .agg(F.expr("CAST(try_divide(conversions, sum(point * clicks_before)) AS decimal(28, 18)) AS share"))
     )
+    change = F.expr(f"IF(point = {_APPLICATION}, -share, share)")
     earned = (
-        time_line(shares.where("share IS NOT NULL"), per_click=total(F.expr(f"IF(point = {_APPLICATION}, -share, share)")))
+        time_line(shares.where("share IS NOT NULL"), per_click=total(change))
         .where(f"point = {_CLICK}")
         .selectExpr("publisher_id", "clicks", "0 AS conversions", "clicks * double(per_click) AS credit")
     )
-    reported = shares.selectExpr("publisher_id", "0 AS clicks", "conversions", "IF(share IS NULL, conversions, 0) AS credit")
+    reported = shares.selectExpr(
+        "publisher_id", "0 AS clicks", "conversions", "IF(share IS NULL, conversions, 0) AS credit"
+    )
     return (
         earned.unionByName(reported)
         .groupBy("publisher_id")

@@ -1,5 +1,6 @@
 WITH daily AS (
-    SELECT campaign_id, dates, sum(bid)::BIGINT AS spend FROM {{dated_history}} WHERE custom_track = 'click' GROUP BY ALL
+    SELECT campaign_id, dates, sum(bid)::BIGINT AS spend
+    FROM {{dated_history}} WHERE custom_track = 'click' GROUP BY ALL
 ), usual AS (
     SELECT campaign_id, median(spend::DOUBLE) AS median_spend, mad(spend::DOUBLE) AS median_deviation
     FROM daily

@@ -43,7 +43,10 @@ def spend_pacing(events: DataFrame, year: int) -> DataFrame:
         .selectExpr("*", f"coalesce(datediff(lead(dates) OVER ({by_date}), dates), 1) - 1 AS quiet_days")
         .selectExpr("*", "explode(sequence(0, quiet_days)) AS later")
         .selectExpr(
-            "campaign_id", "dates + later AS dates", "IF(later = 0, clicks, 0) AS clicks", "IF(later = 0, spend, 0) AS spend"
+            "campaign_id",
+            "dates + later AS dates",
+            "IF(later = 0, clicks, 0) AS clicks",
+            "IF(later = 0, spend, 0) AS spend",
         )
     )
     return every_day.selectExpr(

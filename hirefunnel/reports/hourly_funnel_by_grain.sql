@@ -1,7 +1,8 @@
 WITH grains AS (
     SELECT job_id, dates, hour(ts)::INT AS hours, publisher_id, campaign_id, group_id,
            sum(if(custom_track = 'click', bid, 0))::BIGINT AS spend_hour,
-           count(*) FILTER (custom_track = 'click') AS clicks, count(*) FILTER (custom_track = 'conversion') AS conversion,
+           count(*) FILTER (custom_track = 'click') AS clicks,
+           count(*) FILTER (custom_track = 'conversion') AS conversion,
            count(*) FILTER (custom_track = 'qualified') AS qualified_application,
            count(*) FILTER (custom_track = 'unqualified') AS disqualified_application
     FROM {{dated_history}}

@@ -13,7 +13,8 @@ WITH timelines AS (
     FROM applied
 )
 SELECT job_id, first_click, first_conversion, first_qualified,
-       list_min([e.ts FOR e IN events IF e.kind = 'interview_scheduled' AND e.ts >= first_qualified]) AS first_interview,
+       list_min([e.ts FOR e IN events IF e.kind = 'interview_scheduled' AND e.ts >= first_qualified])
+           AS first_interview,
        list_count([first_click, first_conversion, first_qualified, first_interview])::INT AS stages,
        list_sum([e.bid FOR e IN events IF e.kind = 'click' AND e.ts <= first_qualified])::BIGINT AS spend_to_qualified
 FROM judged

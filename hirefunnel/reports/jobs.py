@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirefunnel.functions.clock import DAY, EARLIEST_TIME, utc_date, week_start, whole_periods_between
+from hirefunnel.functions.clock import DAY, EARLIEST_TIME, newest_time, utc_date, week_start, whole_periods_between
 from hirefunnel.operators.events import click_spend, dated_events, is_kind, job_events
-from hirefunnel.operators.grouping import sums
+from hirefunnel.operators.grouping import last_per_key, sums
 from hirefunnel.operators.joins import lookup_join
-from hirefunnel.operators.ordered import runs, total, with_preceding
+from hirefunnel.operators.ordered import product, runs, total, with_preceding
 from hirefunnel.session import materialize
 
 # The kinds of event that mark a job's progress, in order, each with the column for its first occurrence.
@@ -31,7 +31,8 @@ def spend_concentration(events: DataFrame, tier_percents: tuple[int, int] = (80,
         "spend",
         "ahead + 1 AS place",
         "(held + spend) / everything AS cumulative_share",
-        f"CASE WHEN 100 * held < {a} * everything THEN 'A' WHEN 100 * held < {b} * everything THEN 'B' ELSE 'C' END AS tier",
+        f"CASE WHEN 100 * held < {a} * everything THEN 'A'"
+        f" WHEN 100 * held < {b} * everything THEN 'B' ELSE 'C' END AS tier",
     )
 
 
@@ -53,19 +54,21 @@ def funnel_milestones(events: DataFrame) -> DataFrame:
 def waiting_curve(events: DataFrame) -> DataFrame:
     """The Kaplan-Meier curve of whole days from a job's first click to its first qualified application.
 
-    A job that is still waiting when the events end counts as censored then. The final windows run over one row per
-    length of wait in days.
+    A job that is still waiting when the events end counts as censored then.
     """
     events = _with_set_clocks(events)
-    until = F.coalesce("first_qualified", events.agg(F.max("ts")).scalar())
-    return (
+    waits = (
         _first_in_sequence(events, ["click", "qualified"])
-        .withColumn("until", until)
+        .withColumn("until", F.coalesce("first_qualified", F.lit(newest_time(events, "ts"))))
         .groupBy(whole_periods_between("first_click", "until", DAY).cast("int").alias("wait_days"))
-        .agg(F.expr("count(first_qualified) AS reached"), F.expr("count_if(first_qualified IS NULL) AS censored"))
-        .selectExpr("wait_days", "sum(reached + censored) OVER (ORDER BY wait_days DESC) AS at_risk", "reached", "censored")
-        .withColumn("still_waiting", F.product(F.expr("1 - reached / at_risk")).over(Window.orderBy("wait_days")))
+        .agg(F.count("*").alias("jobs"), F.count("first_qualified").alias("reached"))
+    )
+    steps = with_preceding(waits, [], [F.desc("wait_days")], longer=total(F.col("jobs"))).selectExpr(
+        "wait_days", "longer + jobs AS at_risk", "reached", "jobs - reached AS censored"
     )
+    waits_on = F.expr("1 - reached / at_risk")
+    curve = with_preceding(steps, [], ["wait_days"], still_waiting=product(waits_on))
+    return curve.withColumn("still_waiting", F.col("still_waiting") * waits_on)
 
 
 def application_backlog(events: DataFrame) -> DataFrame:
@@ -75,12 +78,13 @@ def application_backlog(events: DataFrame) -> DataFrame:
     new low is a surplus of verdicts. So the day-by-day recursion becomes two windows.
     """
     by_date = "OVER (PARTITION BY job_id ORDER BY dates)"
+    is_application = is_kind("conversion")
     return (
         job_events(events, "conversion", "qualified", "unqualified")
         .where("ts IS NOT NULL")
         .distinct()
         .groupBy("job_id", utc_date("ts").alias("dates"))
-        .agg(F.count_if(is_kind("conversion")).alias("applications"), F.count_if(~is_kind("conversion")).alias("verdicts"))
+        .agg(F.count_if(is_application).alias("applications"), F.count_if(~is_application).alias("verdicts"))
         .selectExpr("*", f"sum(applications - verdicts) {by_date} AS balance")
         .selectExpr("*", f"least(min(balance) {by_date}, 0) AS lowest")
         .selectExpr(
@@ -106,6 +110,33 @@ def bid_periods(events: DataFrame) -> DataFrame:
     )
 
 
+def campaign_periods(events: DataFrame) -> DataFrame:
+    """The periods in which each job stayed in one campaign, as a slowly changing dimension.
+
+    A day goes to the campaign that most of the job's events name, so that single stray events start no period.
+    """
+    named = (
+        _with_set_clocks(events)
+        .where("job_id <> 0 AND campaign_id <> 0")
+        .groupBy("job_id", utc_date("ts").alias("dates"), "campaign_id")
+        .agg(F.count("*").alias("events"), F.max("ts").alias("last_named"))
+    )
+    by_date = "OVER (PARTITION BY job_id ORDER BY dates)"
+    return (
+        last_per_key(named, ["job_id", "dates"], ["events", "last_named"])
+        .selectExpr("*", f"lag(campaign_id) {by_date} AS previous_campaign_id")
+        .where("NOT campaign_id <=> previous_campaign_id")
+        .selectExpr(
+            "job_id",
+            f"bigint(row_number() {by_date}) AS period_no",
+            "campaign_id",
+            "previous_campaign_id",
+            "dates AS valid_from",
+            f"lead(dates) {by_date} AS valid_to",
+        )
+    )
+
+
 def cohort_decay(events: DataFrame) -> DataFrame:
     """For the jobs first clicked in the same week, how many still get clicks in each later week, and at what spend."""
     return (
@@ -117,14 +148,13 @@ def cohort_decay(events: DataFrame) -> DataFrame:
         .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) DIV 7) AS age_weeks"))
         .agg(F.count("*").alias("active_jobs"), *sums("clicks", "spend"))
         .selectExpr("*", "max(active_jobs) OVER (PARTITION BY cohort_week) AS cohort_jobs")
-        .selectExpr(
-            "cohort_week", "age_weeks", "cohort_jobs", "active_jobs", "clicks", "spend", "active_jobs / cohort_jobs AS active_share"
-        )
+        .select("cohort_week", "age_weeks", "cohort_jobs", "active_jobs", "clicks", "spend")
+        .selectExpr("*", "active_jobs / cohort_jobs AS active_share")
     )
 
 
 def _with_set_clocks(events: DataFrame) -> DataFrame:
-    return dated_events(events.where(F.col("ts") >= EARLIEST_TIME)).select("job_id", "custom_track", "ts", "bid")
+    return dated_events(events.where(F.col("ts") >= EARLIEST_TIME))
 
 
 def _first_in_sequence(events: DataFrame, kinds: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT coalesce(publisher_id, 0) AS publisher_id, isodow(timezone('America/New_York', ts))::INT AS local_weekday,
-           hour(timezone('America/New_York', ts))::INT AS local_hour, count(*) FILTER (custom_track = 'click') AS clicks,
+           hour(timezone('America/New_York', ts))::INT AS local_hour,
+           count(*) FILTER (custom_track = 'click') AS clicks,
            count(*) FILTER (custom_track = 'conversion') AS conversions,
            coalesce(sum(bid) FILTER (custom_track = 'click'), 0)::BIGINT AS spend
     FROM tracking

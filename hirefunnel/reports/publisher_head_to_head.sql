@@ -1,6 +1,7 @@
 WITH placements AS (
     SELECT job_id, publisher_id, count(*) FILTER (custom_track = 'click') AS clicks,
-           count(*) FILTER (custom_track = 'conversion') AS conversions, count(*) OVER (PARTITION BY publisher_id) AS jobs
+           count(*) FILTER (custom_track = 'conversion') AS conversions,
+           count(*) OVER (PARTITION BY publisher_id) AS jobs
     FROM tracking
     WHERE job_id <> 0 AND publisher_id <> 0
     GROUP BY job_id, publisher_id

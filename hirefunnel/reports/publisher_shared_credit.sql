@@ -1,7 +1,8 @@
 WITH events AS MATERIALIZED (
     SELECT *, row_number() OVER () AS event_no FROM {{dated_history}} WHERE custom_track IN ('click', 'conversion')
 ), shares AS (
-    SELECT coalesce(k.publisher_id, a.publisher_id) AS publisher_id, 1 / count(*) OVER (PARTITION BY a.event_no) AS share
+    SELECT coalesce(k.publisher_id, a.publisher_id) AS publisher_id,
+           1 / count(*) OVER (PARTITION BY a.event_no) AS share
     FROM (FROM events WHERE custom_track = 'conversion') AS a
     LEFT JOIN (FROM events WHERE custom_track = 'click') AS k
         ON k.job_id = a.job_id AND k.ts BETWEEN a.ts - INTERVAL 24 HOURS AND a.ts

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirefunnel.functions.clock import utc_date, utc_hour, week_start
@@ -35,22 +35,19 @@ def scorecard(facts: DataFrame) -> DataFrame:
 
 
 def weekly_trend(facts: DataFrame) -> DataFrame:
-    """Each publisher's change in spend from the week before, split into the part due to volume and that due to price."""
-    last_week = "OVER (PARTITION BY publisher_id ORDER BY unix_date(week_start) RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING)"
+    """Each publisher's change in spend from the week before, split into the parts due to volume and to price."""
+    last_week = Window.partitionBy("publisher_id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     # Spend times clicks outgrows 64 bits, and doubles would blur the difference of two such products.
     price_change = "CAST(spend AS decimal(19)) * previous_clicks - CAST(previous_spend AS decimal(19)) * clicks"
     return (
         without_retries(facts.where("dates IS NOT NULL AND clicks > 0"))
         .groupBy("publisher_id", week_start("dates").alias("week_start"))
         .agg(*sums("clicks"), F.sum("spend_hour").alias("spend"))
+        .withColumn("previous_clicks", F.coalesce(F.sum("clicks").over(last_week), F.lit(0)))
+        .withColumn("previous_spend", F.coalesce(F.sum("spend").over(last_week), F.lit(0)))
         .selectExpr(
             "*",
-            f"coalesce(sum(clicks) {last_week}, 0) AS previous_clicks",
-            f"coalesce(sum(spend) {last_week}, 0) AS previous_spend",
             "clicks / sum(clicks) OVER (PARTITION BY week_start) AS click_share",
-        )
-        .selectExpr(
-            "*",
             "try_divide(double(clicks - previous_clicks) * previous_spend, previous_clicks) AS volume_effect",
             f"try_divide(double({price_change}), previous_clicks) AS price_effect",
         )
@@ -98,23 +95,25 @@ def _count_matches(placements_per_job: DataFrame) -> DataFrame:
     """
     names = ["publisher_a", "publisher_b", "shared_jobs", "a_wins", "b_wins"]
 
+    def matches(jobs: pa.ListArray) -> Iterator[pa.RecordBatch]:
+        job = jobs.value_parent_indices().to_numpy()
+        ids, clicks, conversions = (field.to_numpy() for field in jobs.flatten().flatten())
+        ids, publisher = np.unique(ids, return_inverse=True)
+        # Rates are compared by cross-multiplying, in Python's unbounded integers if 64 bits might not do.
+        if int(clicks.max(initial=0)) * int(conversions.max(initial=0)) >= 2**63:
+            clicks, conversions = clicks.astype(object), conversions.astype(object)
+        for a, publisher_a in enumerate(ids):
+            placement_at_a = np.full(len(jobs), -1)
+            placement_at_a[job[publisher == a]] = np.flatnonzero(publisher == a)
+            theirs = np.flatnonzero((placement_at_a[job] >= 0) & (publisher >= a))
+            ours = placement_at_a[job[theirs]]
+            lead = conversions[ours] * clicks[theirs] - conversions[theirs] * clicks[ours]
+            met, rival, shared = np.unique(publisher[theirs], return_inverse=True, return_counts=True)
+            wins, losses = (np.bincount(rival[won], minlength=len(met)) for won in (lead > 0, lead < 0))
+            yield pa.record_batch([np.full(len(met), publisher_a), ids[met], shared, wins, losses], names)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            job = batch.column(0).value_parent_indices().to_numpy()
-            ids, clicks, conversions = (field.to_numpy() for field in batch.column(0).flatten().flatten())
-            if int(clicks.max(initial=0)) * int(conversions.max(initial=0)) >= 2**63:
-                clicks, conversions = clicks.astype(object), conversions.astype(object)
-            ids, publisher = np.unique(ids, return_inverse=True)
-            for a in range(len(ids)):
-                at_a = np.full(batch.num_rows, -1)
-                at_a[job[publisher == a]] = np.flatnonzero(publisher == a)
-                theirs = np.flatnonzero((at_a[job] >= 0) & (publisher >= a))
-                ours = at_a[job[theirs]]
-                lead = conversions[ours] * clicks[theirs] - conversions[theirs] * clicks[ours]
-                shared, wins, losses = (
-                    np.bincount(publisher[rows], minlength=len(ids)) for rows in (theirs, theirs[lead > 0], theirs[lead < 0])
-                )
-                met = np.flatnonzero(shared)
-                yield pa.record_batch([np.full(len(met), ids[a]), ids[met], shared[met], wins[met], losses[met]], names)
+            yield from matches(batch.column(0))
 
     return placements_per_job.mapInArrow(count, ", ".join(f"{name} bigint" for name in names))

@@ -121,6 +121,11 @@ def bid_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.bid_periods(read_dataset(spark, data_dir, "tracking"))
 
 
+def job_campaign_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild which campaign each job belonged to when, which the dimension knows only for today."""
+    return jobs.campaign_periods(read_dataset(spark, data_dir, "tracking"))
+
+
 def job_cohort_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how interest in ads fades with their age, for each weekly cohort of newly advertised jobs."""
     return jobs.cohort_decay(read_dataset(spark, data_dir, "tracking"))

@@ -1,6 +1,7 @@
 WITH weekly AS (
     SELECT company_id, date_trunc('week', dates)::DATE AS week_start, job_id,
-           count(*) FILTER (custom_track = 'qualified') AS qualified, count(*) FILTER (custom_track = 'click') AS clicks,
+           count(*) FILTER (custom_track = 'qualified') AS qualified,
+           count(*) FILTER (custom_track = 'click') AS clicks,
            sum(if(custom_track = 'click', bid, 0))::BIGINT AS spend
     FROM {{dated_history}} JOIN {{job_owners}} USING (job_id)
     WHERE company_id IS NOT NULL

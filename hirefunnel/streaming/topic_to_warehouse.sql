@@ -1,9 +1,3 @@
 -- Everything but the stamp, which depends on how the stream is cut.
-WITH stored AS (
-    FROM {{parsed_messages}}
-    WHERE is_valid
-    QUALIFY row_number() OVER (PARTITION BY create_time ORDER BY arrived_at DESC, partition_id DESC, msg_offset DESC) = 1
-), loaded_events AS (
-    FROM stored WHERE ts IS NOT NULL
-)
+WITH loaded_events AS (FROM {{last_messages}} WHERE ts IS NOT NULL)
 FROM {{hourly_facts}}

@@ -54,13 +54,14 @@ def count_hourly_funnel(
     redeliveries needs to reach back no further.
     """
     is_timely = F.coalesce(F.abs(micros_between("ts", "arrived_at")) <= timely_seconds * MICROS, F.lit(False))
-    first_deliveries = (
-        message_events(messages)
-        .withColumn("is_timely", is_timely)
-        .withColumn("untimely_position", F.expr("IF(is_timely, NULL, concat(partition_id, ':', msg_offset))"))
-        .withWatermark("arrived_at", f"{2 * timely_seconds + partition_lag_seconds} seconds")
-        .dropDuplicatesWithinWatermark([*EVENT, "untimely_position"])
+    # A timely message is known by its event alone. Any other keeps its position, so that each of them is set aside.
+    deliveries = message_events(messages).select(
+        *EVENT,
+        *(F.when(~is_timely, F.col(name)).alias(name) for name in POSITION),
+        is_timely.alias("is_timely"),
+        F.when(is_timely, F.col("ts")).otherwise(F.col("arrived_at")).alias("moment"),
     )
+    first_deliveries = _without_repeats(deliveries, "moment", 2 * timely_seconds + partition_lag_seconds)
 
     def count(events: DataFrame, batch: Batch) -> None:
         with cached(events):
@@ -74,7 +75,7 @@ def count_hourly_funnel(
             )
             funnel.upsert(hours.withColumn("dates", utc_date("hour_start")), batch)
 
-    return start_stream(first_deliveries, count, state_dir, interval_seconds)
+    return start_stream(first_deliveries, count, state_dir, interval_seconds, output_mode="update")
 
 
 def feed_health_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -138,7 +139,8 @@ def watch_publisher_silence(
 
     def check(signs: DataFrame, batch: Batch) -> None:
         pieces = spell_pieces(signs, ["publisher_id"], "arrived_at", silent_after_seconds)
-        spells.replace(unite_spells(spells.read().unionByName(pieces), ["publisher_id"], silent_after_seconds), batch=batch)
+        united = unite_spells(spells.read().unionByName(pieces), ["publisher_id"], silent_after_seconds)
+        spells.replace(united, batch=batch)
         silences.replace(_silences(spells.read(), silent_after_seconds), batch=batch)
 
     signs = parse_messages(messages).selectExpr(
@@ -147,6 +149,22 @@ def watch_publisher_silence(
     return start_stream(signs, check, state_dir, interval_seconds)
 
 
+def _without_repeats(stream: DataFrame, time: str, horizon_seconds: int) -> DataFrame:
+    """Each distinct row once, in the batch in which it first comes. Needs update mode.
+
+    `dropDuplicates` would send all copies of a row to one task. An aggregation folds them before the shuffle, and the
+    time of the batch, which stays the same if the batch is repeated, tells whether its state knew the row already.
+    """
+    return (
+        stream.withWatermark(time, f"{horizon_seconds} seconds")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def _silences(spells: DataFrame, silent_after_seconds: int) -> DataFrame:
     now = spells.agg(F.max("last_event")).scalar()
     resumed_at = F.lead("first_event").over(Window.partitionBy("publisher_id").orderBy("first_event"))

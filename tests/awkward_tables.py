@@ -34,8 +34,10 @@ _OFFSETS = [
 ]
 
 # Deliberately broken payloads and field values.
-_BROKEN_VALUES = [None, b"", b" ", b"null", b"[{}]", b"7", b'{"job_id": 1', b"{} {}", b'{"a": "\xff"}', b"{'a': 1}", b"{}"]
-_BROKEN_BODIES = [None, "", "[]", " [ ] ", "null", '{"error": "busy"}', "<html>", '[{"a": 1}', "[1] x", '["{}", 2]', "[[1]]"]
+_BROKEN_VALUES = [None, b"", b" ", b"null", b"[{}]", b"7"]
+_BROKEN_VALUES += [b'{"job_id": 1', b"{} {}", b'{"a": "\xff"}', b"{'a': 1}", b"{}"]
+_BROKEN_BODIES = [None, "", "[]", " [ ] ", "null", '{"error": "busy"}', "<html>"]
+_BROKEN_BODIES += ['[{"a": 1}', "[1] x", '["{}", 2]', "[[1]]"]
 _BROKEN_FIELDS = [
     *(("bid", value) for value in ("3", 2.5, 2.0, True, [4], 2**31)),
     *(("job_id", value) for value in (2**63, {"id": 5}, "")),
@@ -52,6 +54,7 @@ def awkward_tables(seed=7):
     history += rng.choices(history, k=100) + [history[0]] * 50 + live[:30]
     history += [{**row, "bid": rng.choice(_BIDS), "ts": None} for row in history[:20] + live[20:50]]
     history += [event(n, "2025-02-01", job_id=2 + n % 2, publisher_id=6 + n, campaign_id=21) for n in range(3)]
+    history += [event(n, ["2025-02-01", "2025-02-20"][n % 2], "alive", publisher_id=9) for n in range(10, 40)]
     return {
         "tracking": history,
         "tracking_live": live,
@@ -124,9 +127,11 @@ def _messages(rng, events):
 def _responses(rng, events):
     responses = []
     for number in range(120):
-        items = [_as_sent(rng, _version(rng, events)) if rng.random() < 0.95 else None for _ in range(rng.randint(1, 4))]
+        size = rng.randint(1, 4)
+        items = [_as_sent(rng, _version(rng, events)) if rng.random() < 0.95 else None for _ in range(size)]
         body = json.dumps(items) if number >= len(_BROKEN_BODIES) else _BROKEN_BODIES[number]
-        responses.append({"response_id": number - 5, "fetched_at": at("2025-03-17") + rng.choice(_OFFSETS), "body": body})
+        fetched_at = at("2025-03-17") + rng.choice(_OFFSETS)
+        responses.append({"response_id": number - 5, "fetched_at": fetched_at, "body": body})
     return responses
 
 

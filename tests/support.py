@@ -94,7 +94,7 @@ def tuples(rows, *columns):
     """Rows as sorted tuples, nulls first."""
 
     def order(row):
-        return [(0, 0) if value is None else (1, round(value, 6) if isinstance(value, float) else value) for value in row]
+        return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
 
     rows = rows if isinstance(rows, list) else records(rows)
     return sorted((tuple(row[name] for name in columns or row) for row in rows), key=order)

@@ -16,7 +16,10 @@ EVENTS = f"({sql_definition('dated_history')})"
 
 def many_clicks(spark, count, job):
     return spark.range(count).selectExpr(
-        "timestamp_seconds(1740960000 + id % 500000) AS ts", "'click' AS custom_track", "1L AS publisher_id", f"{job} AS job_id"
+        "timestamp_seconds(1740960000 + id % 500000) AS ts",
+        "'click' AS custom_track",
+        "1L AS publisher_id",
+        f"{job} AS job_id",
     )
 
 
@@ -112,7 +115,8 @@ def test_the_sample_has_fifty_evenly_drawn_events_per_stratum(spark, data_dir):
         data_dir,
         """SELECT create_time, coalesce(publisher_id, 0) AS publisher, custom_track, ts, job_id, bid,
                   count(*) OVER (PARTITION BY publisher, custom_track) AS size,
-                  row_number() OVER (PARTITION BY publisher, custom_track ORDER BY ts NULLS FIRST, create_time) AS number
+                  row_number() OVER (PARTITION BY publisher, custom_track ORDER BY ts NULLS FIRST, create_time)
+                       AS number
            FROM tracking_live
            WHERE job_id IS NOT NULL AND custom_track IN ('click', 'conversion', 'qualified', 'unqualified')""",
     )
@@ -127,7 +131,8 @@ def test_the_sample_has_fifty_evenly_drawn_events_per_stratum(spark, data_dir):
 def test_the_sample_depends_on_the_seed_alone(spark, awkward_dir):
     events = read_dataset(spark, awkward_dir, "tracking_live")
     first, again, other = (
-        tuples(sampling.stratified_sample(rows, 5, seed)) for rows, seed in ((events, 1), (events.repartition(7), 1), (events, 2))
+        tuples(sampling.stratified_sample(rows, 5, seed))
+        for rows, seed in ((events, 1), (events.repartition(7), 1), (events, 2))
     )
     assert first == again != other
 
@@ -149,7 +154,8 @@ def test_standard_errors_agree_with_a_plain_bootstrap(spark, typical_dir, monkey
         assert (row["jobs"], row["clicks"], row["conversions"]) == (len(jobs), *jobs.sum(axis=0))
         assert row["conversion_rate"] == row["conversions"] / row["clicks"]
         clicks, conversions = np.random.default_rng(0).choice(jobs, (20_000, len(jobs))).sum(axis=1).T
-        assert row["standard_error"] == (pytest.approx(np.std(conversions / clicks), rel=0.1) if len(jobs) >= 20 else None)
+        spread = pytest.approx(np.std(conversions / clicks), rel=0.1)
+        assert row["standard_error"] == (spread if len(jobs) >= 20 else None)
 
 
 def test_standard_errors_depend_on_the_seed_alone(spark, awkward_dir):

@@ -58,7 +58,8 @@ def test_newest_time_is_exact_or_absent(spark):
 
 
 def test_mean_goes_to_the_nearest_cent_and_halves_away_from_zero(spark):
-    pairs = [{"total": total, "count": count} for total in [*range(-210, 211), 2**45 + 1] for count in (1, 3, 8, 40, 600)]
+    totals = [*range(-210, 211), 2**45 + 1]
+    pairs = [{"total": total, "count": count} for total in totals for count in (1, 3, 8, 40, 600)]
     rows = frame(spark, [*pairs, {"total": 5, "count": 0}], {"total": "bigint", "count": "bigint"})
     for row in records(rows.withColumn("mean", mean_to_cents("total", "count"))):
         if row["count"]:

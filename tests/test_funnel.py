@@ -60,7 +60,8 @@ def test_rollup_of_one_kind(spark):
 
 def test_facts_take_one_pruned_scan_and_one_shuffle_of_the_events(spark, typical_dir):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    plan = physical_plan(hourly_facts(read_dataset(spark, typical_dir, "tracking"), read_jobs(spark, typical_dir), STAMP))
+    events, jobs = read_dataset(spark, typical_dir, "tracking"), read_jobs(spark, typical_dir)
+    plan = physical_plan(hourly_facts(events, jobs, STAMP))
     (scan,) = [line for line in plan.splitlines() if "tracking.parquet" in line]
     assert "IsNotNull(job_id)" in scan and "In(custom_track" in scan and "create_time" not in scan
     assert plan.count("Exchange hashpartitioning") == 1

@@ -82,7 +82,10 @@ def test_an_ill_typed_field_reads_as_null_and_spares_the_others(spark):
         ("ts", '"2025-03-09 02:30:00-03:30"', at("2025-03-09 06:00")),
         *(("bid", value, None) for value in ('"3"', '""', "2.5", "2.0", "1e2", "true", "[4]", str(2**31))),
         *(("job_id", value, None) for value in (str(2**63), '{"job_id": 5}', '{"a": 1, "a": 2}')),
-        *(("custom_track", value, None) for value in ("5", "false", '["click"]', '{"a": {"b": 1, "b": [2]}, "bid": 1}')),
+        *(("custom_track", value, None) for value in ("5", "false", '["click"]')),
+        ("custom_track", '{"a": {"b": 1, "b": [2]}, "bid": 1}', None),
+        ("custom_track", '"5"', "5"),
+        ("custom_track", '"[true]"', "[true]"),
         *(("ts", f'"{value}"', None) for value in ("2025-02-30 10:00:00", "2025-03-01", "2025-03-01 10:00:60", "now")),
         *(("ts", f'"2025-03-01 10:00:00{end}"', None) for end in (" ", "\\n", ".", " UTC", "+0200", "+25:00")),
         ("ts", "1740823200", None),
@@ -119,7 +122,8 @@ def test_very_deep_and_very_long_items_are_kept_whole(spark):
 
 
 def test_field_types_take_the_last_of_a_repeated_name(spark):
-    text = '{"a": 1, "b": {"c": 1, "c": 2}, "\\u0061": "1", "x\\": ": [], "d": null, "e": true, "f": 1e400, "g": "null"}'
+    text = '{"a": 1, "b": {"c": 1, "c": 2}, "\\u0061": "1", "x\\": ": [], "d": null, '
+    text += '"e": true, "f": 1e400, "g": "null"}'
     rows = texts(spark, [text]).where(json_object(F.col("text"), {"a": "string"}).isNotNull())
     assert dict(rows.select(F.inline(field_types(F.col("text")))).collect()) == {
         "a": "string",

@@ -11,15 +11,14 @@ from hirefunnel.definitions import sql_definition
 from hirefunnel.models import budget, conversion, forecast, fraud, queries, recommend, segments
 from hirefunnel.models.evaluation import evaluation_table
 from hirefunnel.models.factors import FactorModel
+from hirefunnel.schemas import MEASURED_KINDS
 from hirefunnel.sources.datasets import read_dataset
 from hirefunnel.sources.stored import StoredTable
 from tests.support import assert_same_rows, at, event, frame, job_frame, records, run_sql, tuples
 
 CUT = queries.HELD_OUT_FROM
 EVENTS = f"(SELECT *, ts >= TIMESTAMP '2025-03-03' AS held_out FROM ({sql_definition('dated_history')}))"
-COUNTS = ", ".join(
-    f"count(*) FILTER (custom_track = '{kind}') AS {kind}" for kind in ("click", "conversion", "qualified", "unqualified")
-)
+COUNTS = ", ".join(f"count(*) FILTER (custom_track = '{kind}') AS {kind}" for kind in MEASURED_KINDS)
 
 
 def history(spark, data_dir):
@@ -42,7 +41,8 @@ def test_lift_equals_ten_plain_sweeps(spark, data_dir):
     rate = pairs.conversion.sum() / pairs.click.sum()
 
     def factors(by, other):
-        return (1 + pairs.conversion.groupby(by).transform("sum")) / (1 + rate * (pairs.click * other).groupby(by).transform("sum"))
+        expected = rate * (pairs.click * other).groupby(by).transform("sum")
+        return (1 + pairs.conversion.groupby(by).transform("sum")) / (1 + expected)
 
     for _ in range(10):
         pairs["lift"] = factors(pairs.publisher_id, factors(pairs.job_id, pairs.lift))
@@ -51,14 +51,15 @@ def test_lift_equals_ten_plain_sweeps(spark, data_dir):
 
 
 def test_conversion_model_beats_one_overall_rate(spark, large_dir, tmp_path):
-    days = run_sql(large_dir, f"SELECT job_id, publisher_id, dates, held_out, {COUNTS} FROM {EVENTS} GROUP BY ALL ORDER BY ALL")
-    days = days.to_pandas()
+    sql = f"SELECT job_id, publisher_id, dates, held_out, {COUNTS} FROM {EVENTS} GROUP BY ALL ORDER BY ALL"
+    days = run_sql(large_dir, sql).to_pandas()
     training, truth = days[~days.held_out], days[days.held_out & (days.click > 0)]
     scored = tuples(conversion.backtest_conversion_model(history(spark, large_dir), CUT, tmp_path))
     assert [row[:4] for row in scored] == list(zip(truth.job_id, truth.publisher_id, truth.dates, truth.click))
 
     def deviance(expected):
-        return 2 * np.sum(truth.conversion * np.log(np.maximum(truth.conversion, 1) / expected) - truth.conversion + expected)
+        seen = truth.conversion
+        return 2 * np.sum(seen * np.log(np.maximum(seen, 1) / expected) - seen + expected)
 
     model = deviance(np.array([row[4] for row in scored]))
     baseline = deviance(truth.click * training.conversion.sum() / training.click.sum())
@@ -67,8 +68,8 @@ def test_conversion_model_beats_one_overall_rate(spark, large_dir, tmp_path):
 
 
 def test_quality_model_beats_one_overall_share(spark, large_dir, tmp_path):
-    pairs = run_sql(large_dir, f"SELECT job_id, publisher_id, held_out, {COUNTS} FROM {EVENTS} GROUP BY ALL ORDER BY ALL")
-    pairs = pairs.to_pandas().eval("verdicts = qualified + unqualified")
+    sql = f"SELECT job_id, publisher_id, held_out, {COUNTS} FROM {EVENTS} GROUP BY ALL ORDER BY ALL"
+    pairs = run_sql(large_dir, sql).to_pandas().eval("verdicts = qualified + unqualified")
     training, truth = pairs[~pairs.held_out], pairs[pairs.held_out & (pairs.verdicts > 0)]
     scored = tuples(conversion.backtest_quality_model(history(spark, large_dir), CUT, tmp_path))
     assert [row[:3] for row in scored] == list(zip(truth.job_id, truth.publisher_id, truth.verdicts))
@@ -124,7 +125,8 @@ def test_recommendations_beat_the_most_popular_publishers(spark, large_dir, tmp_
 def test_a_job_without_similar_ones_is_still_offered_all_that_remain(spark):
     schema = dict.fromkeys(("job_id", "publisher_id", "clicks"), "bigint")
     placements = frame(spark, [dict(zip(schema, row)) for row in [(1, 1, 5), (2, 2, 1), (2, 3, 9)]], schema)
-    assert tuples(recommend.recommend(placements, 3), "job_id", "place", "publisher_id") == [(1, 1, 3), (1, 2, 2), (2, 1, 1)]
+    offered = recommend.recommend(placements, 3)
+    assert tuples(offered, "job_id", "place", "publisher_id") == [(1, 1, 3), (1, 2, 2), (2, 1, 1)]
 
 
 @pytest.mark.parametrize(
@@ -145,8 +147,8 @@ def test_held_out_outcomes_change_no_prediction(spark, awkward_dir, tmp_path, ba
 
 def test_segments_are_settled_around_their_stored_means(spark, data_dir, tmp_path):
     blocks = ", ".join(f"count(*) FILTER (hour(ts) // 4 = {block})" for block in range(6))
-    sql = f"SELECT job_id, count(*), {blocks} FROM {EVENTS} WHERE custom_track = 'click' GROUP BY 1 HAVING count(*) >= 20"
-    counts = np.array(tuples(run_sql(data_dir, sql)))
+    sql = f"SELECT job_id, count(*), {blocks} FROM {EVENTS} WHERE custom_track = 'click' GROUP BY 1"
+    counts = np.array(tuples(run_sql(data_dir, f"{sql} HAVING count(*) >= 20")))
     profiles = counts[:, 2:] / counts[:, 1:2]
 
     events, table = history(spark, data_dir), StoredTable(spark, tmp_path, segments.CENTRE)
@@ -183,7 +185,8 @@ def test_budgets_are_kept_and_the_expected_yield_does_not_fall(spark, data_dir):
 def test_money_moves_to_the_publisher_that_brings_qualified_applications(spark, tmp_path):
     clicks = [event(n, campaign_id=800, publisher_id=1 + n % 2) for n in range(200)]
     qualified = [event(n, kind="qualified", campaign_id=800, publisher_id=2) for n in range(20)]
-    plan = budget.allocate_budgets(frame(spark, clicks + qualified), job_frame(spark, (1, 100)), FactorModel(spark, tmp_path))
+    events, jobs = frame(spark, clicks + qualified), job_frame(spark, (1, 100))
+    plan = budget.allocate_budgets(events, jobs, FactorModel(spark, tmp_path))
     (_, barren), (_, fruitful) = tuples(plan, "publisher_id", "proposed_spend")
     assert 50 <= barren < 60 and barren + fruitful == pytest.approx(200)
 
@@ -207,7 +210,8 @@ def test_robot_clicks_score_highest_and_normal_traffic_is_left_alone(spark, typi
 
 
 def test_every_awkward_day_gets_a_finite_score(spark, awkward_dir):
-    days = f"SELECT job_id, publisher_id, dates, count(*) AS clicks FROM {EVENTS} WHERE custom_track = 'click' GROUP BY ALL"
+    days = f"""SELECT job_id, publisher_id, dates, count(*) AS clicks FROM {EVENTS}
+               WHERE custom_track = 'click' GROUP BY ALL"""
     scores = queries.suspicious_traffic_scores(spark, awkward_dir).toArrow()
     assert_same_rows(scores, run_sql(awkward_dir, days))
     assert all(0 <= score < np.inf for score in scores["score"].to_pylist())

@@ -32,10 +32,11 @@ def largest_share(rows):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_folds_see_all_earlier_rows_of_the_key(spark, keys):
     rows = skewed_rows([None] * 60 + [-5, 3, 9])
-    value = F.col("value")
-    folded = with_preceding(frame(spark, rows, NUMBERS), keys, ["time"], sum=total(value), max=greatest(value), last=latest(value))
+    folds = {"sum": total(F.col("value")), "max": greatest(F.col("value")), "last": latest(F.col("value"))}
+    folded = with_preceding(frame(spark, rows, NUMBERS), keys, ["time"], **folds)
     for row, result in zip(rows, records(folded.orderBy("time")), strict=True):
-        before = [r["value"] for r in rows[: row["time"]] if r["value"] is not None and all(r[k] == row[k] for k in keys)]
+        earlier = [other for other in rows[: row["time"]] if all(other[key] == row[key] for key in keys)]
+        before = [other["value"] for other in earlier if other["value"] is not None]
         assert result == {**row, "sum": sum(before), "max": max(before, default=None), "last": (before or [None])[-1]}
 
 
@@ -79,7 +80,8 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark):
 
 
 def test_salting_spreads_exact_copies_and_keeps_every_row(spark, no_broadcast):
-    rows = spark.range(2_000_000, numPartitions=32).selectExpr("CASE WHEN id % 10 = 0 THEN id WHEN id > 5 THEN 10 END AS key")
+    mostly_ten = "CASE WHEN id % 10 = 0 THEN id WHEN id > 5 THEN 10 END AS key"
+    rows = spark.range(2_000_000, numPartitions=32).selectExpr(mostly_ten)
     joined = salted_join(rows, spark.range(1_000_000).selectExpr("id AS key", "-id AS value"), ["key"], "left")
     assert joined.selectExpr("count(*)", "count_if(value = -key)").first() == (2_000_000, 1_899_995)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -91,7 +93,8 @@ def test_salting_spreads_exact_copies_and_keeps_every_row(spark, no_broadcast):
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(3).sample(range(100, 400), 300)
-    links = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(50, 90)), (1, 2), (2, -3), (-3, 1), (7, 7), (8, None)]
+    links = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(50, 90))]
+    links += [(1, 2), (2, -3), (-3, 1), (7, 7), (8, None)]
     found = connected_components(frame(spark, [{"a": a, "b": b} for a, b in links], {"a": "bigint", "b": "bigint"}))
     expected = {**dict.fromkeys(range(101, 400), 100), **dict.fromkeys([*range(51, 90), 99], 50), 1: -3, 2: -3}
     assert tuples(found) == sorted(expected.items())

@@ -119,13 +119,17 @@ def test_refresh_resumes(spark, awkward_dir, tmp_path, play_with_stops):
 
 
 def test_ingest_with_refresh_resumes(spark, awkward_dir, tmp_path, play_with_stops):
-    jobs, events, facts = read_jobs(spark, awkward_dir), EventTable(spark, tmp_path / "e"), FactTable(spark, tmp_path / "f")
-    play_with_stops("topic_messages", lambda rows: refresh.ingest_and_refresh(rows, jobs, events, facts, tmp_path, None))
+    events, facts = EventTable(spark, tmp_path / "events"), FactTable(spark, tmp_path / "facts")
+    play_with_stops(
+        "topic_messages",
+        lambda rows: refresh.ingest_and_refresh(rows, read_jobs(spark, awkward_dir), events, facts, tmp_path, None),
+    )
     assert_matches_definition(facts.read(), "topic_to_warehouse", awkward_dir)
 
 
 def test_a_correction_empties_the_date_that_it_leaves(spark, tmp_path):
-    inbox, events, facts = Inbox(spark, tmp_path, MESSAGE), EventTable(spark, tmp_path / "e"), FactTable(spark, tmp_path / "f")
+    events, facts = EventTable(spark, tmp_path / "events"), FactTable(spark, tmp_path / "facts")
+    inbox = Inbox(spark, tmp_path, MESSAGE)
     for offset, day in enumerate(["2025-03-01", "2025-03-05"]):
         inbox.deliver(
             [message(offset, event(1, day))],
@@ -161,7 +165,8 @@ def test_a_late_event_unites_sessions_that_end_days_later(spark, tmp_path):
     two_days = [event(n, f"2025-03-0{2 + n // 48} {n % 48 // 2:02}:{n % 2 * 30:02}") for n in range(97)]
     for rows in ([event(100, "2025-03-01 23:00"), *two_days], [event(101, "2025-03-01 23:30")]):
         inbox.deliver(rows, lambda stream: sessions.track_sessions(stream, table, tmp_path))
-    assert tuples(table.read(), "first_event", "last_event", "events") == [(at("2025-03-01 23:00"), at("2025-03-04"), 99)]
+    united = (at("2025-03-01 23:00"), at("2025-03-04"), 99)
+    assert tuples(table.read(), "first_event", "last_event", "events") == [united]
 
 
 def test_a_late_refund_withdraws_a_budget_alert(spark, tmp_path):

@@ -8,7 +8,16 @@ from hirefunnel.plans import event_upkeep, fact_upkeep, queries
 from hirefunnel.sources.datasets import read_dataset, read_jobs
 from hirefunnel.sources.event_table import EventTable
 from hirefunnel.sources.stored import FactTable
-from tests.support import Stopped, assert_matches_definition, assert_same_rows, at, event, frame, stop_at_commits, tuples
+from tests.support import (
+    Stopped,
+    assert_matches_definition,
+    assert_same_rows,
+    at,
+    event,
+    frame,
+    stop_at_commits,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -59,7 +68,7 @@ def test_restatement_changes_only_companies_and_only_once(spark, warehouse, fact
     assert warehouse.version == version
 
 
-def test_merging_into_grains_survives_a_stop_and_a_repeat(spark, facts, live_events, awkward_dir, tmp_path, monkeypatch):
+def test_grain_merge_survives_a_stop_and_a_repeat(spark, facts, live_events, awkward_dir, tmp_path, monkeypatch):
     totals = fact_upkeep.GrainTable(spark, tmp_path)
     totals.start_from(facts)
     mark = totals.mark()
