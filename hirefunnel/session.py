@@ -52,7 +52,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = shared_folder(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
+    # A checkpoint keeps its input's column ids, which can make a join back to that input fail. Renaming renews them.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:

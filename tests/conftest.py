@@ -63,8 +63,10 @@ def data_dir(request):
 
 
 @pytest.fixture
-def no_broadcast(spark):
-    """Treat every table as too large to broadcast."""
+def static_shuffles(spark):
+    """Treat every table as too large to broadcast, and keep adaptive execution from helping out."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -79,16 +79,12 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark):
     assert "_salt" in physical_plan(lookup_join(rows, spark.range(1_000_000).toDF("key"), ["key"]))
 
 
-def test_salting_spreads_exact_copies_and_keeps_every_row(spark, no_broadcast):
+def test_salting_spreads_exact_copies_and_keeps_every_row(spark, static_shuffles):
     mostly_ten = "CASE WHEN id % 10 = 0 THEN id WHEN id > 5 THEN 10 END AS key"
     rows = spark.range(2_000_000, numPartitions=32).selectExpr(mostly_ten)
     joined = salted_join(rows, spark.range(1_000_000).selectExpr("id AS key", "-id AS value"), ["key"], "left")
     assert joined.selectExpr("count(*)", "count_if(value = -key)").first() == (2_000_000, 1_899_995)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        assert largest_share(joined) < 0.5
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert largest_share(joined) < 0.5
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):

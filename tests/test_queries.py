@@ -20,7 +20,7 @@ def test_query_matches_its_definition(spark, data_dir, name):
     "name",
     ["warehouse_full_load", "fact_company_restatement", "polling_missed_events", "wasted_spend_placements"],
 )
-def test_result_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, no_broadcast, name):
+def test_result_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, static_shuffles, name):
     assert_matches_definition(QUERIES[name](spark, awkward_dir), name, awkward_dir)
 
 
