@@ -18,7 +18,6 @@ DEFAULT_SOURCE = "Cassandra"
 
 # A tally holds, for one grain, the count and the bid sum of each measured kind. Unlike facts, tallies add up.
 TALLY_SUMS = (*FACT_COUNTS, *(f"{kind}_bids" for kind in MEASURED_KINDS))
-TALLY = {**GRAIN, **dict.fromkeys(TALLY_SUMS, "bigint"), "newest_ts": "timestamp"}
 
 
 def with_grain(events: DataFrame) -> DataFrame:
@@ -54,7 +53,8 @@ def facts_from_tallies(tallies: DataFrame, jobs: DataFrame, stamp: Column, sourc
     """Lay tallies out as warehouse facts, stamped with `stamp` and enriched with the company.
 
     A grain gives one row for each distinct price, that is mean and sum of bids, among its kinds: from one row when
-    all agree to four. Without a date there is no common hour, so there each kind keeps a row of its own.
+    all agree to four. Without a date there is no common hour, so there each kind keeps a row of its own. A tally whose
+    events were all taken back gives a row without events.
     """
     prices = {
         f"{kind}_price": F.expr(
@@ -67,7 +67,7 @@ def facts_from_tallies(tallies: DataFrame, jobs: DataFrame, stamp: Column, sourc
         tallies.withColumns({f"{kind}_mean": mean_to_cents(f"{kind}_bids", n) for kind, n in FUNNEL_COUNTS.items()})
         .withColumns({**prices, "sources": F.lit(source), "latest_modified_time": stamp})
         .selectExpr("*", f"explode(array_distinct(array({', '.join(prices)}))) AS price")
-        .where("price IS NOT NULL")
+        .where(f"price IS NOT NULL OR {' + '.join(FACT_COUNTS)} = 0")
         .selectExpr(
             *GRAIN,
             "price.bid_set",
@@ -80,6 +80,15 @@ def facts_from_tallies(tallies: DataFrame, jobs: DataFrame, stamp: Column, sourc
     return conform(with_listed_companies(rows, jobs), FACT)
 
 
+def tallies_from_facts(facts: DataFrame) -> DataFrame:
+    """Undo `facts_from_tallies`. A kind stands in one row of its grain, or in copies of it for several companies."""
+    totals = []
+    for kind, count in FUNNEL_COUNTS.items():
+        totals.append(F.expr(f"max({count}) AS {count}"))
+        totals.append(F.expr(f"coalesce(max(IF({count} > 0, spend_hour, NULL)), 0) AS {kind}_bids"))
+    return facts.groupBy(*GRAIN).agg(*totals, F.max("latest_modified_time").alias("newest_ts"))
+
+
 def hourly_facts(events: DataFrame, jobs: DataFrame, stamp: datetime | None, source: str = DEFAULT_SOURCE) -> DataFrame:
     """The fact rows that one load of these events adds to the warehouse."""
     return facts_from_tallies(tally(events), jobs, F.lit(stamp), source)

@@ -14,7 +14,8 @@ from hirefunnel.operators.joins import lookup_join
 from hirefunnel.plans.loads import events_after
 from hirefunnel.schemas import FACT_COUNTS, GRAIN
 from hirefunnel.session import materialize
-from hirefunnel.sources.stored import FactTable, StoredTable, days_of
+from hirefunnel.sources.fact_tables import FactTable
+from hirefunnel.sources.stored import StoredTable, days_of
 
 GRAIN_TOTALS = {**GRAIN, "spend_hour": "bigint", **FACT_COUNTS}
 

@@ -20,7 +20,8 @@ from hirefunnel.session import materialize, work_folder
 from hirefunnel.sources.database import DatabaseFactTable, DatabaseTable, configured_database, embedded_database
 from hirefunnel.sources.datasets import as_job_dimension, read_dataset, read_jobs
 from hirefunnel.sources.event_table import EventTable
-from hirefunnel.sources.stored import FactTable, StoredTable
+from hirefunnel.sources.fact_tables import FactTable
+from hirefunnel.sources.stored import StoredTable
 from hirefunnel.sources.topics import FolderTopic
 
 RUN_ENDS = (datetime(2025, 2, 10, 12, 30, tzinfo=UTC), datetime(2025, 2, 24, 12, 30, tzinfo=UTC))

@@ -14,9 +14,9 @@ from hirefunnel.sources.cassandra import CassandraEventTable
 from hirefunnel.sources.database import JDBC_SETTINGS, Database, DatabaseFactTable, DatabaseTable, configured_database
 from hirefunnel.sources.datasets import as_job_dimension
 from hirefunnel.sources.event_table import EventTable
-from hirefunnel.sources.folders import Folder
+from hirefunnel.sources.fact_tables import LIVE_FACT, FactTable, LiveFactTable
 from hirefunnel.sources.protocols import EventStore, Topic, Warehouse
-from hirefunnel.sources.stored import COMMITS, FactTable
+from hirefunnel.sources.stored import stored_columns
 from hirefunnel.sources.topics import FolderTopic, KafkaTopic
 
 KAFKA_SETTINGS = "spark.hirefunnel.topic."
@@ -46,14 +46,18 @@ def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
 
 def read_events(spark: SparkSession, location: str) -> DataFrame:
     """The events in an event store or in plain Parquet."""
-    is_store = location.startswith(_CASSANDRA) or Folder(spark, location).exists(COMMITS)
+    is_store = location.startswith(_CASSANDRA) or stored_columns(spark, location)
     return open_event_store(spark, location).read() if is_store else read_parquet(spark, location, EVENT)
 
 
 def read_facts(spark: SparkSession, location: str) -> DataFrame:
     """The facts in a warehouse or in plain Parquet."""
-    is_store = location.startswith(_DATABASE) or Folder(spark, location).exists(COMMITS)
-    return open_warehouse(spark, location).read() if is_store else read_parquet(spark, location, FACT)
+    if location.startswith(_DATABASE):
+        return open_warehouse(spark, location).read()
+    columns = stored_columns(spark, location)
+    if not columns:
+        return read_parquet(spark, location, FACT)
+    return (LiveFactTable if columns == list(LIVE_FACT) else FactTable)(spark, location).read()
 
 
 def read_job_dimension(spark: SparkSession, location: str) -> DataFrame:

@@ -8,21 +8,23 @@ deleted, so a DataFrame read earlier stays valid. A table has one writer at a ti
 
 import json
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
-from datetime import date, datetime
+from datetime import date
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirefunnel.functions.clock import newest_time
-from hirefunnel.schemas import FACT, Schema, conform, ddl
+from hirefunnel.schemas import Schema, conform, ddl
 from hirefunnel.sources.folders import Folder
 
 Days = Iterable[date | str | None]
 
-COMMITS = "_commits"
+# A date's writes are folded into one when there are more than this many: about hourly, at one batch a minute.
+MAX_WRITES = 60
+
+_COMMITS = "_commits"
 
 # Spark's folder name for the rows whose date is null.
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
@@ -36,14 +38,22 @@ class Batch(NamedTuple):
 
 
 class _Commit(NamedTuple):
+    """`folders` maps each folder in use to the version that wrote it, or to 0 if it was folded from others."""
+
     version: int
-    folders: list[str]
+    columns: list[str]
+    folders: dict[str, int]
     progress: dict[str, Any]
 
 
-def days_of(rows: DataFrame, day: Column | str) -> list[str | None]:
+def days_of(rows: DataFrame, column: str) -> list[str | None]:
     """Fetch the distinct dates among these rows, to name the parts of a table that they touch."""
-    return [row[0] for row in rows.select(day).toDF("day").distinct().selectExpr("string(day)").collect()]
+    return [day for (day,) in rows.select(column).distinct().selectExpr(f"string({column})").collect()]
+
+
+def stored_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns of the table at this path, none if there is no such table."""
+    return StoredTable(spark, path, schema={})._latest().columns
 
 
 class StoredTable:
@@ -55,7 +65,7 @@ class StoredTable:
         self.schema = schema
         self.by = by
         self._folder = Folder(spark, self.path)
-        self._commits = Folder(spark, f"{self.path}/{COMMITS}")
+        self._commits = Folder(spark, f"{self.path}/{_COMMITS}")
         self._known: _Commit | None = None
 
     @property
@@ -71,38 +81,48 @@ class StoredTable:
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.version:
-            self._publish(_Commit(1, [], {}))
+            self._publish(_Commit(1, list(self.schema), {}, {}))
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The table as it is now, or only these dates of it; None among them stands for undated rows."""
-        return self._scan(self._folders_of(days))
+        return self._scan(self._folders(days))
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **progress: Any) -> DataFrame:
         """Add rows and return them as stored. A batch that the table already holds is not added again."""
-        return self._scan(self._write(rows, [], batch, progress))
+        added = self._write(rows, [], batch, progress)
+        versions = self._latest().folders
+        unfolded = ([folder for folder in writes if versions[folder]] for writes in self._writes_by_day().values())
+        if crowded := [folder for writes in unfolded if len(writes) > MAX_WRITES for folder in writes]:
+            self._write(self._scan(crowded), crowded, folded=True)
+        return self._scan(added)
 
     def replace(self, rows: DataFrame, days: Days | None = None, batch: Batch | None = None, **progress: Any) -> None:
         """Put rows in place of these dates, also of dates for which there are none, or else of the whole table."""
-        self._write(rows, self._folders_of(days), batch, progress)
-
-    def compact(self, days: Days | None = None) -> None:
-        """Rewrite these dates, or the whole table, from many small writes into one."""
-        days = None if days is None else list(days)
-        self.replace(self.read(days), days)
+        self._write(rows, self._folders(days), batch, progress)
 
     def unused_paths(self) -> list[str]:
         """Replaced or unfinished writes and old commits, for a retention job to remove while nothing is running."""
         latest = self._latest()
-        present = {name for pattern in ("write=*", "*/write=*", f"{COMMITS}/*") for name in self._folder.glob(pattern)}
-        in_use = {*latest.folders, f"{COMMITS}/{_commit_name(latest.version)}"}
+        present = {name for pattern in ("write=*", "*/write=*", f"{_COMMITS}/*") for name in self._folder.glob(pattern)}
+        in_use = {*latest.folders, f"{_COMMITS}/{_commit_name(latest.version)}"}
         return [f"{self.path}/{name}" for name in sorted(present - in_use)]
 
-    def _write(self, rows: DataFrame, replaced: list[str], batch: Batch | None, progress: dict) -> list[str]:
+    def _write(
+        self,
+        rows: DataFrame,
+        replaced: list[str],
+        batch: Batch | None = None,
+        progress: Mapping[str, Any] | None = None,
+        folded: bool = False,
+    ) -> list[str]:
+        """Write rows to new folders, commit these in place of the replaced ones, and return them."""
         base = self._latest()
         done = batch and base.progress.get(batch.query_id)
         if done and done["batch"] >= batch.number:
             return done["folders"]
-        write_id = f"v{base.version + 1}-{uuid.uuid4().hex[:12]}"
+
+        version = base.version + 1
+        write_id = f"v{version}-{uuid.uuid4().hex[:12]}"
         rows = conform(rows, self.schema)
         if self.by:
             # Rebalancing gives a small date one file and splits a large one over many tasks.
@@ -111,10 +131,13 @@ class StoredTable:
         else:
             rows.write.parquet(f"{self.path}/write={write_id}")
         added = self._folder.glob(f"*/write={write_id}" if self.by else f"write={write_id}")
+
+        progress = {**base.progress, **(progress or {})}
         if batch:
-            progress = {**progress, batch.query_id: {"batch": batch.number, "folders": added}}
-        folders = sorted({*base.folders, *added} - set(replaced))
-        self._publish(_Commit(base.version + 1, folders, {**base.progress, **progress}))
+            progress[batch.query_id] = {"batch": batch.number, "folders": added}
+        kept = {folder: base.folders[folder] for folder in sorted(base.folders.keys() - replaced)}
+        folders = kept | dict.fromkeys(added, 0 if folded else version)
+        self._publish(_Commit(version, list(self.schema), folders, progress))
         return added
 
     def _scan(self, folders: list[str]) -> DataFrame:
@@ -128,17 +151,22 @@ class StoredTable:
         day = folder.split("/")[0].removeprefix(f"{self.by}=")
         return day if self.by and day != _NO_DATE else None
 
-    def _folders_of(self, days: Days | None) -> list[str]:
-        folders = self._latest().folders
-        if days is None:
-            return folders
-        wanted = {day and str(day) for day in days}
-        return [folder for folder in folders if self._day_of(folder) in wanted]
+    def _writes_by_day(self, days: Days | None = None) -> dict[str | None, list[str]]:
+        writes = defaultdict(list)
+        for folder in self._folders(days):
+            writes[self._day_of(folder)].append(folder)
+        return writes
+
+    def _folders(self, days: Days | None) -> list[str]:
+        wanted = None if days is None else {day and str(day) for day in days}
+        return [folder for folder in self._latest().folders if wanted is None or self._day_of(folder) in wanted]
 
     def _latest(self) -> _Commit:
         if self._known is None or self._commits.exists(_commit_name(self._known.version + 1)):
             newest = self._commits.last("*.json")
-            self._known = _Commit(**json.loads(self._commits.read_text(newest))) if newest else _Commit(0, [], {})
+            self._known = _Commit(**json.loads(self._commits.read_text(newest))) if newest else _Commit(0, [], {}, {})
+        if self.schema and self._known.columns not in ([], list(self.schema)):
+            raise ValueError(f"{self.path} holds another kind of table, with the columns {self._known.columns}")
         return self._known
 
     def _publish(self, commit: _Commit) -> None:
@@ -147,10 +175,11 @@ class StoredTable:
 
 
 class KeyedTable(StoredTable):
-    """A table with one row per key, where `merge` folds any rows of the same key into one.
+    """A table whose rows are updated by key, where `merge` turns all that was written for a key into its current rows.
 
     An upsert writes only its own rows, so its cost does not grow with the table. Reading merges the dates that have
-    several writes, and a date is compacted once it has more than `max_writes`. A key must never change its date.
+    several writes, until these are folded: when they become too many, or when the date has gone quiet. A key must
+    never change its date.
     """
 
     def __init__(
@@ -160,51 +189,33 @@ class KeyedTable(StoredTable):
         schema: Schema,
         merge: Callable[[DataFrame], DataFrame],
         by: str | None = None,
-        max_writes: int = 60,
     ):
         super().__init__(spark, path, schema, by)
         self._merge = merge
-        self._max_writes = max_writes
 
     def read(self, days: Days | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those of these dates, or only those that match a row of `keys`."""
 
         def scan(folders: list[str]) -> DataFrame:
             rows = self._scan(folders)
-            return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(*self.schema)
+            return rows if keys is None else conform(rows.join(keys, keys.columns, "left_semi"), self.schema)
 
-        folders = self._folders_of(days)
-        writes = Counter(map(self._day_of, folders))
-        settled = scan([folder for folder in folders if writes[self._day_of(folder)] == 1])
-        overlapping = [folder for folder in folders if writes[self._day_of(folder)] > 1]
+        writes = self._writes_by_day(days).values()
+        settled = scan([folders[0] for folders in writes if len(folders) == 1])
+        overlapping = [folder for folders in writes if len(folders) > 1 for folder in folders]
         return settled.unionByName(self._merge(scan(overlapping))) if overlapping else settled
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, **progress: Any) -> list[str | None]:
-        """Merge in rows with distinct keys, and return the dates they fall on. A repeated batch changes nothing."""
+        """Store rows that need no merging among themselves, and return their dates. A repeated batch counts once."""
         added = self._write(rows, [], batch, progress)
-        writes = Counter(map(self._day_of, self._latest().folders))
-        crowded = [day for day, count in writes.items() if count > self._max_writes]
-        if crowded:
-            self.compact(crowded)
-        return list(map(self._day_of, added))
-
-
-class FactTable(StoredTable):
-    """The warehouse's hourly fact table, divided by `dates`."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, FACT, by="dates")
-
-    def mark(self) -> datetime | None:
-        """How far events have been loaded: as the last load recorded it, or else the newest stamp among the facts."""
-        recorded = self.progress.get("mark")
-        if recorded:
-            return datetime.fromisoformat(recorded)
-        return newest_time(self.read(), "latest_modified_time") if self.version else None
-
-    def load(self, facts: DataFrame, mark: datetime | None) -> DataFrame:
-        """Append the facts of one load and advance the mark in the same step. Returns the rows as stored."""
-        return self.append(facts, mark=mark and mark.isoformat())
+        due = [day for day, folders in self._writes_by_day().items() if self._needs_folding(folders)]
+        if due:
+            self._write(self.read(due), self._folders(due), folded=True)
+        return [self._day_of(folder) for folder in added]
+
+    def _needs_folding(self, folders: list[str]) -> bool:
+        commits_since = self._known.version - max(self._known.folders[folder] for folder in folders)
+        return len(folders) > 1 and max(len(folders), commits_since) > MAX_WRITES
 
 
 def _commit_name(version: int) -> str:

@@ -10,7 +10,7 @@ from hirefunnel.functions.clock import MICROS, MINUTE, time_slot, utc_date
 from hirefunnel.operators.events import dated_events, is_kind
 from hirefunnel.operators.grouping import sums
 from hirefunnel.sources.stored import Batch, KeyedTable, StoredTable, days_of
-from hirefunnel.streaming.runner import cached, start_stream
+from hirefunnel.streaming.runner import cached, require_progress, start_stream
 
 BUDGET_THRESHOLDS = (50, 500, 5000)
 BUDGET_ALERT = {
@@ -53,6 +53,7 @@ def watch_budgets(
     A batch has only those campaign days worked out again that it can still change. Once a campaign has passed every
     threshold, as the busiest do early in the day, its later clicks are merely stored.
     """
+    require_progress(alerts, state_dir)
     spend = KeyedTable(alerts.spark, f"{state_dir}/spend", _INSTANT_SPEND, _add_instant_spend, by="dates")
 
     def check(clicks: DataFrame, batch: Batch) -> None:
@@ -116,6 +117,7 @@ def watch_conversions(
     Clicks are never paired with applications. Those of one slot of that length back one unbroken stretch of time,
     from the first of them until that long after the last, and only these stretches are kept.
     """
+    require_progress(unbacked, state_dir)
     cover = KeyedTable(unbacked.spark, f"{state_dir}/cover", _CLICK_COVER, _widest_cover, by="dates")
 
     def match(rows: DataFrame, batch: Batch) -> None:

@@ -9,7 +9,7 @@ from hirefunnel.operators.dimension import with_owner
 from hirefunnel.operators.events import click_spend, dated_events, kind_counts
 from hirefunnel.operators.grouping import last_per_key, sums, top_per_key
 from hirefunnel.sources.stored import Batch, KeyedTable, StoredTable
-from hirefunnel.streaming.runner import cached, start_stream
+from hirefunnel.streaming.runner import cached, require_progress, start_stream
 
 COMPANY_SPEND = {
     "company_id": "bigint",
@@ -42,6 +42,7 @@ def count_company_spend(
     events: DataFrame, jobs: DataFrame, counters: KeyedTable, state_dir: str, interval_seconds: float | None = None
 ) -> StreamingQuery:
     """Count clicks, applications and spend per company and day. A batch is summed per job before it is enriched."""
+    require_progress(counters, state_dir)
 
     def count(rows: DataFrame, batch: Batch) -> None:
         per_job = rows.groupBy("job_id", utc_date("ts").alias("dates")).agg(
@@ -92,6 +93,7 @@ def rank_trending_jobs(
     All jobs' counts are stored, since late clicks may lift any of them. But counts only rise, so a batch need rank
     no others than the present leaders and the jobs that it brought clicks for.
     """
+    require_progress(leaderboard, state_dir)
     counts = KeyedTable(leaderboard.spark, f"{state_dir}/counts", _WINDOW_CLICKS, _add_window_clicks, by="dates")
 
     def rank(clicks: DataFrame, batch: Batch) -> None:

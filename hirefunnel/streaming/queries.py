@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hirefunnel.session import work_folder
 from hirefunnel.sources.datasets import read_dataset, read_jobs
 from hirefunnel.sources.event_table import EventTable
+from hirefunnel.sources.fact_tables import LiveFactTable
 from hirefunnel.sources.replay import replay_by_arrival, stream_dataset
-from hirefunnel.sources.stored import FactTable, StoredTable
+from hirefunnel.sources.stored import StoredTable
 from hirefunnel.streaming import alerts, counters, ingest, refresh, sessions, topic_watch
 
 
@@ -34,7 +35,7 @@ def ingest_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_continuous_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a fact table current from the stream of live events, late ones included."""
     folder = work_folder(spark, "refresh")
-    warehouse = FactTable(spark, f"{folder}/facts")
+    warehouse = LiveFactTable(spark, f"{folder}/facts")
     events, jobs = _events(spark, data_dir, folder), read_jobs(spark, data_dir)
     refresh.refresh_warehouse(events, jobs, warehouse, folder, interval_seconds=None).awaitTermination()
     return warehouse.read()
@@ -43,7 +44,7 @@ def warehouse_continuous_refresh(spark: SparkSession, data_dir: str) -> DataFram
 def topic_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry new, redelivered and corrected messages through an event table into a fact table."""
     folder = work_folder(spark, "topic-to-warehouse")
-    warehouse = FactTable(spark, f"{folder}/facts")
+    warehouse = LiveFactTable(spark, f"{folder}/facts")
     refresh.ingest_and_refresh(
         _messages(spark, data_dir, folder),
         read_jobs(spark, data_dir),

@@ -6,7 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hirefunnel.sources.stored import Batch
+from hirefunnel.sources.folders import Folder
+from hirefunnel.sources.stored import Batch, StoredTable
+
+_PROGRESS = "progress"
 
 # The local property in which Spark names the running query. The id lasts exactly as long as its checkpoint does.
 _QUERY_ID = "sql.streaming.queryId"
@@ -28,12 +31,18 @@ def start_stream(
     return (
         stream.writeStream.foreachBatch(handle_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{state_dir}/progress")
+        .option("checkpointLocation", f"{state_dir}/{_PROGRESS}")
         .trigger(**trigger)
         .start()
     )
 
 
+def require_progress(table: StoredTable, state_dir: str) -> None:
+    """Refuse to start a stream from its beginning into a table that has counted rows already."""
+    if table.version and not Folder(table.spark, str(state_dir)).exists(_PROGRESS):
+        raise ValueError(f"{table.path} is in use but {state_dir} holds no progress; the stream would count twice")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's rows while several steps use them. They keep their lineage, so a lost executor does no harm."""

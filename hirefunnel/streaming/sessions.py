@@ -16,7 +16,7 @@ from hirefunnel.operators.events import click_spend, dated_events, kind_counts
 from hirefunnel.operators.grouping import sums
 from hirefunnel.operators.spells import spell_pieces, unite_spells
 from hirefunnel.sources.stored import Batch, KeyedTable
-from hirefunnel.streaming.runner import start_stream
+from hirefunnel.streaming.runner import require_progress, start_stream
 
 _PLACEMENT = ["job_id", "publisher_id"]
 _TOTALS = ("events", "clicks", "conversions", "spend")
@@ -41,6 +41,7 @@ def track_sessions(
     gap_seconds: int = 30 * MINUTE,
 ) -> StreamingQuery:
     """Keep one row per spell of activity, open ones included. A pause of more than the gap starts a new one."""
+    require_progress(sessions, state_dir)
     totals = (F.count("*").alias("events"), *kind_counts("click", "conversion"), click_spend())
 
     def extend(rows: DataFrame, batch: Batch) -> None:

@@ -11,7 +11,7 @@ from hirefunnel.operators.messages import message_events, parse_messages
 from hirefunnel.operators.spells import spell_pieces, unite_spells
 from hirefunnel.schemas import EVENT, MEASURED_KINDS, POSITION
 from hirefunnel.sources.stored import Batch, KeyedTable, StoredTable
-from hirefunnel.streaming.runner import cached, start_stream
+from hirefunnel.streaming.runner import cached, require_progress, start_stream
 
 # How far the consumer may be ahead in one partition of the topic while it is behind in another.
 PARTITION_LAG_SECONDS = 6 * HOUR
@@ -53,6 +53,7 @@ def count_hourly_funnel(
     Two timely deliveries of one event arrive at most twice `timely_seconds` apart, so the state that recognises
     redeliveries needs to reach back no further.
     """
+    require_progress(funnel, state_dir)
     is_timely = F.coalesce(F.abs(micros_between("ts", "arrived_at")) <= timely_seconds * MICROS, F.lit(False))
     # A timely message is known by its event alone. Any other keeps its position, so that each of them is set aside.
     deliveries = message_events(messages).select(

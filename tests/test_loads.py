@@ -3,7 +3,7 @@ from py4j.protocol import Py4JJavaError
 
 from hirefunnel.plans import loads
 from hirefunnel.sources.database import Database, DatabaseFactTable, embedded_database
-from hirefunnel.sources.stored import FactTable
+from hirefunnel.sources.fact_tables import FactTable
 from tests.support import Stopped, at, event, frame, job_frame, records, stop_at_commits, tuples
 
 EARLY = [event(1, "2025-03-09 02:10:00"), event(2, "2025-03-09 02:30:00.250")]

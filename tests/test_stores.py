@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirefunnel.schemas import EVENT, MESSAGE, POSITION
 from hirefunnel.session import CHECKPOINT_DIR, shared_folder, work_folder
+from hirefunnel.sources import stored
 from hirefunnel.sources.cassandra import with_write_time
 from hirefunnel.sources.event_table import EventTable
 from hirefunnel.sources.folders import Folder
@@ -66,17 +67,37 @@ def test_a_batch_counts_once_per_query(spark, tmp_path):
     assert table.read().count() == 3
 
 
-def test_a_crowded_date_is_compacted_without_changing_its_rows(spark, tmp_path):
+def test_many_appends_are_folded_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_WRITES", 1)
+    table = StoredTable(spark, tmp_path, COUNTER, by="dates")
+    for count in range(4):
+        assert tuples(table.append(counters(spark, (MONDAY, count)))) == [(MONDAY, count)]
+    assert tuples(table.read(), "count") == [(0,), (1,), (2,), (3,)]
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_crowded_and_quiet_dates_are_folded_without_changing_their_rows(spark, tmp_path, monkeypatch):
     def add(rows):
         return rows.groupBy("dates").agg(F.sum("count").alias("count"))
 
-    table = KeyedTable(spark, tmp_path, COUNTER, add, by="dates", max_writes=2)
+    def files_per_day():
+        return [len(table.read([day]).inputFiles()) for day in (None, MONDAY)]
+
+    monkeypatch.setattr(stored, "MAX_WRITES", 2)
+    table = KeyedTable(spark, tmp_path, COUNTER, add, by="dates")
     table.upsert(counters(spark, (MONDAY, 1), (None, 1)))
     table.upsert(counters(spark, (MONDAY, 1), (None, 1)))
     assert table.upsert(counters(spark, (None, 1)), Batch("a", 0)) == [None]
     assert table.upsert(counters(spark, (None, 1)), Batch("a", 0)) == [None]
-    assert tuples(table.read()) == [(None, 3), (MONDAY, 2)]
-    assert [len(table.read([day]).inputFiles()) for day in (None, MONDAY)] == [1, 2]
+    assert (tuples(table.read()), files_per_day()) == ([(None, 3), (MONDAY, 2)], [1, 2])
+    table.upsert(counters(spark, (None, 1)))
+    assert (tuples(table.read()), files_per_day()) == ([(None, 4), (MONDAY, 2)], [2, 1])
+
+
+def test_a_table_cannot_be_opened_as_another_kind(spark, tmp_path):
+    StoredTable(spark, tmp_path, COUNTER).create()
+    with pytest.raises(ValueError, match="another kind"):
+        EventTable(spark, tmp_path).read()
 
 
 def test_the_later_arrival_survives_in_any_order_of_writing(spark, tmp_path):

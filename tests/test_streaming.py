@@ -10,7 +10,8 @@ from hirefunnel.operators.messages import message_events
 from hirefunnel.schemas import EVENT, MESSAGE, ddl
 from hirefunnel.sources.datasets import DATASETS, read_dataset, read_jobs
 from hirefunnel.sources.event_table import EventTable
-from hirefunnel.sources.stored import FactTable, StoredTable
+from hirefunnel.sources.fact_tables import LiveFactTable
+from hirefunnel.sources.stored import StoredTable
 from hirefunnel.streaming import alerts, counters, ingest, refresh, sessions, topic_watch
 from tests.support import (
     arrow_table,
@@ -113,13 +114,13 @@ def test_ingest_resumes_and_quarantines_each_invalid_message_once(spark, awkward
 
 
 def test_refresh_resumes(spark, awkward_dir, tmp_path, play_with_stops):
-    jobs, facts = read_jobs(spark, awkward_dir), FactTable(spark, tmp_path / "facts")
+    jobs, facts = read_jobs(spark, awkward_dir), LiveFactTable(spark, tmp_path / "facts")
     play_with_stops("tracking_live", lambda rows: refresh.refresh_warehouse(rows, jobs, facts, tmp_path, None))
     assert_matches_definition(facts.read(), "warehouse_continuous_refresh", awkward_dir)
 
 
 def test_ingest_with_refresh_resumes(spark, awkward_dir, tmp_path, play_with_stops):
-    events, facts = EventTable(spark, tmp_path / "events"), FactTable(spark, tmp_path / "facts")
+    events, facts = EventTable(spark, tmp_path / "events"), LiveFactTable(spark, tmp_path / "facts")
     play_with_stops(
         "topic_messages",
         lambda rows: refresh.ingest_and_refresh(rows, read_jobs(spark, awkward_dir), events, facts, tmp_path, None),
@@ -128,7 +129,7 @@ def test_ingest_with_refresh_resumes(spark, awkward_dir, tmp_path, play_with_sto
 
 
 def test_a_correction_empties_the_date_that_it_leaves(spark, tmp_path):
-    events, facts = EventTable(spark, tmp_path / "events"), FactTable(spark, tmp_path / "facts")
+    events, facts = EventTable(spark, tmp_path / "events"), LiveFactTable(spark, tmp_path / "facts")
     inbox = Inbox(spark, tmp_path, MESSAGE)
     for offset, day in enumerate(["2025-03-01", "2025-03-05"]):
         inbox.deliver(
@@ -139,13 +140,13 @@ def test_a_correction_empties_the_date_that_it_leaves(spark, tmp_path):
 
 
 def test_a_running_refresh_picks_up_a_late_event_at_its_interval(spark, tmp_path):
-    inbox, facts = Inbox(spark, tmp_path, EVENT), FactTable(spark, tmp_path / "facts")
+    inbox, facts = Inbox(spark, tmp_path, EVENT), LiveFactTable(spark, tmp_path / "facts")
     query = refresh.refresh_warehouse(inbox.stream, job_frame(spark), facts, tmp_path, interval_seconds=0.2)
     try:
         for version, row in enumerate([event(1, "2025-03-01 10:59", bid=1), event(2, "2025-03-01 10:01", bid=2)], 1):
             inbox.put([row])
             deadline = time.monotonic() + 60
-            while FactTable(spark, facts.path).version < version and time.monotonic() < deadline:
+            while LiveFactTable(spark, facts.stored.path).stored.version < version and time.monotonic() < deadline:
                 query.awaitTermination(0.1)
         query.processAllAvailable()
     finally:
@@ -153,11 +154,11 @@ def test_a_running_refresh_picks_up_a_late_event_at_its_interval(spark, tmp_path
     assert tuples(facts.read(), "hours", "clicks", "bid_set") == [(10, 2, 1.5)]
 
 
-def test_refresh_refuses_a_fact_table_that_it_did_not_build(spark, awkward_dir, tmp_path):
-    facts = FactTable(spark, tmp_path / "facts")
-    facts.append(read_dataset(spark, awkward_dir, "warehouse_facts"))
-    with pytest.raises(ValueError, match="overwrite"):
-        refresh.refresh_warehouse(Inbox(spark, tmp_path, EVENT).stream, job_frame(spark), facts, tmp_path)
+def test_a_stream_is_not_started_afresh_into_a_table_that_has_counted_it(spark, tmp_path):
+    inbox, facts = Inbox(spark, tmp_path, EVENT), LiveFactTable(spark, tmp_path / "facts")
+    inbox.deliver([event(1)], lambda rows: refresh.refresh_warehouse(rows, job_frame(spark), facts, tmp_path, None))
+    with pytest.raises(ValueError, match="twice"):
+        refresh.refresh_warehouse(inbox.stream, job_frame(spark), facts, tmp_path / "elsewhere")
 
 
 def test_a_late_event_unites_sessions_that_end_days_later(spark, tmp_path):

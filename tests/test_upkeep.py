@@ -7,7 +7,7 @@ import pytest
 from hirefunnel.plans import event_upkeep, fact_upkeep, queries
 from hirefunnel.sources.datasets import read_dataset, read_jobs
 from hirefunnel.sources.event_table import EventTable
-from hirefunnel.sources.stored import FactTable
+from hirefunnel.sources.fact_tables import FactTable
 from tests.support import (
     Stopped,
     assert_matches_definition,
