@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirefunnel.estimates import peers, sampling, sketches
 from hirefunnel.session import work_folder
-from hirefunnel.sources.datasets import read_dataset
+from hirefunnel.sources.datasets import read_dataset, read_payloads
 from hirefunnel.sources.stored import StoredTable
 
 
@@ -17,7 +17,7 @@ def approx_active_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of each publisher's delay, to choose how long loads should wait for late data."""
-    return sketches.ingest_lag(read_dataset(spark, data_dir, "topic_messages"))
+    return sketches.ingest_lag(read_payloads(spark, data_dir, "topic_messages"))
 
 
 def approx_heavy_placements(spark: SparkSession, data_dir: str) -> DataFrame:

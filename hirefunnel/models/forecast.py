@@ -2,7 +2,8 @@
 
 The forecast starts flat and is corrected step by step: for the publisher's level, for the daily and weekly rhythm that
 all publishers share, and then for the publisher's own. Each correction is shrunk towards none, so a small publisher
-follows the common rhythm and a large one its own history. Recent weeks weigh more than older ones.
+follows the common rhythm and a large one its own history. Recent weeks weigh more than older ones, and a last
+correction moves the level towards that of the latest week, so that the forecast keeps up with growth.
 """
 
 from datetime import datetime, timedelta
@@ -27,6 +28,9 @@ _CORRECTIONS = (
     ("publisher_id, hour", 300),
 )
 
+# With this many clicks in a week, that week alone is half trusted to tell a publisher's present level.
+_LAST_WEEK_PRIOR = 1000
+
 
 def hourly_clicks(events: DataFrame, start: datetime) -> DataFrame:
     """Each publisher's clicks per `elapsed` hour since `start`, which is negative before it."""
@@ -38,7 +42,8 @@ def forecast_week(history: DataFrame, weekly_decay: float = 0.5) -> DataFrame:
     """From `hourly_clicks` before the start, `forecast_clicks` for each publisher and `hour` from 0 to 167."""
     weeks_back = f"(-1 - elapsed) DIV {HOURS_PER_WEEK}"
     seen = history.groupBy("publisher_id", F.expr(f"pmod(elapsed, {HOURS_PER_WEEK}) AS hour")).agg(
-        F.expr(f"sum(clicks * pow({weekly_decay}, {weeks_back})) AS clicks")
+        F.expr(f"sum(clicks * pow({weekly_decay}, {weeks_back})) AS clicks"),
+        F.expr(f"sum(IF({weeks_back} = 0, clicks, 0)) AS last_week"),
     )
     weeks_seen = f"(hour - first_hour) DIV {HOURS_PER_WEEK}"
     cells = (
@@ -50,14 +55,14 @@ def forecast_week(history: DataFrame, weekly_decay: float = 0.5) -> DataFrame:
             "publisher_id",
             "hour",
             "coalesce(clicks, 0) AS clicks",
+            "coalesce(last_week, 0) AS last_week",
             f"(1 - pow({weekly_decay}, {weeks_seen})) / (1 - {weekly_decay}) AS weeks",
             "1D AS forecast_clicks",
         )
     )
     for shared_by, prior in _CORRECTIONS:
-        over = f"OVER (PARTITION BY {shared_by})"
-        correction = f"({prior} + sum(clicks) {over}) / ({prior} + sum(weeks * forecast_clicks) {over})"
-        cells = cells.withColumn("forecast_clicks", F.expr(f"forecast_clicks * {correction}"))
+        cells = _corrected(cells, shared_by, prior, seen="clicks", weeks="weeks")
+    cells = _corrected(cells, "publisher_id", _LAST_WEEK_PRIOR, seen="last_week", weeks="least(weeks, 1)")
     return cells.select("publisher_id", "hour", "forecast_clicks")
 
 
@@ -87,3 +92,10 @@ def backtest_click_forecast(events: DataFrame, start: datetime, model_dir: str)
     )
     hour_start = F.timestamp_seconds(F.unix_seconds(F.lit(start)) + F.col("hour") * HOUR)
     return scored.select("publisher_id", hour_start.alias("hour_start"), "forecast_clicks", "actual_clicks")
+
+
+def _corrected(cells: DataFrame, shared_by: str, prior: float, seen: str, weeks: str) -> DataFrame:
+    """Scale the forecast of each group of cells towards the clicks `seen` there in so many `weeks`."""
+    over = f"OVER (PARTITION BY {shared_by})"
+    correction = f"({prior} + sum({seen}) {over}) / ({prior} + sum({weeks} * forecast_clicks) {over})"
+    return cells.withColumn("forecast_clicks", F.expr(f"forecast_clicks * {correction}"))

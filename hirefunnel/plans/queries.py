@@ -18,7 +18,7 @@ from hirefunnel.plans.synthetic import sample_events
 from hirefunnel.schemas import EVENT, FACT, JOB
 from hirefunnel.session import materialize, work_folder
 from hirefunnel.sources.database import DatabaseFactTable, DatabaseTable, configured_database, embedded_database
-from hirefunnel.sources.datasets import as_job_dimension, read_dataset, read_jobs
+from hirefunnel.sources.datasets import as_job_dimension, read_dataset, read_jobs, read_payloads
 from hirefunnel.sources.event_table import EventTable
 from hirefunnel.sources.fact_tables import FactTable
 from hirefunnel.sources.stored import StoredTable
@@ -83,7 +83,7 @@ def api_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the first item of every feed response to a topic, and read the messages back."""
     folder = work_folder(spark, "feed")
     topic = FolderTopic(spark, f"{folder}/topic")
-    feed.publish_feed(read_dataset(spark, data_dir, "api_responses"), topic, feed.skipped_responses(spark, folder))
+    feed.publish_feed(read_payloads(spark, data_dir, "api_responses"), topic, feed.skipped_responses(spark, folder))
     return _decoded(topic).selectExpr("msg_offset AS response_id", "create_time", "message")
 
 
@@ -99,7 +99,7 @@ def feed_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "feed-chain")
     warehouse = FactTable(spark, f"{folder}/facts")
     feed.run_feed_chain(
-        read_dataset(spark, data_dir, "api_responses"),
+        read_payloads(spark, data_dir, "api_responses"),
         read_jobs(spark, data_dir),
         FolderTopic(spark, f"{folder}/topic"),
         EventTable(spark, f"{folder}/events"),
@@ -167,7 +167,7 @@ def partial_event_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete the topic's keyless messages and insert them into a keyed event table."""
     events = EventTable(spark, work_folder(spark, "events"))
     events.create()
-    events.upsert(complete_partial_events(read_dataset(spark, data_dir, "topic_messages")), distinct_keys=True)
+    events.upsert(complete_partial_events(read_payloads(spark, data_dir, "topic_messages")), distinct_keys=True)
     return events.stored.read().select("partition_id", "msg_offset", *EVENT)
 
 

@@ -22,6 +22,15 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(DATASETS[name])).parquet(dataset_path(data_dir, name))
 
 
+def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of JSON payloads, spread over all cores if it is too small to be split that far by its size.
+
+    Payloads compress so well that a few megabytes take seconds to parse. A large table is read as it is.
+    """
+    rows, cores = read_dataset(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def as_job_dimension(job_table: DataFrame) -> DataFrame:
     """The job table with its `id` as `job_id`, which is how every operator expects the dimension."""
     return job_table.withColumnRenamed("id", "job_id")
