@@ -32,7 +32,7 @@ def allocate_budgets(
     cells = placements.groupBy("job_id", "publisher_id").agg(
         F.sum("clicks").alias("trials"), F.sum("qualified").alias("successes")
     )
-    model.train(cells.where("trials > 0"), COUNTS)
+    model.train(cells, COUNTS)
     listed = jobs.select("job_id", "campaign_id", F.lit(True).alias("listed")).distinct()
     paid = materialize(
         model.with_rate(placements.where("campaign_id <> 0 AND spend > 0"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirefunnel.functions.clock import utc_date
 from hirefunnel.models.evaluation import record_evaluation
 from hirefunnel.models.factors import COUNTS, ODDS, FactorModel, fit_factors, overall
-from hirefunnel.operators.events import clicked_placements, dated_events, is_kind, kind_counts
+from hirefunnel.operators.events import clicked_placements, dated_events, is_kind, kind_counts, placement_counts
 from hirefunnel.session import materialize
 
 _AS_TRIALS = {"clicks": "trials", "conversions": "successes"}
@@ -25,7 +25,7 @@ def adjusted_lift(events: DataFrame, sweeps: int = 10) -> DataFrame:
 
 def train_conversion_model(events: DataFrame, model: FactorModel) -> None:
     """Learn the applications per click from these events."""
-    model.train(clicked_placements(events).withColumnsRenamed(_AS_TRIALS), COUNTS)
+    model.train(placement_counts(events).withColumnsRenamed(_AS_TRIALS), COUNTS)
 
 
 def backtest_conversion_model(events: DataFrame, cut: datetime, model_dir: str) -> DataFrame:
@@ -33,8 +33,8 @@ def backtest_conversion_model(events: DataFrame, cut: datetime, model_dir: str)
 
     Records the Poisson deviance of the model and of one overall rate.
     """
-    model, training = FactorModel(events.sparkSession, model_dir), events.where(F.col("ts") < cut)
-    train_conversion_model(training, model)
+    model = FactorModel(events.sparkSession, model_dir)
+    train_conversion_model(events.where(F.col("ts") < cut), model)
     held_out = (
         dated_events(events.where(F.col("ts") >= cut), "click", "conversion")
         .groupBy("job_id", "publisher_id", utc_date("ts").alias("dates"))
@@ -42,15 +42,13 @@ def backtest_conversion_model(events: DataFrame, cut: datetime, model_dir: str)
         .where("clicks > 0")
     )
     scored = materialize(model.with_rate(held_out).selectExpr("*", "clicks * rate AS expected_conversions"))
-    clicks, conversions = dated_events(training, "click", "conversion").agg(*kind_counts("click", "conversion")).first()
-    overall_rate = conversions / clicks if conversions and clicks else model.base
     record_evaluation(
         scored,
         model_dir,
         "poisson_deviance",
         cases=F.count("*"),
         model=F.expr(_poisson_deviance("expected_conversions")),
-        baseline=F.expr(_poisson_deviance(f"(clicks * {overall_rate!r}D)")),
+        baseline=F.expr(_poisson_deviance(f"(clicks * {model.base!r}D)")),
     )
     return scored.drop("conversions", "rate")
 

@@ -82,7 +82,7 @@ class FactorModel:
         cells = materialize(cells)
         successes, trials = overall(cells)
         base = max(successes, 0.5) / max(trials - successes if evidence is ODDS else trials, 0.5)
-        factors = fit_factors(cells, base, evidence, prior, sweeps)
+        factors = fit_factors(cells.where("trials > 0"), base, evidence, prior, sweeps)
         jobs = factors.jobs.selectExpr("'job' AS term", "job_id AS id", "factor")
         publishers = factors.publishers.selectExpr("'publisher' AS term", "publisher_id AS id", "factor")
         self.table.replace(jobs.unionByName(publishers), base=base)

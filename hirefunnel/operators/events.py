@@ -48,11 +48,11 @@ def click_spend() -> Column:
     return F.expr("coalesce(sum(IF(custom_track = 'click', bid, 0)), 0) AS spend")
 
 
+def placement_counts(events: DataFrame) -> DataFrame:
+    """Clicks and conversions of every job and publisher pair. Events need no time to count."""
+    touches = fill_unknown(job_events(events, "click", "conversion"))
+    return touches.groupBy("job_id", "publisher_id").agg(*kind_counts("click", "conversion"))
+
+
 def clicked_placements(events: DataFrame) -> DataFrame:
-    """Clicks and conversions of every job and publisher pair with a click. Events need no time to count."""
-    return (
-        fill_unknown(job_events(events, "click", "conversion"))
-        .groupBy("job_id", "publisher_id")
-        .agg(*kind_counts("click", "conversion"))
-        .where("clicks > 0")
-    )
+    return placement_counts(events).where("clicks > 0")

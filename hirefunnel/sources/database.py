@@ -5,7 +5,9 @@ and loses an hour when the clocks change. So times cross the connection as UTC t
 databases such as MySQL also convert it to and from an existing DATETIME column.
 """
 
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from urllib.parse import urlparse
@@ -74,6 +76,25 @@ class DatabaseTable:
             writer = writer.option("createTableColumnTypes", ddl(dict.fromkeys(self._times, "varchar(32)")))
         writer.mode("append").save()
 
+    def append_at_once(self, rows: DataFrame) -> None:
+        """Add all of these materialized rows or, if anything fails, none.
+
+        They go to a new staging table first. If that holds exactly as many rows, so that no repeated task has doubled
+        its share, one statement moves them over.
+        """
+        staging = DatabaseTable(self.spark, self.database, f"{self.name}_{uuid.uuid4().hex[:12]}", self.schema)
+        columns = ", ".join(map(self.database.quoted, self.schema))
+        self.append(rows.limit(0))
+        staging.append(rows.limit(0))
+        try:
+            staging.append(rows)
+            (staged,) = staging._aggregate(staged="COUNT(*)")
+            if int(staged) != rows.count():
+                raise RuntimeError(f"{staged} rows were staged instead of {rows.count()}; {self.name} is unchanged")
+            self._execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging.name}")
+        finally:
+            self._execute(f"DROP TABLE {staging.name}")
+
     def read(self) -> DataFrame:
         """The whole table. Spark passes column choices and simple filters on to the database."""
         reader = self._reader(self._times).option("dbtable", self.name)
@@ -86,8 +107,7 @@ class DatabaseTable:
     def extremes(self, column: str) -> tuple[str | None, str | None]:
         """The least and greatest value of a column as text, computed by the database. None if it has no rows."""
         quoted = self.database.quoted(column)
-        query = f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {self.name}"
-        return tuple(self._reader(["low", "high"]).option("query", query).load().first())
+        return self._aggregate(low=f"MIN({quoted})", high=f"MAX({quoted})")
 
     def exists(self) -> bool:
         try:
@@ -98,6 +118,18 @@ class DatabaseTable:
             return False
         return True
 
+    def _aggregate(self, **aggregates: str) -> tuple:
+        query = f"SELECT {', '.join(f'{sql} AS {name}' for name, sql in aggregates.items())} FROM {self.name}"
+        return tuple(self._reader(list(aggregates)).option("query", query).load().first())
+
+    def _execute(self, statement: str) -> None:
+        java = self.spark.sparkContext._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.database.properties.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.database.url, properties)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
     def _reader(self, as_text: list[str]) -> DataFrameReader:
         reader = self.spark.read.format("jdbc").options(**self.database.options())
         return reader.option("customSchema", ddl(dict.fromkeys(as_text, "string"))) if as_text else reader
@@ -115,12 +147,12 @@ class DatabaseFactTable(DatabaseTable):
         return newest and datetime.fromisoformat(newest).replace(tzinfo=UTC)
 
     def load(self, facts: DataFrame, mark: datetime | None) -> DataFrame:
-        """Append the facts of one load, whose stamps carry the mark.
+        """Append the facts of one load in one transaction. Their stamps carry the mark.
 
         They are computed first, so that the few connections do not limit how many tasks aggregate the events.
         """
         facts = materialize(facts)
-        self.append(facts)
+        self.append_at_once(facts)
         return facts
 
 

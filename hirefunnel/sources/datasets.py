@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hirefunnel.schemas import API_RESPONSE, EVENT, FACT, JOB, MESSAGE, ddl
+from hirefunnel.sources.folders import Folder
 
 DATASETS = {
     "tracking": EVENT,
@@ -13,6 +14,8 @@ DATASETS = {
     "warehouse_facts": FACT,
 }
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def dataset_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -23,12 +26,13 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of JSON payloads, spread over all cores if it is too small to be split that far by its size.
+    """A table of JSON payloads, which take far longer to parse than their compressed size suggests.
 
-    Payloads compress so well that a few megabytes take seconds to parse. A large table is read as it is.
+    One so small that it may be a single Parquet row group is spread over all cores. A larger one is read as it is.
     """
-    rows, cores = read_dataset(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    rows = read_dataset(spark, data_dir, name)
+    is_small = Folder(spark, dataset_path(data_dir, name)).size() < _ROW_GROUP_BYTES
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_small else rows
 
 
 def as_job_dimension(job_table: DataFrame) -> DataFrame:

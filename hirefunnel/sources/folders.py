@@ -20,6 +20,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
+    def size(self) -> int:
+        return self._fs.getContentSummary(self._root).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         depth = pattern.count("/") + 1
         found = self._fs.globStatus(self._path(pattern)) or []

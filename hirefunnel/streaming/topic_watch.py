@@ -13,7 +13,8 @@ from hirefunnel.schemas import EVENT, MEASURED_KINDS, POSITION
 from hirefunnel.sources.stored import Batch, KeyedTable, StoredTable
 from hirefunnel.streaming.runner import cached, require_progress, start_stream
 
-# How far the consumer may be ahead in one partition of the topic while it is behind in another.
+# How far the consumer may be ahead in one partition of the topic while it is behind in another. Messages from further
+# back are not counted; Spark reports them as `numRowsDroppedByWatermark`.
 PARTITION_LAG_SECONDS = 6 * HOUR
 
 _FUNNEL_TOTALS = (*REPORT_COUNTS.values(), "spend")

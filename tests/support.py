@@ -9,10 +9,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from hirefunnel.definitions import sql_definition
-from hirefunnel.schemas import EVENT, MESSAGE
+from hirefunnel.schemas import EVENT, MESSAGE, ddl
 from hirefunnel.sources.datasets import DATASETS
 from hirefunnel.sources.folders import Folder
 
@@ -145,6 +146,31 @@ def stop_at_commits(monkeypatch, before=(), after=()):
     monkeypatch.setattr(Folder, "publish_text", publish_or_stop)
 
 
+class Inbox:
+    """A folder into which a test delivers batches by hand."""
+
+    def __init__(self, spark, folder, schema):
+        self.folder, self.schema = folder / "inbox", schema
+        self.folder.mkdir()
+        self.stream = spark.readStream.schema(ddl(schema)).parquet(str(self.folder))
+        self.stops = 0
+
+    def put(self, rows):
+        pq.write_table(arrow_table(rows, self.schema), self.folder / "_incoming")
+        (self.folder / "_incoming").rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+
+    def deliver(self, rows, start):
+        """Have the job handle these rows as one batch, starting it again whenever it is stopped."""
+        self.put(rows)
+        while True:
+            try:
+                return start(self.stream).awaitTermination()
+            except StreamingQueryException as error:
+                if "tests.support.Stopped" not in str(error):
+                    raise
+                self.stops += 1
+
+
 def _close(value, other):
     both_floats = isinstance(value, float) and isinstance(other, float)
     return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-12) if both_floats else value == other

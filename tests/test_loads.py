@@ -2,7 +2,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from hirefunnel.plans import loads
-from hirefunnel.sources.database import Database, DatabaseFactTable, embedded_database
+from hirefunnel.sources.database import Database, DatabaseFactTable, DatabaseTable, embedded_database
 from hirefunnel.sources.fact_tables import FactTable
 from tests.support import Stopped, at, event, frame, job_frame, records, stop_at_commits, tuples
 
@@ -61,6 +61,17 @@ def test_a_load_that_stops_and_is_repeated_counts_once(spark, tmp_path, monkeypa
     assert clicks_per_load(FactTable(spark, tmp_path)) == [(EARLY[-1]["ts"], 2)]
 
 
+def test_a_database_load_in_which_a_task_ran_twice_changes_nothing(spark, tmp_path, monkeypatch):
+    warehouse = DatabaseFactTable(spark, embedded_database(spark, tmp_path / "database"), "facts")
+    append = DatabaseTable.append
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="unchanged"):
+        patch.setattr(DatabaseTable, "append", lambda table, rows: append(table, rows.union(rows)))
+        run(loads.load_next, warehouse, EARLY)
+    assert warehouse.mark() is None
+    run(loads.load_next, warehouse, EARLY)
+    assert clicks_per_load(warehouse) == [(EARLY[-1]["ts"], 2)]
+
+
 def test_the_mark_advances_over_events_that_give_no_facts(spark, tmp_path):
     warehouse = FactTable(spark, tmp_path)
     assert run(loads.poll, warehouse, [event(1, kind="alive")]).facts.isEmpty()

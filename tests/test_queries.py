@@ -1,5 +1,6 @@
 """Every named query against its SQL definition, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,19 +12,31 @@ from tests.support import assert_matches_definition
 DEFINED = [path.stem for path in sorted(Path(hirefunnel.__file__).parent.glob("*/*.sql")) if path.stem in QUERIES]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, data_dir, name):
-    assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir)
+@pytest.fixture(scope="module")
+def folders(typical_dir, awkward_dir, empty_dir):
+    return {"typical": typical_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The runs that the selected tests need, started side by side, since small queries leave most cores idle."""
 
+    def run(name, tables):
+        return QUERIES[name](spark, folders[tables]).toArrow()
 
-@pytest.mark.parametrize(
-    "name",
-    ["warehouse_full_load", "fact_company_restatement", "polling_missed_events", "wasted_spend_placements"],
-)
-def test_result_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, static_shuffles, name):
-    assert_matches_definition(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["typical", "awkward"])
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_definition(results, folders, name, tables):
+    assert_matches_definition(results[name, tables].result(), name, folders[tables])
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == (name == "load_status")
+def test_query_accepts_tables_without_rows(results, name, tables):
+    assert results[name, tables].result().num_rows == (1 if name == "load_status" else 0)

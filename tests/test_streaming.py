@@ -2,19 +2,17 @@
 
 import time
 
-import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from hirefunnel.operators.messages import message_events
-from hirefunnel.schemas import EVENT, MESSAGE, ddl
+from hirefunnel.schemas import EVENT, MESSAGE
 from hirefunnel.sources.datasets import DATASETS, read_dataset, read_jobs
 from hirefunnel.sources.event_table import EventTable
 from hirefunnel.sources.fact_tables import LiveFactTable
 from hirefunnel.sources.stored import StoredTable
 from hirefunnel.streaming import alerts, counters, ingest, refresh, sessions, topic_watch
 from tests.support import (
-    arrow_table,
+    Inbox,
     assert_matches_definition,
     at,
     event,
@@ -26,31 +24,6 @@ from tests.support import (
 )
 
 
-class Inbox:
-    """A folder into which a test delivers batches by hand."""
-
-    def __init__(self, spark, folder, schema):
-        self.folder, self.schema = folder / "inbox", schema
-        self.folder.mkdir()
-        self.stream = spark.readStream.schema(ddl(schema)).parquet(str(self.folder))
-        self.stops = 0
-
-    def put(self, rows):
-        pq.write_table(arrow_table(rows, self.schema), self.folder / "_incoming")
-        (self.folder / "_incoming").rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
-
-    def deliver(self, rows, start):
-        """Have the job handle these rows as one batch, starting it again whenever it is stopped."""
-        self.put(rows)
-        while True:
-            try:
-                return start(self.stream).awaitTermination()
-            except StreamingQueryException as error:
-                if "tests.support.Stopped" not in str(error):
-                    raise
-                self.stops += 1
-
-
 @pytest.fixture
 def play_with_stops(spark, awkward_dir, tmp_path, monkeypatch):
     """Play a table to a job in two batches, stopping it before one commit of the second and after all the others."""
