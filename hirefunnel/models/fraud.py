@@ -3,7 +3,7 @@
 There are no labels, so normal is what most traffic does. Three signals are measured as differences of square roots,
 on which the chance variation of a count is the same at any volume:
 
-- surge: more clicks than on the placement's median day;
+- surge: more clicks than on the placement's median day, leaving out those that its applications account for;
 - burst: more clicks in the busiest minute than the day's volume explains;
 - barren: fewer applications than the job's conversion rate promises for these clicks.
 
@@ -43,10 +43,12 @@ def traffic_signals(events: DataFrame) -> DataFrame:
         .where("clicks > 0")
     )
     job_rate = "sum(conversions) OVER (PARTITION BY job_id) / sum(clicks) OVER (PARTITION BY job_id)"
-    return days.selectExpr("*", f"sqrt(clicks * {job_rate}) - sqrt(conversions) AS barren").selectExpr(
-        "*",
-        "sqrt(clicks) - sqrt(median(clicks) OVER (PARTITION BY job_id, publisher_id)) AS surge",
+    unbacked_clicks = "greatest(clicks - coalesce(try_divide(conversions, job_rate), 0), 0)"
+    return days.selectExpr("*", f"{job_rate} AS job_rate").selectExpr(
+        *days.columns,
+        f"sqrt({unbacked_clicks}) - sqrt(median(clicks) OVER (PARTITION BY job_id, publisher_id)) AS surge",
         f"sqrt(peak_minute_clicks) - sqrt(1 + clicks * {_BUSY_MINUTE_SHARE}D) AS burst",
+        "sqrt(clicks * job_rate) - sqrt(conversions) AS barren",
     )
 
 

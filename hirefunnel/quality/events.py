@@ -10,7 +10,6 @@ from hirefunnel.operators.domains import value_counts
 from hirefunnel.operators.events import fill_unknown, is_kind, job_events
 from hirefunnel.operators.grouping import sums
 from hirefunnel.operators.joins import lookup_join
-from hirefunnel.operators.ordered import total, with_preceding
 from hirefunnel.schemas import MEASURED_KINDS
 from hirefunnel.session import materialize
 
@@ -53,34 +52,33 @@ def column_profile(events: DataFrame) -> DataFrame:
 def outages(events: DataFrame, min_expected: float = 20) -> DataFrame:
     """Runs of whole hours in which a publisher sent nothing although at least `min_expected` events were due.
 
-    What was due follows from what all others sent in those hours, at the publisher's usual ratio to them. So quiet
-    nights and small publishers raise no alarm.
+    What was due follows from what all others sent in those hours, at the publisher's usual ratio to them at that time
+    of day. So neither a publisher's own quiet nights nor everyone's quiet weekends raise an alarm.
     """
     hourly = materialize(
         events.where((F.col("publisher_id") != 0) & (F.col("ts") >= EARLIEST_TIME))
         .groupBy("publisher_id", time_slot("ts", HOUR).alias("hour"))
         .agg(F.count("*").alias("events"))
     )
-    market = hourly.groupBy("hour").agg(F.sum("events").alias("during"))
-    market = with_preceding(market, [], ["hour"], before=total(F.col("during")))
-    lifetime, along = "OVER (PARTITION BY publisher_id)", "OVER (PARTITION BY publisher_id ORDER BY hour)"
+    every_hour = (
+        hourly.withColumnRenamed("hour", "last_active")
+        .selectExpr("*", "lead(last_active) OVER (PARTITION BY publisher_id ORDER BY last_active) AS next_active")
+        .selectExpr("*", "explode(sequence(last_active, coalesce(next_active - 1, last_active))) AS hour")
+        .selectExpr("*", "IF(hour = last_active, events, 0) AS own")
+    )
+    market = hourly.groupBy("hour").agg(F.sum("events").alias("everyone"))
+    time_of_day = "OVER (PARTITION BY publisher_id, hour % 24)"
     return (
-        lookup_join(hourly, market, ["hour"])
-        .selectExpr(
-            "publisher_id",
-            "hour",
-            f"lag(hour) {along} + 1 AS first_silent_hour",
-            f"before - lag(before + during) {along} AS sent_meanwhile",
-            f"sum(events) {lifetime} AS sent",
-            f"max(before + during) {lifetime} - min(before) {lifetime} AS sent_by_all",
-        )
-        .selectExpr(
+        lookup_join(every_hour, market, ["hour"])
+        .selectExpr("*", f"try_divide(sum(own) {time_of_day}, sum(everyone - own) {time_of_day}) AS usual_ratio")
+        .where("own = 0")
+        .groupBy(
             "publisher_id",
-            f"timestamp_seconds(first_silent_hour * {HOUR}) AS silent_from",
-            f"timestamp_seconds(hour * {HOUR}) AS resumed_at",
-            "hour - first_silent_hour AS silent_hours",
-            "try_divide(sent, sent_by_all - sent) * sent_meanwhile AS expected_events",
+            F.expr(f"timestamp_seconds((last_active + 1) * {HOUR}) AS silent_from"),
+            F.expr(f"timestamp_seconds(next_active * {HOUR}) AS resumed_at"),
+            F.expr("next_active - last_active - 1 AS silent_hours"),
         )
+        .agg(F.expr("sum(usual_ratio * everyone) AS expected_events"))
         .where(F.col("expected_events") >= min_expected)
     )
 

@@ -3,24 +3,23 @@ WITH hourly AS (
     FROM {{history_events}}
     WHERE publisher_id <> 0 AND ts >= TIMESTAMP '1998-01-01 23:59:59'
     GROUP BY ALL
-), rates AS (
-    SELECT publisher_id, own / nullif((
-        SELECT sum(events) FROM hourly AS h
-        WHERE h.publisher_id <> p.publisher_id AND h.hour_start BETWEEN first_hour AND last_hour
-    ), 0) AS rate
-    FROM (
-        SELECT publisher_id, sum(events) AS own, min(hour_start) AS first_hour, max(hour_start) AS last_hour
-        FROM hourly
-        GROUP BY ALL
-    ) AS p
+), lifetimes AS (
+    SELECT publisher_id, min(hour_start) AS first_hour, max(hour_start) AS last_hour FROM hourly GROUP BY ALL
+), ratios AS (
+    SELECT p.publisher_id, hour(hour_start) AS time_of_day,
+           sum(if(h.publisher_id = p.publisher_id, events, 0)) / sum(events) FILTER (h.publisher_id <> p.publisher_id)
+               AS ratio
+    FROM lifetimes AS p JOIN hourly AS h ON hour_start BETWEEN first_hour AND last_hour
+    GROUP BY ALL
 ), gaps AS (
     SELECT publisher_id, hour_start + INTERVAL 1 HOUR AS silent_from,
            lead(hour_start) OVER (PARTITION BY publisher_id ORDER BY hour_start) AS resumed_at
     FROM hourly
 )
 SELECT g.publisher_id, silent_from, resumed_at, date_diff('hour', silent_from, resumed_at) AS silent_hours,
-       rate * sum(h.events) AS expected_events
-FROM gaps AS g JOIN rates USING (publisher_id)
-JOIN hourly AS h ON h.hour_start >= silent_from AND h.hour_start < resumed_at
-GROUP BY g.publisher_id, silent_from, resumed_at, rate
+       sum(ratio * events) AS expected_events
+FROM gaps AS g
+JOIN hourly AS h ON hour_start >= silent_from AND hour_start < resumed_at
+JOIN ratios AS r ON r.publisher_id = g.publisher_id AND time_of_day = hour(hour_start)
+GROUP BY g.publisher_id, silent_from, resumed_at
 HAVING expected_events >= 20
