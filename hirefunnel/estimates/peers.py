@@ -38,7 +38,8 @@ def similar_jobs(
     )
     jobs = profiles.count()
     blocks = max(1, jobs // block_size)
-    placed = with_index(_with_sort_keys(profiles, seed, orders), ["order_no"], ["sort_key", "tie_break"], "position")
+    ordered = _with_sort_keys(profiles, seed, orders if blocks > 1 else 1)
+    placed = with_index(ordered, ["order_no"], ["sort_key", "tie_break"], "position")
     found = (
         placed.selectExpr("job_id", "profile", "order_no", f"floor(position / {max(jobs, 1)} * {blocks}) AS block")
         .groupBy("order_no", "block")

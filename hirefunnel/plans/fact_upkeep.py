@@ -20,11 +20,13 @@ from hirefunnel.sources.stored import StoredTable, days_of
 GRAIN_TOTALS = {**GRAIN, "spend_hour": "bigint", **FACT_COUNTS}
 
 
-def compact_facts(facts: DataFrame, target_dir: str) -> StoredTable:
-    """Replace the table in `target_dir` by the facts folded to one row per grain, without the repeats of retries."""
-    target = StoredTable(facts.sparkSession, target_dir, COMPACT_FACT, by="dates")
+def compact_fact_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, COMPACT_FACT, by="dates")
+
+
+def compact_facts(facts: DataFrame, target: StoredTable) -> None:
+    """Replace the target by the facts folded to one row per grain, without the repeats of retries."""
     target.replace(fold_grains(facts))
-    return target
 
 
 def backfill_dates(

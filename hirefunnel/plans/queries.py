@@ -111,8 +111,9 @@ def feed_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the append-only warehouse into one row per grain, without the rows that retries doubled."""
-    facts = read_dataset(spark, data_dir, "warehouse_facts")
-    return fact_upkeep.compact_facts(facts, work_folder(spark, "compact-facts")).read()
+    compacted = fact_upkeep.compact_fact_table(spark, work_folder(spark, "compact-facts"))
+    fact_upkeep.compact_facts(read_dataset(spark, data_dir, "warehouse_facts"), compacted)
+    return compacted.read()
 
 
 def fact_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

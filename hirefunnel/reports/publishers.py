@@ -70,7 +70,10 @@ def local_week_profile(events: DataFrame, time_zone: str) -> DataFrame:
 
 
 def head_to_head(events: DataFrame) -> DataFrame:
-    """For every two publishers with jobs in common, how much they overlap and on how many each converts better."""
+    """For every two publishers with jobs in common, how much they overlap and on how many each converts better.
+
+    Events are counted per placement first, so even the hottest job is a list with one entry per publisher.
+    """
     placements = clicked_placements(events.where("job_id <> 0 AND publisher_id <> 0"))
     per_job = placements.groupBy("job_id").agg(F.collect_list(F.struct("publisher_id", "clicks", "conversions")))
     matches = materialize(

@@ -50,6 +50,11 @@ def read_events(spark: SparkSession, location: str) -> DataFrame:
     return open_event_store(spark, location).read() if is_store else read_parquet(spark, location, EVENT)
 
 
+def stream_events(spark: SparkSession, inbox: str) -> DataFrame:
+    """The events in the Parquet files that arrive in a folder."""
+    return spark.readStream.schema(ddl(EVENT)).parquet(inbox)
+
+
 def read_facts(spark: SparkSession, location: str) -> DataFrame:
     """The facts in a warehouse or in plain Parquet."""
     if location.startswith(_DATABASE):

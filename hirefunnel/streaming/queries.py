@@ -11,7 +11,6 @@ from hirefunnel.sources.datasets import read_dataset, read_jobs
 from hirefunnel.sources.event_table import EventTable
 from hirefunnel.sources.fact_tables import LiveFactTable
 from hirefunnel.sources.replay import replay_by_arrival, stream_dataset
-from hirefunnel.sources.stored import StoredTable
 from hirefunnel.streaming import alerts, counters, ingest, refresh, sessions, topic_watch
 
 
@@ -109,11 +108,10 @@ def stream_hourly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the hourly funnel per job straight from the topic, without redeliveries and untimely messages."""
     folder = work_folder(spark, "hourly-funnel")
     table = topic_watch.hourly_funnel_table(spark, f"{folder}/funnel")
-    untimely = StoredTable(spark, f"{folder}/untimely", topic_watch.UNTIMELY_EVENT)
     replay_by_arrival(
         read_dataset(spark, data_dir, "topic_messages"),
         f"{folder}/input",
-        lambda messages: topic_watch.count_hourly_funnel(messages, table, untimely, folder),
+        lambda messages: topic_watch.count_hourly_funnel(messages, table, folder),
     )
     return table.read().drop("dates")
 

@@ -25,7 +25,8 @@ def start_stream(
     """Call `handle` for every micro-batch, with the identity by which a stored table recognises a repeat."""
 
     def handle_batch(rows: DataFrame, number: int) -> None:
-        handle(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID), number))
+        query_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID) or str(state_dir)
+        handle(rows, Batch(query_id, number))
 
     trigger = {"availableNow": True} if interval_seconds is None else {"processingTime": f"{interval_seconds} seconds"}
     return (

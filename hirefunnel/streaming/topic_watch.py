@@ -19,7 +19,6 @@ PARTITION_LAG_SECONDS = 6 * HOUR
 
 _FUNNEL_TOTALS = (*REPORT_COUNTS.values(), "spend")
 HOURLY_FUNNEL = {"hour_start": "timestamp", "job_id": "bigint", **dict.fromkeys(_FUNNEL_TOTALS, "bigint")}
-UNTIMELY_EVENT = {**EVENT, **POSITION}
 FEED_HEALTH = {
     "partition_id": "bigint",
     "window_start": "timestamp",
@@ -40,10 +39,14 @@ def hourly_funnel_table(spark: SparkSession, path: str) -> KeyedTable:
     )
 
 
+def untimely_table(spark: SparkSession, state_dir: str) -> StoredTable:
+    """Where the hourly funnel sets aside the valid messages whose time is missing or far from their arrival."""
+    return StoredTable(spark, f"{state_dir}/untimely", {**EVENT, **POSITION})
+
+
 def count_hourly_funnel(
     messages: DataFrame,
     funnel: KeyedTable,
-    untimely: StoredTable,
     state_dir: str,
     interval_seconds: float | None = None,
     timely_seconds: int = HOUR,
@@ -55,6 +58,7 @@ def count_hourly_funnel(
     redeliveries needs to reach back no further.
     """
     require_progress(funnel, state_dir)
+    untimely = untimely_table(messages.sparkSession, state_dir)
     is_timely = F.coalesce(F.abs(micros_between("ts", "arrived_at")) <= timely_seconds * MICROS, F.lit(False))
     # A timely message is known by its event alone. Any other keeps its position, so that each of them is set aside.
     deliveries = message_events(messages).select(

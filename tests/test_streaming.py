@@ -9,7 +9,6 @@ from hirefunnel.schemas import EVENT, MESSAGE
 from hirefunnel.sources.datasets import DATASETS, read_dataset, read_jobs
 from hirefunnel.sources.event_table import EventTable
 from hirefunnel.sources.fact_tables import LiveFactTable
-from hirefunnel.sources.stored import StoredTable
 from hirefunnel.streaming import alerts, counters, ingest, refresh, sessions, topic_watch
 from tests.support import (
     Inbox,
@@ -69,12 +68,11 @@ def test_company_counters_resume(spark, awkward_dir, tmp_path, play_with_stops):
 
 def test_hourly_funnel_resumes_and_sets_each_untimely_message_aside_once(spark, awkward_dir, tmp_path, play_with_stops):
     table = topic_watch.hourly_funnel_table(spark, tmp_path / "table")
-    untimely = StoredTable(spark, tmp_path / "untimely", topic_watch.UNTIMELY_EVENT)
-    play_with_stops("topic_messages", lambda rows: topic_watch.count_hourly_funnel(rows, table, untimely, tmp_path))
+    play_with_stops("topic_messages", lambda rows: topic_watch.count_hourly_funnel(rows, table, tmp_path))
     assert_matches_definition(table.read(), "stream_hourly_funnel", awkward_dir)
     valid = records(message_events(read_dataset(spark, awkward_dir, "topic_messages")))
     far_off = [row for row in valid if not row["ts"] or abs(row["ts"] - row["arrived_at"]).total_seconds() > 3600]
-    assert tuples(untimely.read()) == tuples(far_off)
+    assert tuples(topic_watch.untimely_table(spark, tmp_path).read()) == tuples(far_off)
 
 
 def test_ingest_resumes_and_quarantines_each_invalid_message_once(spark, awkward_dir, tmp_path, play_with_stops):

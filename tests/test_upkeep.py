@@ -37,11 +37,12 @@ def warehouse(spark, facts, tmp_path):
     return table
 
 
-def test_a_stopped_compaction_leaves_the_former_table(facts, awkward_dir, tmp_path, monkeypatch):
-    table = fact_upkeep.compact_facts(facts, tmp_path)
+def test_a_stopped_compaction_leaves_the_former_table(spark, facts, awkward_dir, tmp_path, monkeypatch):
+    table = fact_upkeep.compact_fact_table(spark, tmp_path)
+    fact_upkeep.compact_facts(facts, table)
     stop_at_commits(monkeypatch, before=[1])
     with pytest.raises(Stopped):
-        fact_upkeep.compact_facts(facts.where("job_id = 2"), tmp_path)
+        fact_upkeep.compact_facts(facts.where("job_id = 2"), table)
     assert_matches_definition(table.read(), "fact_compaction", awkward_dir)
 
 
