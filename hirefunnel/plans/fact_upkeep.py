@@ -38,13 +38,42 @@ def backfill_dates(
     """
     if last < first:
         raise ValueError(f"The range ends on {last}, before it starts on {first}")
-    days = [first + timedelta(days=number) for number in range((last - first).days + 1)]
+    days = _days_between(first, last)
     start = datetime.combine(first, time(), UTC)
     in_range = events.where((F.col("ts") >= start) & (F.col("ts") < start + timedelta(days=len(days))))
     mark = warehouse.mark() or EARLIEST_TIME
     warehouse.replace(hourly_facts(in_range, jobs, mark, source), days, mark=mark.isoformat())
 
 
+def repair_dates(
+    events: DataFrame, jobs: DataFrame, warehouse: FactTable, first: date, source: str = DEFAULT_SOURCE
+) -> DataFrame:
+    """Rebuild the dates from `first` up to the mark whose facts disagree with the events, and return what changed.
+
+    This catches what loading by timestamp cannot: late events, corrections, and events that a poll counted twice.
+    The events must be complete from `first` on, so choose a date after the last archived one.
+    """
+    mark = warehouse.mark() or EARLIEST_TIME
+    in_range = events.where(F.col("ts").between(datetime.combine(first, time(), UTC), mark))
+    due = materialize(hourly_facts(in_range, jobs, mark, source))
+    differences = materialize(
+        _signed_totals(due, 1)
+        .unionByName(_signed_totals(warehouse.read(_days_between(first, mark.date())), -1))
+        .groupBy(*GRAIN)
+        .agg(*sums("spend", *FACT_COUNTS))
+        .where(" OR ".join(f"{name} <> 0" for name in ("spend", *FACT_COUNTS)))
+        .groupBy("dates")
+        .agg(
+            F.count("*").alias("changed_grains"),
+            F.expr(f"sum({' + '.join(FACT_COUNTS)}) AS added_events"),
+            F.sum("spend").alias("added_spend"),
+        )
+    )
+    if days := days_of(differences, "dates"):
+        warehouse.replace(due.where(F.col("dates").cast("string").isin(days)), days, mark=mark.isoformat())
+    return differences
+
+
 def restate_companies(warehouse: FactTable, jobs: DataFrame) -> DataFrame:
     """Give every stored fact its job's current company, if the job has one, and return what moved."""
     stale = materialize(
@@ -112,5 +141,14 @@ class GrainTable:
         return self.stored.read().select(*GRAIN_TOTALS, action.alias("merge_action"))
 
 
+def _days_between(first: date, last: date) -> list[date]:
+    return [first + timedelta(days=number) for number in range((last - first).days + 1)]
+
+
+def _signed_totals(facts: DataFrame, sign: int) -> DataFrame:
+    counts = (f"{sign} * {name} AS {name}" for name in FACT_COUNTS)
+    return facts.selectExpr(*GRAIN, f"{sign} * IF(clicks > 0, spend_hour, 0) AS spend", *counts)
+
+
 def _written_at(totals: DataFrame, mark: datetime) -> DataFrame:
     return totals.withColumns({"inserted_at": F.lit(mark), "updated_at": F.lit(mark)})

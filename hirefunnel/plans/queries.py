@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hirefunnel.operators.facts import fact_mark
 from hirefunnel.operators.joins import lookup_join
-from hirefunnel.operators.messages import complete_partial_events, message_text, with_event_fields
+from hirefunnel.operators.messages import complete_partial_events, message_events, message_text, with_event_fields
 from hirefunnel.plans import event_upkeep, fact_upkeep, feed, loads
 from hirefunnel.plans.synthetic import sample_events
 from hirefunnel.schemas import EVENT, FACT, JOB
@@ -27,6 +27,7 @@ from hirefunnel.sources.topics import FolderTopic
 RUN_ENDS = (datetime(2025, 2, 10, 12, 30, tzinfo=UTC), datetime(2025, 2, 24, 12, 30, tzinfo=UTC))
 BACKFILL_FROM = date(2025, 2, 10)
 BACKFILL_THROUGH = date(2025, 2, 16)
+REPAIR_FROM = date(2025, 3, 1)
 ARCHIVE_BEFORE = datetime(2025, 3, 10, tzinfo=UTC)
 SAMPLE_LOAD_TIME = datetime(2025, 3, 24, tzinfo=UTC)
 
@@ -135,6 +136,16 @@ def fact_date_backfill(
     return warehouse.read()
 
 
+def fact_date_repair(spark: SparkSession, data_dir: str, first: date = REPAIR_FROM) -> DataFrame:
+    """Load the live events, apply the topic's late events and corrections, and rebuild the dates that they change."""
+    folder, jobs = work_folder(spark, "date-repair"), read_jobs(spark, data_dir)
+    events, warehouse = EventTable(spark, f"{folder}/events"), FactTable(spark, f"{folder}/facts")
+    events.upsert(read_dataset(spark, data_dir, "tracking_live"), distinct_keys=True)
+    loads.load_next(events.read(), jobs, warehouse)
+    events.upsert(message_events(read_payloads(spark, data_dir, "topic_messages")))
+    return fact_upkeep.repair_dates(events.read(), jobs, warehouse, first)
+
+
 def fact_company_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the companies in a copy of the warehouse up to date, and report the spend that changes hands."""
     return fact_upkeep.restate_companies(_warehouse_copy(spark, data_dir), read_jobs(spark, data_dir))

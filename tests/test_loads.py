@@ -1,7 +1,10 @@
+from datetime import date
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from hirefunnel.plans import loads
+from hirefunnel.plans.fact_upkeep import repair_dates
 from hirefunnel.sources.database import Database, DatabaseFactTable, DatabaseTable, embedded_database
 from hirefunnel.sources.fact_tables import FactTable
 from tests.support import Stopped, at, event, frame, job_frame, records, stop_at_commits, tuples
@@ -78,6 +81,18 @@ def test_the_mark_advances_over_events_that_give_no_facts(spark, tmp_path):
     assert run(loads.poll, warehouse, [event(1, kind="alive")]) is None
 
 
+def test_repair_adds_late_events_and_removes_what_polling_doubled(spark, tmp_path):
+    warehouse, jobs = FactTable(spark, tmp_path), job_frame(spark, (1, 100))
+    archived, late, last = [event(7, "2025-03-01")], [event(8, "2025-03-08", bid=5)], [event(9, "2025-03-10")]
+    run(loads.poll, warehouse, archived + EARLY)
+    run(loads.poll, warehouse, EARLY + LATER + late + last)
+    events = frame(spark, EARLY + LATER + late + last + [event(10, "2025-03-01", "conversion")])
+    changes = tuples(repair_dates(events, jobs, warehouse, date(2025, 3, 2)))
+    assert [(day.day, *figures) for day, *figures in changes] == [(8, 1, 1, 5), (9, 1, -1, -1)]
+    assert [clicks for _, clicks in tuples(warehouse.read(), "dates", "clicks")] == [1, 1, 4, 1]
+    assert repair_dates(events, jobs, warehouse, date(2025, 3, 2)).isEmpty()
+
+
 def test_status_of_an_empty_source_and_warehouse(spark):
     (status,) = records(loads.poll_status(frame(spark, [event(1, None)]), None))
     assert list(status.values()) == [None, "1998-01-01 23:59:59", False, None, 0, 0, 1]
