@@ -14,19 +14,22 @@ from hirefunnel.sources.stored import StoredTable
 from hirefunnel.streaming.ingest import ingest
 
 
-def skipped_responses(spark: SparkSession, state_dir: str) -> StoredTable:
-    """Where the responses that published nothing are recorded, with the reason."""
-    return StoredTable(spark, f"{state_dir}/skipped", {**API_RESPONSE, "reason": "string"})
+def response_log(spark: SparkSession, state_dir: str) -> StoredTable:
+    """The responses handled so far. Those that published nothing have a `reason` and keep their body."""
+    return StoredTable(spark, f"{state_dir}/responses", {**API_RESPONSE, "reason": "string"})
 
 
-def publish_feed(responses: DataFrame, topic: Topic, skipped: StoredTable) -> None:
-    """Publish the first item of every response as it is, and record the responses that have none in `skipped`.
+def publish_feed(responses: DataFrame, topic: Topic, state_dir: str) -> None:
+    """Publish the first item, as it is, of every response that is not in the log yet, and then log them.
 
-    A message takes its position from its response, so later polls count as later arrivals and a folder topic can
-    tell which responses it already has.
+    A message takes its position from its response. So on a folder topic later polls count as later arrivals, and a run
+    that stopped before logging sends nothing twice when it is repeated.
     """
+    log = response_log(responses.sparkSession, state_dir)
     firsts = materialize(
-        responses.withColumn("items", array_items(F.col("body"))).selectExpr(
+        responses.join(log.read(), "response_id", "left_anti")
+        .withColumn("items", array_items(F.col("body")))
+        .selectExpr(
             "response_id",
             "fetched_at",
             "get(items, 0) AS item",
@@ -40,7 +43,7 @@ def publish_feed(responses: DataFrame, topic: Topic, skipped: StoredTable) -> No
             "0L AS partition_id", "response_id AS msg_offset", "fetched_at AS arrived_at", "binary(item) AS value"
         )
     )
-    skipped.append(firsts.where("reason IS NOT NULL").join(skipped.read(), "response_id", "left_anti"))
+    log.append(firsts)
 
 
 def publish_events(events: DataFrame, topic: Topic) -> None:
@@ -59,8 +62,8 @@ def run_feed_chain(
 ) -> Load | None:
     """Publish the responses, ingest the topic until it is drained, and poll once. Running it again changes nothing.
 
-    `state_dir` receives the ingest's progress, the skipped responses and the quarantined messages.
+    `state_dir` receives the ingest's progress, the log of responses and the quarantined messages.
     """
-    publish_feed(responses, topic, skipped_responses(responses.sparkSession, state_dir))
+    publish_feed(responses, topic, state_dir)
     ingest(topic.stream(), events, state_dir).awaitTermination()
     return poll(events.read(), jobs, warehouse, source)

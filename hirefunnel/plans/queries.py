@@ -84,7 +84,7 @@ def api_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the first item of every feed response to a topic, and read the messages back."""
     folder = work_folder(spark, "feed")
     topic = FolderTopic(spark, f"{folder}/topic")
-    feed.publish_feed(read_payloads(spark, data_dir, "api_responses"), topic, feed.skipped_responses(spark, folder))
+    feed.publish_feed(read_payloads(spark, data_dir, "api_responses"), topic, folder)
     return _decoded(topic).selectExpr("msg_offset AS response_id", "create_time", "message")
 
 

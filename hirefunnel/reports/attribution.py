@@ -15,7 +15,7 @@ from hirefunnel.operators.ordered import Fold, latest, total, with_preceding
 from hirefunnel.session import materialize
 
 # The points of an application's look-back and the clicks between them, in the order that applies at equal times.
-_LOOK_BACK_STARTS, _CLICK, _APPLICATION = -1, 0, 1
+_LOOK_BACK_STARTS, _CLICK, _APPLICATION = range(3)
 
 
 def last_click(events: DataFrame, within_seconds: int = DAY) -> DataFrame:
@@ -46,26 +46,11 @@ def shared_credit(events: DataFrame, within_seconds: int = DAY) -> DataFrame:
         .groupBy("job_id", F.unix_micros("ts").alias("time"), "publisher_id")
         .agg(*kind_counts("click", "conversion"))
     )
-    clicks = instants.where("clicks > 0").selectExpr("job_id", "time", f"{_CLICK} AS point", "publisher_id", "clicks")
-
-    def time_line(applications: DataFrame, **running: Fold) -> DataFrame:
-        ends = applications.selectExpr(
-            "* EXCEPT (time)",
-            f"stack(2, time - {within_seconds * MICROS}, {_LOOK_BACK_STARTS}, time, {_APPLICATION}) AS (time, point)",
-        )
-        points = clicks.unionByName(ends, allowMissingColumns=True)
-        return with_preceding(points, ["job_id"], ["time", "point", "publisher_id"], **running)
-
-    applications = instants.where("conversions > 0").selectExpr("* EXCEPT (clicks)", "time AS applied_at")
-    shares = materialize(
-        time_line(applications, clicks_before=total(F.col("clicks")))
-        .where(f"point <> {_CLICK}")
-        .groupBy("job_id", F.col("applied_at").alias("time"), "publisher_id", "conversions")
-        .agg(F.expr("CAST(try_divide(conversions, sum(point * clicks_before)) AS decimal(28, 18)) AS share"))
-    )
+    clicks = instants.where("clicks > 0").drop("conversions")
+    shares = materialize(_share_per_click(clicks, instants.where("conversions > 0").drop("clicks"), within_seconds))
     change = F.expr(f"IF(point = {_APPLICATION}, -share, share)")
     earned = (
-        time_line(shares.where("share IS NOT NULL"), per_click=total(change))
+        _time_line(clicks, shares.where("share IS NOT NULL"), within_seconds, per_click=total(change))
         .where(f"point = {_CLICK}")
         .selectExpr("publisher_id", "clicks", "0 AS conversions", "clicks * double(per_click) AS credit")
     )
@@ -100,3 +85,25 @@ def idle_placements(events: DataFrame, min_clicks: int = 10) -> DataFrame:
         .agg(F.count("*").alias("idle_clicks"), F.sum("bid").alias("idle_spend"), F.max("spend").alias("total_spend"))
         .where(f"idle_clicks >= {min_clicks}")
     )
+
+
+def _share_per_click(clicks: DataFrame, applications: DataFrame, within_seconds: int) -> DataFrame:
+    """The applications with the `share` that each click in their look-back gets, null if there is no such click."""
+    return (
+        _time_line(clicks, applications, within_seconds, clicks_before=total(F.col("clicks")))
+        .where(f"point <> {_CLICK}")
+        .groupBy("job_id", F.col("applied_at").alias("time"), "publisher_id", "conversions")
+        .agg(F.expr("max(clicks_before) - min(clicks_before) AS recent_clicks"))
+        .selectExpr(*applications.columns, "CAST(try_divide(conversions, recent_clicks) AS decimal(28, 18)) AS share")
+    )
+
+
+def _time_line(clicks: DataFrame, applications: DataFrame, within_seconds: int, **running: Fold) -> DataFrame:
+    """Each job's clicks and both ends of each application's look-back, with running values along them."""
+    ends = applications.withColumnRenamed("time", "applied_at").selectExpr(
+        "*",
+        f"stack(2, applied_at - {within_seconds * MICROS}, {_LOOK_BACK_STARTS}, applied_at, {_APPLICATION})"
+        " AS (time, point)",
+    )
+    points = clicks.withColumn("point", F.lit(_CLICK)).unionByName(ends, allowMissingColumns=True)
+    return with_preceding(points, ["job_id"], ["time", "point", "publisher_id"], **running)

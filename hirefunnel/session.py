@@ -21,7 +21,7 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults. Leave `master` out under spark-submit."""
+    """Start a session with the library's defaults, which `settings` override. Leave `master` out under spark-submit."""
     builder = SparkSession.builder.appName("hirefunnel").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -5,6 +5,7 @@ and loses an hour when the clocks change. So times cross the connection as UTC t
 databases such as MySQL also convert it to and from an existing DATETIME column.
 """
 
+import logging
 import uuid
 from collections.abc import Mapping
 from contextlib import closing
@@ -19,6 +20,8 @@ from hirefunnel.functions.clock import from_utc_text, utc_text
 from hirefunnel.schemas import FACT, Schema, conform, ddl
 from hirefunnel.session import materialize, settings_under
 
+_log = logging.getLogger(__name__)
+
 JDBC_SETTINGS = "spark.hirefunnel.jdbc."
 
 # SQLSTATE codes for a table that does not exist, in MySQL, PostgreSQL and Derby.
@@ -92,6 +95,7 @@ class DatabaseTable:
             if int(staged) != rows.count():
                 raise RuntimeError(f"{staged} rows were staged instead of {rows.count()}; {self.name} is unchanged")
             self._execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging.name}")
+            _log.info("Appended %s rows to %s", staged, self.name)
         finally:
             self._execute(f"DROP TABLE {staging.name}")
 

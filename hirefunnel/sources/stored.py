@@ -7,6 +7,7 @@ deleted, so a DataFrame read earlier stays valid. A table has one writer at a ti
 """
 
 import json
+import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from hirefunnel.schemas import Schema, conform, ddl
 from hirefunnel.sources.folders import Folder
 
+_log = logging.getLogger(__name__)
+
 Days = Iterable[date | str | None]
 
 # A date's writes are folded into one when there are more than this many: about hourly, at one batch a minute.
@@ -172,6 +175,7 @@ class StoredTable:
     def _publish(self, commit: _Commit) -> None:
         self._commits.publish_text(_commit_name(commit.version), json.dumps(commit._asdict()))
         self._known = commit
+        _log.info("Committed version %d of %s, with %d folders", commit.version, self.path, len(commit.folders))
 
 
 class KeyedTable(StoredTable):

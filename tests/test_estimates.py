@@ -12,6 +12,7 @@ from hirefunnel.sources.datasets import read_dataset
 from tests.support import event, frame, records, run_sql, tuples
 
 EVENTS = f"({sql_definition('dated_history')})"
+KINDS = ("click", "conversion")
 
 
 def many_clicks(spark, count, job):
@@ -158,6 +159,16 @@ def test_standard_errors_agree_with_a_plain_bootstrap(spark, typical_dir, monkey
         assert row["standard_error"] == (spread if len(jobs) >= 20 else None)
 
 
+def test_standard_error_is_right_when_one_job_has_nearly_all_the_clicks(spark):
+    small_jobs = [event(0, None, kind, job_id=job, publisher_id=None) for job in range(19) for kind in KINDS]
+    events = frame(spark, small_jobs + [event(0, job_id=99, publisher_id=0)] * 1000)
+    chances = [math.comb(20, drawn) * 0.05**drawn * 0.95 ** (20 - drawn) for drawn in range(21)]
+    rates = [(20 - drawn) / (20 - drawn + 1000 * drawn) for drawn in range(21)]
+    exact = math.sqrt(np.cov(rates, aweights=chances, ddof=0))
+    (row,) = records(sampling.conversion_rate_errors(events, seed=0))
+    assert (row["jobs"], row["standard_error"]) == (20, pytest.approx(exact, rel=0.03))
+
+
 def test_standard_errors_depend_on_the_seed_alone(spark, awkward_dir):
     events = read_dataset(spark, awkward_dir, "tracking")
     first, again, other = (
