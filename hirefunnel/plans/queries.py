@@ -189,7 +189,8 @@ def domain_sampled_events(
     """Draw a test event table as large as the history from the values that occur in it."""
     events = read_dataset(spark, data_dir, "tracking")
     sample = StoredTable(spark, work_folder(spark, "sampled-events"), EVENT)
-    return sample.append(sample_events(events, events.count(), seed, load_time))
+    sample.append(sample_events(events, events.count(), seed, load_time))
+    return sample.read()
 
 
 def _warehouse_copy(spark: SparkSession, data_dir: str) -> FactTable:

@@ -13,8 +13,8 @@ from hirefunnel.sources.stored import StoredTable
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topic's rejected and damaged messages in a quarantine table, and list them with the reason."""
     quarantine = StoredTable(spark, work_folder(spark, "quarantine"), topic.FAULTY_MESSAGE)
-    faulty = topic.faulty_messages(read_payloads(spark, data_dir, "topic_messages"))
-    return quarantine.append(faulty).drop("arrived_at", "value")
+    quarantine.append(topic.faulty_messages(read_payloads(spark, data_dir, "topic_messages")))
+    return quarantine.read().drop("arrived_at", "value")
 
 
 def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,8 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topic as a change history per event key, showing what each correction overwrote and when."""
     history = StoredTable(spark, work_folder(spark, "event-versions"), topic.EVENT_VERSION)
-    return history.append(topic.version_history(read_payloads(spark, data_dir, "topic_messages")))
+    history.replace(topic.version_history(read_payloads(spark, data_dir, "topic_messages")))
+    return history.read()
 
 
 def topic_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

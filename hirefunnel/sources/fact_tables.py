@@ -27,7 +27,7 @@ class FactTable(StoredTable):
 
     def load(self, facts: DataFrame, mark: datetime | None) -> DataFrame:
         """Append the facts of one load and advance the mark in the same step. Returns the rows as stored."""
-        return self.append(facts, mark=mark and mark.isoformat())
+        return self._scan(self.append(facts, mark=mark and mark.isoformat()))
 
 
 class LiveFactTable:

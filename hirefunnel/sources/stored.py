@@ -90,14 +90,11 @@ class StoredTable:
         """The table as it is now, or only these dates of it; None among them stands for undated rows."""
         return self._scan(self._folders(days))
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, **progress: Any) -> DataFrame:
-        """Add rows and return them as stored. A batch that the table already holds is not added again."""
+    def append(self, rows: DataFrame, batch: Batch | None = None, **progress: Any) -> list[str]:
+        """Add rows and return the folders they went to. A batch that the table already holds is not added again."""
         added = self._write(rows, [], batch, progress)
-        versions = self._latest().folders
-        unfolded = ([folder for folder in writes if versions[folder]] for writes in self._writes_by_day().values())
-        if crowded := [folder for writes in unfolded if len(writes) > MAX_WRITES for folder in writes]:
-            self._write(self._scan(crowded), crowded, folded=True)
-        return self._scan(added)
+        self._fold_writes()
+        return added
 
     def replace(self, rows: DataFrame, days: Days | None = None, batch: Batch | None = None, **progress: Any) -> None:
         """Put rows in place of these dates, also of dates for which there are none, or else of the whole table."""
@@ -143,6 +140,13 @@ class StoredTable:
         self._publish(_Commit(version, list(self.schema), folders, progress))
         return added
 
+    def _fold_writes(self) -> None:
+        """Put a date's many small appends together. No row is rewritten more than once."""
+        versions = self._latest().folders
+        unfolded = ([folder for folder in writes if versions[folder]] for writes in self._writes_by_day().values())
+        if crowded := [folder for writes in unfolded if len(writes) > MAX_WRITES for folder in writes]:
+            self._write(self._scan(crowded), crowded, folded=True)
+
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             nulls = self.spark.range(1).selectExpr(*(f"NULL AS `{name}`" for name in self.schema))
@@ -211,15 +215,16 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, **progress: Any) -> list[str | None]:
         """Store rows that need no merging among themselves, and return their dates. A repeated batch counts once."""
-        added = self._write(rows, [], batch, progress)
-        due = [day for day, folders in self._writes_by_day().items() if self._needs_folding(folders)]
+        return [self._day_of(folder) for folder in self.append(rows, batch, **progress)]
+
+    def _fold_writes(self) -> None:
+        latest, due = self._latest(), []
+        for day, folders in self._writes_by_day().items():
+            quiet_for = latest.version - max(latest.folders[folder] for folder in folders)
+            if len(folders) > MAX_WRITES or (len(folders) > 1 and quiet_for > MAX_WRITES):
+                due.append(day)
         if due:
             self._write(self.read(due), self._folders(due), folded=True)
-        return [self._day_of(folder) for folder in added]
-
-    def _needs_folding(self, folders: list[str]) -> bool:
-        commits_since = self._known.version - max(self._known.folders[folder] for folder in folders)
-        return len(folders) > 1 and max(len(folders), commits_since) > MAX_WRITES
 
 
 def _commit_name(version: int) -> str:

@@ -71,7 +71,7 @@ def test_many_appends_are_folded_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "MAX_WRITES", 1)
     table = StoredTable(spark, tmp_path, COUNTER, by="dates")
     for count in range(4):
-        assert tuples(table.append(counters(spark, (MONDAY, count)))) == [(MONDAY, count)]
+        table.append(counters(spark, (MONDAY, count)))
     assert tuples(table.read(), "count") == [(0,), (1,), (2,), (3,)]
     assert len(table.read().inputFiles()) == 2
 
