@@ -9,6 +9,7 @@ from hirefunnel.schemas import EVENT, MESSAGE, POSITION
 from hirefunnel.session import CHECKPOINT_DIR, shared_folder, work_folder
 from hirefunnel.sources import stored
 from hirefunnel.sources.cassandra import with_write_time
+from hirefunnel.sources.datasets import read_dataset
 from hirefunnel.sources.event_table import EventTable
 from hirefunnel.sources.folders import Folder
 from hirefunnel.sources.locations import open_event_store, open_topic
@@ -133,6 +134,14 @@ def test_a_dataset_is_streamed_whole_in_several_batches_and_only_once(spark, awk
     assert sorted(sizes) == [232, 234, 234]
 
 
+def test_a_dataset_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
+    read_dataset(spark, awkward_dir, "tracking_live").repartition(8).write.parquet(f"{tmp_path}/tracking_live.parquet")
+    sizes, stream = [], stream_dataset(spark, tmp_path, "tracking_live", f"{tmp_path}/input")
+    start_stream(stream, lambda rows, batch: sizes.append(rows.count()), tmp_path).awaitTermination()
+    assert (len(sizes), sum(sizes)) == (3, 700)
+    assert not (tmp_path / "input").exists()
+
+
 def test_kafka_is_read_from_the_start_and_past_lost_offsets(spark):
     options = open_topic(spark, "kafka://a:9092,b:9092/ad-events").read_options()
     assert (options["kafka.bootstrap.servers"], options["subscribe"]) == ("a:9092,b:9092", "ad-events")
