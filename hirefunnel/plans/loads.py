@@ -5,7 +5,7 @@ for the next load rather than loaded twice.
 """
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,6 @@ from hirefunnel.functions.clock import EARLIEST_TIME, floor_time, newest_time, u
 from hirefunnel.operators.funnel import DEFAULT_SOURCE, hourly_facts
 from hirefunnel.sources.protocols import Warehouse
 
-_SECOND = timedelta(seconds=1)
-
 
 @dataclass(frozen=True)
 class Load:
@@ -42,10 +40,11 @@ def poll(events: DataFrame, jobs: DataFrame, warehouse: Warehouse, source: str =
     """
     low = _whole_seconds(warehouse.mark() or EARLIEST_TIME)
     pending = events.where(F.col("ts") >= low)
-    high = _whole_seconds(newest_time(pending, "ts") or low)
+    newest = newest_time(pending, "ts") or low
+    high = _whole_seconds(newest)
     if high == low:
         return None
-    fresh = pending.where(F.col("ts") < high + _SECOND)
+    fresh = pending.where(F.col("ts") <= newest)
     return Load(low, high, warehouse.load(hourly_facts(fresh, jobs, high, source), high))
 
 
@@ -72,7 +71,7 @@ def poll_status(events: DataFrame, warehouse_mark: datetime | None) -> DataFrame
     counts = events.agg(
         floor_time(F.max(ts)).alias("high"),
         F.count_if(ts >= low).alias("pending_events"),
-        F.count_if((ts >= low) & (ts < low + _SECOND)).alias("boundary_events"),
+        F.count_if(floor_time(ts) == low).alias("boundary_events"),
         F.count_if(ts.isNull()).alias("undated_events"),
     )
     return counts.select(

@@ -10,6 +10,7 @@ from hirefunnel.operators.domains import value_counts
 from hirefunnel.operators.events import fill_unknown, is_kind, job_events
 from hirefunnel.operators.grouping import sums
 from hirefunnel.operators.joins import lookup_join
+from hirefunnel.operators.ordered import with_index
 from hirefunnel.schemas import MEASURED_KINDS
 from hirefunnel.session import materialize
 
@@ -60,16 +61,21 @@ def outages(events: DataFrame, min_expected: float = 20) -> DataFrame:
         .groupBy("publisher_id", time_slot("ts", HOUR).alias("hour"))
         .agg(F.count("*").alias("events"))
     )
+    # Only hours with any traffic are numbered, so that a time in the far future opens no endless gap.
+    market = hourly.groupBy("hour").agg(F.sum("events").alias("everyone"))
+    market = materialize(with_index(market, [], ["hour"], "step"))
+    along = "OVER (PARTITION BY publisher_id ORDER BY hour)"
     every_hour = (
-        hourly.withColumnRenamed("hour", "last_active")
-        .selectExpr("*", "lead(last_active) OVER (PARTITION BY publisher_id ORDER BY last_active) AS next_active")
-        .selectExpr("*", "explode(sequence(last_active, coalesce(next_active - 1, last_active))) AS hour")
-        .selectExpr("*", "IF(hour = last_active, events, 0) AS own")
+        lookup_join(hourly, market, ["hour"])
+        .selectExpr("*", f"lead(hour) {along} AS next_active", f"coalesce(lead(step) {along} - 1, step) AS last_step")
+        .selectExpr("*", "posexplode(sequence(step, last_step)) AS (later, each_step)")
+        .selectExpr(
+            "publisher_id", "hour AS last_active", "next_active", "each_step AS step", "IF(later = 0, events, 0) AS own"
+        )
     )
-    market = hourly.groupBy("hour").agg(F.sum("events").alias("everyone"))
     time_of_day = "OVER (PARTITION BY publisher_id, hour % 24)"
     return (
-        lookup_join(every_hour, market, ["hour"])
+        lookup_join(every_hour, market, ["step"])
         .selectExpr("*", f"try_divide(sum(own) {time_of_day}, sum(everyone - own) {time_of_day}) AS usual_ratio")
         .where("own = 0")
         .groupBy(

@@ -1,11 +1,10 @@
 WITH cells AS (
-    SELECT coalesce(publisher_id, 0) AS publisher_id, isodow(timezone('America/New_York', ts))::INT AS local_weekday,
-           hour(timezone('America/New_York', ts))::INT AS local_hour,
+    SELECT publisher_id, isodow(wall_clock)::INT AS local_weekday, hour(wall_clock)::INT AS local_hour,
            count(*) FILTER (custom_track = 'click') AS clicks,
            count(*) FILTER (custom_track = 'conversion') AS conversions,
-           coalesce(sum(bid) FILTER (custom_track = 'click'), 0)::BIGINT AS spend
-    FROM tracking
-    WHERE job_id IS NOT NULL AND ts IS NOT NULL AND custom_track IN ('click', 'conversion')
+           sum(if(custom_track = 'click', bid, 0))::BIGINT AS spend
+    FROM (SELECT *, timezone('America/New_York', timezone('UTC', ts)) AS wall_clock FROM {{dated_history}})
+    WHERE custom_track IN ('click', 'conversion')
     GROUP BY ALL
 )
 SELECT *, clicks / nullif(sum(clicks) OVER (PARTITION BY publisher_id), 0) AS click_share FROM cells

@@ -93,6 +93,12 @@ def test_repair_adds_late_events_and_removes_what_polling_doubled(spark, tmp_pat
     assert repair_dates(events, jobs, warehouse, date(2025, 3, 2)).isEmpty()
 
 
+def test_the_last_second_of_the_calendar_can_be_polled(spark, tmp_path):
+    warehouse, events = FactTable(spark, tmp_path), [event(1, "9999-12-31 23:59:59.5")]
+    assert run(loads.poll, warehouse, events).facts.count() == 1
+    assert loads.poll_status(frame(spark, events), warehouse.mark()).first().boundary_events == 1
+
+
 def test_status_of_an_empty_source_and_warehouse(spark):
     (status,) = records(loads.poll_status(frame(spark, [event(1, None)]), None))
     assert list(status.values()) == [None, "1998-01-01 23:59:59", False, None, 0, 0, 1]
