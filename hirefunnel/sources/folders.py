@@ -17,6 +17,10 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
+    def qualified(self) -> str:
+        """The folder's absolute path with its file system's scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._root).toString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
