@@ -1,5 +1,7 @@
-"""A classifier that gives each text a probability for every domain: softmax regression on its set of hashed words."""
+"""A classifier that gives each text a probability for every domain: softmax regression on its words and its shape."""
 
+import math
+import string
 import zlib
 from dataclasses import dataclass
 
@@ -15,8 +17,10 @@ from hirefunnel.llm.words import plain_words
 _BUCKETS = 1 << 18
 _MAX_DOMAINS = 64
 _EPOCHS = 4
-_LEARNING_RATE = 2.0
+_LEARNING_RATE = 5.0
 _DAMPING = 0.05
+_SHAPES = 4
+_SHAPE_VALUE = 0.25
 
 
 @dataclass(frozen=True)
@@ -73,13 +77,24 @@ def _examples(
 
 
 def _features(text: bytes) -> np.ndarray:
-    """The buckets of the text's words, sorted. The empty word is always among them and carries the intercept."""
-    buckets = np.sort(np.fromiter(map(zlib.crc32, [b"", *plain_words(text)]), np.uint32) % _BUCKETS).astype(np.int32)
-    return buckets[np.append(True, buckets[1:] != buckets[:-1])]
+    """The buckets of the text's length and its shares of distinct words, punctuation and capitals; then of its words."""
+    words = np.sort(np.fromiter(map(zlib.crc32, [b"", *plain_words(text)]), np.uint32) % _BUCKETS)
+    distinct = words[np.append(True, words[1:] != words[:-1])]
+    counted = (len(text) - len(text.translate(None, kind.encode())) for kind in (string.punctuation, string.ascii_uppercase))
+    shapes = [math.log2(len(words)), 8 * len(distinct) / len(words), *(16 * count / (len(text) + 1) for count in counted)]
+    hashed = [zlib.crc32(f"{number} {int(shape)}".encode()) % _BUCKETS for number, shape in enumerate(shapes)]
+    return np.concatenate([hashed, distinct]).astype(np.int32)
+
+
+def _values(features: np.ndarray) -> np.ndarray:
+    """The words of any text make a vector of length 1."""
+    values = np.full(len(features), (len(features) - _SHAPES) ** -0.5, np.float32)
+    values[:_SHAPES] = _SHAPE_VALUE
+    return values
 
 
 def _scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    return np.full(len(features), len(features) ** -0.5, np.float32) @ weights.take(features, axis=0)
+    return _values(features) @ weights.take(features, axis=0)
 
 
 def _fit(examples: list[np.ndarray], classes: np.ndarray, class_count: int, random: np.random.Generator) -> np.ndarray:
@@ -89,9 +104,9 @@ def _fit(examples: list[np.ndarray], classes: np.ndarray, class_count: int, rand
     for _ in range(_EPOCHS):
         for number in random.permutation(len(examples)):
             features = examples[number]
-            gradient = softmax(_scores(weights, features))
-            gradient[classes[number]] -= 1
-            gradient *= len(features) ** -0.5
+            errors = softmax(_scores(weights, features))
+            errors[classes[number]] -= 1
+            gradient = np.outer(_values(features), errors)
             squares[features] = seen = squares.take(features, axis=0) + gradient**2
             weights[features] -= _LEARNING_RATE * gradient / np.sqrt(seen)
     return weights
