@@ -102,7 +102,9 @@ class ByteNetwork:
 
     def _classify(self, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         features = np.maximum(strongest + self.weights["filter_bias"], 0)
-        return features, softmax(features @ self.weights["output"] + self.weights["output_bias"])
+        # Unlike a matrix product, this rounds a window's scores the same way wherever it lies in the batch.
+        scores = np.einsum("wf,fc->wc", features, self.weights["output"])
+        return features, softmax(scores + self.weights["output_bias"])
 
 
 def _random_stretch(text: bytes, random: np.random.Generator) -> bytes:
