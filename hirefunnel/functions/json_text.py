@@ -20,8 +20,8 @@ _STRING = f'"{_STRING_BODY}"'
 # What a string field holds after it was given an array, an object, a boolean or a number.
 _LIKE_ANOTHER_TYPE = r'\A(?:[\[{"]|(?:true|false|[-+.\deE]++)\z)'
 
-# Array items nested up to this deep are cut out of the text as they are. Deeper ones are parsed and written again.
-_VERBATIM_DEPTH = 16
+# An array or object that holds no other, a string, a run without structure, or else a single bracket or comma.
+_TOKEN = rf'(?s)[\[{{](?:[^"\[\]{{}}]++|{_STRING})*+[\]}}]|{_STRING}|[^"\[\]{{}},]++|.'
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -63,18 +63,18 @@ def json_object(text: Column, fields: Schema) -> Column:
 def array_items(text: Column) -> Column:
     """The JSON text of each item of a well-formed array, null for any other text.
 
-    Items are cut out of the text, so numbers keep all their digits and strings their quotes.
+    Items are cut out of the text at any depth of nesting, so numbers keep all their digits and strings their quotes.
     """
-    inside = rf'(?:[^"\[\]{{}}]++|{_STRING})*+'
-    for _ in range(_VERBATIM_DEPTH - 1):
-        inside = rf'(?:[^"\[\]{{}}]++|{_STRING}|[\[{{]{inside}[\]}}])*+'
-    item = rf'\G\s*+[\[,]\s*+({_STRING}|[\[{{]{inside}[\]}}]|[^\s,"\[\]{{}}]++)'
     seal = _seal(text)
-    parsed = let(
-        F.from_json(_sealed(text, F.concat(F.lit("["), seal, F.lit("]"))), "items array<array<string>>", _STRICT),
-        lambda both: F.when(F.get(both["items"], 1) == F.array(seal), F.get(both["items"], 0)),
-    )
-    return F.zip_with(parsed, F.regexp_extract_all(text, F.lit(item), 1), lambda again, cut: F.coalesce(cut, again))
+    parsed = F.from_json(_sealed(text, F.concat(F.lit("["), seal, F.lit("]"))), "items array<array<string>>", _STRICT)
+    inside = F.regexp_extract(text, r"(?s)\[(.*)\]", 1)
+    items = let(F.regexp_extract_all(inside, F.lit(_TOKEN), 0), _split_at_outer_commas)
+
+    def checked(both: Column) -> Column:
+        count = F.array_size(F.get(both, 0))
+        return F.when(F.get(both, 1) == F.array(seal), F.slice(items, 1, count))
+
+    return let(parsed["items"], checked)
 
 
 def field_types(text: Column) -> Column:
@@ -91,6 +91,26 @@ def field_types(text: Column) -> Column:
     return let(F.reverse(F.map_entries(F.from_json(_strings_emptied(text), "map<string, string>", _STRICT))), described)
 
 
+def _split_at_outer_commas(tokens: Column) -> Column:
+    """The texts between the commas that lie in no bracket.
+
+    Before such a comma as many brackets have closed as opened. So it has the same position among the tokens without
+    the closing brackets as among those without the opening ones, and no running count is needed.
+    """
+
+    def comma_positions(*left_out: str) -> Column:
+        kept = F.filter(tokens, lambda token: ~token.isin(*left_out))
+        return F.array_compact(F.transform(kept, lambda token, position: F.when(token == ",", position)))
+
+    # Well-formed JSON has no raw control characters, so one of them can mark the cuts.
+    cut = "\x01"
+    cut_everywhere = F.array_join(F.transform(tokens, lambda token: F.when(token == ",", cut).otherwise(token)), "")
+    positions = comma_positions("]", "}"), comma_positions("[", "{")
+    commas = F.zip_with(*positions, lambda one, other: F.when(one == other, cut).otherwise(","))
+    parts = F.zip_with(F.split(cut_everywhere, cut), commas, lambda part, comma: F.concat_ws("", part, comma))
+    return F.transform(F.split(F.array_join(parts, ""), cut), lambda item: F.btrim(item, F.lit(" \t\r\n")))
+
+
 def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 

@@ -121,6 +121,12 @@ def test_very_deep_and_very_long_items_are_kept_whole(spark):
     assert [json.loads(item) for item in row["items"]] == items
 
 
+def test_items_keep_their_very_text_at_any_depth(spark):
+    deep = '{"a": [' * 50 + '0.12345678901234567890123, 1e400, "],\\u00e9"' + "], \"b\": {}}" * 50
+    (row,) = records(texts(spark, [f" [ {deep} ,\n1.10,{deep}]"]).select(array_items(F.col("text")).alias("items")))
+    assert row["items"] == [deep, "1.10", deep]
+
+
 def test_field_types_take_the_last_of_a_repeated_name(spark):
     text = '{"a": 1, "b": {"c": 1, "c": 2}, "\\u0061": "1", "x\\": ": [], "d": null, '
     text += '"e": true, "f": 1e400, "g": "null"}'
