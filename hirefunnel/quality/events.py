@@ -54,7 +54,9 @@ def outages(events: DataFrame, min_expected: float = 20) -> DataFrame:
     """Runs of whole hours in which a publisher sent nothing although at least `min_expected` events were due.
 
     What was due follows from what all others sent in those hours, at the publisher's usual ratio to them at that time
-    of day. So neither a publisher's own quiet nights nor everyone's quiet weekends raise an alarm.
+    of day. So neither a publisher's own quiet nights nor everyone's quiet weekends raise an alarm. A gap is judged by
+    the ratio outside itself, and its loss is then estimated by the ratio outside all outages. One that lasts to the
+    end of the others' traffic has no `resumed_at`.
     """
     hourly = materialize(
         events.where((F.col("publisher_id") != 0) & (F.col("ts") >= EARLIEST_TIME))
@@ -65,27 +67,36 @@ def outages(events: DataFrame, min_expected: float = 20) -> DataFrame:
     market = hourly.groupBy("hour").agg(F.sum("events").alias("everyone"))
     market = materialize(with_index(market, [], ["hour"], "step"))
     along = "OVER (PARTITION BY publisher_id ORDER BY hour)"
+    next_step = f"coalesce(lead(step) {along}, {market.count()})"
     every_hour = (
         lookup_join(hourly, market, ["hour"])
-        .selectExpr("*", f"lead(hour) {along} AS next_active", f"coalesce(lead(step) {along} - 1, step) AS last_step")
+        .selectExpr("*", f"lead(hour) {along} AS next_active", f"{next_step} - 1 AS last_step")
         .selectExpr("*", "posexplode(sequence(step, last_step)) AS (later, each_step)")
         .selectExpr(
             "publisher_id", "hour AS last_active", "next_active", "each_step AS step", "IF(later = 0, events, 0) AS own"
         )
     )
-    time_of_day = "OVER (PARTITION BY publisher_id, hour % 24)"
+    alike, gap = "PARTITION BY publisher_id, hour % 24", "PARTITION BY publisher_id, last_active"
+    outside_gap = f"try_divide(everyone * all_own, all_others - sum(everyone) OVER ({alike}, last_active))"
+    outside_outages = f"try_divide(everyone * all_own, all_others - sum(everyone) OVER ({alike}))"
     return (
         lookup_join(every_hour, market, ["step"])
-        .selectExpr("*", f"try_divide(sum(own) {time_of_day}, sum(everyone - own) {time_of_day}) AS usual_ratio")
+        .withColumn("all_own", F.expr(f"double(sum(own) OVER ({alike}))"))
+        .withColumn("all_others", F.expr(f"sum(everyone - own) OVER ({alike})"))
         .where("own = 0")
-        .groupBy(
+        .withColumn("due", F.expr(outside_gap))
+        .withColumn("due_in_gap", F.expr(f"round(sum(due) OVER ({gap}), 6)"))
+        .where(F.col("due_in_gap") >= min_expected)
+        .withColumn("lost", F.expr(f"coalesce({outside_outages}, due)"))
+        .groupBy("publisher_id", "last_active", "next_active")
+        .agg(F.max("hour").alias("last_silent"), F.sum("lost").alias("expected_events"))
+        .selectExpr(
             "publisher_id",
-            F.expr(f"timestamp_seconds((last_active + 1) * {HOUR}) AS silent_from"),
-            F.expr(f"timestamp_seconds(next_active * {HOUR}) AS resumed_at"),
-            F.expr("next_active - last_active - 1 AS silent_hours"),
+            f"timestamp_seconds((last_active + 1) * {HOUR}) AS silent_from",
+            f"timestamp_seconds(next_active * {HOUR}) AS resumed_at",
+            "coalesce(next_active - 1, last_silent) - last_active AS silent_hours",
+            "expected_events",
         )
-        .agg(F.expr("sum(usual_ratio * everyone) AS expected_events"))
-        .where(F.col("expected_events") >= min_expected)
     )
 
 

@@ -3,23 +3,33 @@ WITH hourly AS (
     FROM {{history_events}}
     WHERE publisher_id <> 0 AND ts >= TIMESTAMP '1998-01-01 23:59:59'
     GROUP BY ALL
-), lifetimes AS (
-    SELECT publisher_id, min(hour_start) AS first_hour, max(hour_start) AS last_hour FROM hourly GROUP BY ALL
-), ratios AS (
-    SELECT p.publisher_id, hour(hour_start) AS time_of_day,
-           sum(if(h.publisher_id = p.publisher_id, events, 0)) / sum(events) FILTER (h.publisher_id <> p.publisher_id)
-               AS ratio
-    FROM lifetimes AS p JOIN hourly AS h ON hour_start BETWEEN first_hour AND last_hour
-    GROUP BY ALL
-), gaps AS (
-    SELECT publisher_id, hour_start + INTERVAL 1 HOUR AS silent_from,
+), spans AS (
+    SELECT publisher_id, hour_start AS last_active,
            lead(hour_start) OVER (PARTITION BY publisher_id ORDER BY hour_start) AS resumed_at
     FROM hourly
+), cells AS (
+    SELECT s.*, hour(hour_start) AS time_of_day, hour_start > last_active AS is_silent, max(hour_start) AS last_hour,
+           sum(if(h.publisher_id = s.publisher_id, events, 0)) AS own,
+           sum(if(h.publisher_id = s.publisher_id, 0, events)) AS others
+    FROM spans AS s JOIN hourly AS h ON hour_start >= last_active AND hour_start < coalesce(resumed_at, 'infinity')
+    GROUP BY ALL
+), gaps AS (
+    SELECT *, sum(own) OVER alike AS all_own, sum(others) OVER alike AS all_others
+    FROM cells
+    WINDOW alike AS (PARTITION BY publisher_id, time_of_day)
+    QUALIFY is_silent
+), outages AS (
+    FROM gaps
+    QUALIFY round(sum(others * all_own / nullif(all_others - others, 0)) OVER (PARTITION BY publisher_id, last_active), 6)
+        >= 20
+), estimates AS (
+    SELECT *, others * all_own / coalesce(nullif(all_others - sum(others) OVER (PARTITION BY publisher_id, time_of_day), 0),
+                                          nullif(all_others - others, 0)) AS expected
+    FROM outages
 )
-SELECT g.publisher_id, silent_from, resumed_at, date_diff('hour', silent_from, resumed_at) AS silent_hours,
-       sum(ratio * events) AS expected_events
-FROM gaps AS g
-JOIN hourly AS h ON hour_start >= silent_from AND hour_start < resumed_at
-JOIN ratios AS r ON r.publisher_id = g.publisher_id AND time_of_day = hour(hour_start)
-GROUP BY g.publisher_id, silent_from, resumed_at
-HAVING expected_events >= 20
+SELECT publisher_id, last_active + INTERVAL 1 HOUR AS silent_from, resumed_at,
+       coalesce(date_diff('hour', last_active, resumed_at) - 1, date_diff('hour', last_active, max(last_hour)))
+           AS silent_hours,
+       sum(expected) AS expected_events
+FROM estimates
+GROUP BY publisher_id, last_active, resumed_at

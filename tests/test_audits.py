@@ -2,6 +2,8 @@
 
 from datetime import date, timedelta
 
+import pytest
+
 from hirefunnel.quality.billing import click_bursts, overpriced_clicks
 from hirefunnel.quality.events import outages
 from hirefunnel.reports.attribution import shared_credit
@@ -16,7 +18,25 @@ def test_a_missing_afternoon_is_an_outage_but_a_quiet_night_is_not(spark):
     daytime = [hour for hour in range(96) if hour % 24 >= 12 and not 38 <= hour < 42]
     by_day = [event(0, START + timedelta(hours=hour), publisher_id=2) for hour in daytime] * 10
     found = outages(frame(spark, always + by_day))
-    assert tuples(found) == [(2, at("2025-03-02 14:00"), at("2025-03-02 18:00"), 4, 30.0)]
+    assert tuples(found) == [(2, at("2025-03-02 14:00"), at("2025-03-02 18:00"), 4, 40.0)]
+
+
+@pytest.mark.parametrize(
+    ("silent", "expected"),
+    [
+        (range(24, 72), [(24, 72, 48, 480.0)]),
+        (range(60, 96), [(60, None, 36, 360.0)]),
+        ([*range(26, 32), *range(50, 56)], [(26, 32, 6, 60.0), (50, 56, 6, 60.0)]),
+    ],
+)
+def test_long_open_and_repeated_outages_lose_ten_events_an_hour(spark, silent, expected):
+    def time_of(hour):
+        return hour and START + timedelta(hours=hour)
+
+    always = [event(0, START + timedelta(hours=hour)) for hour in range(96)]
+    steady = [row | {"publisher_id": 2} for hour, row in enumerate(always) if hour not in silent] * 10
+    found = tuples(outages(frame(spark, always + steady)))
+    assert found == [(2, time_of(first), time_of(resumed), *figures) for first, resumed, *figures in expected]
 
 
 def test_a_bid_sent_in_cents_is_claimed_back(spark):
