@@ -3,11 +3,13 @@
 There are no labels, so normal is what most traffic does. Three signals are measured as differences of square roots,
 on which the chance variation of a count is the same at any volume:
 
-- surge: more clicks than on the placement's median day, leaving out those that its applications account for;
+- surge: more clicks than on the placement's usual day, leaving out those that its applications account for;
 - burst: more clicks in the busiest minute than the day's volume explains;
 - barren: fewer applications than the job's conversion rate promises for these clicks.
 
-The centre and spread of each are learned from percentiles, which the fraud itself hardly moves.
+A day never counts towards its own baseline, and a job or placement with little other history is held to that of its
+publisher, and the publisher to everyone's. So a robot cannot pass as normal by being all that a new job has seen.
+The centre and spread of each signal are learned from percentiles, which the fraud itself hardly moves.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from hirefunnel.functions.clock import MINUTE, floor_time, utc_date
 from hirefunnel.operators.events import click_spend, dated_events, kind_counts
 from hirefunnel.operators.grouping import sums
+from hirefunnel.operators.joins import lookup_join
 from hirefunnel.session import materialize
 from hirefunnel.sources.stored import StoredTable
 
@@ -31,10 +34,13 @@ _LEAST_SPREAD = 0.5
 # At the height of a normal day, one minute gets about this share of the day's clicks.
 _BUSY_MINUTE_SHARE = 1 / 480
 
+# How much history it takes to count as much as the broader baseline.
+_PRIOR_CLICKS, _PRIOR_DAYS = 50, 1
+
 
 def traffic_signals(events: DataFrame) -> DataFrame:
     """Counts and the three signals for every job, publisher and UTC date with a click."""
-    days = (
+    days = materialize(
         dated_events(events, "click", "conversion")
         .groupBy("job_id", "publisher_id", floor_time("ts", MINUTE).alias("minute"))
         .agg(*kind_counts("click", "conversion"), click_spend())
@@ -42,11 +48,10 @@ def traffic_signals(events: DataFrame) -> DataFrame:
         .agg(*sums("clicks", "conversions", "spend"), F.max("clicks").alias("peak_minute_clicks"))
         .where("clicks > 0")
     )
-    job_rate = "sum(conversions) OVER (PARTITION BY job_id) / sum(clicks) OVER (PARTITION BY job_id)"
     unbacked_clicks = "greatest(clicks - coalesce(try_divide(conversions, job_rate), 0), 0)"
-    return days.selectExpr("*", f"{job_rate} AS job_rate").selectExpr(
+    return _with_baselines(days).selectExpr(
         *days.columns,
-        f"sqrt({unbacked_clicks}) - sqrt(median(clicks) OVER (PARTITION BY job_id, publisher_id)) AS surge",
+        f"sqrt({unbacked_clicks}) - sqrt(usual_clicks) AS surge",
         f"sqrt(peak_minute_clicks) - sqrt(1 + clicks * {_BUSY_MINUTE_SHARE}D) AS burst",
         "sqrt(clicks * job_rate) - sqrt(conversions) AS barren",
     )
@@ -82,3 +87,25 @@ def score_traffic(events: DataFrame, normal_table: StoredTable, threshold: float
         .withColumn("suspicious", F.col("score") >= threshold)
         .withColumn("main_signal", F.when(F.col("score") > 0, strongest["signal"]))
     )
+
+
+def _with_baselines(days: DataFrame) -> DataFrame:
+    """Add the `job_rate` of conversion and the `usual_clicks`, a geometric mean, which a few wild days hardly move."""
+    totals = {"conversions": "conversions", "clicks": "clicks", "log_clicks": "ln(clicks)", "days": "1"}
+    counted = days.withColumns({name: F.expr(value) for name, value in totals.items()})
+    publishers = materialize(counted.groupBy("publisher_id").agg(*(F.sum(n).alias(f"publisher_{n}") for n in totals)))
+    market = publishers.agg(*(F.sum(f"publisher_{name}").alias(name) for name in totals)).first()
+
+    def other_days(value: str, weight: str, group: str, prior: int) -> str:
+        def shrunk(value_total: str, weight_total: str, towards: str) -> str:
+            return f"({value_total} - {value} + {prior} * {towards}) / ({weight_total} - {weight} + {prior})"
+
+        everyone = f"coalesce(try_divide({market[value] or 0}D - {value}, {market[weight] or 0}D - {weight}), 0)"
+        publisher = shrunk(f"publisher_{value}", f"publisher_{weight}", everyone)
+        return shrunk(*(f"sum({name}) OVER (PARTITION BY {group})" for name in (value, weight)), publisher)
+
+    return lookup_join(counted, publishers, ["publisher_id"]).selectExpr(
+        *days.columns,
+        f"{other_days('conversions', 'clicks', 'job_id', _PRIOR_CLICKS)} AS job_rate",
+        f"exp({other_days('log_clicks', 'days', 'job_id, publisher_id', _PRIOR_DAYS)}) AS usual_clicks",
+    )

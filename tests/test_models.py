@@ -209,6 +209,16 @@ def test_robot_clicks_score_highest_and_normal_traffic_is_left_alone(spark, typi
     assert np.mean([row["suspicious"] for row in scores]) < 0.01
 
 
+def test_a_robot_on_a_new_job_is_caught_but_a_busy_launch_that_converts_is_not(spark, typical_dir, tmp_path):
+    # Both are made up: 5,000 evenly spaced clicks in one day, without applications and with one for every eight.
+    times = [at("2025-02-06") + timedelta(seconds=17 * n) for n in range(5000)]
+    added = [event(0, time, job_id=job) for job in (-1, -2) for time in times]
+    added += [event(0, time, "conversion", job_id=-2) for time in times[::8]]
+    events = history(spark, typical_dir).unionByName(frame(spark, added))
+    scores = fraud.score_traffic(events, StoredTable(spark, tmp_path, fraud.NORMAL_TRAFFIC))
+    assert tuples(scores.where("job_id < 0"), "job_id", "suspicious") == [(-2, False), (-1, True)]
+
+
 def test_every_awkward_day_gets_a_finite_score(spark, awkward_dir):
     days = f"""SELECT job_id, publisher_id, dates, count(*) AS clicks FROM {EVENTS}
                WHERE custom_track = 'click' GROUP BY ALL"""
