@@ -38,7 +38,7 @@ def similar_jobs(
     )
     jobs = profiles.count()
     blocks = max(1, jobs // block_size)
-    ordered = _with_sort_keys(profiles, seed, orders if blocks > 1 else 1)
+    ordered = _with_sort_keys(profiles, seed, orders)
     placed = with_index(ordered, ["order_no"], ["sort_key", "tie_break"], "position")
     found = (
         placed.selectExpr("job_id", "profile", "order_no", f"floor(position / {max(jobs, 1)} * {blocks}) AS block")

@@ -22,17 +22,17 @@ from hirefunnel.sources.stored import StoredTable
 
 RECOMMENDATION = {"job_id": "bigint", "place": "int", "publisher_id": "bigint", "score": "double"}
 
-_ANCHORS = 3
 _MARKET_WEIGHT = 0.001
 
 
-def recommend(placements: DataFrame, places: int) -> DataFrame:
+def recommend(placements: DataFrame, places: int, anchors: int = 3) -> DataFrame:
     """From the `clicks` of each job at each publisher, the best unused publishers for every job.
 
+    A job leans on its `anchors` most clicked publishers; more of them widen its taste and cost time in proportion.
     Jobs are not scored against all publishers. Going down an audience, a job has met `places` unused publishers at
     the latest after that many more than it uses, and none further down can beat them through this anchor.
     """
-    anchored = _with_anchors(placements)
+    anchored = _with_anchors(placements, anchors)
     candidates = anchored.selectExpr(
         "job_id", "anchor", "weight", "mix.publisher_id AS used", f"explode(sequence(1, size(mix) + {places})) AS rank"
     )
@@ -45,7 +45,9 @@ def recommend(placements: DataFrame, places: int) -> DataFrame:
     return top_per_key(scores, ["job_id"], [F.desc("score"), "publisher_id"], places).select(*RECOMMENDATION)
 
 
-def backtest_recommendations(events: DataFrame, cut: datetime, model_dir: str, places: int = 3) -> DataFrame:
+def backtest_recommendations(
+    events: DataFrame, cut: datetime, model_dir: str, places: int = 3, anchors: int = 3
+) -> DataFrame:
     """Store and return recommendations learned from the clicks before the cut.
 
     Records how many of the pairs first clicked after the cut they contain, and how many the most widely used
@@ -58,7 +60,7 @@ def backtest_recommendations(events: DataFrame, cut: datetime, model_dir: str, p
         .agg(F.count_if(F.col("ts") < cut).alias("clicks"))
     )
     table = StoredTable(events.sparkSession, f"{model_dir}/recommendations", RECOMMENDATION)
-    table.replace(recommend(placements.where("clicks > 0"), places))
+    table.replace(recommend(placements.where("clicks > 0"), places, anchors))
     record_evaluation(
         _new_pairs(placements).join(table.read(), ["job_id", "publisher_id"], "left"),
         model_dir,
@@ -70,14 +72,14 @@ def backtest_recommendations(events: DataFrame, cut: datetime, model_dir: str, p
     return table.read()
 
 
-def _with_anchors(placements: DataFrame) -> DataFrame:
+def _with_anchors(placements: DataFrame, count: int) -> DataFrame:
     """One row per job and `anchor`, with its `weight`, the job's `mix` of publishers and its `total` clicks."""
     mixes = placements.groupBy("job_id").agg(
         F.sort_array(F.collect_list(F.struct("clicks", "publisher_id")), asc=False).alias("mix"),
         F.sum("clicks").alias("total"),
     )
     anchors = F.transform(
-        F.slice("mix", 1, _ANCHORS),
+        F.slice("mix", 1, count),
         lambda entry: F.struct(entry.publisher_id.alias("anchor"), (entry.clicks / F.col("total")).alias("weight")),
     )
     market = F.expr(f"struct(0L AS anchor, {_MARKET_WEIGHT}D AS weight)")

@@ -5,6 +5,8 @@ the layout of the files, so the centres are drawn by hash here, and an empty seg
 aggregation over the jobs; only the centres leave the cluster.
 """
 
+import warnings
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +62,8 @@ def _fit_centres(profiles: DataFrame, segments: int, seed: int) -> Centres:
             previous, centres = centres, moved
         else:
             previous, centres = None, _draw_more(profiles, moved, len(centres), seed)
+    else:
+        warnings.warn(f"The segments had not settled after {_MAX_STEPS} steps", stacklevel=3)
     return previous or centres
 
 

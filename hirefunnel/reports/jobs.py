@@ -113,7 +113,8 @@ def bid_periods(events: DataFrame) -> DataFrame:
 def campaign_periods(events: DataFrame) -> DataFrame:
     """The periods in which each job stayed in one campaign, as a slowly changing dimension.
 
-    A day goes to the campaign that most of the job's events name, so that single stray events start no period.
+    A day goes to the campaign that most of the job's events of that day name, or on a tie to the one named last. So
+    a stray event starts a period only on a day when it is not outnumbered.
     """
     named = (
         _with_set_clocks(events)
