@@ -3,52 +3,45 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirefunnel.functions.clock import MICROS, MINUTE, micros_between, utc_date
+from hirefunnel.functions.clock import MICROS, MINUTE, utc_date
 from hirefunnel.operators.events import dated_events, fill_unknown, job_events
 from hirefunnel.operators.joins import lookup_join
-from hirefunnel.operators.ordered import latest, with_preceding
 from hirefunnel.operators.quantiles import exact_median
+from hirefunnel.operators.slots import in_overlapping_slots, recent_total
 from hirefunnel.schemas import MEASURED_KINDS
 from hirefunnel.session import materialize
 
-# A burst is looked for in slots this many windows long, each with the last window of the slot before as its lead-in.
-_WINDOWS_PER_SLOT = 15
+
+def billable_clicks(events: DataFrame) -> DataFrame:
+    """The clicks that have a job and a time. Identical rows count once, and unknown numbers as 0."""
+    return fill_unknown(job_events(events, "click").where("ts IS NOT NULL").distinct())
 
 
 def double_fired(events: DataFrame, within_seconds: int = 1) -> DataFrame:
     """The measured events that this closely follow another with the same job, publisher, kind and bid."""
     same = ["job_id", "publisher_id", "custom_track", "bid"]
-    measured = dated_events(events, *MEASURED_KINDS).select("create_time", "ts", *same)
+    along = Window.partitionBy(*same, "slot").orderBy("micros", "create_time")
+    previous = {"previous_key": F.lag("create_time").over(along), "previous_micros": F.lag("micros").over(along)}
     return (
-        with_preceding(measured, same, ["ts", "create_time"], previous=latest(F.struct("ts", "create_time")))
-        .withColumn("gap_micros", micros_between("previous.ts", "ts"))
-        .where(F.col("gap_micros") <= within_seconds * MICROS)
-        .selectExpr("create_time", "previous.create_time AS previous_key", *same, "ts", "gap_micros")
+        in_overlapping_slots(dated_events(events, *MEASURED_KINDS), within_seconds)
+        .withColumns(previous)
+        .where(f"slot = own_slot AND micros - previous_micros <= {within_seconds * MICROS}")
+        .selectExpr("create_time", "previous_key", *same, "ts", "micros - previous_micros AS gap_micros")
     )
 
 
 def click_bursts(events: DataFrame, window_seconds: int = MINUTE, min_density: int = 10) -> DataFrame:
     """Per job, publisher and day with a burst, the clicks that closed a window of at least `min_density` clicks.
 
-    A click's density is the difference of two running counts, which takes linear time where a sliding frame would
-    take quadratic time in a burst. The counts run within short time slots, so a hot placement spreads over tasks.
+    Clicks are counted within short time slots, so a hot placement spreads over tasks.
     """
-    window = window_seconds * MICROS
-    slot = _WINDOWS_PER_SLOT * window
-    clicks = fill_unknown(job_events(events, "click").where("ts IS NOT NULL").distinct())
-    instants = (
-        clicks.groupBy("job_id", "publisher_id", F.unix_micros("ts").alias("micros"))
-        .agg(F.count("*").alias("clicks"), F.sum("bid").alias("spend"))
-        .selectExpr("*", f"micros - pmod(micros, {slot}) AS own_slot")
-        .selectExpr("*", f"explode(sequence(own_slot, micros + {window}, {slot})) AS slot")
-    )
-    along = Window.partitionBy("job_id", "publisher_id", "slot").orderBy("micros")
-    so_far = F.sum("clicks").over(along.rangeBetween(Window.unboundedPreceding, 0))
-    before_window = F.sum("clicks").over(along.rangeBetween(Window.unboundedPreceding, -window))
+    per_instant = billable_clicks(events).groupBy("job_id", "publisher_id", "ts")
+    instants = per_instant.agg(F.count("*").alias("clicks"), F.sum("bid").alias("spend"))
     return (
-        instants.withColumn("density", so_far - F.coalesce(before_window, F.lit(0)))
+        in_overlapping_slots(instants, window_seconds)
+        .withColumn("density", recent_total(F.col("clicks"), ["job_id", "publisher_id", "slot"], window_seconds))
         .where("slot = own_slot")
-        .groupBy("job_id", "publisher_id", utc_date(F.timestamp_micros("micros")).alias("dates"))
+        .groupBy("job_id", "publisher_id", utc_date("ts").alias("dates"))
         .agg(
             F.sum("clicks").alias("clicks"),
             F.expr(f"sum(IF(density >= {min_density}, clicks, 0)) AS suspect_clicks"),

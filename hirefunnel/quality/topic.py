@@ -16,10 +16,13 @@ from hirefunnel.operators.messages import (
     parse_messages,
     with_event_fields,
 )
-from hirefunnel.operators.ordered import greatest, latest, runs, with_preceding
+from hirefunnel.operators.ordered import greatest, runs, with_preceding
+from hirefunnel.operators.slots import with_previous
 from hirefunnel.schemas import EVENT, EVENT_VALUES, MEASURED_KINDS, MESSAGE, POSITION
 from hirefunnel.session import materialize
 
+_OFFSETS_PER_SLOT = 1 << 16
+
 FAULTY_MESSAGE = {**MESSAGE, "reason": "string", "bad_fields": "string", "value_bytes": "bigint"}
 EVENT_VERSION = {
     "create_time": "string",
@@ -64,19 +67,16 @@ def field_drift(messages: DataFrame) -> DataFrame:
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two messages of a partition, with those messages' arrival."""
-    positions = messages.select(*POSITION)
-    previous = latest(F.struct("msg_offset", "arrived_at"))
-    return (
-        with_preceding(positions, ["partition_id"], ["msg_offset"], previous=previous)
-        .where("msg_offset > previous.msg_offset + 1")
-        .selectExpr(
-            "partition_id",
-            "previous.msg_offset + 1 AS first_missing",
-            "msg_offset - 1 AS last_missing",
-            "msg_offset - previous.msg_offset - 1 AS missing_messages",
-            "previous.arrived_at AS arrived_before",
-            "arrived_at AS arrived_after",
-        )
+    slot, position = F.expr(f"msg_offset DIV {_OFFSETS_PER_SLOT}"), F.struct("msg_offset", "arrived_at")
+    positions, follows_gap = messages.select(*POSITION), F.expr("msg_offset > previous.msg_offset + 1")
+    after_gaps = with_previous(positions, ["partition_id"], slot, ["msg_offset"], position, follows_gap)
+    return after_gaps.selectExpr(
+        "partition_id",
+        "previous.msg_offset + 1 AS first_missing",
+        "msg_offset - 1 AS last_missing",
+        "msg_offset - previous.msg_offset - 1 AS missing_messages",
+        "previous.arrived_at AS arrived_before",
+        "arrived_at AS arrived_after",
     )
 
 

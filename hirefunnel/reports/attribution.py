@@ -7,11 +7,12 @@ line, along which running values carry what is needed from one to the other.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirefunnel.functions.clock import DAY, MICROS, micros_between
+from hirefunnel.functions.clock import DAY, HOUR, MICROS, micros_between, time_slot
 from hirefunnel.operators.events import click_spend, dated_events, is_kind, kind_counts
 from hirefunnel.operators.grouping import sums
 from hirefunnel.operators.joins import lookup_join
-from hirefunnel.operators.ordered import Fold, latest, total, with_preceding
+from hirefunnel.operators.ordered import Fold, total, with_preceding
+from hirefunnel.operators.slots import with_previous
 from hirefunnel.session import materialize
 
 # The points of an application's look-back and the clicks between them, in the order that applies at equal times.
@@ -24,13 +25,12 @@ def last_click(events: DataFrame, within_seconds: int = DAY) -> DataFrame:
         "create_time", "job_id", "publisher_id", "ts", "bid", is_kind("conversion").alias("is_application")
     )
     click = F.expr("IF(is_application, NULL, struct(create_time AS click_key, ts AS click_ts, bid AS click_bid))")
-    is_recent = micros_between("click.click_ts", "ts") <= within_seconds * MICROS
-    clicks_first = ["ts", "is_application", "create_time"]
+    is_recent = micros_between("previous.click_ts", "ts") <= within_seconds * MICROS
+    placement, clicks_first = ["job_id", "publisher_id"], ["ts", "is_application", "create_time"]
     return (
-        with_preceding(touches, ["job_id", "publisher_id"], clicks_first, click=latest(click))
-        .where("is_application")
-        .withColumn("click", F.when(is_recent, F.col("click")))
-        .select("create_time", "job_id", "publisher_id", "ts", "click.*")
+        with_previous(touches, placement, time_slot("ts", HOUR), clicks_first, click, wanted=F.col("is_application"))
+        .withColumn("click", F.when(is_recent, F.col("previous")))
+        .select("create_time", *placement, "ts", "click.*")
     )
 
 
