@@ -120,6 +120,8 @@ def assert_same_rows(actual, expected):
 def assert_matches_definition(actual, name, data_dir):
     expected = run_sql(data_dir, sql_definition(name))
     assert expected.num_rows, f"the tables in {data_dir} do not exercise {name}"
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    assert _types(actual.select(expected.column_names)) == _types(expected)
     assert_same_rows(actual, expected)
 
 
@@ -171,6 +173,10 @@ class Inbox:
                 self.stops += 1
 
 
+def _types(table):
+    return {field.name: "timestamp" if pa.types.is_timestamp(field.type) else str(field.type) for field in table.schema}
+
+
 def _close(value, other):
     both_floats = isinstance(value, float) and isinstance(other, float)
     return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-12) if both_floats else value == other
