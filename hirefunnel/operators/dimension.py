@@ -1,8 +1,13 @@
 """Enriching rows from the job dimension, in which nothing keeps an id from coming twice."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# How a long-running job gets the dimension as it is stored at that moment.
+ReadJobs = Callable[[], DataFrame]
+
 
 def job_owners(jobs: DataFrame) -> DataFrame:
     """One row per job_id with the smallest company_id listed for it, null if none is."""

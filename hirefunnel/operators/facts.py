@@ -36,11 +36,7 @@ def fact_totals() -> list[Column]:
 
 
 def fold_grains(facts: DataFrame) -> DataFrame:
-    """One row per grain, from the rows that different kinds and loads left for it.
-
-    The company is the smallest one named by the newest load. Inverting its bits reverses its order and leaves null
-    lowest, so one `max` finds both the load and the company.
-    """
+    """One row per grain, from the rows that different kinds and loads left for it."""
     return (
         without_retries(facts)
         .groupBy(*GRAIN)
@@ -48,8 +44,22 @@ def fold_grains(facts: DataFrame) -> DataFrame:
             billed_spend().alias("spend_hour"),
             *sums(*FACT_COUNTS),
             F.max("latest_modified_time").alias("latest_modified_time"),
-            F.expr("~max(struct(latest_modified_time, ~company_id AS inverted)).inverted AS company_id"),
+            _newest_company(),
         )
         .withColumn("bid_set", mean_to_cents("spend_hour", "clicks"))
         .select(*COMPACT_FACT)
     )
+
+
+def last_booked_jobs(facts: DataFrame) -> DataFrame:
+    """A job table with the owner that each job had at its newest load. Campaign and group are left open."""
+    owners = facts.groupBy(F.col("job_id").alias("id")).agg(_newest_company())
+    return owners.selectExpr("*", "bigint(NULL) AS group_id", "bigint(NULL) AS campaign_id")
+
+
+def _newest_company() -> Column:
+    """The aggregate `company_id`: the smallest one named by the newest load.
+
+    Inverting its bits reverses its order and leaves null lowest, so one `max` finds both the load and the company.
+    """
+    return F.expr("~max(struct(latest_modified_time, ~company_id AS inverted)).inverted AS company_id")

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from hirefunnel.functions.arithmetic import mean_to_cents
 from hirefunnel.functions.clock import utc_date, utc_hour
-from hirefunnel.operators.dimension import job_owners, with_listed_companies
+from hirefunnel.operators.dimension import with_listed_companies, with_owner
 from hirefunnel.operators.events import fill_unknown, job_events
 from hirefunnel.operators.grouping import sums
-from hirefunnel.operators.joins import lookup_join
 from hirefunnel.schemas import FACT, FACT_COUNTS, FUNNEL_COUNTS, GRAIN, MEASURED_KINDS, conform
 
 # The name of the event store that facts carry in `sources` unless the caller gives another.
@@ -18,6 +17,7 @@ DEFAULT_SOURCE = "Cassandra"
 
 # A tally holds, for one grain, the count and the bid sum of each measured kind. Unlike facts, tallies add up.
 TALLY_SUMS = (*FACT_COUNTS, *(f"{kind}_bids" for kind in MEASURED_KINDS))
+HAS_EVENTS = f"{' + '.join(FACT_COUNTS)} > 0"
 
 
 def with_grain(events: DataFrame) -> DataFrame:
@@ -37,11 +37,16 @@ def kind_rollup(events: DataFrame, *kinds: str) -> DataFrame:
 
 def tally(events: DataFrame, weight: str = "1") -> DataFrame:
     """Tally the measured events in one scan and one shuffle. Events whose `weight` column is -1 are taken back."""
+    grains = with_grain(job_events(events, *MEASURED_KINDS)).groupBy(*GRAIN)
+    return grains.agg(*tally_sums(weight), F.max("ts").alias("newest_ts"))
+
+
+def tally_sums(weight: str) -> list[Column]:
     totals = []
     for kind, count in FUNNEL_COUNTS.items():
         totals.append(F.expr(f"sum(IF(custom_track = '{kind}', {weight}, 0)) AS {count}"))
         totals.append(F.expr(f"sum(IF(custom_track = '{kind}', bigint(bid) * {weight}, 0)) AS {kind}_bids"))
-    return with_grain(job_events(events, *MEASURED_KINDS)).groupBy(*GRAIN).agg(*totals, F.max("ts").alias("newest_ts"))
+    return totals
 
 
 def add_tallies(tallies: DataFrame) -> DataFrame:
@@ -50,7 +55,13 @@ def add_tallies(tallies: DataFrame) -> DataFrame:
 
 
 def facts_from_tallies(tallies: DataFrame, jobs: DataFrame, stamp: Column, source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Lay tallies out as warehouse facts, stamped with `stamp` and enriched with the company.
+    """Lay tallies out as warehouse facts, stamped with `stamp` and enriched with the company."""
+    stamped = tallies.withColumns({"sources": F.lit(source), "latest_modified_time": stamp})
+    return conform(with_listed_companies(fact_rows(stamped, "sources", "latest_modified_time"), jobs), FACT)
+
+
+def fact_rows(tallies: DataFrame, *carried: str) -> DataFrame:
+    """The grain, price and counts of the fact rows of these tallies, with the `carried` columns.
 
     A grain gives one row for each distinct price, that is mean and sum of bids, among its kinds: from one row when
     all agree to four. Without a date there is no common hour, so there each kind keeps a row of its own. A tally whose
@@ -63,30 +74,31 @@ def facts_from_tallies(tallies: DataFrame, jobs: DataFrame, stamp: Column, sourc
         )
         for kind, count in FUNNEL_COUNTS.items()
     }
-    rows = (
+    return (
         tallies.withColumns({f"{kind}_mean": mean_to_cents(f"{kind}_bids", n) for kind, n in FUNNEL_COUNTS.items()})
-        .withColumns({**prices, "sources": F.lit(source), "latest_modified_time": stamp})
+        .withColumns(prices)
         .selectExpr("*", f"explode(array_distinct(array({', '.join(prices)}))) AS price")
-        .where(f"price IS NOT NULL OR {' + '.join(FACT_COUNTS)} = 0")
+        .where(f"price IS NOT NULL OR NOT {HAS_EVENTS}")
         .selectExpr(
             *GRAIN,
             "price.bid_set",
             "price.spend_hour",
             *(f"IF({kind}_price = price, {count}, 0) AS {count}" for kind, count in FUNNEL_COUNTS.items()),
-            "sources",
-            "latest_modified_time",
+            *carried,
         )
     )
-    return conform(with_listed_companies(rows, jobs), FACT)
 
 
 def tallies_from_facts(facts: DataFrame) -> DataFrame:
-    """Undo `facts_from_tallies`. A kind stands in one row of its grain, or in copies of it for several companies."""
+    """Undo `facts_from_tallies`, with one tally for each load of a grain.
+
+    Within a load a kind stands in one row of its grain, or in copies of it for a job that is listed several times.
+    """
     totals = []
     for kind, count in FUNNEL_COUNTS.items():
         totals.append(F.expr(f"max({count}) AS {count}"))
         totals.append(F.expr(f"coalesce(max(IF({count} > 0, spend_hour, NULL)), 0) AS {kind}_bids"))
-    return facts.groupBy(*GRAIN).agg(*totals, F.max("latest_modified_time").alias("newest_ts"))
+    return facts.groupBy(*GRAIN, F.col("latest_modified_time").alias("newest_ts")).agg(*totals)
 
 
 def hourly_facts(events: DataFrame, jobs: DataFrame, stamp: datetime | None, source: str = DEFAULT_SOURCE) -> DataFrame:
@@ -96,7 +108,7 @@ def hourly_facts(events: DataFrame, jobs: DataFrame, stamp: datetime | None, sou
 
 def funnel_by_grain(events: DataFrame, jobs: DataFrame) -> DataFrame:
     """The funnel with exactly one row per grain and with bid and spend from clicks only, so that it sums safely."""
-    return lookup_join(tally(events.where("ts IS NOT NULL")), job_owners(jobs), ["job_id"], "left").select(
+    return with_owner(tally(events.where("ts IS NOT NULL")), jobs).select(
         *GRAIN,
         mean_to_cents("click_bids", "clicks").alias("bid_set"),
         F.col("click_bids").alias("spend_hour"),

@@ -49,6 +49,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def not_yet_in(history: DataFrame, rows: DataFrame, serial: str, *other_keys: str) -> DataFrame:
+    """The rows whose keys the history lacks. Only the range of their `serial` numbers is read of it."""
+    least, greatest = rows.agg(F.min(serial), F.max(serial)).first()
+    return rows.join(history.where(F.col(serial).between(least, greatest)), [serial, *other_keys], "left_anti")
+
+
 def _fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
     """Whether this much data is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -5,10 +5,10 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirefunnel.functions.clock import EARLIEST_TIME
+from hirefunnel.functions.clock import EARLIEST_TIME, utc_date
 from hirefunnel.operators.dimension import job_owners
 from hirefunnel.operators.facts import COMPACT_FACT, billed_spend, fact_mark, fold_grains
-from hirefunnel.operators.funnel import DEFAULT_SOURCE, hourly_facts, tally
+from hirefunnel.operators.funnel import DEFAULT_SOURCE, TALLY_SUMS, hourly_facts, tallies_from_facts, tally
 from hirefunnel.operators.grouping import sums
 from hirefunnel.operators.joins import lookup_join
 from hirefunnel.plans.loads import events_after
@@ -39,38 +39,45 @@ def backfill_dates(
     if last < first:
         raise ValueError(f"The range ends on {last}, before it starts on {first}")
     days = _days_between(first, last)
-    start = datetime.combine(first, time(), UTC)
+    start = _start_of(first)
     in_range = events.where((F.col("ts") >= start) & (F.col("ts") < start + timedelta(days=len(days))))
     mark = warehouse.mark() or EARLIEST_TIME
     warehouse.replace(hourly_facts(in_range, jobs, mark, source), days, mark=mark.isoformat())
 
 
 def repair_dates(
-    events: DataFrame, jobs: DataFrame, warehouse: FactTable, first: date, source: str = DEFAULT_SOURCE
+    events: DataFrame, jobs: DataFrame, warehouse: FactTable, first: date | None = None, source: str = DEFAULT_SOURCE
 ) -> DataFrame:
-    """Rebuild the dates from `first` up to the mark whose facts disagree with the events, and return what changed.
+    """Rebuild the dates up to the mark whose facts disagree with the events, and return what changed.
 
     This catches what loading by timestamp cannot: late events, corrections, and events that a poll counted twice.
-    The events must be complete from `first` on, so choose a date after the last archived one.
+    Each kind's count and bid sum are compared, however often the dimension listed the job. Undated events and those
+    from unset clocks are compared only if a load has taken such. The events must be complete, so after archiving
+    give as `first` a date after the last archived one.
     """
     mark = warehouse.mark() or EARLIEST_TIME
-    in_range = events.where(F.col("ts").between(datetime.combine(first, time(), UTC), mark))
-    due = materialize(hourly_facts(in_range, jobs, mark, source))
+    due, stored = events.where(F.col("ts").isNull() | (F.col("ts") <= mark)), warehouse.read()
+    if first:
+        due, stored = due.where(F.col("ts") >= _start_of(first)), stored.where(F.col("dates") >= first)
     differences = materialize(
-        _signed_totals(due, 1)
-        .unionByName(_signed_totals(warehouse.read(_days_between(first, mark.date())), -1))
+        _signed(tally(due), 1)
+        .unionByName(_signed(tallies_from_facts(stored), -1))
         .groupBy(*GRAIN)
-        .agg(*sums("spend", *FACT_COUNTS))
-        .where(" OR ".join(f"{name} <> 0" for name in ("spend", *FACT_COUNTS)))
+        .agg(*sums(*TALLY_SUMS), F.expr("bool_or(is_stored) AS is_stored"))
         .groupBy("dates")
         .agg(
-            F.count("*").alias("changed_grains"),
+            F.expr(f"count_if({' OR '.join(f'{name} <> 0' for name in TALLY_SUMS)}) AS changed_grains"),
             F.expr(f"sum({' + '.join(FACT_COUNTS)}) AS added_events"),
-            F.sum("spend").alias("added_spend"),
+            F.sum("click_bids").alias("added_spend"),
+            F.expr("bool_or(is_stored) AS is_stored"),
         )
+        .where((F.col("changed_grains") > 0) & (F.col("is_stored") | (F.col("dates") > EARLIEST_TIME.date())))
+        .drop("is_stored")
     )
     if days := days_of(differences, "dates"):
-        warehouse.replace(due.where(F.col("dates").cast("string").isin(days)), days, mark=mark.isoformat())
+        day = utc_date("ts").cast("string")
+        of_these_days = due.where(day.isin(days) | (day.isNull() & F.lit(None in days)))
+        warehouse.replace(hourly_facts(of_these_days, jobs, mark, source), days, mark=mark.isoformat())
     return differences
 
 
@@ -145,9 +152,14 @@ def _days_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days=number) for number in range((last - first).days + 1)]
 
 
-def _signed_totals(facts: DataFrame, sign: int) -> DataFrame:
-    counts = (f"{sign} * {name} AS {name}" for name in FACT_COUNTS)
-    return facts.selectExpr(*GRAIN, f"{sign} * IF(clicks > 0, spend_hour, 0) AS spend", *counts)
+def _start_of(day: date) -> datetime:
+    return datetime.combine(day, time(), UTC)
+
+
+def _signed(tallies: DataFrame, sign: int) -> DataFrame:
+    """What is due counts upwards, and what is stored downwards."""
+    signed = (f"{sign} * {name} AS {name}" for name in TALLY_SUMS)
+    return tallies.selectExpr(*GRAIN, *signed, f"{sign} < 0 AS is_stored")
 
 
 def _written_at(totals: DataFrame, mark: datetime) -> DataFrame:

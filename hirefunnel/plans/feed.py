@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from hirefunnel.functions.json_text import array_items
 from hirefunnel.operators.funnel import DEFAULT_SOURCE
+from hirefunnel.operators.joins import not_yet_in
 from hirefunnel.operators.messages import event_json
-from hirefunnel.plans.loads import Load, poll
+from hirefunnel.plans.loads import Load, pending_since, poll
 from hirefunnel.schemas import API_RESPONSE
 from hirefunnel.session import materialize
 from hirefunnel.sources.protocols import EventStore, Topic, Warehouse
@@ -27,7 +28,7 @@ def publish_feed(responses: DataFrame, topic: Topic, state_dir: str) -> None:
     """
     log = response_log(responses.sparkSession, state_dir)
     firsts = materialize(
-        responses.join(log.read(), "response_id", "left_anti")
+        not_yet_in(log.read(), responses, "response_id")
         .withColumn("items", array_items(F.col("body")))
         .selectExpr(
             "response_id",
@@ -66,4 +67,4 @@ def run_feed_chain(
     """
     publish_feed(responses, topic, state_dir)
     ingest(topic.stream(), events, state_dir).awaitTermination()
-    return poll(events.read(), jobs, warehouse, source)
+    return poll(events.read(pending_since(warehouse)), jobs, warehouse, source)

@@ -57,6 +57,12 @@ def load_next(events: DataFrame, jobs: DataFrame, warehouse: Warehouse, source:
     return Load(low, high, warehouse.load(hourly_facts(fresh, jobs, high, source), high))
 
 
+def pending_since(warehouse: Warehouse) -> datetime | None:
+    """The earliest `ts` that the next `poll` or `load_next` can need, so that a store can leave older events unread."""
+    mark = warehouse.mark()
+    return mark and _whole_seconds(mark)
+
+
 def events_after(events: DataFrame, mark: datetime) -> tuple[DataFrame, datetime | None]:
     """The events after a mark and the next mark, which is their newest time. None if there are no such events."""
     fresh = events.where(F.col("ts") > mark)

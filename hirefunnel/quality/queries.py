@@ -6,20 +6,20 @@ from hirefunnel.operators.domains import value_counts
 from hirefunnel.plans.queries import warehouse_full_load
 from hirefunnel.quality import billing, events, topic, warehouse
 from hirefunnel.session import work_folder
-from hirefunnel.sources.datasets import read_dataset, read_jobs, read_payloads
+from hirefunnel.sources.datasets import read_dataset, read_jobs
 from hirefunnel.sources.stored import StoredTable
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topic's rejected and damaged messages in a quarantine table, and list them with the reason."""
     quarantine = StoredTable(spark, work_folder(spark, "quarantine"), topic.FAULTY_MESSAGE)
-    quarantine.append(topic.faulty_messages(read_payloads(spark, data_dir, "topic_messages")))
+    quarantine.append(topic.faulty_messages(read_dataset(spark, data_dir, "topic_messages")))
     return quarantine.read().drop("arrived_at", "value")
 
 
 def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which fields and JSON types senders really use, and since when."""
-    return topic.field_drift(read_payloads(spark, data_dir, "topic_messages"))
+    return topic.field_drift(read_dataset(spark, data_dir, "topic_messages"))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,24 +30,24 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topic as a change history per event key, showing what each correction overwrote and when."""
     history = StoredTable(spark, work_folder(spark, "event-versions"), topic.EVENT_VERSION)
-    history.replace(topic.version_history(read_payloads(spark, data_dir, "topic_messages")))
+    history.replace(topic.version_history(read_dataset(spark, data_dir, "topic_messages")))
     return history.read()
 
 
 def topic_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the topic's events that the live table lacks or holds with other values."""
-    messages, stored = read_payloads(spark, data_dir, "topic_messages"), read_dataset(spark, data_dir, "tracking_live")
+    messages, stored = read_dataset(spark, data_dir, "topic_messages"), read_dataset(spark, data_dir, "tracking_live")
     return topic.store_differences(messages, stored)
 
 
 def polling_missed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the events that a poll every minute would never load, because they arrive behind its mark."""
-    return topic.missed_by_polling(read_payloads(spark, data_dir, "topic_messages"))
+    return topic.missed_by_polling(read_dataset(spark, data_dir, "topic_messages"))
 
 
 def api_skipped_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the events that were never published, because only each response's first item is."""
-    return topic.unpublished_events(read_payloads(spark, data_dir, "api_responses"))
+    return topic.unpublished_events(read_dataset(spark, data_dir, "api_responses"))
 
 
 def event_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:

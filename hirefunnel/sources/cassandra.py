@@ -1,21 +1,28 @@
 """The keyed event table on Cassandra. Needs the Spark Cassandra connector and its `spark.cassandra.*` settings."""
 
+from contextlib import closing
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirefunnel.operators.grouping import last_per_key
-from hirefunnel.schemas import EVENT, POSITION, conform, ddl
+from hirefunnel.schemas import EVENT, EVENT_VALUES, POSITION, conform
 from hirefunnel.sources.stored import Batch
 
 _FORMAT = "org.apache.spark.sql.cassandra"
-_CATALOG = "com.datastax.spark.connector.datasource.CassandraCatalog"
 
 
 def with_write_time(events: DataFrame) -> DataFrame:
-    """One row per key, with the time of arrival as `write_time`, by which Cassandra keeps the later of two versions."""
+    """One row per key, with the `write_time` by which Cassandra keeps the later of two versions.
+
+    For a message that is its arrival in microseconds. A row from a table gets the present in milliseconds, so that it
+    beats earlier such rows but loses to any message, as in `EventTable`.
+    """
     position = [name for name in POSITION if name in events.columns]
-    arrival = "arrived_at" if position else F.current_timestamp()
-    return last_per_key(events, ["create_time"], position).select(*EVENT, F.unix_micros(arrival).alias("write_time"))
+    arrival = F.unix_micros("arrived_at") if position else F.lit(None)
+    write_time = F.coalesce(arrival, F.unix_millis(F.current_timestamp()))
+    return last_per_key(events, ["create_time"], position).select(*EVENT, write_time.alias("write_time"))
 
 
 class CassandraEventTable:
@@ -25,14 +32,22 @@ class CassandraEventTable:
         self.spark = spark
         self.options = {"keyspace": keyspace, "table": table}
 
-    def create(self) -> None:
-        """Create the table, keyed on `create_time`, unless it exists."""
-        self.spark.conf.set("spark.sql.catalog.event_store", _CATALOG)
-        name = "event_store.`{keyspace}`.`{table}`".format(**self.options)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(EVENT)}) USING cassandra PARTITIONED BY (create_time)")
+    def definition(self) -> str:
+        """The CQL that creates the table. Its key is a `timeuuid`, which the connector converts from and to text."""
+        name = '"{keyspace}"."{table}"'.format(**self.options)
+        values = ", ".join(f"{column} {EVENT[column].replace('string', 'text')}" for column in EVENT_VALUES)
+        return f"CREATE TABLE IF NOT EXISTS {name} (create_time timeuuid PRIMARY KEY, {values})"
 
-    def read(self) -> DataFrame:
-        return conform(self.spark.read.format(_FORMAT).options(**self.options).load(), EVENT)
+    def create(self) -> None:
+        """Create the table unless it exists. Spark SQL has no type for its key, so this goes through the connector."""
+        context = self.spark.sparkContext
+        connector = context._jvm.com.datastax.spark.connector.cql.CassandraConnector.apply(context._jsc.getConf())
+        with closing(connector.openSession()) as session:
+            session.execute(self.definition())
+
+    def read(self, since: datetime | None = None) -> DataFrame:
+        events = conform(self.spark.read.format(_FORMAT).options(**self.options).load(), EVENT)
+        return events if since is None else events.where(F.col("ts") >= since)
 
     def upsert(self, events: DataFrame, batch: Batch | None = None) -> None:
         writer = with_write_time(events).write.format(_FORMAT).options(**self.options, writetime="write_time")

@@ -1,24 +1,30 @@
 """Tables in a relational warehouse, over JDBC.
 
-JDBC converts timestamps through the time zone of whichever machine runs the task, which shifts them between hosts
-and loses an hour when the clocks change. So times cross the connection as UTC text. New tables store that text;
-databases such as MySQL also convert it to and from an existing DATETIME column.
+Rows are written by many connections to a staging table, and moved from there in one transaction, so a change takes
+effect whole or not at all. Times are stored in the database's own timestamp type, in UTC. They cross the connection as
+text, because JDBC would convert them through the zone of whichever machine runs the task, which shifts them between
+hosts and loses an hour when the clocks change.
 """
 
 import logging
 import uuid
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
-from hirefunnel.functions.clock import from_utc_text, utc_text
-from hirefunnel.schemas import FACT, Schema, conform, ddl
-from hirefunnel.session import materialize, settings_under
+from hirefunnel.functions.clock import EPOCH, from_utc_text, utc_text
+from hirefunnel.operators.funnel import add_tallies, facts_from_tallies, tallies_from_facts
+from hirefunnel.schemas import FACT, FACT_COUNTS, GRAIN, JOB, Schema, conform, ddl
+from hirefunnel.session import materialize, settings_under, work_folder
+from hirefunnel.sources.footprint import Stretch, footprint_of, with_grain_hour
+from hirefunnel.sources.stored import Batch
 
 _log = logging.getLogger(__name__)
 
@@ -27,6 +33,33 @@ JDBC_SETTINGS = "spark.hirefunnel.jdbc."
 # SQLSTATE codes for a table that does not exist, in MySQL, PostgreSQL and Derby.
 _NO_SUCH_TABLE = ("42S02", "42P01", "42X05")
 
+_LAST_BATCH = {"stream_id": "bigint", "batch_no": "bigint"}
+
+
+class Dialect(NamedTuple):
+    """How a database quotes names, what it calls the types that differ from Spark's, and how it converts a time."""
+
+    quote: str
+    types: Mapping[str, str]
+    text_as_time: str
+    time_as_text: str
+
+
+_POSTGRESQL = Dialect(
+    '"', {"string": "text", "double": "double precision"}, "CAST({0} AS TIMESTAMP)", "CAST({0} AS VARCHAR(32))"
+)
+_MYSQL = Dialect(
+    "`", {"string": "longtext", "timestamp": "datetime(6)"}, "CAST({0} AS DATETIME(6))", "CAST({0} AS CHAR)"
+)
+# Derby's own casts go through the host's zone, so one is trusted only with the fraction of the second.
+_DERBY = Dialect(
+    '"',
+    {"string": "clob"},
+    "TIMESTAMP({0})",
+    "CAST(DATE({0}) AS CHAR(10)) || ' ' || CAST(TIME({0}) AS CHAR(8)) || SUBSTR(CAST({0} AS VARCHAR(32)), 20)",
+)
+_DIALECTS = {"mysql": _MYSQL, "mariadb": _MYSQL, "derby": _DERBY}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -37,13 +70,17 @@ class Database:
     connections: int = 8
     rows_per_request: int = 10_000
 
+    @property
+    def dialect(self) -> Dialect:
+        return _DIALECTS.get(self.url.split(":")[1], _POSTGRESQL)
+
     def options(self) -> dict[str, str]:
         rows = str(self.rows_per_request)
         tuning = {"numPartitions": str(self.connections), "batchsize": rows, "fetchsize": rows}
         return {"url": self.url, **tuning, **self.properties}
 
     def quoted(self, name: str) -> str:
-        return f"`{name}`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else f'"{name}"'
+        return f"{self.dialect.quote}{name}{self.dialect.quote}"
 
 
 def configured_database(spark: SparkSession) -> Database | None:
@@ -61,89 +98,156 @@ def embedded_database(spark: SparkSession, path: str) -> Database:
 
 
 class DatabaseTable:
-    """One table. With `split_by`, an integer column, it is read over several connections at once."""
+    """One table. It is created with these `indexes`, and read in parallel along the first column of the first."""
 
-    def __init__(self, spark: SparkSession, database: Database, name: str, schema: Schema, split_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, database: Database, name: str, schema: Schema, indexes: Sequence[Sequence[str]] = ()
+    ):
         self.spark = spark
         self.database = database
         self.name = name
         self.schema = schema
-        self.split_by = split_by
+        self.indexes = indexes
         self._times = [column for column, sql_type in schema.items() if sql_type == "timestamp"]
 
+    def create(self) -> None:
+        """Create the table, empty, unless it exists."""
+        if not self.exists():
+            self._execute(self._definition(), *self._index_definitions())
+
     def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is absent. Each connection commits its own share."""
-        sent = conform(rows, self.schema).withColumns({name: utc_text(name) for name in self._times})
-        writer = sent.write.format("jdbc").options(**self.database.options(), dbtable=self.name)
-        if self._times:
-            writer = writer.option("createTableColumnTypes", ddl(dict.fromkeys(self._times, "varchar(32)")))
-        writer.mode("append").save()
-
-    def append_at_once(self, rows: DataFrame) -> None:
-        """Add all of these materialized rows or, if anything fails, none.
-
-        They go to a new staging table first. If that holds exactly as many rows, so that no repeated task has doubled
-        its share, one statement moves them over.
-        """
-        staging = DatabaseTable(self.spark, self.database, f"{self.name}_{uuid.uuid4().hex[:12]}", self.schema)
-        columns = ", ".join(map(self.database.quoted, self.schema))
-        self.append(rows.limit(0))
-        staging.append(rows.limit(0))
-        try:
-            staging.append(rows)
-            (staged,) = staging._aggregate(staged="COUNT(*)")
-            if int(staged) != rows.count():
-                raise RuntimeError(f"{staged} rows were staged instead of {rows.count()}; {self.name} is unchanged")
-            self._execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging.name}")
-            _log.info("Appended %s rows to %s", staged, self.name)
-        finally:
-            self._execute(f"DROP TABLE {staging.name}")
+        """Add all of these rows or, if anything fails, none. They are read twice, so should be stored already."""
+        with self._staged(rows) as staging:
+            self._execute(self._insert_from(staging))
 
     def read(self) -> DataFrame:
         """The whole table. Spark passes column choices and simple filters on to the database."""
-        reader = self._reader(self._times).option("dbtable", self.name)
-        if self.split_by:
-            least, greatest = self.extremes(self.split_by)
+        reader = self._reader().option("dbtable", self._with_times_as_text())
+        if self.indexes:
+            split_by = self.indexes[0][0]
+            least, greatest = self.extremes(split_by)
             if least != greatest:
-                reader = reader.options(partitionColumn=self.split_by, lowerBound=least, upperBound=greatest)
-        return conform(reader.load().withColumns({name: from_utc_text(name) for name in self._times}), self.schema)
+                reader = reader.options(partitionColumn=split_by, lowerBound=least, upperBound=greatest)
+        return self._decoded(reader.load())
+
+    def read_where(self, conditions: Sequence[str]) -> DataFrame:
+        """The rows that meet one of these SQL conditions, which must not overlap. Each gets a connection."""
+        table, options = self._with_times_as_text(), self.database.options()
+        conditions = list(conditions) or ["1 = 0"]
+        return self._decoded(self.spark.read.jdbc(self.database.url, table, predicates=conditions, properties=options))
 
     def extremes(self, column: str) -> tuple[str | None, str | None]:
         """The least and greatest value of a column as text, computed by the database. None if it has no rows."""
         quoted = self.database.quoted(column)
-        return self._aggregate(low=f"MIN({quoted})", high=f"MAX({quoted})")
+        low, high = (self._as_text(column, f"{extreme}({quoted})") for extreme in ("MIN", "MAX"))
+        return self._aggregate(low=low, high=high)
+
+    def count(self, condition: str = "1 = 1") -> int:
+        """How many rows meet a SQL condition, 0 if the table is absent."""
+        return int(self._aggregate(condition, found_rows="COUNT(*)")[0]) if self.exists() else 0
 
     def exists(self) -> bool:
         try:
-            self._reader([]).option("dbtable", self.name).load()
+            self._reader().option("dbtable", self.name).load()
         except Py4JJavaError as error:
             if _sql_state(error) not in _NO_SUCH_TABLE:
                 raise
             return False
         return True
 
-    def _aggregate(self, **aggregates: str) -> tuple:
-        query = f"SELECT {', '.join(f'{sql} AS {name}' for name, sql in aggregates.items())} FROM {self.name}"
-        return tuple(self._reader(list(aggregates)).option("query", query).load().first())
+    @contextmanager
+    def _staged(self, rows: DataFrame, *indexes: Sequence[str]) -> Iterator["DatabaseTable"]:
+        """A new table with these rows, dropped afterwards. Raises if a repeated task has doubled its share."""
+        self.create()
+        schema = {**self.schema, **dict.fromkeys(self._times, "varchar(32)")}
+        staging = DatabaseTable(self.spark, self.database, f"{self.name}_{uuid.uuid4().hex[:12]}", schema, indexes)
+        times = {name: F.coalesce(utc_text(name), F.lit("")) for name in self._times}
+        self._execute(staging._definition())
+        try:
+            staging._send(conform(rows, self.schema).withColumns(times))
+            staged, expected = staging.count(), rows.count()
+            if staged != expected:
+                raise RuntimeError(f"{staged} rows were staged instead of {expected}; {self.name} is unchanged")
+            self._execute(*staging._index_definitions())
+            yield staging
+            _log.info("Wrote %d rows to %s", staged, self.name)
+        finally:
+            self._execute(f"DROP TABLE {staging.name}")
 
-    def _execute(self, statement: str) -> None:
+    def _send(self, rows: DataFrame) -> None:
+        rows.write.format("jdbc").options(**self.database.options(), dbtable=self.name).mode("append").save()
+
+    def _definition(self) -> str:
+        types = self.database.dialect.types
+        columns = (f"{self.database.quoted(name)} {types.get(kind, kind)}" for name, kind in self.schema.items())
+        return f"CREATE TABLE {self.name} ({', '.join(columns)})"
+
+    def _index_definitions(self) -> list[str]:
+        prefix = self.name.rpartition(".")[2]
+        return [
+            f"CREATE INDEX {prefix}_ix{number} ON {self.name} ({', '.join(map(self.database.quoted, columns))})"
+            for number, columns in enumerate(self.indexes)
+        ]
+
+    def _insert_from(self, staging: "DatabaseTable") -> str:
+        quoted, as_time = self.database.quoted, self.database.dialect.text_as_time.format
+        values = (
+            as_time(f"NULLIF({quoted(name)}, '')") if name in self._times else quoted(name) for name in self.schema
+        )
+        columns = ", ".join(map(quoted, self.schema))
+        return f"INSERT INTO {self.name} ({columns}) SELECT {', '.join(values)} FROM {staging.name}"
+
+    def _as_text(self, column: str, sql: str) -> str:
+        return self.database.dialect.time_as_text.format(sql) if column in self._times else sql
+
+    def _with_times_as_text(self) -> str:
+        quoted = self.database.quoted
+        columns = (f"{self._as_text(name, quoted(name))} AS {quoted(name)}" for name in self.schema)
+        return f"(SELECT {', '.join(columns)} FROM {self.name}) as_text"
+
+    def _decoded(self, rows: DataFrame) -> DataFrame:
+        return conform(rows.withColumns({name: from_utc_text(name) for name in self._times}), self.schema)
+
+    def _aggregate(self, condition: str = "1 = 1", **aggregates: str) -> tuple:
+        columns = ", ".join(f"{sql} AS {name}" for name, sql in aggregates.items())
+        reader = self._reader().option("customSchema", ddl(dict.fromkeys(aggregates, "string")))
+        return tuple(reader.option("query", f"SELECT {columns} FROM {self.name} WHERE {condition}").load().first())
+
+    def _execute(self, *statements: str) -> None:
+        """Run the statements in one transaction."""
         java = self.spark.sparkContext._jvm.java
         properties = java.util.Properties()
         for name, value in self.database.properties.items():
             properties.setProperty(name, value)
         with closing(java.sql.DriverManager.getConnection(self.database.url, properties)) as connection:
-            connection.createStatement().executeUpdate(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(**self.database.options())
+
 
-    def _reader(self, as_text: list[str]) -> DataFrameReader:
-        reader = self.spark.read.format("jdbc").options(**self.database.options())
-        return reader.option("customSchema", ddl(dict.fromkeys(as_text, "string"))) if as_text else reader
+def database_job_table(spark: SparkSession, database: Database, name: str) -> DatabaseTable:
+    return DatabaseTable(spark, database, name, JOB, indexes=[("id",)])
 
 
 class DatabaseFactTable(DatabaseTable):
-    """The hourly fact table in a database. It can take the place of a `FactTable` as the target of a load."""
+    """The hourly fact table in a database. It can stand in for a `FactTable` or for a `LiveFactTable`.
+
+    A stream keeps the number of its last batch in NAME_batches, which changes in one transaction with the facts.
+    """
+
+    _BY_GRAIN = ("dates", "hours", "job_id")
 
     def __init__(self, spark: SparkSession, database: Database, name: str):
-        super().__init__(spark, database, name, FACT, split_by="hours")
+        super().__init__(spark, database, name, FACT, indexes=[("job_id",), self._BY_GRAIN])
+        self._batches = DatabaseTable(spark, database, f"{name}_batches", _LAST_BATCH)
 
     def mark(self) -> datetime | None:
         """The newest load stamp, None if the table is empty or absent."""
@@ -156,9 +260,61 @@ class DatabaseFactTable(DatabaseTable):
         They are computed first, so that the few connections do not limit how many tasks aggregate the events.
         """
         facts = materialize(facts)
-        self.append_at_once(facts)
+        self.append(facts)
         return facts
 
+    def has_batches(self) -> bool:
+        return self._batches.count() > 0
+
+    def add(self, tallies: DataFrame, jobs: DataFrame, source: str, batch: Batch) -> None:
+        """Add tallies of dated grains to the facts: their rows are replaced, or removed if no event is left.
+
+        Only the hours and jobs concerned are read. A batch that was added before changes nothing.
+        """
+        stream_id = uuid.uuid5(uuid.NAMESPACE_URL, batch.query_id).int >> 65
+        is_stream, batch_no = f"{self.database.quoted('stream_id')} = {stream_id}", self.database.quoted("batch_no")
+        self.create()
+        self._batches.create()
+        if self._batches.count(f"{is_stream} AND {batch_no} >= {batch.number}"):
+            return
+
+        tallies = materialize(tallies)
+        touched = footprint_of(with_grain_hour(tallies), "job_id")
+        within = [self._within(stretch) for stretch in touched.stretches]
+        stored = self.read_where(within).join(tallies.select(*GRAIN), list(GRAIN), "left_semi")
+        totals = add_tallies(tallies_from_facts(stored).unionByName(tallies))
+        facts = materialize(facts_from_tallies(totals, jobs, F.col("newest_ts"), source))
+
+        quoted = self.database.quoted
+        same_grain = " AND ".join(f"changed.{name} = {self.name}.{name}" for name in map(quoted, GRAIN))
+        with self._staged(facts, self._BY_GRAIN) as staging:
+            is_changed = f"EXISTS (SELECT 1 FROM {staging.name} changed WHERE {same_grain})"
+            self._execute(
+                *(f"DELETE FROM {self.name} WHERE {condition} AND {is_changed}" for condition in within),
+                f"{self._insert_from(staging)} WHERE {' + '.join(map(quoted, FACT_COUNTS))} > 0",
+                f"DELETE FROM {self._batches.name} WHERE {is_stream}",
+                f"INSERT INTO {self._batches.name} VALUES ({stream_id}, {batch.number})",
+            )
+
+    def _within(self, stretch: Stretch) -> str:
+        dates, hours, job_id = map(self.database.quoted, self._BY_GRAIN)
+        first, last = (EPOCH + timedelta(hours=hour) for hour in (stretch.first_hour, stretch.last_hour))
+        return (
+            f"{dates} BETWEEN '{first.date()}' AND '{last.date()}'"
+            f" AND ({dates} > '{first.date()}' OR {hours} >= {first.hour})"
+            f" AND ({dates} < '{last.date()}' OR {hours} <= {last.hour})"
+            f" AND {job_id} BETWEEN {stretch.low} AND {stretch.high}"
+        )
+
+
+def new_warehouse(spark: SparkSession, fact_table: str, job_table: str) -> tuple[DatabaseFactTable, DatabaseTable]:
+    """A fact table and a job table without rows, in the configured database or else in a new embedded one."""
+    database = configured_database(spark) or embedded_database(spark, work_folder(spark, "database"))
+    tables = DatabaseFactTable(spark, database, fact_table), database_job_table(spark, database, job_table)
+    if in_use := [table.name for table in tables if table.count()]:
+        raise ValueError(f"There are rows in {' and '.join(in_use)} already; name other tables")
+    return tables
+
 
 def _sql_state(error: Py4JJavaError) -> str | None:
     """The code of the database's own error, which Spark may have wrapped in others."""

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hirefunnel.schemas import API_RESPONSE, EVENT, FACT, JOB, MESSAGE, ddl
-from hirefunnel.sources.folders import Folder
 
 DATASETS = {
     "tracking": EVENT,
@@ -14,8 +13,6 @@ DATASETS = {
     "warehouse_facts": FACT,
 }
 
-_ROW_GROUP_BYTES = 128 << 20
-
 
 def dataset_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -25,16 +22,6 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(DATASETS[name])).parquet(dataset_path(data_dir, name))
 
 
-def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of JSON payloads, which take far longer to parse than their compressed size suggests.
-
-    One so small that it may be a single Parquet row group is spread over all cores. A larger one is read as it is.
-    """
-    rows = read_dataset(spark, data_dir, name)
-    is_small = Folder(spark, dataset_path(data_dir, name)).size() < _ROW_GROUP_BYTES
-    return rows.repartition(spark.sparkContext.defaultParallelism) if is_small else rows
-
-
 def as_job_dimension(job_table: DataFrame) -> DataFrame:
     """The job table with its `id` as `job_id`, which is how every operator expects the dimension."""
     return job_table.withColumnRenamed("id", "job_id")

@@ -2,14 +2,21 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirefunnel.functions.clock import newest_time
-from hirefunnel.schemas import FACT, FACT_COUNTS, GRAIN
-from hirefunnel.sources.stored import Batch, KeyedTable, StoredTable, days_of
+from hirefunnel.operators.dimension import with_listed_companies
+from hirefunnel.operators.funnel import HAS_EVENTS, TALLY_SUMS, fact_rows
+from hirefunnel.schemas import FACT, GRAIN, conform
+from hirefunnel.sources.stored import Batch, KeyedTable, StoredTable
 
-LIVE_FACT = {**FACT, "write_no": "bigint"}
+LIVE_FACT = {
+    **GRAIN,
+    **dict.fromkeys(TALLY_SUMS, "bigint"),
+    **{name: FACT[name] for name in ("sources", "latest_modified_time", "company_id")},
+    "write_no": "bigint",
+}
 
 
 class FactTable(StoredTable):
@@ -31,24 +38,42 @@ class FactTable(StoredTable):
 
 
 class LiveFactTable:
-    """A fact table in which a grain's rows are replaced whenever its events change, without rewriting other grains."""
+    """A fact table that a stream keeps current without reading it.
+
+    Counts and bid sums add up, so a batch stores only what it adds to each grain or takes from it, once for each
+    company that the job is listed under. A grain's facts are those sums, under the companies of its latest change.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.stored = KeyedTable(spark, path, LIVE_FACT, _current_rows, by="dates")
+        self.stored = KeyedTable(spark, path, LIVE_FACT, _summed, by="dates")
 
     def read(self) -> DataFrame:
-        return self.stored.read().drop("write_no")
-
-    def read_grains(self, grains: DataFrame) -> DataFrame:
-        """The facts of the grains that occur among these rows. Only their dates are read."""
-        return self.stored.read(days_of(grains, "dates"), keys=grains.select(*GRAIN)).drop("write_no")
-
-    def replace_grains(self, facts: DataFrame, batch: Batch | None = None) -> None:
-        """Put these facts in place of all rows of their grains. A row without events just empties its grain."""
-        self.stored.upsert(facts.withColumn("write_no", F.lit(self.stored.version + 1)), batch)
-
-
-def _current_rows(facts: DataFrame) -> DataFrame:
-    is_current = F.col("write_no") == F.max("write_no").over(Window.partitionBy(*GRAIN))
-    has_events = F.expr(f"{' + '.join(FACT_COUNTS)} > 0")
-    return facts.withColumn("is_kept", is_current & has_events).where("is_kept").drop("is_kept")
+        tallies = self.stored.read().where(HAS_EVENTS)
+        return conform(fact_rows(tallies, "sources", "latest_modified_time", "company_id"), FACT)
+
+    def has_batches(self) -> bool:
+        return self.stored.has_batches()
+
+    def add(self, tallies: DataFrame, jobs: DataFrame, source: str, batch: Batch | None = None) -> None:
+        """Add tallies, one per grain, to the facts. A batch that was added before changes nothing."""
+        labels = {"sources": F.lit(source), "write_no": F.lit(self.stored.version + 1)}
+        booked = with_listed_companies(tallies.withColumnRenamed("newest_ts", "latest_modified_time"), jobs)
+        self.stored.upsert(booked.withColumns(labels), batch)
+
+
+def _summed(changes: DataFrame) -> DataFrame:
+    """The rows of each grain's latest write, with the totals of all its writes. A write's copies count once."""
+    by_write = f"PARTITION BY {', '.join(GRAIN)} ORDER BY write_no"
+    whole_grain = f"OVER ({by_write} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    return (
+        changes.selectExpr("*", f"write_no <=> lag(write_no) OVER ({by_write}) AS is_copy")
+        .selectExpr(
+            *GRAIN,
+            *(f"sum(IF(is_copy, 0, {name})) {whole_grain} AS {name}" for name in TALLY_SUMS),
+            f"max(latest_modified_time) {whole_grain} AS latest_modified_time",
+            f"write_no = max(write_no) {whole_grain} AS is_latest",
+            *("sources", "company_id", "write_no"),
+        )
+        .where(f"is_latest AND {HAS_EVENTS}")
+        .select(*LIVE_FACT)
+    )

@@ -24,6 +24,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
+    def delete(self, name: str) -> None:
+        self._fs.delete(self._path(name), True)
+
     def size(self) -> int:
         return self._fs.getContentSummary(self._root).getLength()
 

@@ -6,17 +6,27 @@
     anything else               a folder or Parquet file on any file system that Spark can reach
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirefunnel.schemas import EVENT, FACT, JOB, Schema, ddl
 from hirefunnel.session import settings_under
 from hirefunnel.sources.cassandra import CassandraEventTable
-from hirefunnel.sources.database import JDBC_SETTINGS, Database, DatabaseFactTable, DatabaseTable, configured_database
+from hirefunnel.sources.database import (
+    JDBC_SETTINGS,
+    Database,
+    DatabaseFactTable,
+    configured_database,
+    database_job_table,
+)
 from hirefunnel.sources.datasets import as_job_dimension
 from hirefunnel.sources.event_table import EventTable
 from hirefunnel.sources.fact_tables import LIVE_FACT, FactTable, LiveFactTable
-from hirefunnel.sources.protocols import EventStore, Topic, Warehouse
-from hirefunnel.sources.stored import stored_columns
+from hirefunnel.sources.protocols import EventStore, LiveWarehouse, Topic, Warehouse
+from hirefunnel.sources.replay import stream_folder
+from hirefunnel.sources.stored import StoredTable, stored_columns
 from hirefunnel.sources.topics import FolderTopic, KafkaTopic
 
 KAFKA_SETTINGS = "spark.hirefunnel.topic."
@@ -40,19 +50,25 @@ def open_event_store(spark: SparkSession, location: str) -> EventStore:
 
 def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
     if location.startswith(_DATABASE):
-        return DatabaseFactTable(spark, _database(spark), location.removeprefix(_DATABASE))
+        return DatabaseFactTable(spark, required_database(spark), location.removeprefix(_DATABASE))
     return FactTable(spark, location)
 
 
-def read_events(spark: SparkSession, location: str) -> DataFrame:
-    """The events in an event store or in plain Parquet."""
-    is_store = location.startswith(_CASSANDRA) or stored_columns(spark, location)
-    return open_event_store(spark, location).read() if is_store else read_parquet(spark, location, EVENT)
+def open_live_warehouse(spark: SparkSession, location: str) -> LiveWarehouse:
+    return open_warehouse(spark, location) if location.startswith(_DATABASE) else LiveFactTable(spark, location)
+
+
+def read_events(spark: SparkSession, location: str, since: datetime | None = None) -> DataFrame:
+    """The events in an event store or in plain Parquet: all of them, or those whose `ts` is `since` or later."""
+    if location.startswith(_CASSANDRA) or stored_columns(spark, location):
+        return open_event_store(spark, location).read(since)
+    events = read_parquet(spark, location, EVENT)
+    return events if since is None else events.where(F.col("ts") >= since)
 
 
 def stream_events(spark: SparkSession, inbox: str) -> DataFrame:
     """The events in the Parquet files that arrive in a folder."""
-    return spark.readStream.schema(ddl(EVENT)).parquet(inbox)
+    return stream_folder(spark, inbox, ddl(EVENT))
 
 
 def read_facts(spark: SparkSession, location: str) -> DataFrame:
@@ -66,9 +82,12 @@ def read_facts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_job_dimension(spark: SparkSession, location: str) -> DataFrame:
+    """The dimension as it is now: in a database, in a table that this library replaces in one step, or in Parquet."""
     if location.startswith(_DATABASE):
-        table = DatabaseTable(spark, _database(spark), location.removeprefix(_DATABASE), JOB, split_by="id")
+        table = database_job_table(spark, required_database(spark), location.removeprefix(_DATABASE))
         return as_job_dimension(table.read())
+    if stored_columns(spark, location):
+        return as_job_dimension(StoredTable(spark, location, JOB).read())
     return as_job_dimension(read_parquet(spark, location, JOB))
 
 
@@ -76,7 +95,7 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path)
 
 
-def _database(spark: SparkSession) -> Database:
+def required_database(spark: SparkSession) -> Database:
     database = configured_database(spark)
     if database is None:
         raise ValueError(f"A {_DATABASE} location needs the setting {JDBC_SETTINGS}url")

@@ -23,7 +23,7 @@ class EventStore(Protocol):
 
     def create(self) -> None: ...
 
-    def read(self) -> DataFrame: ...
+    def read(self, since: datetime | None = None) -> DataFrame: ...
 
     def upsert(self, events: DataFrame, batch: Batch | None = None) -> None: ...
 
@@ -36,3 +36,17 @@ class Warehouse(Protocol):
     def load(self, facts: DataFrame, mark: datetime | None) -> DataFrame: ...
 
     def read(self) -> DataFrame: ...
+
+
+class StreamTarget(Protocol):
+    """Met by every table that remembers the batches it was given."""
+
+    def has_batches(self) -> bool: ...
+
+
+class LiveWarehouse(StreamTarget, Protocol):
+    """Met by `LiveFactTable` and `DatabaseFactTable`."""
+
+    def add(self, tallies: DataFrame, jobs: DataFrame, source: str, batch: Batch) -> None: ...
+
+    def read(self) -> DataFrame: ...

@@ -1,4 +1,4 @@
-"""Playing a stored table to a streaming job in several batches, to catch up on history or to try the job out."""
+"""Streaming Parquet files in batches of bounded size: those that arrive in a folder, or a stored table played back."""
 
 import math
 from collections.abc import Callable
@@ -7,55 +7,75 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from hirefunnel.sources.datasets import dataset_path, read_dataset
 from hirefunnel.sources.folders import Folder
 
-DEFAULT_BATCHES = 3
+# The setting that bounds the bytes of Parquet in one batch, so that a backlog is neither cached nor repeated whole.
+BATCH_BYTES = "spark.hirefunnel.maxBatchBytes"
+_DEFAULT_BATCH_BYTES = 1 << 30
+
+# Even a table that would fit into one batch is played in this many.
+LEAST_BATCHES = 3
 
 # Below this many rows, opening another file costs more than reading it in parallel saves.
 _LEAST_ROWS_PER_FILE = 5_000
 
 
-def stream_dataset(
-    spark: SparkSession, data_dir: str, name: str, staging_dir: str, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
-    """A table of the data folder as a stream of about this many batches, in no promised order.
+def stream_folder(spark: SparkSession, path: str, schema: StructType | str, max_bytes: float = math.inf) -> DataFrame:
+    """The files in a folder as they arrive. A batch has one file, or as many as fit `max_bytes` and the setting."""
+    limit = math.ceil(min(max_bytes, _batch_bytes(spark)))
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max(limit, 1)).parquet(str(path))
+
+
+def stream_dataset(spark: SparkSession, data_dir: str, name: str, staging_dir: str) -> DataFrame:
+    """A whole table of the data folder as a stream of several batches, in no promised order.
 
     Batches are made of whole files. A table with enough of them is streamed where it lies; any other is first cut
     into more files in `staging_dir`, where a later call finds them again.
     """
     path, rows = dataset_path(data_dir, name), read_dataset(spark, data_dir, name)
-    files = len(rows.inputFiles())
+    files, batches = len(rows.inputFiles()), _batch_count(spark, path)
     if files < batches:
         path = staging_dir
         if not Folder(spark, path).exists("_SUCCESS"):
             _in_small_files(rows, rows_per_batch=rows.count() / batches).parquet(path)
         files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(files / batches))
-    return stream.parquet(path)
+    # Half a file of slack keeps slightly uneven files from spilling into one more batch.
+    share_of_files = (math.ceil(files / batches) + 0.5) / max(files, 1)
+    return stream_folder(spark, path, rows.schema, Folder(spark, path).size() * share_of_files)
 
 
 def replay_by_arrival(
-    messages: DataFrame, inbox_dir: str, start: Callable[[DataFrame], StreamingQuery], batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, inbox_dir: str, start: Callable[[DataFrame], StreamingQuery]
 ) -> None:
-    """Deliver stored messages to a job in order of arrival, in about equally large batches.
+    """Deliver the data folder's messages to a job in order of arrival, in about equally large batches.
 
     `start` starts the job so that it ends once it has caught up. It is called again after each delivery, and resumes
     from its own progress.
     """
+    messages = read_dataset(spark, data_dir, "topic_messages")
+    batches = _batch_count(spark, dataset_path(data_dir, "topic_messages"))
     arrival = F.unix_micros("arrived_at")
-    fractions = [(number + 1) / batches for number in range(batches)]
+    fractions = F.expr(f"array({', '.join(f'{(number + 1) / batches}D' for number in range(batches))})")
     count, first, last, ends = messages.agg(
-        F.count("*"), F.min(arrival), F.max(arrival), F.percentile_approx(arrival, fractions)
+        F.count("*"), F.min(arrival), F.max(arrival), F.percentile_approx(arrival, fractions, max(10_000, 10 * batches))
     ).first()
     if not count:
         return
-    stream = messages.sparkSession.readStream.schema(messages.schema)
     for after, until in pairwise(sorted({first - 1, *ends, last})):
         due = messages.where(f"arrived_at > timestamp_micros({after}) AND arrived_at <= timestamp_micros({until})")
         _in_small_files(due, rows_per_batch=count / batches).mode("append").parquet(inbox_dir)
-        start(stream.parquet(inbox_dir)).awaitTermination()
+        start(stream_folder(spark, inbox_dir, messages.schema)).awaitTermination()
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES)))
+
+
+def _batch_count(spark: SparkSession, path: str) -> int:
+    return max(LEAST_BATCHES, math.ceil(Folder(spark, path).size() / _batch_bytes(spark)))
 
 
 def _in_small_files(rows: DataFrame, rows_per_batch: float) -> DataFrameWriter:

@@ -2,29 +2,30 @@
 
 A plain Parquet append is not atomic, and an overwrite destroys the table while it runs. So every write goes to new
 folders, `TABLE/dates=2025-03-01/write=ID`, and takes effect when a small numbered file in `TABLE/_commits` lists
-them. The same file holds the writer's progress, which therefore moves together with the data. Nothing is ever
-deleted, so a DataFrame read earlier stays valid. A table has one writer at a time.
+them. The same file holds the writer's progress, which therefore moves together with the data. Writing deletes
+nothing, so a DataFrame read earlier stays valid. A table has one writer at a time.
 """
 
 import json
 import logging
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirefunnel.schemas import Schema, conform, ddl
 from hirefunnel.sources.folders import Folder
+from hirefunnel.sources.footprint import Footprint
 
 _log = logging.getLogger(__name__)
 
 Days = Iterable[date | str | None]
 
-# A date's writes are folded into one when there are more than this many: about hourly, at one batch a minute.
+# A date's writes are folded together when there are more than this many: about hourly, at one batch a minute.
 MAX_WRITES = 60
 
 _COMMITS = "_commits"
@@ -60,16 +61,23 @@ def stored_columns(spark: SparkSession, path: str) -> list[str]:
 
 
 class StoredTable:
-    """A table in a folder, divided by the date column `by` if one is given. Until written, it reads as empty."""
+    """A table in a folder, divided by the date column `by` if one is given. Until written, it reads as empty.
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, by: str | None = None):
+    One that is to be read by footprint has its files sorted: `sort_by` is `hour`, and may go on with a key.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, by: str | None = None, sort_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = schema
         self.by = by
+        self.sort_by = sort_by
         self._folder = Folder(spark, self.path)
         self._commits = Folder(spark, f"{self.path}/{_COMMITS}")
         self._known: _Commit | None = None
+        self._own_folders: set[str] = set()
 
     @property
     def version(self) -> int:
@@ -86,9 +94,24 @@ class StoredTable:
         if not self.version:
             self._publish(_Commit(1, list(self.schema), {}, {}))
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The table as it is now, or only these dates of it; None among them stands for undated rows."""
-        return self._scan(self._folders(days))
+    def days(self) -> list[str | None]:
+        """The dates that have been written."""
+        return list(self._writes_by_day())
+
+    def has_batches(self) -> bool:
+        """Whether a stream has written to the table."""
+        return any(isinstance(entry, dict) and "batch" in entry for entry in self.progress.values())
+
+    def read(self, days: Days | Footprint | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it is now: all of it, some dates (None for undated rows), or what lies within a footprint.
+
+        With `keys`, only the rows that match one of its rows.
+        """
+        return self.versions(days, keys)
+
+    def versions(self, days: Days | Footprint | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """Like `read`, but always the rows as they were written."""
+        return self._narrowed(self._folders(days), days, keys)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **progress: Any) -> list[str]:
         """Add rows and return the folders they went to. A batch that the table already holds is not added again."""
@@ -107,6 +130,12 @@ class StoredTable:
         in_use = {*latest.folders, f"{_COMMITS}/{_commit_name(latest.version)}"}
         return [f"{self.path}/{name}" for name in sorted(present - in_use)]
 
+    def discard_own_replaced_writes(self) -> None:
+        """Delete the folders that this very object wrote and that have been replaced since. Others are left alone."""
+        for folder in sorted(self._own_folders - self._latest().folders.keys()):
+            self._folder.delete(folder)
+            self._own_folders.remove(folder)
+
     def _write(
         self,
         rows: DataFrame,
@@ -127,10 +156,13 @@ class StoredTable:
         if self.by:
             # Rebalancing gives a small date one file and splits a large one over many tasks.
             divided = rows.hint("rebalance", self.by).withColumn("write", F.lit(write_id))
+            if self.sort_by:
+                divided = divided.sortWithinPartitions(self.by, "write", *self.sort_by)
             divided.write.mode("append").partitionBy(self.by, "write").parquet(self.path)
         else:
             rows.write.parquet(f"{self.path}/write={write_id}")
         added = self._folder.glob(f"*/write={write_id}" if self.by else f"write={write_id}")
+        self._own_folders.update(added)
 
         progress = {**base.progress, **(progress or {})}
         if batch:
@@ -154,17 +186,26 @@ class StoredTable:
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
         return conform(reader.parquet(*(f"{self.path}/{folder}" for folder in folders)), self.schema)
 
+    def _narrowed(self, folders: list[str], days: Days | Footprint | None, keys: DataFrame | None) -> DataFrame:
+        rows = self._scan(folders)
+        if folders and isinstance(days, Footprint):
+            rows = rows.where(days.condition(*self.sort_by[1:]))
+        if folders and keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi").select(*self.schema)
+        return rows
+
     def _day_of(self, folder: str) -> str | None:
         day = folder.split("/")[0].removeprefix(f"{self.by}=")
         return day if self.by and day != _NO_DATE else None
 
-    def _writes_by_day(self, days: Days | None = None) -> dict[str | None, list[str]]:
+    def _writes_by_day(self, days: Days | Footprint | None = None) -> dict[str | None, list[str]]:
         writes = defaultdict(list)
         for folder in self._folders(days):
             writes[self._day_of(folder)].append(folder)
         return writes
 
-    def _folders(self, days: Days | None) -> list[str]:
+    def _folders(self, days: Days | Footprint | None) -> list[str]:
+        days = days.days if isinstance(days, Footprint) else days
         wanted = None if days is None else {day and str(day) for day in days}
         return [folder for folder in self._latest().folders if wanted is None or self._day_of(folder) in wanted]
 
@@ -186,8 +227,8 @@ class KeyedTable(StoredTable):
     """A table whose rows are updated by key, where `merge` turns all that was written for a key into its current rows.
 
     An upsert writes only its own rows, so its cost does not grow with the table. Reading merges the dates that have
-    several writes, until these are folded: when they become too many, or when the date has gone quiet. A key must
-    never change its date.
+    several writes. These are folded when they become too many or the date has gone quiet, but a large write only once
+    the smaller ones add half as much again. A key must never change its date or its values in `sort_by`.
     """
 
     def __init__(
@@ -197,34 +238,85 @@ class KeyedTable(StoredTable):
         schema: Schema,
         merge: Callable[[DataFrame], DataFrame],
         by: str | None = None,
+        sort_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema, by)
+        super().__init__(spark, path, schema, by, sort_by)
         self._merge = merge
 
-    def read(self, days: Days | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those of these dates, or only those that match a row of `keys`."""
-
-        def scan(folders: list[str]) -> DataFrame:
-            rows = self._scan(folders)
-            return rows if keys is None else conform(rows.join(keys, keys.columns, "left_semi"), self.schema)
+    def read(self, days: Days | Footprint | None = None, keys: DataFrame | None = None) -> DataFrame:
+        return self._merged(days, keys)
 
-        writes = self._writes_by_day(days).values()
-        settled = scan([folders[0] for folders in writes if len(folders) == 1])
-        overlapping = [folder for folders in writes if len(folders) > 1 for folder in folders]
-        return settled.unionByName(self._merge(scan(overlapping))) if overlapping else settled
+    def days_by_state(self) -> tuple[list[str | None], list[str | None]]:
+        """The dates that can be read as they are, and those whose writes have yet to be merged."""
+        writes = self._writes_by_day()
+        return [day for day in writes if len(writes[day]) == 1], [day for day in writes if len(writes[day]) > 1]
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, **progress: Any) -> list[str | None]:
         """Store rows that need no merging among themselves, and return their dates. A repeated batch counts once."""
         return [self._day_of(folder) for folder in self.append(rows, batch, **progress)]
 
+    def _merged(self, days: Days | Footprint | None, keys: DataFrame | None = None) -> DataFrame:
+        writes = self._writes_by_day(days).values()
+        settled = self._narrowed([folders[0] for folders in writes if len(folders) == 1], days, keys)
+        overlapping = [folder for folders in writes if len(folders) > 1 for folder in folders]
+        return settled.unionByName(self._merge(self._narrowed(overlapping, days, keys))) if overlapping else settled
+
     def _fold_writes(self) -> None:
-        latest, due = self._latest(), []
+        latest, whole_days, small_writes = self._latest(), [], []
         for day, folders in self._writes_by_day().items():
             quiet_for = latest.version - max(latest.folders[folder] for folder in folders)
-            if len(folders) > MAX_WRITES or (len(folders) > 1 and quiet_for > MAX_WRITES):
-                due.append(day)
-        if due:
-            self._write(self.read(due), self._folders(due), folded=True)
+            if len(folders) > MAX_WRITES or (len(folders) > 1 and MAX_WRITES < quiet_for <= 2 * MAX_WRITES):
+                chosen = self._worth_folding(folders)
+                if len(chosen) == len(folders):
+                    whole_days.append(day)
+                elif len(chosen) > 1:
+                    small_writes += chosen
+        if whole_days:
+            self._write(self._merged(whole_days), self._folders(whole_days), folded=True)
+        if small_writes:
+            # Merging only some of a date's writes could drop a withdrawal before it has met its row.
+            self._write(self._scan(small_writes), small_writes, folded=True)
+
+    def _worth_folding(self, folders: list[str]) -> list[str]:
+        sizes = {folder: Folder(self.spark, f"{self.path}/{folder}").size() for folder in folders}
+        chosen = sorted(folders, key=sizes.get)
+        while chosen and sizes[chosen[-1]] > 2 * sum(map(sizes.get, chosen[:-1])):
+            chosen.pop()
+        return chosen
+
+
+class ReplacingTable(KeyedTable):
+    """A keyed table in which a write replaces all rows of its keys, or withdraws them."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        keys: Sequence[str],
+        by: str | None = None,
+        sort_by: Sequence[str] = (),
+    ):
+        versioned = {**schema, "write_no": "bigint", "withdrawn": "boolean"}
+        super().__init__(spark, path, versioned, self._latest_rows, by, sort_by)
+        self._keys = keys
+
+    def read(self, days: Days | Footprint | None = None, keys: DataFrame | None = None) -> DataFrame:
+        return self._merged(days, keys).where("NOT withdrawn").drop("write_no", "withdrawn")
+
+    def put(
+        self, rows: DataFrame, batch: Batch | None = None, withdrawn: DataFrame | None = None, **progress: Any
+    ) -> None:
+        """Store `rows` in place of those with their keys, and remove the rows that have the keys of `withdrawn`."""
+        changes = rows.withColumn("withdrawn", F.lit(False))
+        if withdrawn is not None:
+            markers = withdrawn.select(*self._keys, F.lit(True).alias("withdrawn"))
+            changes = changes.unionByName(markers, allowMissingColumns=True)
+        self.upsert(changes.withColumn("write_no", F.lit(self.version + 1)), batch, **progress)
+
+    def _latest_rows(self, versions: DataFrame) -> DataFrame:
+        latest = versions.withColumn("latest", F.max("write_no").over(Window.partitionBy(*self._keys)))
+        return latest.where("write_no = latest AND NOT withdrawn").drop("latest")
 
 
 def _commit_name(version: int) -> str:

@@ -4,7 +4,6 @@ Every job takes a streaming DataFrame and a `state_dir`, and returns the started
 until stopped; without, it ends once it has caught up. Started again with the same `state_dir`, it goes on where it
 left off, and a batch that Spark repeats after a failure counts once.
 
-Jobs whose input arrives in order keep their state in Spark's state store, behind a watermark. Jobs that must accept
-events of any age cannot have a watermark, so they keep it in tables divided by date and read only the dates that a
-batch touches.
+No job drops a row for being late, so none has a watermark. State is kept in tables instead of Spark's state store.
+Where results add up, a batch only writes its share; elsewhere it reads just the hours and keys that it touches.
 """

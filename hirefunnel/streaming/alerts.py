@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirefunnel.functions.clock import MICROS, MINUTE, time_slot, utc_date
+from hirefunnel.functions.clock import HOUR, MICROS, MINUTE, time_slot
 from hirefunnel.operators.events import dated_events, is_kind
 from hirefunnel.operators.grouping import sums
-from hirefunnel.sources.stored import Batch, KeyedTable, StoredTable, days_of
+from hirefunnel.sources.footprint import HOURLY, footprint_of, with_hour
+from hirefunnel.sources.stored import Batch, KeyedTable, ReplacingTable
 from hirefunnel.streaming.runner import cached, require_progress, start_stream
 
 BUDGET_THRESHOLDS = (50, 500, 5000)
@@ -21,93 +22,75 @@ BUDGET_ALERT = {
     "spend": "bigint",
 }
 _CAMPAIGN_DAY = ["campaign_id", "dates"]
-_INSTANT_SPEND = {"campaign_id": "bigint", "dates": "date", "ts": "timestamp", "spend": "bigint"}
+_CAMPAIGN_HOUR = [*_CAMPAIGN_DAY, "hour"]
+_ALERT_KEY = [*_CAMPAIGN_DAY, "threshold"]
+_BY_CAMPAIGN = ("hour", "campaign_id")
+_INSTANT_SPEND = {"campaign_id": "bigint", **HOURLY, "ts": "timestamp", "spend": "bigint"}
+_HOUR_SPEND = {"campaign_id": "bigint", **HOURLY, "spend": "bigint", "peak": "bigint"}
 
-# A campaign's day is summed in slots of this length, so that no task has to sort all of its clicks.
+# A campaign's hour is summed in slots of this length, so that no task has to sort all of its clicks.
 _SPEND_SLOT_SECONDS = 5 * MINUTE
 
 UNBACKED_CONVERSION = {"create_time": "string", "job_id": "bigint", "publisher_id": "bigint", "ts": "timestamp"}
+_PLACEMENT_HOUR = ["job_id", "publisher_id", "hour"]
+_BY_JOB = ("hour", "job_id")
 _CLICK_COVER = {
     "job_id": "bigint",
     "publisher_id": "bigint",
     "slot": "bigint",
-    "dates": "date",
+    **HOURLY,
     "covered_from": "timestamp",
     "covered_to": "timestamp",
 }
 
 
-def budget_alert_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, BUDGET_ALERT, by="dates")
+def budget_alert_table(spark: SparkSession, path: str) -> ReplacingTable:
+    return ReplacingTable(spark, path, BUDGET_ALERT, _ALERT_KEY, by="dates")
 
 
 def watch_budgets(
     events: DataFrame,
-    alerts: StoredTable,
+    alerts: ReplacingTable,
     state_dir: str,
     interval_seconds: float | None = None,
     thresholds: Sequence[int] = BUDGET_THRESHOLDS,
 ) -> StreamingQuery:
     """Keep one alert for each threshold that a campaign's running spend of a UTC day has reached, with the moment.
 
-    A batch has only those campaign days worked out again that it can still change. Once a campaign has passed every
-    threshold, as the busiest do early in the day, its later clicks are merely stored.
+    Refunds make the running spend fall as well as rise, so each hour is summed up with the peak it reaches on the way.
+    Those 24 rows tell the hour in which a threshold is first reached. A batch therefore reads clicks only in the hours
+    that it adds to, and in those to which it may have moved an alert.
     """
     require_progress(alerts, state_dir)
-    spend = KeyedTable(alerts.spark, f"{state_dir}/spend", _INSTANT_SPEND, _add_instant_spend, by="dates")
+    spend = KeyedTable(alerts.spark, f"{state_dir}/spend", _INSTANT_SPEND, _add_instant_spend, "dates", _BY_CAMPAIGN)
+    hours = ReplacingTable(alerts.spark, f"{state_dir}/hours", _HOUR_SPEND, _CAMPAIGN_HOUR, by="dates")
+
+    def instants_of(rows: DataFrame) -> DataFrame:
+        return _in_slots(spend.read(footprint_of(rows, "campaign_id"), rows.select(*_CAMPAIGN_HOUR).distinct()))
 
     def check(clicks: DataFrame, batch: Batch) -> None:
-        days = spend.upsert(_add_instant_spend(clicks), batch)
-        raised = alerts.read(days)
-        unsettled = (
-            clicks.groupBy(*_CAMPAIGN_DAY)
-            .agg(F.min("ts").alias("earliest"))
-            .join(raised.where(F.col("threshold") == max(thresholds)), _CAMPAIGN_DAY, "left")
-            .where("reached_at IS NULL OR earliest <= reached_at")
-            .select(*_CAMPAIGN_DAY)
-        )
-        with cached(unsettled):
-            redone = first_crossings(spend.read(days, keys=unsettled), thresholds)
-            alerts.replace(raised.join(unsettled, _CAMPAIGN_DAY, "left_anti").unionByName(redone), days, batch)
+        with cached(_add_instant_spend(clicks)) as added:
+            spend.upsert(added, batch)
+            hours.put(_hour_totals(instants_of(added)), batch)
+            changed_days = added.groupBy(*_CAMPAIGN_DAY).agg(F.min("hour").alias("changed_from"))
+            days = footprint_of(added, "campaign_id").days
+            with cached(_unsettled_alerts(hours.read(days).join(changed_days, _CAMPAIGN_DAY), thresholds)) as unsettled:
+                reached = unsettled.where("hour IS NOT NULL")
+                lapsed = alerts.read(days, keys=unsettled.where("hour IS NULL").select(*_ALERT_KEY))
+                alerts.put(_first_crossings(instants_of(reached), reached), batch, withdrawn=lapsed)
 
     clicks = dated_events(events, "click").selectExpr("campaign_id", "ts", "bid AS spend")
-    return start_stream(clicks.withColumn("dates", utc_date("ts")), check, state_dir, interval_seconds)
-
-
-def first_crossings(spend: DataFrame, thresholds: Sequence[int]) -> DataFrame:
-    """When each campaign's running spend of a day first reaches each threshold, given its spend per instant.
-
-    Refunds make the running spend fall as well as rise. So each slot is summed up with the peak it reaches on the
-    way, which tells the one slot in which a threshold is first reached; only that slot's instants are searched.
-    """
-    day = ", ".join(_CAMPAIGN_DAY)
-    instants = spend.withColumn("slot", time_slot("ts", _SPEND_SLOT_SECONDS)).selectExpr(
-        "*", f"sum(spend) OVER (PARTITION BY {day}, slot ORDER BY ts) AS in_slot"
-    )
-    crossing_slots = (
-        instants.groupBy(*_CAMPAIGN_DAY, "slot")
-        .agg(F.expr("sum(spend) AS spend"), F.expr("max(in_slot) AS peak"))
-        .selectExpr("*", f"sum(spend) OVER (PARTITION BY {day} ORDER BY slot) - spend AS opening")
-        .withColumn("threshold", F.explode(F.lit(list(thresholds))))
-        .where("opening + peak >= threshold")
-        .groupBy(*_CAMPAIGN_DAY, "threshold")
-        .agg(F.expr("min(slot) AS slot"), F.expr("min_by(opening, slot) AS opening"))
-    )
-    return (
-        instants.join(crossing_slots, [*_CAMPAIGN_DAY, "slot"])
-        .where("opening + in_slot >= threshold")
-        .groupBy(*_CAMPAIGN_DAY, "threshold")
-        .agg(F.expr("min(ts) AS reached_at"), F.expr("min_by(opening + in_slot, ts) AS spend"))
-    )
+    return start_stream(with_hour(clicks, "ts"), check, state_dir, interval_seconds)
 
 
-def unbacked_conversion_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, {**UNBACKED_CONVERSION, "dates": "date"}, by="dates")
+def unbacked_conversion_table(spark: SparkSession, path: str) -> ReplacingTable:
+    schema = {**UNBACKED_CONVERSION, **HOURLY}
+    return ReplacingTable(spark, path, schema, list(schema), "dates", _BY_JOB)
 
 
 def watch_conversions(
     events: DataFrame,
-    unbacked: StoredTable,
+    unbacked: ReplacingTable,
     state_dir: str,
     interval_seconds: float | None = None,
     within_seconds: int = 30 * MINUTE,
@@ -115,30 +98,80 @@ def watch_conversions(
     """Keep the applications that no click on the same job and publisher precedes by at most `within_seconds`.
 
     Clicks are never paired with applications. Those of one slot of that length back one unbroken stretch of time,
-    from the first of them until that long after the last, and only these stretches are kept.
+    from the first of them until that long after the last, and only these stretches are kept. A batch holds its own
+    applications against the stored stretches and its own stretches against the stored applications, in its hours only.
     """
     require_progress(unbacked, state_dir)
-    cover = KeyedTable(unbacked.spark, f"{state_dir}/cover", _CLICK_COVER, _widest_cover, by="dates")
+    cover = KeyedTable(unbacked.spark, f"{state_dir}/cover", _CLICK_COVER, _widest_cover, "dates", _BY_JOB)
 
     def match(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            conversions = rows.where(is_kind("conversion")).select(*UNBACKED_CONVERSION, utc_date("ts").alias("dates"))
-            newly_covered = cover.upsert(_click_cover(rows.where(is_kind("click")), within_seconds), batch)
-            days = {*newly_covered, *days_of(conversions, "dates")}
-            if days:
-                open_ones = unbacked.read(days).unionByName(conversions)
-                unbacked.replace(_uncovered(open_ones, cover.read(days), within_seconds), days, batch)
+        with cached(rows), cached(_click_cover(rows.where(is_kind("click")), within_seconds)) as new_cover:
+            cover.upsert(new_cover, batch)
+            conversions = with_hour(rows.where(is_kind("conversion")).select(*UNBACKED_CONVERSION), "ts")
+            placements = conversions.select(*_PLACEMENT_HOUR).distinct()
+            nearby = cover.versions(footprint_of(conversions, "job_id"), keys=placements)
+            waiting = unbacked.read(footprint_of(new_cover, "job_id"))
+            backed = _join_cover(waiting, new_cover, "left_semi")
+            unbacked.put(_join_cover(conversions, nearby, "left_anti"), batch, withdrawn=backed)
 
     used = dated_events(events, "click", "conversion").select(*UNBACKED_CONVERSION, "custom_track")
     return start_stream(used, match, state_dir, interval_seconds)
 
 
 def _add_instant_spend(spend: DataFrame) -> DataFrame:
-    return spend.groupBy(*_CAMPAIGN_DAY, "ts").agg(*sums("spend"))
+    return spend.groupBy(*_CAMPAIGN_HOUR, "ts").agg(*sums("spend"))
+
+
+def _in_slots(spend: DataFrame) -> DataFrame:
+    """Add each instant's `slot`, and the running spend `in_slot`."""
+    running = f"sum(spend) OVER (PARTITION BY {', '.join(_CAMPAIGN_HOUR)}, slot ORDER BY ts) AS in_slot"
+    return spend.withColumn("slot", time_slot("ts", _SPEND_SLOT_SECONDS)).selectExpr("*", running)
+
+
+def _slot_totals(instants: DataFrame) -> DataFrame:
+    """Each slot's `spend` and `peak`, and what its hour had spent `before_slot`."""
+    before = f"sum(spend) OVER (PARTITION BY {', '.join(_CAMPAIGN_HOUR)} ORDER BY slot) - spend AS before_slot"
+    slots = instants.groupBy(*_CAMPAIGN_HOUR, "slot").agg(*sums("spend"), F.max("in_slot").alias("peak"))
+    return slots.selectExpr("*", before)
+
+
+def _hour_totals(instants: DataFrame) -> DataFrame:
+    peak = F.expr("max(before_slot + peak) AS peak")
+    return _slot_totals(instants).groupBy(*_CAMPAIGN_HOUR).agg(*sums("spend"), peak)
+
+
+def _unsettled_alerts(hours: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+    """Per threshold the `hour` that first reaches it, if any, unless that is before the hour `changed_from`."""
+    before = f"sum(spend) OVER (PARTITION BY {', '.join(_CAMPAIGN_DAY)} ORDER BY hour) - spend AS before_hour"
+    reaching = "IF(before_hour + peak >= threshold, hour, NULL)"
+    return (
+        hours.selectExpr("*", before)
+        .withColumn("threshold", F.explode(F.lit(list(thresholds))))
+        .groupBy(*_ALERT_KEY, "changed_from")
+        .agg(F.expr(f"min({reaching}) AS hour"), F.expr(f"min_by(before_hour, {reaching}) AS before_hour"))
+        .where("hour IS NULL OR hour >= changed_from")
+    )
+
+
+def _first_crossings(instants: DataFrame, reached: DataFrame) -> DataFrame:
+    """Narrow the hour in which each threshold is reached down to the slot, and then to the instant."""
+    crossing_slots = (
+        _slot_totals(instants)
+        .join(reached, _CAMPAIGN_HOUR)
+        .where("before_hour + before_slot + peak >= threshold")
+        .groupBy(*_CAMPAIGN_HOUR, "threshold")
+        .agg(F.expr("min(slot) AS slot"), F.expr("min_by(before_hour + before_slot, slot) AS opening"))
+    )
+    return (
+        instants.join(crossing_slots, [*_CAMPAIGN_HOUR, "slot"])
+        .where("opening + in_slot >= threshold")
+        .groupBy(*_CAMPAIGN_HOUR, "slot", "threshold")
+        .agg(F.expr("min(ts) AS reached_at"), F.expr("min_by(opening + in_slot, ts) AS spend"))
+    )
 
 
 def _click_cover(clicks: DataFrame, within_seconds: int) -> DataFrame:
-    """The stretch that each slot's clicks back, listed under every date that it reaches."""
+    """The stretch that each slot's clicks back, listed under every hour that it reaches."""
     stretches = clicks.select(
         "job_id",
         "publisher_id",
@@ -146,26 +179,20 @@ def _click_cover(clicks: DataFrame, within_seconds: int) -> DataFrame:
         F.col("ts").alias("covered_from"),
         F.expr(f"timestamp_micros(unix_micros(ts) + {within_seconds * MICROS}) AS covered_to"),
     )
-    days = F.sequence(utc_date("covered_from"), utc_date("covered_to"))
-    return _widest_cover(stretches.withColumn("dates", F.explode(days)))
+    hours = F.sequence(time_slot("covered_from", HOUR), time_slot("covered_to", HOUR))
+    listed = stretches.withColumn("reached", F.explode(hours))
+    return _widest_cover(with_hour(listed, F.timestamp_seconds(F.col("reached") * HOUR)))
 
 
 def _widest_cover(cover: DataFrame) -> DataFrame:
-    return cover.groupBy("job_id", "publisher_id", "slot", "dates").agg(
+    return cover.groupBy("job_id", "publisher_id", "slot", *HOURLY).agg(
         F.expr("min(covered_from) AS covered_from"), F.expr("max(covered_to) AS covered_to")
     )
 
 
-def _uncovered(conversions: DataFrame, cover: DataFrame, within_seconds: int) -> DataFrame:
-    """Each application is held against two stretches at most: those of its own slot and of the one before."""
-    reaching = cover.selectExpr(
-        "job_id AS covered_job",
-        "publisher_id AS covered_publisher",
-        "explode(array(slot, slot + 1)) AS covered_slot",
-        "covered_from",
-        "covered_to",
-    )
-    is_backed = (time_slot("ts", within_seconds) == F.col("covered_slot")) & F.expr(
-        "job_id = covered_job AND publisher_id = covered_publisher AND ts BETWEEN covered_from AND covered_to"
-    )
-    return conversions.join(reaching, is_backed, "left_anti")
+def _join_cover(conversions: DataFrame, cover: DataFrame, how: str) -> DataFrame:
+    """Hold each application against the few stretches that reach its placement's hour."""
+    renamed = (f"{name} AS covered_{name}" for name in _PLACEMENT_HOUR)
+    reaching = cover.selectExpr(*renamed, "covered_from", "covered_to")
+    same_hour = " AND ".join(f"{name} = covered_{name}" for name in _PLACEMENT_HOUR)
+    return conversions.join(reaching, F.expr(f"{same_hour} AND ts BETWEEN covered_from AND covered_to"), how)

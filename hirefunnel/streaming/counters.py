@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirefunnel.functions.clock import utc_date
-from hirefunnel.operators.dimension import with_owner
+from hirefunnel.operators.dimension import ReadJobs, with_owner
 from hirefunnel.operators.events import click_spend, dated_events, kind_counts
 from hirefunnel.operators.grouping import last_per_key, sums, top_per_key
-from hirefunnel.sources.stored import Batch, KeyedTable, StoredTable
+from hirefunnel.sources.footprint import HOURLY, footprint_of, with_hour
+from hirefunnel.sources.stored import Batch, KeyedTable, ReplacingTable
 from hirefunnel.streaming.runner import cached, require_progress, start_stream
 
 COMPANY_SPEND = {
@@ -30,7 +31,7 @@ CURRENT_BID = {
     "click_key": "string",
 }
 _WINDOW_JOB = {"window_start": "timestamp", "job_id": "bigint"}
-_WINDOW_CLICKS = {**_WINDOW_JOB, "clicks": "bigint", "spend": "bigint", "dates": "date"}
+_WINDOW_CLICKS = {**_WINDOW_JOB, "clicks": "bigint", "spend": "bigint", **HOURLY}
 LEADER = {"window_start": "timestamp", "place": "int", **_WINDOW_CLICKS}
 
 
@@ -39,7 +40,7 @@ def company_spend_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def count_company_spend(
-    events: DataFrame, jobs: DataFrame, counters: KeyedTable, state_dir: str, interval_seconds: float | None = None
+    events: DataFrame, read_jobs: ReadJobs, counters: KeyedTable, state_dir: str, interval_seconds: float | None = None
 ) -> StreamingQuery:
     """Count clicks, applications and spend per company and day. A batch is summed per job before it is enriched."""
     require_progress(counters, state_dir)
@@ -48,7 +49,7 @@ def count_company_spend(
         per_job = rows.groupBy("job_id", utc_date("ts").alias("dates")).agg(
             *kind_counts("click", "conversion"), click_spend(), F.max("ts").alias("last_event")
         )
-        counters.upsert(_add_company_spend(with_owner(per_job, jobs)), batch)
+        counters.upsert(_add_company_spend(with_owner(per_job, read_jobs())), batch)
 
     used = dated_events(events, "click", "conversion").select("job_id", "ts", "custom_track", "bid")
     return start_stream(used, count, state_dir, interval_seconds)
@@ -75,13 +76,13 @@ def track_current_bids(
     return start_stream(clicks, lambda rows, batch: bids.upsert(_newest_bids(rows), batch), state_dir, interval_seconds)
 
 
-def leaderboard_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, LEADER, by="dates")
+def leaderboard_table(spark: SparkSession, path: str) -> ReplacingTable:
+    return ReplacingTable(spark, path, LEADER, ["window_start"], "dates", sort_by=["hour"])
 
 
 def rank_trending_jobs(
     events: DataFrame,
-    leaderboard: StoredTable,
+    leaderboard: ReplacingTable,
     state_dir: str,
     interval_seconds: float | None = None,
     places: int = 5,
@@ -91,26 +92,27 @@ def rank_trending_jobs(
     """Keep the most clicked jobs of every sliding window.
 
     All jobs' counts are stored, since late clicks may lift any of them. But counts only rise, so a batch need rank
-    no others than the present leaders and the jobs that it brought clicks for.
+    no others than the present leaders of its hours and the jobs that it brought clicks for.
     """
     require_progress(leaderboard, state_dir)
-    counts = KeyedTable(leaderboard.spark, f"{state_dir}/counts", _WINDOW_CLICKS, _add_window_clicks, by="dates")
+    by_job = ("hour", "job_id")
+    counts = KeyedTable(leaderboard.spark, f"{state_dir}/counts", _WINDOW_CLICKS, _add_window_clicks, "dates", by_job)
 
     def rank(clicks: DataFrame, batch: Batch) -> None:
         with cached(_add_window_clicks(clicks)) as added:
-            days = counts.upsert(added, batch)
-            risen = counts.read(days, keys=added.select(*_WINDOW_JOB))
-            leaders = leaderboard.read(days).drop("place")
+            counts.upsert(added, batch)
+            touched = footprint_of(added, "job_id")
+            risen = counts.read(touched, keys=added.select(*_WINDOW_JOB))
+            leaders = leaderboard.read(touched).drop("place")
             contenders = last_per_key(_best(risen, places).drop("place").unionByName(leaders), _WINDOW_JOB, ["clicks"])
-            leaderboard.replace(_best(contenders, places), days, batch)
+            leaderboard.put(_best(contenders, places), batch)
 
     windowed = (
         dated_events(events, "click")
         .select(F.window("ts", window, slide), "job_id", "bid")
         .selectExpr("window.start AS window_start", "job_id", "1 AS clicks", "bid AS spend")
-        .withColumn("dates", utc_date("window_start"))
     )
-    return start_stream(windowed, rank, state_dir, interval_seconds)
+    return start_stream(with_hour(windowed, "window_start"), rank, state_dir, interval_seconds)
 
 
 def _add_company_spend(counters: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ def _newest_bids(bids: DataFrame) -> DataFrame:
 
 
 def _add_window_clicks(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_WINDOW_JOB, "dates").agg(*sums("clicks", "spend"))
+    return counts.groupBy(*_WINDOW_JOB, *HOURLY).agg(*sums("clicks", "spend"))
 
 
 def _best(counts: DataFrame, places: int) -> DataFrame:

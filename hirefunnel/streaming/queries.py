@@ -4,15 +4,28 @@ Each function plays a table to its job in several batches, waits until the job h
 that the job maintains. All state lies in a new folder in the shared folder.
 """
 
+from datetime import UTC, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hirefunnel.operators.facts import billed_spend, last_booked_jobs
+from hirefunnel.operators.grouping import sums
+from hirefunnel.schemas import FACT_COUNTS, JOB
 from hirefunnel.session import work_folder
+from hirefunnel.sources.database import new_warehouse
 from hirefunnel.sources.datasets import read_dataset, read_jobs
 from hirefunnel.sources.event_table import EventTable
-from hirefunnel.sources.fact_tables import LiveFactTable
+from hirefunnel.sources.fact_tables import FactTable, LiveFactTable
+from hirefunnel.sources.footprint import HOURLY
+from hirefunnel.sources.locations import read_job_dimension, stream_events
 from hirefunnel.sources.replay import replay_by_arrival, stream_dataset
+from hirefunnel.sources.stored import StoredTable
 from hirefunnel.streaming import alerts, counters, ingest, refresh, sessions, topic_watch
 
+ROLLOVER_AT = datetime(2025, 3, 10, tzinfo=UTC)
+
 
 def event_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic into a copy of the live event table, and return that table."""
@@ -24,10 +37,10 @@ def event_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a ledger of the topic's batches, and return its totals per partition."""
+    """Ingest the topic with a ledger of every batch, and return its totals per partition."""
     folder = work_folder(spark, "ledger")
-    ledger = ingest.ledger_table(spark, f"{folder}/ledger")
-    ingest.keep_ledger(_messages(spark, data_dir, folder), ledger, folder).awaitTermination()
+    events, ledger = EventTable(spark, f"{folder}/events"), ingest.ledger_table(spark, folder)
+    ingest.ingest(_messages(spark, data_dir, folder), events, folder, ledger=ledger).awaitTermination()
     return ingest.ledger_totals(ledger.read())
 
 
@@ -35,7 +48,7 @@ def warehouse_continuous_refresh(spark: SparkSession, data_dir: str) -> DataFram
     """Keep a fact table current from the stream of live events, late ones included."""
     folder = work_folder(spark, "refresh")
     warehouse = LiveFactTable(spark, f"{folder}/facts")
-    events, jobs = _events(spark, data_dir, folder), read_jobs(spark, data_dir)
+    events, jobs = _events(spark, data_dir, folder), partial(read_jobs, spark, data_dir)
     refresh.refresh_warehouse(events, jobs, warehouse, folder, interval_seconds=None).awaitTermination()
     return warehouse.read()
 
@@ -46,7 +59,7 @@ def topic_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = LiveFactTable(spark, f"{folder}/facts")
     refresh.ingest_and_refresh(
         _messages(spark, data_dir, folder),
-        read_jobs(spark, data_dir),
+        partial(read_jobs, spark, data_dir),
         EventTable(spark, f"{folder}/events"),
         warehouse,
         folder,
@@ -55,11 +68,52 @@ def topic_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read()
 
 
+def topic_to_database(
+    spark: SparkSession, data_dir: str, fact_table: str = "live_facts", job_table: str = "live_job"
+) -> DataFrame:
+    """Keep the facts of the live events current from the topic in a relational warehouse, and read them back.
+
+    The database is the one in the session's settings, or else an embedded one. Both tables must be absent or empty.
+    """
+    folder = work_folder(spark, "topic-to-database")
+    facts, jobs = new_warehouse(spark, fact_table, job_table)
+    jobs.append(read_dataset(spark, data_dir, "job"))
+    events = EventTable(spark, f"{folder}/events")
+    events.upsert(read_dataset(spark, data_dir, "tracking_live"), distinct_keys=True)
+    refresh.keep_database_current(
+        _messages(spark, data_dir, folder), events, facts.database, fact_table, job_table, folder, interval_seconds=None
+    ).awaitTermination()
+    return facts.read()
+
+
+def job_dimension_rollover(spark: SparkSession, data_dir: str, rollover_at: datetime = ROLLOVER_AT) -> DataFrame:
+    """Replace the job dimension while loads keep running, and total the facts that each owner was booked."""
+    folder, events = work_folder(spark, "rollover"), read_dataset(spark, data_dir, "tracking_live")
+    dimension, warehouse = StoredTable(spark, f"{folder}/job", JOB), FactTable(spark, f"{folder}/facts")
+    dimension.replace(last_booked_jobs(read_dataset(spark, data_dir, "warehouse_facts")))
+    inbox, is_earlier = f"{folder}/input", (F.col("ts") < rollover_at).eqNullSafe(True)
+    events.where(is_earlier).write.parquet(inbox)
+
+    arriving, stored_jobs = stream_events(spark, inbox), partial(read_job_dimension, spark, dimension.path)
+    loading = refresh.load_continuously(arriving, stored_jobs, warehouse, folder, interval_seconds=0.1)
+    try:
+        loading.processAllAvailable()
+        dimension.replace(read_dataset(spark, data_dir, "job"))
+        events.where(~is_earlier).write.mode("append").parquet(inbox)
+        # The first call may be answered by a look at the folder that began before the files were there.
+        loading.processAllAvailable()
+        loading.processAllAvailable()
+    finally:
+        loading.stop()
+    booked = warehouse.read().groupBy("job_id", "dates", "company_id")
+    return booked.agg(*sums(*FACT_COUNTS), billed_spend().alias("spend"))
+
+
 def stream_company_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live counters of clicks, applications and spend per company and day."""
     folder = work_folder(spark, "company-spend")
     table = counters.company_spend_table(spark, f"{folder}/counters")
-    events, jobs = _events(spark, data_dir, folder), read_jobs(spark, data_dir)
+    events, jobs = _events(spark, data_dir, folder), partial(read_jobs, spark, data_dir)
     counters.count_company_spend(events, jobs, table, folder).awaitTermination()
     return table.read()
 
@@ -77,15 +131,15 @@ def stream_trending_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "trending-jobs")
     table = counters.leaderboard_table(spark, f"{folder}/leaderboard")
     counters.rank_trending_jobs(_events(spark, data_dir, folder), table, folder).awaitTermination()
-    return table.read().drop("dates")
+    return table.read().drop(*HOURLY)
 
 
 def stream_job_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each ad's traffic at each publisher into sessions that end after half an hour of quiet."""
     folder = work_folder(spark, "job-sessions")
-    table = sessions.session_table(spark, f"{folder}/sessions")
+    table = sessions.SessionTable(spark, f"{folder}/sessions")
     sessions.track_sessions(_events(spark, data_dir, folder), table, folder).awaitTermination()
-    return table.read().drop("dates")
+    return table.read()
 
 
 def stream_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +155,7 @@ def stream_unbacked_conversions(spark: SparkSession, data_dir: str) -> DataFrame
     folder = work_folder(spark, "unbacked-conversions")
     table = alerts.unbacked_conversion_table(spark, f"{folder}/unbacked")
     alerts.watch_conversions(_events(spark, data_dir, folder), table, folder).awaitTermination()
-    return table.read().drop("dates")
+    return table.read().drop(*HOURLY)
 
 
 def stream_hourly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +163,7 @@ def stream_hourly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "hourly-funnel")
     table = topic_watch.hourly_funnel_table(spark, f"{folder}/funnel")
     replay_by_arrival(
-        read_dataset(spark, data_dir, "topic_messages"),
-        f"{folder}/input",
-        lambda messages: topic_watch.count_hourly_funnel(messages, table, folder),
+        spark, data_dir, f"{folder}/input", lambda rows: topic_watch.count_hourly_funnel(rows, table, folder)
     )
     return table.read().drop("dates")
 
@@ -120,12 +172,8 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the topic in ten-minute windows for rejected, undated, late and future-dated messages."""
     folder = work_folder(spark, "feed-health")
     table = topic_watch.feed_health_table(spark, f"{folder}/health")
-    replay_by_arrival(
-        read_dataset(spark, data_dir, "topic_messages"),
-        f"{folder}/input",
-        lambda messages: topic_watch.watch_feed_health(messages, table, folder),
-    )
-    return table.read()
+    topic_watch.watch_feed_health(_messages(spark, data_dir, folder), table, folder).awaitTermination()
+    return table.read().drop("dates")
 
 
 def stream_publisher_silence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +181,7 @@ def stream_publisher_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "publisher-silence")
     table = topic_watch.silence_table(spark, f"{folder}/silences")
     replay_by_arrival(
-        read_dataset(spark, data_dir, "topic_messages"),
-        f"{folder}/input",
-        lambda messages: topic_watch.watch_publisher_silence(messages, table, folder),
+        spark, data_dir, f"{folder}/input", lambda rows: topic_watch.watch_publisher_silence(rows, table, folder)
     )
     return table.read()
 

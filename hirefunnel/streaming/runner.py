@@ -3,11 +3,12 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hirefunnel.sources.folders import Folder
-from hirefunnel.sources.stored import Batch, StoredTable
+from hirefunnel.sources.protocols import StreamTarget
+from hirefunnel.sources.stored import Batch
 
 _PROGRESS = "progress"
 
@@ -20,7 +21,6 @@ def start_stream(
     handle: Callable[[DataFrame, Batch], object],
     state_dir: str,
     interval_seconds: float | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call `handle` for every micro-batch, with the identity by which a stored table recognises a repeat."""
 
@@ -31,17 +31,16 @@ def start_stream(
     trigger = {"availableNow": True} if interval_seconds is None else {"processingTime": f"{interval_seconds} seconds"}
     return (
         stream.writeStream.foreachBatch(handle_batch)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{state_dir}/{_PROGRESS}")
         .trigger(**trigger)
         .start()
     )
 
 
-def require_progress(table: StoredTable, state_dir: str) -> None:
+def require_progress(table: StreamTarget, state_dir: str) -> None:
     """Refuse to start a stream from its beginning into a table that has counted rows already."""
-    if table.version and not Folder(table.spark, str(state_dir)).exists(_PROGRESS):
-        raise ValueError(f"{table.path} is in use but {state_dir} holds no progress; the stream would count twice")
+    if table.has_batches() and not Folder(SparkSession.active(), str(state_dir)).exists(_PROGRESS):
+        raise ValueError(f"The table is in use but {state_dir} holds no progress; the stream would count twice")
 
 
 @contextmanager

@@ -1,24 +1,22 @@
 """Sessions of each ad's traffic at each publisher.
 
-Spark's `session_window` needs a watermark, and so would drop the late events that may unite two old sessions. Here the
-stored sessions are the state: a batch is united with those it can reach, and only what changed is written.
+Spark's `session_window` needs a watermark, and so would drop the late events that may unite two old sessions. But
+uniting is associative: sessions of parts of the traffic unite into the sessions of the whole. So a batch stores just
+its own sessions, under each date that they span, and reads no earlier state however late its events are.
 """
 
-import math
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirefunnel.functions.clock import DAY, EPOCH, MINUTE, time_slot, utc_date
+from hirefunnel.functions.clock import MINUTE, utc_date
 from hirefunnel.operators.events import click_spend, dated_events, kind_counts
-from hirefunnel.operators.grouping import sums
 from hirefunnel.operators.spells import spell_pieces, unite_spells
 from hirefunnel.sources.stored import Batch, KeyedTable
 from hirefunnel.streaming.runner import require_progress, start_stream
 
 _PLACEMENT = ["job_id", "publisher_id"]
+_PLACEMENT_DAY = [*_PLACEMENT, "dates"]
 _TOTALS = ("events", "clicks", "conversions", "spend")
 SESSION = {
     **dict.fromkeys(_PLACEMENT, "bigint"),
@@ -28,55 +26,31 @@ SESSION = {
 }
 
 
-def session_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Sessions divided by the date on which they end. One is withdrawn by upserting it with negated totals."""
-    return KeyedTable(spark, path, {**SESSION, "dates": "date"}, _net_sessions, by="dates")
-
-
-def track_sessions(
-    events: DataFrame,
-    sessions: KeyedTable,
-    state_dir: str,
-    interval_seconds: float | None = None,
-    gap_seconds: int = 30 * MINUTE,
-) -> StreamingQuery:
-    """Keep one row per spell of activity, open ones included. A pause of more than the gap starts a new one."""
-    require_progress(sessions, state_dir)
-    totals = (F.count("*").alias("events"), *kind_counts("click", "conversion"), click_spend())
-
-    def extend(rows: DataFrame, batch: Batch) -> None:
-        new_days = {row[0] for row in rows.select(time_slot("ts", DAY)).distinct().collect()}
-        active_days = sorted(new_days.union(sessions.progress.get("active_days", [])))
-        pieces = spell_pieces(rows, _PLACEMENT, "ts", gap_seconds, *totals)
-        reachable = (
-            sessions.read(_reachable_days(new_days, active_days, math.ceil(gap_seconds / DAY)))
-            .join(rows.select(*_PLACEMENT).distinct(), _PLACEMENT, "left_semi")
-            .select(*SESSION)
-        )
-        united = unite_spells(reachable.unionByName(pieces), _PLACEMENT, gap_seconds, *_TOTALS)
-        withdrawn = reachable.withColumns({name: -F.col(name) for name in _TOTALS})
-        changes = united.unionByName(withdrawn).withColumn("dates", utc_date("last_event"))
-        sessions.upsert(_net_sessions(changes), batch, active_days=active_days)
+class SessionTable:
+    """Spells of activity, open ones included. A pause of more than `gap_seconds` starts a new one."""
 
-    used = dated_events(events).select(*_PLACEMENT, "ts", "custom_track", "bid")
-    return start_stream(used, extend, state_dir, interval_seconds)
+    def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 30 * MINUTE):
+        self.gap_seconds = gap_seconds
+        self.stored = KeyedTable(spark, path, {**SESSION, "dates": "date"}, self._within_dates, by="dates")
 
+    def add(self, events: DataFrame, batch: Batch | None = None) -> None:
+        totals = (F.count("*").alias("events"), *kind_counts("click", "conversion"), click_spend())
+        dated = events.withColumn("dates", utc_date("ts"))
+        pieces = spell_pieces(dated, _PLACEMENT_DAY, "ts", self.gap_seconds, *totals)
+        self.stored.upsert(self._within_dates(pieces), batch)
 
-def _reachable_days(new_days: set[int], active_days: list[int], gap_days: int) -> list[date]:
-    """The dates on which a session that these days' events extend can end. Days are counted from the epoch.
+    def read(self) -> DataFrame:
+        """The whole sessions. `stored.read(days)` gives those of some dates, cut at midnight."""
+        return unite_spells(self.stored.versions(), _PLACEMENT, self.gap_seconds, *_TOTALS)
 
-    Such a session ends just before one of them or runs on from it, but never across days without any traffic. So an
-    event from an unset clock does not make the batch read the whole table.
-    """
-    reachable: list[int] = []
-    for day in active_days:
-        runs_on = bool(reachable) and day - reachable[-1] <= gap_days
-        if runs_on or not new_days.isdisjoint(range(day, day + gap_days + 1)):
-            reachable.append(day)
-    return [EPOCH.date() + timedelta(days=day) for day in reachable]
+    def _within_dates(self, pieces: DataFrame) -> DataFrame:
+        return unite_spells(pieces, _PLACEMENT_DAY, self.gap_seconds, *_TOTALS)
 
 
-def _net_sessions(changes: DataFrame) -> DataFrame:
-    """Cancel sessions against their withdrawals."""
-    netted = changes.groupBy(*_PLACEMENT, "first_event", "last_event", "dates").agg(*sums(*_TOTALS))
-    return netted.where(" OR ".join(f"{name} <> 0" for name in _TOTALS))
+def track_sessions(
+    events: DataFrame, sessions: SessionTable, state_dir: str, interval_seconds: float | None = None
+) -> StreamingQuery:
+    """Keep the sessions of the events of any kind that have a job and a time."""
+    require_progress(sessions.stored, state_dir)
+    used = dated_events(events).select(*_PLACEMENT, "ts", "custom_track", "bid")
+    return start_stream(used, sessions.add, state_dir, interval_seconds)

@@ -1,4 +1,4 @@
-"""Jobs that work straight from the topic, which they expect in order of arrival."""
+"""Jobs that work straight from the topic. Their results are the same however far one partition lags behind another."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,23 +6,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirefunnel.functions.clock import HOUR, MICROS, MINUTE, floor_time, micros_between, utc_date, whole_periods_between
 from hirefunnel.operators.events import REPORT_COUNTS, click_spend, job_events, kind_counts
-from hirefunnel.operators.grouping import last_per_key, sums
+from hirefunnel.operators.grouping import sums
 from hirefunnel.operators.messages import message_events, parse_messages
 from hirefunnel.operators.spells import spell_pieces, unite_spells
 from hirefunnel.schemas import EVENT, MEASURED_KINDS, POSITION
+from hirefunnel.sources.footprint import HOURLY, footprint_of, with_hour
 from hirefunnel.sources.stored import Batch, KeyedTable, StoredTable
 from hirefunnel.streaming.runner import cached, require_progress, start_stream
 
-# How far the consumer may be ahead in one partition of the topic while it is behind in another. Messages from further
-# back are not counted; Spark reports them as `numRowsDroppedByWatermark`.
-PARTITION_LAG_SECONDS = 6 * HOUR
-
+_HEALTH_COUNTS = ("messages", "rejected", "undated", "late", "early")
 _FUNNEL_TOTALS = (*REPORT_COUNTS.values(), "spend")
 HOURLY_FUNNEL = {"hour_start": "timestamp", "job_id": "bigint", **dict.fromkeys(_FUNNEL_TOTALS, "bigint")}
 FEED_HEALTH = {
     "partition_id": "bigint",
     "window_start": "timestamp",
-    **dict.fromkeys(("messages", "rejected", "undated", "late", "early"), "bigint"),
+    **dict.fromkeys(_HEALTH_COUNTS, "bigint"),
     "newest_ts": "timestamp",
 }
 SILENCE = {"publisher_id": "bigint", "silent_from": "timestamp", "resumed_at": "timestamp", "silent_seconds": "bigint"}
@@ -50,45 +48,31 @@ def count_hourly_funnel(
     state_dir: str,
     interval_seconds: float | None = None,
     timely_seconds: int = HOUR,
-    partition_lag_seconds: int = PARTITION_LAG_SECONDS,
 ) -> StreamingQuery:
     """Count the funnel per hour and job without redeliveries, and set aside messages whose time is far from arrival.
 
-    Two timely deliveries of one event arrive at most twice `timely_seconds` apart, so the state that recognises
-    redeliveries needs to reach back no further.
+    A redelivery has the time and key of its first delivery, so it is looked for only in that hour of the events counted
+    so far. Those are stored last, so that a batch which is repeated before its counts were stored is still new.
     """
     require_progress(funnel, state_dir)
-    untimely = untimely_table(messages.sparkSession, state_dir)
+    untimely = untimely_table(funnel.spark, state_dir)
+    counted = StoredTable(funnel.spark, f"{state_dir}/counted", {**EVENT, **HOURLY}, "dates", ("hour", "create_time"))
     is_timely = F.coalesce(F.abs(micros_between("ts", "arrived_at")) <= timely_seconds * MICROS, F.lit(False))
-    # A timely message is known by its event alone. Any other keeps its position, so that each of them is set aside.
-    deliveries = message_events(messages).select(
-        *EVENT,
-        *(F.when(~is_timely, F.col(name)).alias(name) for name in POSITION),
-        is_timely.alias("is_timely"),
-        F.when(is_timely, F.col("ts")).otherwise(F.col("arrived_at")).alias("moment"),
-    )
-    first_deliveries = _without_repeats(deliveries, "moment", 2 * timely_seconds + partition_lag_seconds)
 
-    def count(events: DataFrame, batch: Batch) -> None:
-        with cached(events):
-            if not events.count():
-                return
-            untimely.append(events.where("NOT is_timely"), batch)
-            hours = (
-                job_events(events.where("is_timely"), *MEASURED_KINDS)
-                .groupBy(floor_time("ts", HOUR).alias("hour_start"), "job_id")
-                .agg(*kind_counts(), click_spend())
-            )
-            funnel.upsert(hours.withColumn("dates", utc_date("hour_start")), batch)
+    def count(deliveries: DataFrame, batch: Batch) -> None:
+        with cached(deliveries):
+            untimely.append(deliveries.where(~is_timely), batch)
+            events = with_hour(job_events(deliveries.where(is_timely), *MEASURED_KINDS).select(*EVENT), "ts")
+            with cached(events.distinct().subtract(counted.read(footprint_of(events, "create_time")))) as new:
+                hours = new.groupBy(floor_time("ts", HOUR).alias("hour_start"), "job_id", "dates")
+                funnel.upsert(hours.agg(*kind_counts(), click_spend()), batch)
+                counted.append(new, batch)
 
-    return start_stream(first_deliveries, count, state_dir, interval_seconds, output_mode="update")
+    return start_stream(message_events(messages), count, state_dir, interval_seconds)
 
 
 def feed_health_table(spark: SparkSession, path: str) -> KeyedTable:
-    """A window's count of messages only grows, so the version with the most is the newest."""
-    return KeyedTable(
-        spark, path, FEED_HEALTH, merge=lambda rows: last_per_key(rows, ["partition_id", "window_start"], ["messages"])
-    )
+    return KeyedTable(spark, path, {**FEED_HEALTH, "dates": "date"}, _add_feed_health, by="dates")
 
 
 def watch_feed_health(
@@ -96,33 +80,30 @@ def watch_feed_health(
     health: KeyedTable,
     state_dir: str,
     interval_seconds: float | None = None,
-    window: str = "10 minutes",
+    window_seconds: int = 10 * MINUTE,
     tolerance_seconds: int = MINUTE,
-    partition_lag_seconds: int = PARTITION_LAG_SECONDS,
 ) -> StreamingQuery:
     """Count rejected, undated, late and future-dated messages per topic partition and window of arrival."""
+    require_progress(health, state_dir)
     valid, delay = F.isnull("rejection"), micros_between("ts", "arrived_at")
-    windows = (
-        parse_messages(messages)
-        .withWatermark("arrived_at", f"{partition_lag_seconds} seconds")
-        .groupBy("partition_id", F.window("arrived_at", window))
-        .agg(
-            F.count("*").alias("messages"),
-            F.count("rejection").alias("rejected"),
-            F.count_if(valid & F.isnull("ts")).alias("undated"),
-            F.count_if(valid & (delay > tolerance_seconds * MICROS)).alias("late"),
-            F.count_if(valid & (delay < -tolerance_seconds * MICROS)).alias("early"),
-            F.max(F.when(valid, F.col("ts"))).alias("newest_ts"),
-        )
-        .withColumn("window_start", F.col("window.start"))
+    tests = {
+        "messages": F.lit(True),
+        "rejected": ~valid,
+        "undated": valid & F.isnull("ts"),
+        "late": valid & (delay > tolerance_seconds * MICROS),
+        "early": valid & (delay < -tolerance_seconds * MICROS),
+    }
+    judged = parse_messages(messages).select(
+        "partition_id",
+        floor_time("arrived_at", window_seconds).alias("window_start"),
+        *(F.when(test, 1).otherwise(0).alias(name) for name, test in tests.items()),
+        F.when(valid, F.col("ts")).alias("newest_ts"),
     )
 
-    def store(changed: DataFrame, batch: Batch) -> None:
-        with cached(changed):
-            if changed.count():
-                health.upsert(changed, batch)
+    def count(rows: DataFrame, batch: Batch) -> None:
+        health.upsert(_add_feed_health(rows), batch)
 
-    return start_stream(windows, store, state_dir, interval_seconds, output_mode="update")
+    return start_stream(judged.withColumn("dates", utc_date("window_start")), count, state_dir, interval_seconds)
 
 
 def silence_table(spark: SparkSession, path: str) -> StoredTable:
@@ -155,20 +136,9 @@ def watch_publisher_silence(
     return start_stream(signs, check, state_dir, interval_seconds)
 
 
-def _without_repeats(stream: DataFrame, time: str, horizon_seconds: int) -> DataFrame:
-    """Each distinct row once, in the batch in which it first comes. Needs update mode.
-
-    `dropDuplicates` would send all copies of a row to one task. An aggregation folds them before the shuffle, and the
-    time of the batch, which stays the same if the batch is repeated, tells whether its state knew the row already.
-    """
-    return (
-        stream.withWatermark(time, f"{horizon_seconds} seconds")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+def _add_feed_health(counts: DataFrame) -> DataFrame:
+    windows = counts.groupBy("partition_id", "window_start", "dates")
+    return windows.agg(*sums(*_HEALTH_COUNTS), F.max("newest_ts").alias("newest_ts"))
 
 
 def _silences(spells: DataFrame, silent_after_seconds: int) -> DataFrame:

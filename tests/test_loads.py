@@ -66,9 +66,9 @@ def test_a_load_that_stops_and_is_repeated_counts_once(spark, tmp_path, monkeypa
 
 def test_a_database_load_in_which_a_task_ran_twice_changes_nothing(spark, tmp_path, monkeypatch):
     warehouse = DatabaseFactTable(spark, embedded_database(spark, tmp_path / "database"), "facts")
-    append = DatabaseTable.append
+    send = DatabaseTable._send
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="unchanged"):
-        patch.setattr(DatabaseTable, "append", lambda table, rows: append(table, rows.union(rows)))
+        patch.setattr(DatabaseTable, "_send", lambda table, rows: send(table, rows.union(rows)))
         run(loads.load_next, warehouse, EARLY)
     assert warehouse.mark() is None
     run(loads.load_next, warehouse, EARLY)
@@ -93,6 +93,23 @@ def test_repair_adds_late_events_and_removes_what_polling_doubled(spark, tmp_pat
     assert repair_dates(events, jobs, warehouse, date(2025, 3, 2)).isEmpty()
 
 
+def test_repair_sees_the_bids_of_every_kind_on_every_date_and_not_the_dimensions_copies(spark, tmp_path):
+    warehouse, jobs = FactTable(spark, tmp_path), job_frame(spark, (1, 100), (1, 200))
+    untouched = [event(1, "2025-03-02"), event(2, "1970-01-01"), event(3, None), event(4, "9999-12-31")]
+    loads.load_next(frame(spark, [*untouched, event(5, "2001-01-05", "conversion", bid=1)]), jobs, warehouse)
+    events = frame(spark, [*untouched, event(5, "2001-01-05", "conversion", bid=9), event(6, "2025-03-03", bid=5)])
+    assert tuples(repair_dates(events, jobs, warehouse)) == [(date(2001, 1, 5), 1, 0, 0), (date(2025, 3, 3), 1, 1, 5)]
+    assert tuples(warehouse.read([date(2001, 1, 5)]), "bid_set", "spend_hour") == [(9.0, 9)] * 2
+    assert repair_dates(events, job_frame(spark), warehouse).isEmpty()
+
+
+def test_repair_covers_undated_events_once_a_full_load_has_taken_such(spark, tmp_path):
+    warehouse, undated = FactTable(spark, tmp_path), [event(1, None), event(2, None)]
+    run(loads.load_all, warehouse, [event(0), undated[0]])
+    assert tuples(repair_dates(frame(spark, [event(0), *undated]), job_frame(spark), warehouse)) == [(None, 1, 1, 1)]
+    assert tuples(warehouse.read(), "dates", "clicks") == [(None, 2), (date(2025, 3, 1), 1)]
+
+
 def test_the_last_second_of_the_calendar_can_be_polled(spark, tmp_path):
     warehouse, events = FactTable(spark, tmp_path), [event(1, "9999-12-31 23:59:59.5")]
     assert run(loads.poll, warehouse, events).facts.count() == 1

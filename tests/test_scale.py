@@ -42,6 +42,7 @@ def test_new_events_are_compared_only_with_the_dates_of_their_keys(spark, tmp_pa
 def test_a_refresh_writes_only_the_grains_that_changed(spark, tmp_path):
     inbox, facts = Inbox(spark, tmp_path, EVENT), LiveFactTable(spark, tmp_path / "facts")
     for rows in ([event(job, job_id=job) for job in range(1, 50)], [event(50, job_id=7)]):
-        inbox.deliver(rows, lambda stream: refresh_warehouse(stream, job_frame(spark), facts, tmp_path, None))
+        inbox.deliver(rows, lambda stream: refresh_warehouse(stream, lambda: job_frame(spark), facts, tmp_path, None))
     written = [path for path in facts.read().inputFiles() if "write=v2-" in path]
-    assert tuples(spark.read.parquet(*written), "job_id", "clicks") == [(7, 2)]
+    assert tuples(spark.read.parquet(*written), "job_id") == [(7,)]
+    assert tuples(facts.read().where("clicks > 1"), "job_id", "clicks") == [(7, 2)]

@@ -146,6 +146,7 @@ def test_kafka_is_read_from_the_start_and_past_lost_offsets(spark):
     options = open_topic(spark, "kafka://a:9092,b:9092/ad-events").read_options()
     assert (options["kafka.bootstrap.servers"], options["subscribe"]) == ("a:9092,b:9092", "ad-events")
     assert (options["startingOffsets"], options["failOnDataLoss"]) == ("earliest", "false")
+    assert int(options["maxOffsetsPerTrigger"]) > 0
     columns = {"key": "binary", "value": "binary", "partition": "int", "offset": "bigint", "timestamp": "timestamp"}
     assert from_kafka_records(frame(spark, [], columns)).dtypes == list(MESSAGE.items())
 
@@ -156,6 +157,12 @@ def test_cassandra_gets_one_row_per_key_with_its_arrival_as_write_time(spark):
     assert tuples(rows, "bid", "write_time") == [(20, int(at("2025-03-01").timestamp()) * 1_000_000)]
 
 
+def test_in_cassandra_too_any_message_beats_a_row_from_a_table(spark):
+    from_table, from_topic = frame(spark, [event(1)]), delivered(spark, (1, 1))
+    assert 0 < with_write_time(from_table).first().write_time < with_write_time(from_topic).first().write_time
+    assert "(create_time timeuuid PRIMARY KEY, ts timestamp," in open_event_store(spark, "cassandra://a/b").definition()
+
+
 def test_work_folders_lie_in_the_configured_shared_folder(spark):
     assert work_folder(spark, "job").startswith(spark.conf.get(CHECKPOINT_DIR))
 

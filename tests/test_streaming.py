@@ -1,20 +1,23 @@
 """Streaming jobs give the same tables however their input is cut and wherever they are stopped."""
 
 import time
+from functools import partial
 
 import pytest
 
 from hirefunnel.operators.messages import message_events
-from hirefunnel.schemas import EVENT, MESSAGE
+from hirefunnel.schemas import EVENT, JOB, MESSAGE
 from hirefunnel.sources.datasets import DATASETS, read_dataset, read_jobs
 from hirefunnel.sources.event_table import EventTable
-from hirefunnel.sources.fact_tables import LiveFactTable
+from hirefunnel.sources.fact_tables import FactTable, LiveFactTable
+from hirefunnel.sources.locations import read_job_dimension
 from hirefunnel.streaming import alerts, counters, ingest, refresh, sessions, topic_watch
 from tests.support import (
     Inbox,
     assert_matches_definition,
     at,
     event,
+    frame,
     job_frame,
     message,
     records,
@@ -23,6 +26,10 @@ from tests.support import (
 )
 
 
+def no_jobs(spark):
+    return partial(job_frame, spark)
+
+
 @pytest.fixture
 def play_with_stops(spark, awkward_dir, tmp_path, monkeypatch):
     """Play a table to a job in two batches, stopping it before one commit of the second and after all the others."""
@@ -43,25 +50,37 @@ def play_with_stops(spark, awkward_dir, tmp_path, monkeypatch):
     [
         ("stream_current_bids", "tracking_live", counters.current_bid_table, counters.track_current_bids),
         ("stream_trending_jobs", "tracking_live", counters.leaderboard_table, counters.rank_trending_jobs),
-        ("stream_job_sessions", "tracking_live", sessions.session_table, sessions.track_sessions),
+        ("stream_job_sessions", "tracking_live", sessions.SessionTable, sessions.track_sessions),
         ("stream_budget_alerts", "tracking_live", alerts.budget_alert_table, alerts.watch_budgets),
         ("stream_unbacked_conversions", "tracking_live", alerts.unbacked_conversion_table, alerts.watch_conversions),
         ("stream_feed_health", "topic_messages", topic_watch.feed_health_table, topic_watch.watch_feed_health),
         ("stream_publisher_silence", "topic_messages", topic_watch.silence_table, topic_watch.watch_publisher_silence),
-        ("ingest_batch_ledger", "topic_messages", ingest.ledger_table, ingest.keep_ledger),
     ],
 )
 def test_job_resumes(spark, awkward_dir, tmp_path, play_with_stops, name, dataset, open_table, job):
     play_with_stops(dataset, lambda rows: job(rows, open_table(spark, tmp_path / "table"), tmp_path))
-    result = open_table(spark, tmp_path / "table").read()
-    if job is ingest.keep_ledger:
-        assert tuples(result, "batch_no", "partition_id") == [(n, p) for n in (0, 1) for p in (0, 1, 70_000)]
-        result = ingest.ledger_totals(result)
-    assert_matches_definition(result, name, awkward_dir)
+    assert_matches_definition(open_table(spark, tmp_path / "table").read(), name, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "open_table", "job"),
+    [
+        ("stream_feed_health", topic_watch.feed_health_table, topic_watch.watch_feed_health),
+        ("stream_hourly_funnel", topic_watch.hourly_funnel_table, topic_watch.count_hourly_funnel),
+    ],
+)
+def test_nothing_is_lost_when_the_partitions_come_one_after_another(
+    spark, typical_dir, tmp_path, name, open_table, job
+):
+    inbox, messages = Inbox(spark, tmp_path, MESSAGE), records(read_dataset(spark, typical_dir, "topic_messages"))
+    for partition in sorted({row["partition_id"] for row in messages}):
+        rows = [row for row in messages if row["partition_id"] == partition]
+        inbox.deliver(rows, lambda stream: job(stream, open_table(spark, tmp_path / "table"), tmp_path))
+    assert_matches_definition(open_table(spark, tmp_path / "table").read(), name, typical_dir)
 
 
 def test_company_counters_resume(spark, awkward_dir, tmp_path, play_with_stops):
-    jobs, table = read_jobs(spark, awkward_dir), counters.company_spend_table(spark, tmp_path / "table")
+    jobs, table = partial(read_jobs, spark, awkward_dir), counters.company_spend_table(spark, tmp_path / "table")
     play_with_stops("tracking_live", lambda rows: counters.count_company_spend(rows, jobs, table, tmp_path))
     assert_matches_definition(table.read(), "stream_company_spend", awkward_dir)
 
@@ -75,26 +94,29 @@ def test_hourly_funnel_resumes_and_sets_each_untimely_message_aside_once(spark,
     assert tuples(topic_watch.untimely_table(spark, tmp_path).read()) == tuples(far_off)
 
 
-def test_ingest_resumes_and_quarantines_each_invalid_message_once(spark, awkward_dir, tmp_path, play_with_stops):
+def test_ingest_resumes_and_accounts_for_each_message_once(spark, awkward_dir, tmp_path, play_with_stops):
     events, messages = EventTable(spark, tmp_path / "events"), read_dataset(spark, awkward_dir, "topic_messages")
     events.upsert(read_dataset(spark, awkward_dir, "tracking_live"))
-    play_with_stops("topic_messages", lambda rows: ingest.ingest(rows, events, tmp_path))
+    ledger = ingest.ledger_table(spark, tmp_path)
+    play_with_stops("topic_messages", lambda rows: ingest.ingest(rows, events, tmp_path, ledger=ledger))
+    assert tuples(ledger.read(), "batch_no", "partition_id") == [(n, p) for n in (0, 1) for p in (0, 1, 70_000)]
+    assert_matches_definition(ingest.ledger_totals(ledger.read()), "ingest_batch_ledger", awkward_dir)
     assert_matches_definition(events.read(), "event_stream_ingest", awkward_dir)
     invalid = messages.join(message_events(messages), ["partition_id", "msg_offset"], "left_anti")
     assert tuples(ingest.quarantine_table(spark, tmp_path).read(), *MESSAGE) == tuples(invalid)
 
 
 def test_refresh_resumes(spark, awkward_dir, tmp_path, play_with_stops):
-    jobs, facts = read_jobs(spark, awkward_dir), LiveFactTable(spark, tmp_path / "facts")
+    jobs, facts = partial(read_jobs, spark, awkward_dir), LiveFactTable(spark, tmp_path / "facts")
     play_with_stops("tracking_live", lambda rows: refresh.refresh_warehouse(rows, jobs, facts, tmp_path, None))
     assert_matches_definition(facts.read(), "warehouse_continuous_refresh", awkward_dir)
 
 
 def test_ingest_with_refresh_resumes(spark, awkward_dir, tmp_path, play_with_stops):
     events, facts = EventTable(spark, tmp_path / "events"), LiveFactTable(spark, tmp_path / "facts")
+    jobs = partial(read_jobs, spark, awkward_dir)
     play_with_stops(
-        "topic_messages",
-        lambda rows: refresh.ingest_and_refresh(rows, read_jobs(spark, awkward_dir), events, facts, tmp_path, None),
+        "topic_messages", lambda rows: refresh.ingest_and_refresh(rows, jobs, events, facts, tmp_path, None)
     )
     assert_matches_definition(facts.read(), "topic_to_warehouse", awkward_dir)
 
@@ -105,14 +127,14 @@ def test_a_correction_empties_the_date_that_it_leaves(spark, tmp_path):
     for offset, day in enumerate(["2025-03-01", "2025-03-05"]):
         inbox.deliver(
             [message(offset, event(1, day))],
-            lambda rows: refresh.ingest_and_refresh(rows, job_frame(spark), events, facts, tmp_path, None),
+            lambda rows: refresh.ingest_and_refresh(rows, no_jobs(spark), events, facts, tmp_path, None),
         )
         assert tuples(facts.read(), "dates", "clicks") == [(at(day).date(), 1)]
 
 
 def test_a_running_refresh_picks_up_a_late_event_at_its_interval(spark, tmp_path):
     inbox, facts = Inbox(spark, tmp_path, EVENT), LiveFactTable(spark, tmp_path / "facts")
-    query = refresh.refresh_warehouse(inbox.stream, job_frame(spark), facts, tmp_path, interval_seconds=0.2)
+    query = refresh.refresh_warehouse(inbox.stream, no_jobs(spark), facts, tmp_path, interval_seconds=0.2)
     try:
         for version, row in enumerate([event(1, "2025-03-01 10:59", bid=1), event(2, "2025-03-01 10:01", bid=2)], 1):
             inbox.put([row])
@@ -125,15 +147,35 @@ def test_a_running_refresh_picks_up_a_late_event_at_its_interval(spark, tmp_path
     assert tuples(facts.read(), "hours", "clicks", "bid_set") == [(10, 2, 1.5)]
 
 
+@pytest.mark.parametrize(
+    ("open_table", "job", "expected"),
+    [
+        (LiveFactTable, refresh.refresh_warehouse, [(1, 9, 2), (2, 8, 1)]),
+        (FactTable, refresh.load_continuously, [(1, 7, 1), (1, 9, 1), (2, 8, 1)]),
+    ],
+)
+def test_each_batch_uses_the_dimension_as_it_is_stored_then(spark, tmp_path, monkeypatch, open_table, job, expected):
+    inbox, facts = Inbox(spark, tmp_path, EVENT), open_table(spark, tmp_path / "facts")
+    jobs = partial(read_job_dimension, spark, f"{tmp_path}/job")
+    stop_at_commits(monkeypatch, before=[2], after=[3])
+    for owners in ({1: 7}, {1: 9, 2: 8}):
+        listed = [{"id": job_id, "company_id": company_id} for job_id, company_id in owners.items()]
+        frame(spark, listed, JOB).write.mode("overwrite").parquet(f"{tmp_path}/job")
+        inbox.deliver(
+            [event(0, job_id=job_id) for job_id in owners], lambda rows: job(rows, jobs, facts, tmp_path, None)
+        )
+    assert tuples(facts.read(), "job_id", "company_id", "clicks") == expected
+
+
 def test_a_stream_is_not_started_afresh_into_a_table_that_has_counted_it(spark, tmp_path):
     inbox, facts = Inbox(spark, tmp_path, EVENT), LiveFactTable(spark, tmp_path / "facts")
-    inbox.deliver([event(1)], lambda rows: refresh.refresh_warehouse(rows, job_frame(spark), facts, tmp_path, None))
+    inbox.deliver([event(1)], lambda rows: refresh.refresh_warehouse(rows, no_jobs(spark), facts, tmp_path, None))
     with pytest.raises(ValueError, match="twice"):
-        refresh.refresh_warehouse(inbox.stream, job_frame(spark), facts, tmp_path / "elsewhere")
+        refresh.refresh_warehouse(inbox.stream, no_jobs(spark), facts, tmp_path / "elsewhere")
 
 
 def test_a_late_event_unites_sessions_that_end_days_later(spark, tmp_path):
-    inbox, table = Inbox(spark, tmp_path, EVENT), sessions.session_table(spark, tmp_path / "table")
+    inbox, table = Inbox(spark, tmp_path, EVENT), sessions.SessionTable(spark, tmp_path / "table")
     two_days = [event(n, f"2025-03-0{2 + n // 48} {n % 48 // 2:02}:{n % 2 * 30:02}") for n in range(97)]
     for rows in ([event(100, "2025-03-01 23:00"), *two_days], [event(101, "2025-03-01 23:30")]):
         inbox.deliver(rows, lambda stream: sessions.track_sessions(stream, table, tmp_path))
