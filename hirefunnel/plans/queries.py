@@ -4,21 +4,24 @@ Each function runs its job against new tables in the shared folder, never change
 stored, read back.
 """
 
-import uuid
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirefunnel.functions.clock import newest_time, utc_date
 from hirefunnel.operators.facts import fact_mark
 from hirefunnel.operators.joins import lookup_join
 from hirefunnel.operators.messages import complete_partial_events, message_events, message_text, with_event_fields
-from hirefunnel.plans import event_upkeep, fact_upkeep, feed, loads
+from hirefunnel.plans import event_upkeep, fact_upkeep, feed, loads, offboarding, recovery
+from hirefunnel.plans.change_feed import ChangeFeed
+from hirefunnel.plans.settlement import Settlement
+from hirefunnel.plans.star_schema import StarSchema
 from hirefunnel.plans.synthetic import sample_events
 from hirefunnel.schemas import EVENT, FACT, JOB
 from hirefunnel.session import materialize, work_folder
-from hirefunnel.sources.database import DatabaseFactTable, DatabaseTable, configured_database, embedded_database
-from hirefunnel.sources.datasets import as_job_dimension, read_dataset, read_jobs, read_payloads
+from hirefunnel.sources.database import new_warehouse
+from hirefunnel.sources.datasets import as_job_dimension, read_dataset, read_jobs
 from hirefunnel.sources.event_table import EventTable
 from hirefunnel.sources.fact_tables import FactTable
 from hirefunnel.sources.stored import StoredTable
@@ -27,7 +30,6 @@ from hirefunnel.sources.topics import FolderTopic
 RUN_ENDS = (datetime(2025, 2, 10, 12, 30, tzinfo=UTC), datetime(2025, 2, 24, 12, 30, tzinfo=UTC))
 BACKFILL_FROM = date(2025, 2, 10)
 BACKFILL_THROUGH = date(2025, 2, 16)
-REPAIR_FROM = date(2025, 3, 1)
 ARCHIVE_BEFORE = datetime(2025, 3, 10, tzinfo=UTC)
 SAMPLE_LOAD_TIME = datetime(2025, 3, 24, tzinfo=UTC)
 
@@ -64,27 +66,26 @@ def load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.poll_status(read_dataset(spark, data_dir, "tracking_live"), mark)
 
 
-def warehouse_database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write facts and jobs to new tables in a database, and read the facts back with whether their job is listed.
+def warehouse_database_round_trip(
+    spark: SparkSession, data_dir: str, fact_table: str = "loaded_facts", job_table: str = "loaded_job"
+) -> DataFrame:
+    """Write facts and jobs to a database, and read the facts back with whether their job is listed.
 
-    The database is the one in the session's settings, or else an embedded one.
+    The database is the one in the session's settings, or else an embedded one. Both tables must be absent or empty.
     """
-    database = configured_database(spark) or embedded_database(spark, work_folder(spark, "database"))
-    run = uuid.uuid4().hex[:16]
-    job_table = DatabaseTable(spark, database, f"job_{run}", JOB, split_by="id")
-    fact_table = DatabaseFactTable(spark, database, f"facts_{run}")
-    job_table.append(read_dataset(spark, data_dir, "job"))
-    fact_table.append(read_dataset(spark, data_dir, "warehouse_facts"))
-    listed = materialize(as_job_dimension(job_table.read()).select("job_id", F.lit(True).alias("listed")).distinct())
-    facts = lookup_join(fact_table.read(), listed, ["job_id"], "left")
-    return facts.select(*FACT, F.isnotnull("listed").alias("job_listed"))
+    facts, jobs = new_warehouse(spark, fact_table, job_table)
+    jobs.append(read_dataset(spark, data_dir, "job"))
+    facts.append(read_dataset(spark, data_dir, "warehouse_facts"))
+    listed = materialize(as_job_dimension(jobs.read()).select("job_id", F.lit(True).alias("listed")).distinct())
+    joined = lookup_join(facts.read(), listed, ["job_id"], "left")
+    return joined.select(*FACT, F.isnotnull("listed").alias("job_listed"))
 
 
 def api_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the first item of every feed response to a topic, and read the messages back."""
     folder = work_folder(spark, "feed")
     topic = FolderTopic(spark, f"{folder}/topic")
-    feed.publish_feed(read_payloads(spark, data_dir, "api_responses"), topic, folder)
+    feed.publish_feed(read_dataset(spark, data_dir, "api_responses"), topic, folder)
     return _decoded(topic).selectExpr("msg_offset AS response_id", "create_time", "message")
 
 
@@ -100,7 +101,7 @@ def feed_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "feed-chain")
     warehouse = FactTable(spark, f"{folder}/facts")
     feed.run_feed_chain(
-        read_payloads(spark, data_dir, "api_responses"),
+        read_dataset(spark, data_dir, "api_responses"),
         read_jobs(spark, data_dir),
         FolderTopic(spark, f"{folder}/topic"),
         EventTable(spark, f"{folder}/events"),
@@ -136,14 +137,14 @@ def fact_date_backfill(
     return warehouse.read()
 
 
-def fact_date_repair(spark: SparkSession, data_dir: str, first: date = REPAIR_FROM) -> DataFrame:
+def fact_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the live events, apply the topic's late events and corrections, and rebuild the dates that they change."""
     folder, jobs = work_folder(spark, "date-repair"), read_jobs(spark, data_dir)
     events, warehouse = EventTable(spark, f"{folder}/events"), FactTable(spark, f"{folder}/facts")
     events.upsert(read_dataset(spark, data_dir, "tracking_live"), distinct_keys=True)
     loads.load_next(events.read(), jobs, warehouse)
-    events.upsert(message_events(read_payloads(spark, data_dir, "topic_messages")))
-    return fact_upkeep.repair_dates(events.read(), jobs, warehouse, first)
+    events.upsert(message_events(read_dataset(spark, data_dir, "topic_messages")))
+    return fact_upkeep.repair_dates(events.read(), jobs, warehouse)
 
 
 def fact_company_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +180,7 @@ def partial_event_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete the topic's keyless messages and insert them into a keyed event table."""
     events = EventTable(spark, work_folder(spark, "events"))
     events.create()
-    events.upsert(complete_partial_events(read_payloads(spark, data_dir, "topic_messages")), distinct_keys=True)
+    events.upsert(complete_partial_events(read_dataset(spark, data_dir, "topic_messages")), distinct_keys=True)
     return events.stored.read().select("partition_id", "msg_offset", *EVENT)
 
 
@@ -193,6 +194,53 @@ def domain_sampled_events(
     return sample.read()
 
 
+def event_campaign_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the history with missing campaigns and groups recovered, and list the events that lacked one."""
+    copy = work_folder(spark, "recovered-events")
+    recovery.recover_ids(read_dataset(spark, data_dir, "tracking"), read_jobs(spark, data_dir)).write.parquet(copy)
+    return recovery.recoveries(spark.read.parquet(copy))
+
+
+def click_billing_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settle the click history into monthly invoices, net of double-fired, burst and overpriced clicks."""
+    settlement = Settlement(spark, work_folder(spark, "settlement"))
+    settlement.settle(read_dataset(spark, data_dir, "tracking"), read_jobs(spark, data_dir))
+    return settlement.invoices.read()
+
+
+def company_offboarding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export and erase the company with the most jobs in copies of the four stores, and return the receipt."""
+    folder = work_folder(spark, "offboarding")
+    history, live = offboarding.event_history_table(spark, f"{folder}/history"), EventTable(spark, f"{folder}/live")
+    dimension = StoredTable(spark, f"{folder}/job", JOB)
+    history.append(read_dataset(spark, data_dir, "tracking").withColumn("dates", utc_date("ts")))
+    live.upsert(read_dataset(spark, data_dir, "tracking_live"), distinct_keys=True)
+    dimension.append(read_dataset(spark, data_dir, "job"))
+    warehouse = _warehouse_copy(spark, data_dir)
+
+    stores = {"tracking": history, "tracking_live": live.stored, "warehouse_facts": warehouse, "job": dimension}
+    company_id = offboarding.largest_company(read_jobs(spark, data_dir))
+    offboarding.offboard_company(company_id, stores, f"{folder}/export")
+    return offboarding.erasure_receipt(company_id, stores, f"{folder}/export")
+
+
+def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the funnel's inserts, updates and deletes for each minute of the topic, and check a copy of it."""
+    messages = read_dataset(spark, data_dir, "topic_messages")
+    changes = ChangeFeed(spark, work_folder(spark, "changes"))
+    if last_arrival := newest_time(messages, "arrived_at"):
+        changes.publish(messages, until=last_arrival + timedelta(minutes=1))
+        changes.verify()
+    return changes.read()
+
+
+def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the flat warehouse into a star schema with stable keys, and read its facts back with their members."""
+    star = StarSchema(spark, work_folder(spark, "star"))
+    star.load(read_dataset(spark, data_dir, "warehouse_facts"), read_jobs(spark, data_dir))
+    return star.read()
+
+
 def _warehouse_copy(spark: SparkSession, data_dir: str) -> FactTable:
     warehouse = FactTable(spark, work_folder(spark, "facts"))
     warehouse.append(read_dataset(spark, data_dir, "warehouse_facts"))
