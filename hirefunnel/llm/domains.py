@@ -77,15 +77,23 @@ def _examples(
 
 
 def _features(text: bytes) -> np.ndarray:
-    """The buckets of the text's length and its shares of distinct words, punctuation and capitals; then of its words."""
+    """The buckets of the text's shapes, then those of its distinct words. The empty word is always among them."""
     words = np.sort(np.fromiter(map(zlib.crc32, [b"", *plain_words(text)]), np.uint32) % _BUCKETS)
     distinct = words[np.append(True, words[1:] != words[:-1])]
-    counted = (len(text) - len(text.translate(None, kind.encode())) for kind in (string.punctuation, string.ascii_uppercase))
-    shapes = [math.log2(len(words)), 8 * len(distinct) / len(words), *(16 * count / (len(text) + 1) for count in counted)]
-    hashed = [zlib.crc32(f"{number} {int(shape)}".encode()) % _BUCKETS for number, shape in enumerate(shapes)]
+    shapes = {
+        "length": math.log2(len(words)),
+        "variety": 8 * len(distinct) / len(words),
+        "punctuation": 16 * _share(text, string.punctuation),
+        "capitals": 16 * _share(text, string.ascii_uppercase),
+    }
+    hashed = [zlib.crc32(f"{name} {int(level)}".encode()) % _BUCKETS for name, level in shapes.items()]
     return np.concatenate([hashed, distinct]).astype(np.int32)
 
 
+def _share(text: bytes, characters: str) -> float:
+    return (len(text) - len(text.translate(None, characters.encode()))) / (len(text) + 1)
+
+
 def _values(features: np.ndarray) -> np.ndarray:
     """The words of any text make a vector of length 1."""
     values = np.full(len(features), (len(features) - _SHAPES) ** -0.5, np.float32)

@@ -31,6 +31,7 @@ def training_lengths(docs: DataFrame) -> DataFrame:
 
 def domain_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The mixture's `domain` of each document that has labels (`quality`, `toxic`); null if these leave it open."""
-    domain = F.when(F.expr("quality = 0 OR toxic = 1"), FLAGGED).when(F.expr("quality = 1 AND toxic = 0"), F.col("lang"))
+    is_flagged = F.expr("quality = 0 OR toxic = 1")
+    domain = F.when(is_flagged, FLAGGED).when(~is_flagged, F.col("lang"))
     verdicts = labels.select("doc_id", "quality", "toxic").distinct()
     return docs.select("doc_id", "lang").distinct().join(verdicts, "doc_id").select("doc_id", domain.alias("domain"))

@@ -34,7 +34,10 @@ def test_query_finds_every_exact_place(spark, typical_dir):
     for row in stored_rows(typical_dir, "documents"):
         words, result = words_of(row["text"]), results[row["doc_id"]]
         places = {
-            at: label for at in range(len(words)) for name, label in BASE.items() if tuple(words[at : at + len(name)]) == name
+            at: label
+            for at in range(len(words))
+            for name, label in BASE.items()
+            if tuple(words[at : at + len(name)]) == name
         }
         assert (result["n_words"], result["n_base"]) == (len(words), len(places))
         assert (result["first_word"], result["last_word"]) == (min(places, default=None), max(places, default=None))

@@ -39,7 +39,9 @@ def test_classifier_is_accurate_on_held_out_labels(spark, large_dir):
     classifier = train_domain_classifier(docs, labels.where("doc_id % 4 > 0"))
     held_out = records(docs.join(labels.where("doc_id % 4 = 0"), "doc_id"))
     posteriors = np.array(classifier.predict([row["text"].encode() for row in held_out]).to_pylist())
-    truth, guess = np.array([row["domain"] for row in held_out]), np.array(classifier.domains)[posteriors.argmax(axis=1)]
+    truth, guess = np.array(
+        [row["domain"] for row in held_out]
+    ), np.array(classifier.domains)[posteriors.argmax(axis=1)]
     assert np.allclose(posteriors.sum(axis=1), 1)
     assert (guess == truth).mean() > 0.9
     assert (guess == truth)[truth == recipes.FLAGGED].mean() > 0.7
@@ -74,8 +76,12 @@ def test_running_out_of_steps_is_reported(spark):
 
 def test_odd_rows_are_repeated_whole_as_the_plan_says(spark):
     texts = [*(prose(seed, lang="de" if seed < 15 else "en") for seed in range(90)), *ODD_TEXTS, prose(0, 100_000)]
-    docs = with_clashing_columns(documents(spark, [*texts, {"doc_id": None, "text": "x"}, {"doc_id": 1, "text": texts[1]}]))
-    labels = label_frame(spark, [*((at, "de" if at < 15 else "en") for at in range(90)), (3, "de"), (91, None), (999, "x")])
+    docs = with_clashing_columns(
+        documents(spark, [*texts, {"doc_id": None, "text": "x"}, {"doc_id": 1, "text": texts[1]}])
+    )
+    labels = label_frame(
+        spark, [*((at, "de" if at < 15 else "en") for at in range(90)), (3, "de"), (91, None), (999, "x")]
+    )
     arguments = (labels, F.when(F.col("doc_id") < 90, 100), Recipe({"en": 1, "de": 1}))
     plan = tuples(mixing_plan(docs, *arguments), "doc_id", "copies")
     mixed = mix_documents(docs.repartition(5), *arguments)

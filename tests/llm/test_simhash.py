@@ -67,7 +67,9 @@ def test_crowded_anchors_and_long_chains_lose_no_link(spark):
 def test_every_home_meets_every_member_in_one_tile_of_bounded_size(spark):
     members = spark.range(300).selectExpr("IF(id < 290, 1, 2) AS cell", "id % 3 = 0 AS at_home", "id")
     tiles = in_tiles(members, cell_sizes(members), "id", 20).groupBy("cell", "tile")
-    tiles = tiles.agg(*(F.collect_list(F.when(F.col(role), F.col("id"))) for role in ("as_home", "as_member"))).collect()
+    tiles = tiles.agg(
+        *(F.collect_list(F.when(F.col(role), F.col("id"))) for role in ("as_home", "as_member"))
+    ).collect()
     assert max(len(homes) + len(others) for *_, homes, others in tiles) < 70
     met = sorted((home, other) for *_, homes, others in tiles for home in homes for other in others)
     assert met == [(a, b) for a in range(0, 300, 3) for b in range(300) if (a < 290) == (b < 290)]

@@ -55,7 +55,9 @@ def test_query_reads_back_what_the_library_encodes(spark, typical_dir):
     digests = queries.token_shard_digests(spark, typical_dir)
     assert digests.dtypes == [(name, "bigint") for name in ("doc_id", "start", "n_tokens", "ids_crc32")]
     assert tuples(digests) == [
-        (doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))) for start, doc_id, ids in laid_out(rows)
+        (
+            doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+        ) for start, doc_id, ids in laid_out(rows)
     ]
 
 

@@ -113,11 +113,14 @@ def test_unclosed_markup_takes_linear_time(opening):
 def test_odd_long_and_repeated_rows(spark):
     long = " ".join(prose(1, 400_000).split())
     sources = [response(b""), response(b"twice", number=2), response(b"twice", number=2), response(long.encode())]
-    sources += [(None, b"x"), (None, None), (response(b"", number=3).header, None), response(b"x", **{"WARC-Type": "request"})]
+    sources += [
+        (None, b"x"), (None, None), (response(b"", number=3).header, None), response(b"x", **{"WARC-Type": "request"})
+    ]
     derived = build_derivatives(with_clashing_columns(frame(spark, sources)))
     assert "Exchange" not in physical_plan(derived)
     found = tuples(derived.select(warc.header_field("warc-type").alias("type"), "block", "header"))
-    assert sorted(block for kind, block, _ in found if kind == "conversion") == sorted([b"", b"twice", b"twice", long.encode()])
+    texts = [block for kind, block, _ in found if kind == "conversion"]
+    assert texts == sorted([b"", b"twice", b"twice", long.encode()])
     assert (len(found), len(set(found))) == (9, 7)
 
 
@@ -131,7 +134,9 @@ def test_archives_make_the_round_trip_and_other_tools_can_read_them(spark, tmp_p
 
     files = sorted(tmp_path.glob("a b/*.warc.gz"))
     plain = b"".join(gzip.decompress(file.read_bytes()) for file in files)
-    assert len(files) > 4 and plain.startswith(sources[0].header.encode() + b"\r\n\r\n" + sources[0].block + b"\r\n\r\n")
+    assert len(files) > 4 and plain.startswith(
+        sources[0].header.encode() + b"\r\n\r\n" + sources[0].block + b"\r\n\r\n"
+    )
     (tmp_path / "whole.warc").write_bytes(plain)
     (tmp_path / "cut.warc").write_bytes(plain[:1000])
     assert tuples(warc.read_crawl(spark, tmp_path / "whole.warc")) == expected
