@@ -21,10 +21,10 @@ def label_counts(labelled: DataFrame) -> dict[str, int]:
 
 
 def balanced_sample(labelled: DataFrame, counts: dict[str, int], max_rows: int, draw: Column) -> DataFrame:
-    """At most `max_rows` rows, about equally many of each `label` in `counts` as far as it has them."""
+    """At most `max_rows` distinct rows, about equally many of each `label` in `counts` as far as it has them."""
     count = F.create_map(*(F.lit(item) for entry in counts.items() for item in entry))[F.col("label")]
     place = draw * count
-    return labelled.where(place < max_rows / len(counts)).orderBy(place).limit(max_rows)
+    return labelled.where(place < max_rows / len(counts)).distinct().orderBy(place).limit(max_rows)
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:

@@ -103,3 +103,8 @@ def test_training_sample_is_bounded_and_keeps_rare_labels(spark):
     labelled = spark.range(20_000).selectExpr("id", "IF(id < 30, 'rare', 'common') AS label")
     sampled = label_counts(balanced_sample(labelled, label_counts(labelled), 200, uniform(F.col("id"))))
     assert sampled["rare"] == 30 and 60 < sampled["common"] <= 170
+
+
+def test_copies_of_one_row_do_not_crowd_the_others_out_of_the_sample(spark):
+    labelled = spark.range(3000).selectExpr("IF(id < 1000, 0, id - 1000) / 2000 AS draw", "'only' AS label")
+    assert balanced_sample(labelled, label_counts(labelled), 150, F.col("draw")).distinct().count() == 100
