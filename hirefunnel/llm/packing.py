@@ -68,6 +68,26 @@ def pack_sequences(lengths: DataFrame, costs: Mapping[int, float], shard_pieces:
     return map_groups(pieces, ["shard"], lambda shard: pack(shard), _PLACEMENT)
 
 
+def assemble_sequences(placements: DataFrame, tokens: DataFrame, pad_id: int) -> DataFrame:
+    """Fill the planned sequences from `tokens`, which has one row of `token_ids` for each `doc_id` that is placed.
+
+    Returns for each `sequence_id` its `token_ids`, padded to its capacity, and the `starts` of the pieces in it.
+    """
+    ids = F.slice("token_ids", (F.col("doc_offset") + 1).cast("int"), F.col("n_tokens").cast("int")).alias("ids")
+    documents = tokens.selectExpr("doc_id AS tokens_of", "token_ids")
+    padding = F.array_repeat(F.lit(pad_id), F.expr("int(capacity - filled)"))
+    return (
+        placements.join(documents, F.expr("doc_id <=> tokens_of"))
+        .groupBy("sequence_id", "capacity", "filled")
+        .agg(F.sort_array(F.collect_list(F.struct("position", ids))).alias("pieces"))
+        .select(
+            "sequence_id",
+            F.concat(F.flatten("pieces.ids"), padding).alias("token_ids"),
+            F.col("pieces.position").alias("starts"),
+        )
+    )
+
+
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[tuple[int, int]], list[int]]:
     """Place the sizes in the order given. Returns the sequence and position of each, and how full each sequence is."""
     places, filled, unplaced = [], [], sum(sizes)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from hirefunnel.llm import queries, recipes
-from hirefunnel.llm.packing import best_fit, downsized, pack_sequences
+from hirefunnel.llm.packing import assemble_sequences, best_fit, downsized, pack_sequences
 from tests.llm.corpus import with_clashing_columns
 from tests.support import records, tuples
 
@@ -79,6 +79,16 @@ def test_ties_are_placed_alike_however_the_rows_are_partitioned(spark):
     assert tuples(once) == tuples(again)
 
 
+def test_sequences_are_assembled_from_the_placed_pieces_and_padded(spark):
+    documents = [(1, list(range(100, 119))), (None, [7, 8, 9, 10]), (3, [])]
+    tokens = spark.createDataFrame(documents, "doc_id bigint, token_ids array<int>")
+    plan = pack_sequences(tokens.selectExpr("doc_id", "size(token_ids) AS n_tokens"), COSTS)
+    assert tuples(assemble_sequences(plan, tokens, pad_id=0)) == [
+        (0, list(range(100, 116)), [0]),
+        (1, [7, 8, 9, 10, 116, 117, 118, 0], [0, 4]),
+    ]
+
+
 def test_lengths_must_be_positive(spark):
     with pytest.raises(ValueError):
         packed(spark, [(1, 1)], {0: 1.0})
