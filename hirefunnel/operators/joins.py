@@ -24,6 +24,7 @@ def lookup_join(
     """Inner or left join that broadcasts `lookup` if its size allows, and else spreads the hot keys.
 
     Unless the caller knows a bound `max_bytes`, `lookup` is measured first, so pass one that is cheap to read twice.
+    Hot keys are found by a pass over `rows`. So give a scan or stored rows; aggregates have none and need a plain join.
     """
     if _fits_broadcast(rows.sparkSession, measured_size(lookup) if max_bytes is None else max_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)

@@ -15,6 +15,7 @@ from hirefunnel.plans.loads import events_after
 from hirefunnel.schemas import FACT_COUNTS, GRAIN
 from hirefunnel.session import materialize
 from hirefunnel.sources.fact_tables import FactTable
+from hirefunnel.sources.protocols import Warehouse
 from hirefunnel.sources.stored import StoredTable, days_of
 
 GRAIN_TOTALS = {**GRAIN, "spend_hour": "bigint", **FACT_COUNTS}
@@ -30,7 +31,7 @@ def compact_facts(facts: DataFrame, target: StoredTable) -> None:
 
 
 def backfill_dates(
-    events: DataFrame, jobs: DataFrame, warehouse: FactTable, first: date, last: date, source: str = DEFAULT_SOURCE
+    events: DataFrame, jobs: DataFrame, warehouse: Warehouse, first: date, last: date, source: str = DEFAULT_SOURCE
 ) -> None:
     """Rebuild the dates from `first` through `last` from the events. A date without events ends up empty.
 
@@ -46,7 +47,7 @@ def backfill_dates(
 
 
 def repair_dates(
-    events: DataFrame, jobs: DataFrame, warehouse: FactTable, first: date | None = None, source: str = DEFAULT_SOURCE
+    events: DataFrame, jobs: DataFrame, warehouse: Warehouse, first: date | None = None, source: str = DEFAULT_SOURCE
 ) -> DataFrame:
     """Rebuild the dates up to the mark whose facts disagree with the events, and return what changed.
 

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 from urllib.parse import urlparse
 
@@ -24,7 +24,7 @@ from hirefunnel.operators.funnel import add_tallies, facts_from_tallies, tallies
 from hirefunnel.schemas import FACT, FACT_COUNTS, GRAIN, JOB, Schema, conform, ddl
 from hirefunnel.session import materialize, settings_under, work_folder
 from hirefunnel.sources.footprint import Stretch, footprint_of, with_grain_hour
-from hirefunnel.sources.stored import Batch
+from hirefunnel.sources.stored import Batch, Days
 
 _log = logging.getLogger(__name__)
 
@@ -263,6 +263,13 @@ class DatabaseFactTable(DatabaseTable):
         self.append(facts)
         return facts
 
+    def replace(self, rows: DataFrame, days: Days, mark: str | None = None) -> None:
+        """Put facts in place of these dates in one transaction. As in a load, their stamps carry the mark."""
+        dates = self.database.quoted("dates")
+        conditions = [f"{dates} = '{date.fromisoformat(str(day))}'" if day else f"{dates} IS NULL" for day in days]
+        with self._staged(materialize(rows)) as staging:
+            self._execute(*(f"DELETE FROM {self.name} WHERE {test}" for test in conditions), self._insert_from(staging))
+
     def has_batches(self) -> bool:
         return self._batches.count() > 0
 

@@ -5,7 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from hirefunnel.sources.stored import Batch
+from hirefunnel.sources.stored import Batch, Days
 
 
 class Topic(Protocol):
@@ -35,6 +35,8 @@ class Warehouse(Protocol):
 
     def load(self, facts: DataFrame, mark: datetime | None) -> DataFrame: ...
 
+    def replace(self, rows: DataFrame, days: Days, *, mark: str) -> None: ...
+
     def read(self) -> DataFrame: ...
 
 

@@ -93,8 +93,8 @@ def test_repair_adds_late_events_and_removes_what_polling_doubled(spark, tmp_pat
     assert repair_dates(events, jobs, warehouse, date(2025, 3, 2)).isEmpty()
 
 
-def test_repair_sees_the_bids_of_every_kind_on_every_date_and_not_the_dimensions_copies(spark, tmp_path):
-    warehouse, jobs = FactTable(spark, tmp_path), job_frame(spark, (1, 100), (1, 200))
+def test_repair_sees_the_bids_of_every_kind_on_every_date_and_not_the_dimensions_copies(spark, warehouse):
+    jobs = job_frame(spark, (1, 100), (1, 200))
     untouched = [event(1, "2025-03-02"), event(2, "1970-01-01"), event(3, None), event(4, "9999-12-31")]
     loads.load_next(frame(spark, [*untouched, event(5, "2001-01-05", "conversion", bid=1)]), jobs, warehouse)
     events = frame(spark, [*untouched, event(5, "2001-01-05", "conversion", bid=9), event(6, "2025-03-03", bid=5)])
@@ -103,8 +103,8 @@ def test_repair_sees_the_bids_of_every_kind_on_every_date_and_not_the_dimensions
     assert repair_dates(events, job_frame(spark), warehouse).isEmpty()
 
 
-def test_repair_covers_undated_events_once_a_full_load_has_taken_such(spark, tmp_path):
-    warehouse, undated = FactTable(spark, tmp_path), [event(1, None), event(2, None)]
+def test_repair_covers_undated_events_once_a_full_load_has_taken_such(spark, warehouse):
+    undated = [event(1, None), event(2, None)]
     run(loads.load_all, warehouse, [event(0), undated[0]])
     assert tuples(repair_dates(frame(spark, [event(0), *undated]), job_frame(spark), warehouse)) == [(None, 1, 1, 1)]
     assert tuples(warehouse.read(), "dates", "clicks") == [(None, 2), (date(2025, 3, 1), 1)]
