@@ -15,8 +15,8 @@ from hirefunnel.llm.packing import pack_sequences
 from hirefunnel.llm.quality import judge_quality
 from hirefunnel.llm.simhash import near_duplicate_groups
 from hirefunnel.llm.tables import read_table, tokenizer_file
-from hirefunnel.llm.tasks import from_arrays, utf8
-from hirefunnel.llm.token_shards import read_token_shards, write_token_shards
+from hirefunnel.llm.tasks import utf8
+from hirefunnel.llm.token_shards import map_token_shards, write_token_shards
 from hirefunnel.llm.vector_join import near_duplicate_vectors
 from hirefunnel.session import work_folder
 
@@ -25,12 +25,7 @@ def token_shard_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as token shards, and read back each one's place, length and checksum."""
     docs, folder = read_table(spark, data_dir, "documents"), work_folder(spark, "token-shards")
     write_token_shards(docs, folder, tokenizer_file(recipes.SHARD_TOKENIZER), recipes.END_OF_DOCUMENT_ID)
-    return read_token_shards(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        from_arrays(F.col("token_ids"), _checksums, "bigint").alias("ids_crc32"),
-    )
+    return map_token_shards(spark, folder, _digests, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +77,9 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(utf8(F.col("doc_id"))) % 3 == 1
     found = train_language_identifier(docs.where(~held_out)).identify(F.col("text"))
-    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
+    return docs.select(
+        "doc_id", held_out.alias("held_out"), found.alias("found")
+    ).select("doc_id", "held_out", "found.*")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +102,9 @@ def _listed(names: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(names)), ",")
 
 
-def _checksums(token_ids: pa.Array) -> pa.Array:
-    """The CRC-32 of each list of ids, taken as little-endian unsigned 32-bit integers."""
-    ids = token_ids.values.to_numpy().astype("<u4")
-    return pa.array([zlib.crc32(ids[begin:end]) for begin, end in pairwise(token_ids.offsets.to_pylist())], pa.int64())
+def _digests(documents: pa.RecordBatch) -> pa.RecordBatch:
+    """In place of each list of ids its length and its CRC-32, taken over little-endian unsigned 32-bit integers."""
+    ids, offsets = documents["token_ids"].values.to_numpy().astype("<u4"), documents["token_ids"].offsets.to_pylist()
+    checksums = pa.array([zlib.crc32(ids[begin:end]) for begin, end in pairwise(offsets)], pa.int64())
+    lengths = documents["token_ids"].value_lengths().cast(pa.int64())
+    return documents.drop_columns("token_ids").append_column("n_tokens", lengths).append_column("ids_crc32", checksums)

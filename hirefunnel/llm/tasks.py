@@ -32,12 +32,8 @@ def from_texts(text: Column, compute: Callable[[list[bytes]], pa.Array], result_
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part].to_pylist()) for part in slices_by_size(texts)])
 
-    return from_arrays(utf8(text), in_slices, result_type)
-
-
-def from_arrays(values: Column, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     _share_package(SparkSession.active())
-    return F.arrow_udf(compute, result_type)(values)
+    return F.arrow_udf(in_slices, result_type)(utf8(text))
 
 
 def map_batches(

@@ -12,7 +12,7 @@ The folder's manifest lists the shards with `n_docs`, `n_tokens` and `start`, th
 
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, partial
 from itertools import chain
 from typing import NamedTuple
@@ -61,9 +61,15 @@ def write_token_shards(
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document: `doc_id`, `start` (the number of ids before it in the corpus) and `token_ids`."""
+    return map_token_shards(spark, folder, lambda batch: batch, "doc_id bigint, start bigint, token_ids array<int>")
+
+
+def map_token_shards(
+    spark: SparkSession, folder: str, derive: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """What `derive` makes of batches of those rows. It runs in the worker that reads them, so the ids stay there."""
     files = FileSet.at(spark, folder)
-    schema = "doc_id bigint, start bigint, token_ids array<int>"
-    return map_batches(files.manifest(spark), partial(_read_shards, files), schema)
+    return map_batches(files.manifest(spark), lambda entries: map(derive, _read_shards(files, entries)), schema)
 
 
 class TokenShard:
