@@ -5,11 +5,10 @@ string field. These wrappers hold senders to RFC 8259 and to the declared types.
 doubtful text is looked at a second time.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hirefunnel.functions.binding import let
 from hirefunnel.schemas import Schema, ddl
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
@@ -24,11 +23,6 @@ _LIKE_ANOTHER_TYPE = r'\A(?:[\[{"]|(?:true|false|[-+.\deE]++)\z)'
 _TOKEN = rf'(?s)[\[{{](?:[^"\[\]{{}}]++|{_STRING})*+[\]}}]|{_STRING}|[^"\[\]{{}},]++|.'
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def json_object(text: Column, fields: Schema) -> Column:
     """These string and integer fields of text that is exactly one well-formed object, null for any other text.
 

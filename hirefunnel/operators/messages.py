@@ -7,8 +7,9 @@ where they are absent or of the wrong type, and unknown fields are ignored. Ever
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirefunnel.functions.binding import let
 from hirefunnel.functions.clock import utc_text
-from hirefunnel.functions.json_text import json_object, let
+from hirefunnel.functions.json_text import json_object
 from hirefunnel.functions.timeuuid import is_time_uuid, time_uuid
 from hirefunnel.schemas import EVENT, EVENT_ATTRIBUTES, EVENT_VALUES, POSITION, ddl
 
