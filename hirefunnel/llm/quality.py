@@ -9,7 +9,6 @@ merges by adding counts, and gives the same quantiles however the data is partit
 """
 
 import math
-from collections.abc import Callable
 from functools import reduce
 from operator import add
 from typing import NamedTuple
@@ -17,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirefunnel.functions.binding import let
 from hirefunnel.llm.staging import staged, whole_row
 from hirefunnel.operators.joins import lookup_join
 from hirefunnel.session import materialize
@@ -99,9 +99,9 @@ def text_measures(text: Column) -> Column:
 
     def from_words(words: Column) -> Column:
         word_hashes = F.transform(words, lambda word: F.xxhash64(word))
-        return _once(word_hashes, lambda hashes: _once(worded_lines, lambda lines: counts(words, hashes, lines)))
+        return let(word_hashes, lambda hashes: let(worded_lines, lambda lines: counts(words, hashes, lines)))
 
-    return _once(all_words, from_words)
+    return let(all_words, from_words)
 
 
 def sketch_signals(measured: DataFrame) -> DataFrame:
@@ -198,10 +198,10 @@ def _repeated_words(word_hashes: Column) -> Column:
 
     def covered(windows: Column) -> Column:
         by_hash = F.sort_array(F.transform(windows, lambda window, at: F.struct(window.alias("hash"), at.alias("at"))))
-        starts = F.sort_array(_once(by_hash, _with_equal_neighbour)["at"])
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), _once(starts, _words_covered)).otherwise(0)
+        starts = F.sort_array(let(by_hash, _with_equal_neighbour)["at"])
+        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), let(starts, _words_covered)).otherwise(0)
 
-    return _once(all_windows, covered)
+    return let(all_windows, covered)
 
 
 def _doubled_windows(windows: Column, words: int) -> Column:
@@ -211,7 +211,7 @@ def _doubled_windows(windows: Column, words: int) -> Column:
         front, back = (F.slice(hashes, first, F.size(hashes) - words) for first in (1, 1 + words))
         return F.zip_with(front, back, lambda left, right: F.xxhash64(left, right))
 
-    return _once(windows, paired)
+    return let(windows, paired)
 
 
 def _with_equal_neighbour(windows: Column) -> Column:
@@ -224,8 +224,3 @@ def _with_equal_neighbour(windows: Column) -> Column:
 def _words_covered(starts: Column) -> Column:
     up_to_next = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_WINDOW_WORDS)))
     return F.aggregate(up_to_next, F.lit(0), add)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once per row. Spark would otherwise repeat it for each element of a function that uses it."""
-    return F.transform(F.array(value), use)[0]
