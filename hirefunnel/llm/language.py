@@ -4,6 +4,7 @@ The network learns from a bounded sample and has a few thousand weights. Tasks t
 text, with no shuffle. A text's probabilities are those of its windows, weighted by the letters in each.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,13 +65,17 @@ def train_language_identifier(
     return LanguageIdentifier(languages, network)
 
 
-def filter_by_language(docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.35) -> DataFrame:
+def filter_by_language(
+    docs: DataFrame, identifier: LanguageIdentifier, wanted: Collection[str] | None = None, min_score: float = 0.35
+) -> DataFrame:
     """The rows, with all their columns, whose `text` has a letter and a language that scores `min_score` or more.
 
-    The default lets a text in two languages pass, but not one that resembles none more than the others.
+    That language must be among `wanted`, by default any that was learned. The default score lets a text in two
+    languages pass, but not one that resembles none more than the others.
     """
-    score = identifier.identify(F.col("text"))["score"]
-    return docs.where(_has_letter(F.col("text")) & (score >= min_score))
+    found = identifier.identify(F.col("text"))
+    is_wanted = found["lang_pred"].isin(list(identifier.languages if wanted is None else wanted))
+    return docs.where(_has_letter(F.col("text")) & is_wanted & (found["score"] >= min_score))
 
 
 def _has_letter(text: Column) -> Column:

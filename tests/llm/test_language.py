@@ -10,7 +10,7 @@ from hirefunnel.llm.byte_network import PADDING, ByteNetwork, windows_of
 from hirefunnel.llm.language import filter_by_language, train_language_identifier
 from hirefunnel.llm.learning import balanced_sample, label_counts, uniform
 from tests.llm.corpus import SYLLABLES, by_id, document_table, documents, prose, stored_rows, with_clashing_columns
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 LABELLED = [{"text": prose(seed, 60, lang), "lang": lang} for seed in range(30) for lang in SYLLABLES]
 
@@ -65,6 +65,8 @@ def test_filter_keeps_whole_rows_and_their_repeats(spark, identifier):
     assert kept.dtypes == docs.dtypes
     assert tuples(kept, "doc_id") == [(2,), (2,), (3,), (3,)]
     assert tuples(filter_by_language(docs, identifier, min_score=0.8), "doc_id", "score") == [(2, "extra")]
+    assert tuples(filter_by_language(docs, identifier, wanted=["de", "fr"]), "doc_id") == [(3,)]
+    assert physical_plan(filter_by_language(docs, identifier)).count("in_slices(") == 1
 
 
 @pytest.mark.parametrize(("label", "expected"), [(None, "und"), ("en", "en")])
