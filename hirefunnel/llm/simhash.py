@@ -74,19 +74,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the one row of each group of `near_duplicate_groups` that has the smallest doc_id.
 
-    A null doc_id counts as the greatest. Among rows with one doc_id a hash of the text decides, and of repeated rows
-    one stays.
+    A null doc_id counts as the greatest. Among rows with one doc_id a hash of the text decides, and of rows that are
+    equal in both, one stays. `docs` is read twice, so should be stored. Only the second reading carries the texts on.
     """
-    fingerprinted = docs.select(
-        whole_row(),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")).alias("rank"),
-        simhash(F.col("text"), shingle_words).alias("fingerprint"),
-    )
-    rows = staged(fingerprinted, "fingerprints")
-    grouped = with_fingerprint_group(rows.drop("row"), max_distance)
-    survivors = grouped.groupBy("group").agg(F.min(F.struct("rank", "row_id"))["row_id"].alias("row_id"))
-    return rows.join(survivors, "row_id", "left_semi").select("row.*")
+    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")).alias("rank")
+    rows = staged(docs.select(rank, simhash(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
+    survivors = with_fingerprint_group(rows, max_distance).groupBy("group").agg(F.min("rank").alias("rank"))
+    return docs.select(whole_row(), rank).dropDuplicates(["rank"]).join(survivors, "rank", "left_semi").select("row.*")
 
 
 def with_fingerprint_group(rows: DataFrame, max_distance: int = MAX_DISTANCE, tile_side: int = 1024) -> DataFrame:
