@@ -23,7 +23,7 @@ from hirefunnel.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter, or are in none of the corpus's languages."""
+    """Drop the documents that are null, have no letter, or whose language cannot be told."""
     return filter_by_language(docs, train_language_identifier(docs))
 
 
