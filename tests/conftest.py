@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     os.environ["TZ"] = "America/New_York"
     time.tzset()
     folder = tmp_path_factory.mktemp("spark")
+    derby_log = f"-Dderby.stream.error.file={folder}/derby.log"
     session = build_session(
         "local[*]",
         {
@@ -22,7 +23,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
+            # Tiny jobs never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m {derby_log}",
             "spark.sql.warehouse.dir": f"{folder}/warehouse",
             CHECKPOINT_DIR: f"{folder}/shared",
         },
