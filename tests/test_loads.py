@@ -99,7 +99,7 @@ def test_repair_sees_the_bids_of_every_kind_on_every_date_and_not_the_dimensions
     loads.load_next(frame(spark, [*untouched, event(5, "2001-01-05", "conversion", bid=1)]), jobs, warehouse)
     events = frame(spark, [*untouched, event(5, "2001-01-05", "conversion", bid=9), event(6, "2025-03-03", bid=5)])
     assert tuples(repair_dates(events, jobs, warehouse)) == [(date(2001, 1, 5), 1, 0, 0), (date(2025, 3, 3), 1, 1, 5)]
-    assert tuples(warehouse.read([date(2001, 1, 5)]), "bid_set", "spend_hour") == [(9.0, 9)] * 2
+    assert tuples(warehouse.read().where("conversion > 0"), "bid_set", "spend_hour") == [(9.0, 9)] * 2
     assert repair_dates(events, job_frame(spark), warehouse).isEmpty()
 
 
