@@ -4,12 +4,14 @@ import html
 import re
 from typing import NamedTuple
 
-# The HTML elements that begin a new line, and those that only stand apart from their neighbours.
-_BLOCKS = frozenset(
+# The HTML elements that begin a new line.
+_BLOCKS = (
     "address article aside blockquote body br caption dd details div dl dt fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section summary table tr ul".split()
-)
-_CELLS = frozenset(("td", "th"))
+    "h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section summary table tr ul"
+).split()
+# What stands in the text for an element's tags. Of those that leave nothing, only the commonest need be listed.
+_GAPS = {**dict.fromkeys(_BLOCKS, "\n"), "td": " ", "th": " ", **dict.fromkeys(("a", "b", "em", "i", "span"), "")}
+_BARE_TAGS = {f"<{slash}{name}>": gap for name, gap in _GAPS.items() for slash in ("", "/")}
 # The attribute in which each linking element has its address.
 _LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "img": "src", "iframe": "src", "script": "src"}
 
@@ -37,6 +39,8 @@ def parse_page(source: str) -> Page:
     titles, metas, links = [], [], []
 
     def replacement(markup: re.Match) -> str:
+        if (gap := _BARE_TAGS.get(markup[0])) is not None:
+            return gap
         raw_name, raw_attributes, content, name, attributes = markup.groups()
         name, attributes = (raw_name or name or "").lower(), raw_attributes or attributes
         if attributes and name == "meta":
@@ -45,15 +49,20 @@ def parse_page(source: str) -> Page:
             if url := _attributes(attributes).get(_LINK_ATTRIBUTES[name]):
                 links.append({"tag": name, "url": url})
         elif name == "title" and content:
-            titles.append(" ".join(_unescaped(content).split()))
+            titles.append(_collapsed(_unescaped(content)))
             return f"\n{content}\n"
-        return "\n" if name in _BLOCKS else " " if name in _CELLS else ""
+        return _GAPS.get(name, "")
 
     lines = _unescaped(_MARKUP.sub(replacement, source.replace("\n", " "))).split("\n")
-    text = "\n".join(filter(None, (" ".join(line.split()) for line in lines if line)))
+    text = "\n".join(filter(None, map(_collapsed, filter(None, lines))))
     return Page(text, titles[0] if titles else None, metas, links)
 
 
+def _collapsed(line: str) -> str:
+    """The only printable white space is the space itself, so most lines need not be taken apart."""
+    return line.strip() if line.isprintable() and "  " not in line else " ".join(line.split())
+
+
 def _attributes(text: str) -> dict[str, str]:
     return {name.lower(): _unescaped("".join(quoted)) for name, *quoted in _ATTRIBUTE.findall(text)}
 
