@@ -29,11 +29,12 @@ from hirefunnel.session import materialize, shuffle_partitions
 
 _ROUNDING_MARGIN = 1e-6
 _COSINE_DOUBT = 1e-12
-_VECTORS_AT_ONCE = 512
+_VECTORS_AT_ONCE = 128
+_LEAST_PIVOTS = 12
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, min_cosine: float = 0.95, tile_side: int = 2048, max_pivots: int = 2048
+    vectors: DataFrame, min_cosine: float = 0.95, tile_side: int = 8192, max_pivots: int = 2048
 ) -> DataFrame:
     """Link the rows (`vec_id`, `embedding`) whose cosine in double precision is at least `min_cosine`.
 
@@ -91,7 +92,7 @@ def _has_direction(embedding: Column) -> Column:
 def _join_cells(classes: DataFrame, min_cosine: float, tile_side: int, max_pivots: int) -> DataFrame:
     """For each tile and linked `node` in it: its `partners` there, and the `root` that they connect it with."""
     spark = classes.sparkSession
-    pivots = _choose_pivots(classes, min(max_pivots, classes.count() // tile_side + 1))
+    pivots = _choose_pivots(classes, min(max_pivots, classes.count() // tile_side + _LEAST_PIVOTS))
     assigned = map_batches(
         classes.repartition(shuffle_partitions(spark), "node"),
         partial(_assign_cells, spark.sparkContext.broadcast(pivots), math.sqrt(2 - 2 * min_cosine)),
@@ -135,10 +136,8 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     partners, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for rows, vectors in _matrices(tile["embedding"].combine_chunks()):
         homes, members = rows[as_home[rows]], rows[as_member[rows]]
-        home_vectors, member_vectors = vectors[as_home[rows]], vectors[as_member[rows]]
-        for first in range(0, len(homes), _VECTORS_AT_ONCE):
-            ours, theirs = _close_pairs(home_vectors[first : first + _VECTORS_AT_ONCE], member_vectors, min_cosine)
-            links = np.stack([homes[first + ours], members[theirs]])
+        for ours, theirs in _close_pairs(vectors[as_home[rows]], vectors[as_member[rows]], min_cosine):
+            links = np.stack([homes[ours], members[theirs]])
             ours, theirs = links = links[:, links[0] != links[1]]
             # Two vectors at home meet once in either role. A visitor meets its partner only here.
             np.add.at(partners, ours, copies[theirs])
@@ -150,16 +149,18 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     return pa.table({"node": nodes[linked], "partners": partners[linked], "root": nodes[roots[linked]]})
 
 
-def _close_pairs(left: np.ndarray, right: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs too near the threshold to trust a matrix product are settled alone, the same way in every tile."""
-    cosines = _unit(left) @ _unit(right).T
-    ours, theirs = np.divmod(np.flatnonzero(cosines >= min_cosine - _COSINE_DOUBT), max(len(right), 1))
-    close = cosines[ours, theirs] >= min_cosine + _COSINE_DOUBT
-    doubtful = np.flatnonzero(~close)
-    for some in np.split(doubtful, range(_VECTORS_AT_ONCE, len(doubtful), _VECTORS_AT_ONCE)):
-        a, b = left[ours[some]], right[theirs[some]]
-        close[some] = (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1)) >= min_cosine
-    return ours[close], theirs[close]
+def _close_pairs(left: np.ndarray, right: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Block by block. Pairs too near the threshold to trust a matrix product are settled the same way in every tile."""
+    left_units, right_units = _unit(left), _unit(right)
+    for first in range(0, len(left), _VECTORS_AT_ONCE):
+        cosines = left_units[first : first + _VECTORS_AT_ONCE] @ right_units.T
+        ours, theirs = np.divmod(np.flatnonzero(cosines >= min_cosine - _COSINE_DOUBT), max(len(right), 1))
+        close = cosines[ours, theirs] >= min_cosine + _COSINE_DOUBT
+        doubtful = np.flatnonzero(~close)
+        for some in np.split(doubtful, range(_VECTORS_AT_ONCE, len(doubtful), _VECTORS_AT_ONCE)):
+            a, b = left[first + ours[some]], right[theirs[some]]
+            close[some] = (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1)) >= min_cosine
+        yield first + ours[close], theirs[close]
 
 
 def _matrices(embeddings: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
