@@ -2,7 +2,7 @@
 
 Bytes are embedded, filters of several widths slide over the window, each filter's strongest response is kept, and a
 softmax layer turns those into probabilities. See Kim, "Convolutional Neural Networks for Sentence Classification"
-(2014). All filters share one kernel matrix, in which the narrower ones end in zeros, so a batch is one product.
+(2014). All filters share one kernel matrix, in which the narrower ones end in zeros, so a window is one product.
 """
 
 from collections.abc import Sequence
@@ -55,7 +55,7 @@ class ByteNetwork:
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """One row per window. Few are convolved at a time, so that the work stays in the processor's cache."""
         strongest = [
-            self._responses(self._patches(windows[first : first + _WINDOWS_AT_ONCE])).max(axis=0)
+            (self._patches(windows[first : first + _WINDOWS_AT_ONCE]) @ self.weights["kernel"]).max(axis=1)
             for first in range(0, len(windows), _WINDOWS_AT_ONCE)
         ]
         return self._classify(np.concatenate(strongest))[1]
@@ -75,9 +75,9 @@ class ByteNetwork:
     def gradients(self, windows: np.ndarray, classes: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean cross-entropy. Pooling lets only the place of each filter's strongest response contribute."""
         patches, rows = self._patches(windows), np.arange(len(windows))[:, None]
-        responses = self._responses(patches)
-        places = responses.argmax(axis=0)
-        features, errors = self._classify(responses.max(axis=0))
+        responses = patches @ self.weights["kernel"]
+        places = responses.argmax(axis=1)
+        features, errors = self._classify(responses.max(axis=1))
         errors[rows[:, 0], classes] -= 1
         errors /= len(windows)
 
@@ -86,19 +86,16 @@ class ByteNetwork:
         by_symbol = (by_filter[..., None] * self.weights["kernel"].T).reshape(-1, _EMBEDDING_SIZE)
         return {
             "embedding": np.stack([np.bincount(symbols, column, PADDING + 1) for column in by_symbol.T], axis=1),
-            "kernel": np.einsum("wfp,wf->pf", patches[places, rows], by_filter) * _IN_FILTER,
+            "kernel": np.einsum("wfp,wf->pf", patches[rows, places], by_filter) * _IN_FILTER,
             "filter_bias": by_filter.sum(axis=0),
             "output": features.T @ errors,
             "output_bias": errors.sum(axis=0),
         }
 
     def _patches(self, windows: np.ndarray) -> np.ndarray:
-        """The embeddings under the widest filter, by place and window."""
+        """The embeddings under the widest filter, by window and place."""
         embedded = self.weights["embedding"].take(windows, axis=0).reshape(len(windows), -1)
-        return sliding_window_view(embedded, _PATCH, axis=1)[:, ::_EMBEDDING_SIZE].transpose(1, 0, 2)
-
-    def _responses(self, patches: np.ndarray) -> np.ndarray:
-        return (patches.copy().reshape(-1, _PATCH) @ self.weights["kernel"]).reshape(*patches.shape[:2], -1)
+        return sliding_window_view(embedded, _PATCH, axis=1)[:, ::_EMBEDDING_SIZE].copy()
 
     def _classify(self, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         features = np.maximum(strongest + self.weights["filter_bias"], 0)
