@@ -118,7 +118,11 @@ class DatabaseTable:
     def append(self, rows: DataFrame) -> None:
         """Add all of these rows or, if anything fails, none. They are read twice, so should be stored already."""
         with self._staged(rows) as staging:
-            self._execute(self._insert_from(staging))
+            if self.exists():
+                self._execute(self._insert_from(staging))
+            else:
+                # Building an index over loaded rows is far cheaper than keeping it up row by row.
+                self._execute(self._definition(), self._insert_from(staging), *self._index_definitions())
 
     def read(self) -> DataFrame:
         """The whole table. Spark passes column choices and simple filters on to the database."""
@@ -158,7 +162,6 @@ class DatabaseTable:
     @contextmanager
     def _staged(self, rows: DataFrame, *indexes: Sequence[str]) -> Iterator["DatabaseTable"]:
         """A new table with these rows, dropped afterwards. Raises if a repeated task has doubled its share."""
-        self.create()
         schema = {**self.schema, **dict.fromkeys(self._times, "varchar(32)")}
         staging = DatabaseTable(self.spark, self.database, f"{self.name}_{uuid.uuid4().hex[:12]}", schema, indexes)
         times = {name: F.coalesce(utc_text(name), F.lit("")) for name in self._times}
@@ -267,6 +270,7 @@ class DatabaseFactTable(DatabaseTable):
         """Put facts in place of these dates in one transaction. As in a load, their stamps carry the mark."""
         dates = self.database.quoted("dates")
         conditions = [f"{dates} = '{date.fromisoformat(str(day))}'" if day else f"{dates} IS NULL" for day in days]
+        self.create()
         with self._staged(materialize(rows)) as staging:
             self._execute(*(f"DELETE FROM {self.name} WHERE {test}" for test in conditions), self._insert_from(staging))
 
