@@ -26,6 +26,7 @@ from hirefunnel.llm.staging import staged, whole_row
 from hirefunnel.llm.tasks import from_texts, map_batches
 from hirefunnel.llm.tiles import cell_sizes, in_tiles, spanning_stars
 from hirefunnel.operators.components import connected_components
+from hirefunnel.operators.grouping import first_per_key
 from hirefunnel.operators.joins import lookup_join
 from hirefunnel.session import materialize, shuffle_partitions
 
@@ -77,10 +78,11 @@ def drop_near_duplicates(
     A null doc_id counts as the greatest. Among rows with one doc_id a hash of the text decides, and of rows that are
     equal in both, one stays. `docs` is read twice, so should be stored. Only the second reading carries the texts on.
     """
-    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")).alias("rank")
-    rows = staged(docs.select(rank, simhash(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
-    survivors = with_fingerprint_group(rows, max_distance).groupBy("group").agg(F.min("rank").alias("rank"))
-    return docs.select(whole_row(), rank).dropDuplicates(["rank"]).join(survivors, "rank", "left_semi").select("row.*")
+    ranking = {"unnamed": F.isnull("doc_id"), "id": F.coalesce("doc_id", F.lit(0)), "text_hash": F.xxhash64("text")}
+    rank, names = [column.alias(name) for name, column in ranking.items()], list(ranking)
+    rows = staged(docs.select(*rank, simhash(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
+    survivors = first_per_key(with_fingerprint_group(rows, max_distance), ["group"], names).select(*names)
+    return docs.select(whole_row(), *rank).dropDuplicates(names).join(survivors, names, "left_semi").select("row.*")
 
 
 def with_fingerprint_group(rows: DataFrame, max_distance: int = MAX_DISTANCE, tile_side: int = 1024) -> DataFrame:

@@ -8,9 +8,10 @@ from xxhash import xxh64_intdigest
 
 from hirefunnel.llm import queries
 from hirefunnel.llm.simhash import drop_near_duplicates, near_duplicate_groups, with_fingerprint_group
+from hirefunnel.llm.tables import read_table
 from hirefunnel.llm.tiles import cell_sizes, in_tiles
 from tests.llm.corpus import ODD_TEXTS, documents, prose, smallest_reachable, stored_rows, with_clashing_columns
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 
 def fingerprint(text):
@@ -91,3 +92,9 @@ def test_one_whole_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert tuples(kept, "doc_id", "fingerprint") == [(doc_id, "extra") for doc_id in (None, 3, 7, 7, 8, 100)]
+
+
+def test_dropping_shuffles_the_texts_only_once(spark, typical_dir, static_shuffles):
+    kept = drop_near_duplicates(read_table(spark, typical_dir, "documents"))
+    assert physical_plan(kept).split("FileScan")[0].count("Exchange") == 1
+    assert kept.count() == queries.simhash_duplicates(spark, typical_dir).select("component_id").distinct().count()
