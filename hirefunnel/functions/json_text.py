@@ -19,8 +19,11 @@ _STRING = f'"{_STRING_BODY}"'
 # What a string field holds after it was given an array, an object, a boolean or a number.
 _LIKE_ANOTHER_TYPE = r'\A(?:[\[{"]|(?:true|false|[-+.\deE]++)\z)'
 
-# An array or object that holds no other, a string, a run without structure, or else a single bracket or comma.
-_TOKEN = rf'(?s)[\[{{](?:[^"\[\]{{}}]++|{_STRING})*+[\]}}]|{_STRING}|[^"\[\]{{}},]++|.'
+# An array or object that holds no other.
+_FLAT = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING})*+[\]}}]'
+
+# One of those, a string, a run without structure, or else a single bracket or comma.
+_TOKEN = rf'(?s){_FLAT}|{_STRING}|[^"\[\]{{}},]++|.'
 
 
 def json_object(text: Column, fields: Schema) -> Column:
@@ -59,16 +62,14 @@ def array_items(text: Column) -> Column:
 
     Items are cut out of the text at any depth of nesting, so numbers keep all their digits and strings their quotes.
     """
-    seal = _seal(text)
-    parsed = F.from_json(_sealed(text, F.concat(F.lit("["), seal, F.lit("]"))), "items array<array<string>>", _STRICT)
-    inside = F.regexp_extract(text, r"(?s)\[(.*)\]", 1)
-    items = let(F.regexp_extract_all(inside, F.lit(_TOKEN), 0), _split_at_outer_commas)
+    return _if_array(text, _cut_items(text))
 
-    def checked(both: Column) -> Column:
-        count = F.array_size(F.get(both, 0))
-        return F.when(F.get(both, 1) == F.array(seal), F.slice(items, 1, count))
 
-    return let(parsed["items"], checked)
+def array_head(text: Column) -> Column:
+    """`array_items` without the items after the first. Unless that one is nested, the others are not cut out at all."""
+    flat = F.regexp_extract(text, rf"\A\s*+\[\s*+({_FLAT})", 1)
+    first = let(flat, lambda item: F.when(item != "", item).otherwise(F.get(_cut_items(text), 0)))
+    return _if_array(text, F.array(first))
 
 
 def field_types(text: Column) -> Column:
@@ -85,6 +86,23 @@ def field_types(text: Column) -> Column:
     return let(F.reverse(F.map_entries(F.from_json(_strings_emptied(text), "map<string, string>", _STRICT))), described)
 
 
+def _if_array(text: Column, items: Column) -> Column:
+    """Null unless the text is one well-formed array, and else at most as many of `items` as that array holds."""
+    seal = _seal(text)
+    parsed = F.from_json(_sealed(text, F.concat(F.lit("["), seal, F.lit("]"))), "items array<array<string>>", _STRICT)
+
+    def checked(both: Column) -> Column:
+        count = F.array_size(F.get(both, 0))
+        return F.when(F.get(both, 1) == F.array(seal), F.slice(items, 1, count))
+
+    return let(parsed["items"], checked)
+
+
+def _cut_items(text: Column) -> Column:
+    inside = F.regexp_extract(text, r"(?s)\[(.*)\]", 1)
+    return let(F.regexp_extract_all(inside, F.lit(_TOKEN), 0), _split_at_outer_commas)
+
+
 def _split_at_outer_commas(tokens: Column) -> Column:
     """The texts between the commas that lie in no bracket.
 

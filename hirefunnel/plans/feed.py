@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirefunnel.functions.json_text import array_items
+from hirefunnel.functions.json_text import array_head
 from hirefunnel.operators.funnel import DEFAULT_SOURCE
 from hirefunnel.operators.joins import not_yet_in
 from hirefunnel.operators.messages import event_json
@@ -29,7 +29,7 @@ def publish_feed(responses: DataFrame, topic: Topic, state_dir: str) -> None:
     log = response_log(responses.sparkSession, state_dir)
     firsts = materialize(
         not_yet_in(log.read(), responses, "response_id")
-        .withColumn("items", array_items(F.col("body")))
+        .withColumn("items", array_head(F.col("body")))
         .selectExpr(
             "response_id",
             "fetched_at",

@@ -4,9 +4,10 @@ import json
 import random
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-from hirefunnel.functions.json_text import array_items, field_types, json_object
+from hirefunnel.functions.json_text import array_head, array_items, field_types, json_object
 from hirefunnel.operators.messages import complete_partial_events, ill_typed_fields, parse_messages
 from hirefunnel.schemas import MESSAGE
 from hirefunnel.sources.datasets import read_dataset
@@ -115,6 +116,14 @@ def test_array_items_agree_with_a_strict_parser(spark):
         assert found == (expected if isinstance(expected, list) else None), row["text"]
 
 
+@pytest.mark.parametrize("first", ['{"a": 1.10, "b": "]\\"},"}', '{"a": [1e400, {"b": "]}"}]}', '"[1], 2"', "null"])
+def test_the_head_of_an_array_is_its_first_item(spark, first):
+    bodies = texts(spark, [*damaged_copies(f' [ {first} , {{"c": 2}}]', 1_000), f"[{first}]", "[]", "[ ]", "[[]]", ""])
+    text = F.col("text")
+    for row in records(bodies.withColumns({"head": array_head(text), "items": array_items(text)})):
+        assert row["head"] == (row["items"] and row["items"][:1]), row["text"]
+
+
 def test_very_deep_and_very_long_items_are_kept_whole(spark):
     items = [{"note": 'a"b\\' * 50_000}, json.loads("[" * 200 + "1" + "]" * 200), {"after": 1}]
     (row,) = records(texts(spark, [json.dumps(items)]).select(array_items(F.col("text")).alias("items")))
