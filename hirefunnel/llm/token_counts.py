@@ -16,6 +16,12 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from hirefunnel.llm.pieces import Cutter, PieceMemo, load_tokenizer, sums_between
 from hirefunnel.llm.tasks import from_texts
 
+# The byte-level split pattern for Latin text, whose classes of characters are the same in every version of Unicode.
+_LETTERS = r"A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F"
+_LATIN_PIECE = re.compile(rf" [\t\n\r -~{_LETTERS}]*")
+_LATIN_PRE_TOKEN = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?\d+| ?[^\s\d{_LETTERS}]+|\s+(?!\S)|\s+")
+_LATIN_CODES = range(0x250)
+
 
 def token_count(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
     """How many tokens the tokenizer makes of each whole text, without begin or end tokens.
@@ -45,23 +51,30 @@ class TokenCounter:
         longest_first = sorted((token.content for token in added), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._tokenizer, self._cutter, self._whole = tokenizer, Cutter(tokenizer), whole_tokens(tokenizer)
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
+        self._spellings = [spell(chr(code))[0][0] for code in _LATIN_CODES]
 
     def count(self, texts: list[bytes]) -> np.ndarray:
         pieces, borders = self._cutter.cut(texts)
         return sums_between(self._memo.lookup(pieces).to_numpy(), borders)
 
+    def pre_tokens(self, piece: str) -> list[str]:
+        """As the vocabulary spells them. The library's own split is slow, as it tracks each character's offset."""
+        if _LATIN_PIECE.fullmatch(piece):
+            return [pre_token.translate(self._spellings) for pre_token in _LATIN_PRE_TOKEN.findall(piece)]
+        return [pre_token for pre_token, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(piece)]
+
     @cached_property
     def _memo(self) -> PieceMemo:
         return PieceMemo(self._count_pieces, pa.int32())
 
     def _count_pieces(self, pieces: list[str]) -> list[int]:
-        pre_tokenize, merge = self._tokenizer.pre_tokenizer.pre_tokenize_str, self._tokenizer.model.tokenize
-        counts = []
+        merge, counts = self._tokenizer.model.tokenize, []
         for piece in pieces:
             between_specials = self._special.split(piece)
             count = len(between_specials) - 1
             for part in between_specials:
-                for pre_token, _ in pre_tokenize(part):
+                for pre_token in self.pre_tokens(part):
                     count += 1 if pre_token in self._whole else len(merge(pre_token))
             counts.append(count)
         return counts
