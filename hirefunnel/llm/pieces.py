@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 _SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 _PROBE = "It's one  two,\n three \n\n 45 6789 (x) 's été 語   end  "
 _COMPUTED_AT_ONCE = 1024
+_CHUNK_BYTES = 1 << 20
 
 
 class Cutter:
@@ -51,7 +52,7 @@ class PieceMemo:
 
     def __init__(self, compute: Callable[[list[str]], list], value_type: pa.DataType, max_bytes: int = 96 << 20):
         self._compute, self._max_bytes = compute, max_bytes
-        self._pieces, self._values = pa.array([], pa.large_binary()), pa.array([], value_type)
+        self._pieces, self._values = pa.chunked_array([], pa.large_binary()), pa.array([], value_type)
 
     def lookup(self, pieces: pa.Array) -> pa.Array:
         while self._pieces.nbytes + self._values.nbytes > self._max_bytes and len(self._pieces):
@@ -72,8 +73,12 @@ class PieceMemo:
     def _learn(self, pieces: pa.Array) -> None:
         texts = (piece.decode(errors="replace") for piece in pieces.to_pylist())
         values = [pa.array(self._compute(list(some)), self._values.type) for some in batched(texts, _COMPUTED_AT_ONCE)]
-        self._pieces = pa.concat_arrays([self._pieces, pieces])
         self._values = pa.concat_arrays([self._values, *values])
+        # Only the last chunk grows, so learning never holds a second copy of all the pieces.
+        chunks = self._pieces.chunks
+        if chunks and chunks[-1].nbytes < _CHUNK_BYTES:
+            pieces = pa.concat_arrays([chunks.pop(), pieces])
+        self._pieces = pa.chunked_array([*chunks, pieces])
 
 
 def sums_between(values: np.ndarray, borders: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def utf8(text: Column) -> Column:
@@ -19,7 +19,7 @@ def utf8(text: Column) -> Column:
 
 
 def slices_by_size(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch of texts into runs of about 8 MB. No text is divided, so a run may exceed that by one text."""
+    """Cut a batch of texts into runs of about 4 MB. No text is divided, so a run may exceed that by one text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
     run_of_text = (np.cumsum(sizes) - sizes) // _SLICE_BYTES
     starts = np.flatnonzero(np.diff(run_of_text, prepend=-1)).tolist()

@@ -1,3 +1,5 @@
+from itertools import product
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -52,6 +54,14 @@ def test_any_texts_count_as_in_the_library(counter, library_count, texts):
     assert counter.count([text.encode() for text in texts]).tolist() == list(map(library_count, texts))
 
 
+def test_latin_pieces_are_split_as_the_library_splits_them(counter):
+    split = load_tokenizer(PATH).pre_tokenizer.pre_tokenize_str
+    beside_each_class = (f" a{char}a{char}1{char}.{char} {char}\n{char}'{char}" for char in map(chr, range(0x300)))
+    short = (" " + "".join(parts) for parts in product([*" \n\t'sé7.", "re", "ll", "S", ""], repeat=4))
+    for piece in (*beside_each_class, *short):
+        assert counter.pre_tokens(piece) == [pre_token for pre_token, _ in split(piece)], piece
+
+
 def test_a_vocabulary_string_that_the_merges_split_is_no_whole_token():
     vocabulary = {entry: number for number, entry in enumerate(["a", "b", "c", "bc", "ab", "abc"])}
     tokenizer = Tokenizer(models.BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")]))
@@ -80,5 +90,5 @@ def test_memo_is_right_whether_it_remembers_or_forgets(max_bytes, computed_twice
 
 
 def test_large_batches_are_sliced_between_texts():
-    texts = pa.array([b"x" * (5 << 20), b"x" * (20 << 20), b"", b"y"])
+    texts = pa.array([b"x" * (3 << 20), b"x" * (20 << 20), b"", b"y"])
     assert list(slices_by_size(texts)) == [slice(0, 2), slice(2, 4)]
