@@ -38,18 +38,20 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     salt comes from its input partition, which stays the same when a lost task is run again, and which also tells
     exact copies apart.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    fair_share = sizes.agg(F.sum("_rows") / tasks).first()[0] or 1
-    hot = F.broadcast(
-        sizes.where(F.col("_rows") > fair_share).select(*keys, F.ceil(F.col("_rows") / fair_share).alias("_salts"))
-    )
+    hot = F.broadcast(materialize(hot_keys(rows, keys)))
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot, list(keys), "left").withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more rows than one shuffle task's fair share, and in `_salts` how many tasks each is worth."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    fair_share = sizes.select(F.sum("_rows") / shuffle_partitions(rows.sparkSession)).scalar()
+    return sizes.select(*keys, F.ceil(F.col("_rows") / fair_share).alias("_salts")).where("_salts > 1")
+
+
 def not_yet_in(history: DataFrame, rows: DataFrame, serial: str, *other_keys: str) -> DataFrame:
     """The rows whose keys the history lacks. Only the range of their `serial` numbers is read of it."""
     least, greatest = rows.agg(F.min(serial), F.max(serial)).first()

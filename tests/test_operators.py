@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from hirefunnel.operators.components import connected_components
 from hirefunnel.operators.grouping import first_per_key, last_per_key
-from hirefunnel.operators.joins import lookup_join, salted_join
+from hirefunnel.operators.joins import hot_keys, lookup_join, salted_join
 from hirefunnel.operators.ordered import greatest, latest, runs, total, with_index, with_preceding
 from hirefunnel.operators.quantiles import exact_median
+from hirefunnel.session import shared_folder
+from hirefunnel.sources.folders import Folder
 from tests.support import frame, physical_plan, records, tuples
 
 NUMBERS = dict.fromkeys(("key", "time", "value"), "bigint")
@@ -87,6 +89,27 @@ def test_salting_spreads_exact_copies_and_keeps_every_row(spark, static_shuffles
     assert largest_share(joined) < 0.5
 
 
+def test_hot_keys_get_tasks_by_their_share(spark):
+    rows = spark.range(800).selectExpr("CASE WHEN id < 350 THEN -1 WHEN id < 450 THEN -2 ELSE id END AS key")
+    assert tuples(hot_keys(rows, ["key"])) == [(-1, 4)]
+    assert tuples(hot_keys(rows.limit(0), ["key"])) == []
+
+
+def test_hot_keys_are_found_in_one_pass(spark):
+    hot = hot_keys(spark.range(800).selectExpr("greatest(id, 400) AS key"), ["key"])
+    assert hot.collect() == [(400, 5)]
+    assert "ReusedExchange" in hot._jdf.queryExecution().executedPlan().toString()
+
+
+def test_salting_stores_nothing_for_ordinary_keys(spark):
+    rows, shared = spark.range(200_000).toDF("key"), shared_folder(spark)
+    before = set(Folder(spark, shared).glob("*/rdd-*"))
+    joined = salted_join(rows, rows, ["key"])
+    (stored,) = set(Folder(spark, shared).glob("*/rdd-*")) - before
+    assert Folder(spark, f"{shared}/{stored}").size() < 10_000
+    assert joined.count() == 200_000
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(3).sample(range(100, 400), 300)
     links = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(50, 90))]
