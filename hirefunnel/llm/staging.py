@@ -1,9 +1,17 @@
 """Keeping costly intermediate results, and carrying a caller's rows through an operator untouched."""
 
-from pyspark.sql import Column, DataFrame
+import json
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hirefunnel.session import work_folder
+from hirefunnel.sources.folders import Folder
+
+_RECEIPT = "finished.json"
 
 
 def staged(rows: DataFrame, name: str) -> DataFrame:
@@ -13,6 +21,24 @@ def staged(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def staged_once(spark: SparkSession, folder: str, source: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that an earlier run finished in `folder`, or else those of `compute`, stored there as Parquet first.
+
+    Every attempt writes to a subfolder of its own, which a receipt names once it is whole. So what a stopped run left
+    behind is neither read nor deleted. Raises ValueError if the finished rows came from another `source`.
+    """
+    stage = Folder(spark, folder)
+    if not stage.exists(_RECEIPT):
+        rows, attempt = compute(), uuid.uuid4().hex
+        rows.write.parquet(f"{folder}/{attempt}")
+        receipt = {"source": source, "attempt": attempt, "schema": rows.schema.jsonValue()}
+        stage.publish_text(_RECEIPT, json.dumps(receipt))
+    receipt = json.loads(stage.read_text(_RECEIPT))
+    if receipt["source"] != source:
+        raise ValueError(f"{folder} holds rows from {receipt['source']}, not from {source}")
+    return spark.read.schema(StructType.fromJson(receipt["schema"])).parquet(f"{folder}/{receipt['attempt']}")
+
+
 def whole_row() -> Column:
     """All columns as the struct `row`, inside which their names cannot clash with an operator's own."""
     return F.struct("*").alias("row")
