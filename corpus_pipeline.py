@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-    spark-submit --py-files hirefunnel.zip corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    spark-submit --py-files hirefunnel.zip corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--stages FOLDER]
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
 documents with the columns they came with. What a stage does with nulls, ties and repeated rows is stated at the
@@ -8,6 +8,7 @@ operator that it calls; a table without rows passes through all of them.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +18,9 @@ from hirefunnel.llm.mixing import mix_documents
 from hirefunnel.llm.packing import pack_sequences
 from hirefunnel.llm.quality import filter_by_quality
 from hirefunnel.llm.simhash import drop_near_duplicates
-from hirefunnel.llm.staging import staged
+from hirefunnel.llm.staging import staged_once
 from hirefunnel.llm.tables import read_table
-from hirefunnel.session import build_session
+from hirefunnel.session import build_session, work_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +58,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each writes Parquet to the shared folder, which the next reads."""
+def run(spark: SparkSession, sf_dir: str, stage_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each writes Parquet to `stage_folder`, which the next reads.
+
+    That is a new place in the shared folder by default. Given the one of a run that stopped, the stages that it
+    finished are not run again; the data and the settings must not have changed since.
+    """
+    stage_folder = stage_folder or work_folder(spark, "corpus")
     rows = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        rows = staged(stage(spark, rows, sf_dir), name)
+        rows = staged_once(spark, f"{stage_folder}/{name}", str(sf_dir), partial(stage, spark, rows, sf_dir))
     return rows
 
 
@@ -69,8 +75,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the placements")
+    parser.add_argument("--stages", help="shared folder for the stages' results; name it again to resume a stopped run")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.output)
+    run(build_session(), arguments.data, arguments.stages).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
