@@ -53,6 +53,27 @@ def test_odd_rows_and_extra_columns_pass_through_all_stages(spark, typical_dir):
     assert packed == mixed
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, typical_dir, large_dir, tmp_path, monkeypatch):
+    def stage(name, condition):
+        def apply(spark, docs, data_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, apply
+
+    started, first = [], stage("first", "doc_id < 10")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "assert_true(doc_id < 5) IS NULL")])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run(spark, typical_dir, str(tmp_path))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "doc_id > 7")])
+    for _ in range(2):
+        assert tuples(corpus_pipeline.run(spark, typical_dir, str(tmp_path)), "doc_id") == [(8,), (9,)]
+    assert started == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="holds rows from"):
+        corpus_pipeline.run(spark, large_dir, str(tmp_path))
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_tables_without_rows_give_no_rows(spark, typical_dir, tmp_path, query):
     for name in ("documents", "embeddings", "labels"):
