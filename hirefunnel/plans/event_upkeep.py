@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hirefunnel.functions.clock import HOUR, MICROS, micros_between, time_slot, utc_date
 from hirefunnel.functions.timeuuid import uuid_time
 from hirefunnel.operators.grouping import last_per_key
+from hirefunnel.operators.repeats import RepeatedKeys
 from hirefunnel.schemas import EVENT
 from hirefunnel.sources.event_table import EventTable
 from hirefunnel.sources.protocols import EventStore
@@ -22,6 +23,21 @@ def merge_event_tables(history: DataFrame, live: DataFrame, target: EventStore)
     target.upsert(live)
 
 
+def read_with_origins(merged: EventTable, history: DataFrame, live: DataFrame) -> DataFrame:
+    """The events of a table that `merge_event_tables` has made of just these two, each with its `key_origins`.
+
+    A key that comes once in both together has one version, and the write that stored it tells its origin. So only the
+    other keys are compared and joined.
+    """
+    repeated = RepeatedKeys(history.unionByName(live), "create_time")
+    origins = key_origins(repeated.suspects(history), repeated.suspects(live))
+    compared = repeated.suspects(merged.read()).join(origins, "create_time")
+
+    origin = F.when(F.col("write_no") == merged.stored.version, "live").otherwise("history")
+    singles = repeated.singles(merged.stored.read().where("create_time IS NOT NULL"))
+    return compared.unionByName(singles.select(*EVENT, origin.alias("origin"), F.lit(1).alias("versions")))
+
+
 def key_origins(history: DataFrame, live: DataFrame) -> DataFrame:
     """For each key, which of the two tables have it and how many different rows they hold for it."""
     return (

@@ -12,6 +12,7 @@ from hirefunnel.operators.grouping import first_per_key, last_per_key
 from hirefunnel.operators.joins import hot_keys, lookup_join, salted_join
 from hirefunnel.operators.ordered import greatest, latest, runs, total, with_index, with_preceding
 from hirefunnel.operators.quantiles import exact_median
+from hirefunnel.operators.repeats import RepeatedKeys
 from hirefunnel.session import shared_folder
 from hirefunnel.sources.folders import Folder
 from tests.support import frame, physical_plan, records, tuples
@@ -117,3 +118,10 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     found = connected_components(frame(spark, [{"a": a, "b": b} for a, b in links], {"a": "bigint", "b": "bigint"}))
     expected = {**dict.fromkeys(range(101, 400), 100), **dict.fromkeys([*range(51, 90), 99], 50), 1: -3, 2: -3}
     assert tuples(found) == sorted(expected.items())
+
+
+def test_every_repeated_key_is_a_suspect_and_no_row_is_lost(spark):
+    rows = spark.range(3000).selectExpr("nullif(id % 2000, 0) AS key")
+    repeated = RepeatedKeys(rows, "key")
+    assert tuples(repeated.suspects(rows)) == [(key or None,) for key in range(1000) for _ in range(2)]
+    assert tuples(repeated.singles(rows)) == [(key,) for key in range(1000, 2000)]

@@ -9,7 +9,29 @@ from hirefunnel.schemas import EVENT
 from hirefunnel.sources.event_table import EventTable
 from hirefunnel.sources.fact_tables import LiveFactTable
 from hirefunnel.streaming.refresh import refresh_warehouse
-from tests.support import Inbox, assert_matches_definition, at, event, frame, job_frame, key_at, physical_plan, tuples
+from tests.support import (
+    Inbox,
+    assert_matches_definition,
+    at,
+    event,
+    frame,
+    job_frame,
+    key_at,
+    physical_plan,
+    tuples,
+    write_tables,
+)
+
+
+def rows_shuffled(rows):
+    """How many rows go through the shuffles of a plan that runs without adaptive execution."""
+
+    def below(node):
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(child)) for child in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
 
 
 @pytest.mark.parametrize(
@@ -39,6 +61,27 @@ def test_new_events_are_compared_only_with_the_dates_of_their_keys(spark, tmp_pa
     assert "key_date=2025-03-02" in read
 
 
+def test_loading_a_table_compares_only_its_repeated_keys(spark, tmp_path, static_shuffles, monkeypatch):
+    events, written = EventTable(spark, tmp_path), []
+    monkeypatch.setattr(events.stored, "upsert", lambda rows, batch: written.append(rows))
+    one_hot_key = [event(7, bid=bid) for bid in range(500)]
+    events.upsert(frame(spark, [*map(event, range(500)), *one_hot_key]).coalesce(2))
+    assert rows_shuffled(written[0]) <= 2
+    assert tuples(written[0], "bid") == [(1,)] * 499 + [(499,)]
+
+
+def test_origins_are_joined_only_to_the_repeated_keys(spark, tmp_path, static_shuffles):
+    def on_day(day):
+        return [event(serial, create_time=key_at(at(day), serial)) for serial in range(500)]
+
+    history = [*on_day("2025-02-01"), event(1), event(1, bid=2), event(2), event(2), event(3)]
+    live = [*on_day("2025-03-09"), event(1, bid=None), event(2), event(4)]
+    tables = write_tables(tmp_path, tracking=history, tracking_live=live)
+    merged = QUERIES["event_store_merge"](spark, tables)
+    assert rows_shuffled(merged) < 30
+    assert_matches_definition(merged, "event_store_merge", tables)
+
+
 def test_a_refresh_writes_only_the_grains_that_changed(spark, tmp_path):
     inbox, facts = Inbox(spark, tmp_path, EVENT), LiveFactTable(spark, tmp_path / "facts")
     for rows in ([event(job, job_id=job) for job in range(1, 50)], [event(50, job_id=7)]):

@@ -3,7 +3,9 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from hirefunnel.operators import repeats
 from hirefunnel.plans import event_upkeep, fact_upkeep, queries
 from hirefunnel.sources.datasets import read_dataset, read_jobs
 from hirefunnel.sources.event_table import EventTable
@@ -90,6 +92,12 @@ def test_merging_the_live_table_again_changes_no_event(spark, live_events, awkwa
     assert_same_rows(merged.read(), before)
 
 
+def test_the_merge_stays_exact_when_every_key_is_suspected_of_repeating(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(repeats, "_block", lambda key_hash: F.pmod(key_hash, F.lit(1)))
+    monkeypatch.setattr(repeats, "_bit", lambda key_hash, word: F.lit(1))
+    assert_matches_definition(queries.event_store_merge(spark, awkward_dir), "event_store_merge", awkward_dir)
+
+
 def test_archiving_that_stops_halfway_loses_and_doubles_nothing(spark, live_events, tmp_path, monkeypatch):
     live, archive = EventTable(spark, tmp_path / "live"), event_upkeep.event_archive(spark, tmp_path / "archive")
     live.upsert(live_events)
