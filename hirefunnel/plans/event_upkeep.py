@@ -9,28 +9,34 @@ from pyspark.sql import functions as F
 from hirefunnel.functions.clock import HOUR, MICROS, micros_between, time_slot, utc_date
 from hirefunnel.functions.timeuuid import uuid_time
 from hirefunnel.operators.grouping import last_per_key
-from hirefunnel.operators.repeats import RepeatedKeys
+from hirefunnel.operators.repeats import Repeats
 from hirefunnel.schemas import EVENT
 from hirefunnel.sources.event_table import EventTable
 from hirefunnel.sources.protocols import EventStore
 from hirefunnel.sources.stored import KeyedTable
 
 
-def merge_event_tables(history: DataFrame, live: DataFrame, target: EventStore) -> None:
+def merge_event_tables(
+    history: DataFrame,
+    live: DataFrame,
+    target: EventStore,
+    history_repeats: Repeats | None = None,
+    live_repeats: Repeats | None = None,
+) -> None:
     """Load the history into the keyed table, then upsert the live events, which win wherever both have a key."""
     target.create()
-    target.upsert(history)
-    target.upsert(live)
+    target.upsert(history, repeats=history_repeats)
+    target.upsert(live, repeats=live_repeats)
 
 
-def read_with_origins(merged: EventTable, history: DataFrame, live: DataFrame) -> DataFrame:
-    """The events of a table that `merge_event_tables` has made of just these two, each with its `key_origins`.
+def read_with_origins(merged: EventTable, history_repeats: Repeats, live_repeats: Repeats) -> DataFrame:
+    """The events of a table that one `merge_event_tables` has made, each with its `key_origins`.
 
-    A key that comes once in both together has one version, and the write that stored it tells its origin. So only the
-    other keys are compared and joined.
+    A key that comes once in history and live events together has one version, and the write that stored it tells its
+    origin. So only the other keys are compared and joined. They must come from one `find_repeats` over both tables.
     """
-    repeated = RepeatedKeys(history.unionByName(live), "create_time")
-    origins = key_origins(repeated.suspects(history), repeated.suspects(live))
+    repeated = history_repeats.keys
+    origins = key_origins(history_repeats.suspects, live_repeats.suspects)
     compared = repeated.suspects(merged.read()).join(origins, "create_time")
 
     origin = F.when(F.col("write_no") == merged.stored.version, "live").otherwise("history")

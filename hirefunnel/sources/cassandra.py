@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirefunnel.operators.grouping import last_per_key
+from hirefunnel.operators.repeats import Repeats
 from hirefunnel.schemas import EVENT, EVENT_VALUES, POSITION, conform
 from hirefunnel.sources.stored import Batch
 
@@ -49,6 +50,7 @@ class CassandraEventTable:
         events = conform(self.spark.read.format(_FORMAT).options(**self.options).load(), EVENT)
         return events if since is None else events.where(F.col("ts") >= since)
 
-    def upsert(self, events: DataFrame, batch: Batch | None = None) -> None:
+    def upsert(self, events: DataFrame, batch: Batch | None = None, *, repeats: Repeats | None = None) -> None:
+        """Insert or replace events by key. They are compared in one pass, so `repeats` are not needed."""
         writer = with_write_time(events).write.format(_FORMAT).options(**self.options, writetime="write_time")
         writer.mode("append").save()

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hirefunnel.definitions import sql_definition
 from hirefunnel.schemas import EVENT, MESSAGE, ddl
@@ -129,6 +130,16 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def counted(rows, counter):
+    """The same rows. Each adds 1 to the accumulator whenever a job reads it."""
+
+    def count():
+        counter.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()())
+
+
 class Stopped(Exception):
     """Stands for a run that is killed."""
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from hirefunnel.catalog import QUERIES
 from hirefunnel.operators.grouping import top_per_key
+from hirefunnel.plans import queries
 from hirefunnel.schemas import EVENT
+from hirefunnel.sources.datasets import read_dataset
 from hirefunnel.sources.event_table import EventTable
 from hirefunnel.sources.fact_tables import LiveFactTable
 from hirefunnel.streaming.refresh import refresh_warehouse
@@ -13,6 +15,7 @@ from tests.support import (
     Inbox,
     assert_matches_definition,
     at,
+    counted,
     event,
     frame,
     job_frame,
@@ -82,6 +85,14 @@ def test_origins_are_joined_only_to_the_repeated_keys(spark, tmp_path, static_sh
     assert_matches_definition(merged, "event_store_merge", tables)
 
 
+def test_a_merge_reads_its_tables_twice_to_find_repeats_and_once_to_load_them(spark, tmp_path, monkeypatch):
+    history, live = [*map(event, range(50)), event(1, bid=2)], [*map(event, range(45, 60))]
+    tables, reads = write_tables(tmp_path, tracking=history, tracking_live=live), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(queries, "read_dataset", lambda *source: counted(read_dataset(*source), reads))
+    assert_matches_definition(queries.event_store_merge(spark, tables), "event_store_merge", tables)
+    assert reads.value == 3 * len(history + live)
+
+
 def test_a_refresh_writes_only_the_grains_that_changed(spark, tmp_path):
     inbox, facts = Inbox(spark, tmp_path, EVENT), LiveFactTable(spark, tmp_path / "facts")
     for rows in ([event(job, job_id=job) for job in range(1, 50)], [event(50, job_id=7)]):

@@ -19,6 +19,7 @@ from tests.support import (
     frame,
     stop_at_commits,
     tuples,
+    write_tables,
 )
 
 
@@ -98,6 +99,25 @@ def test_the_merge_stays_exact_when_every_key_is_suspected_of_repeating(spark, a
     assert_matches_definition(queries.event_store_merge(spark, awkward_dir), "event_store_merge", awkward_dir)
 
 
+def test_the_merge_settles_keys_that_repeat_in_either_table_and_reports_no_null_key(spark, tmp_path):
+    def events(*keys_and_bids):
+        return [event(0, create_time=key, bid=bid) for key, bid in keys_and_bids]
+
+    # Made-up keys that are no UUIDs.
+    history = events(("a", 1), ("a", None), ("a", 1), ("A", 5), ("b", 9), ("c", 4), ("", 6), (None, 1), (None, 2))
+    live = events(("b", None), ("b", 2), ("c", 4), ("d", 3), ("d", 3), ("e", None), (None, 3))
+    merged = queries.event_store_merge(spark, write_tables(tmp_path, tracking=history, tracking_live=live))
+    assert tuples(merged, "create_time", "bid", "origin", "versions") == [
+        ("", 6, "history", 1),
+        ("A", 5, "history", 1),
+        ("a", 1, "history", 2),
+        ("b", 2, "both", 3),
+        ("c", 4, "both", 1),
+        ("d", 3, "live", 1),
+        ("e", None, "live", 1),
+    ]
+
+
 def test_archiving_that_stops_halfway_loses_and_doubles_nothing(spark, live_events, tmp_path, monkeypatch):
     live, archive = EventTable(spark, tmp_path / "live"), event_upkeep.event_archive(spark, tmp_path / "archive")
     live.upsert(live_events)
