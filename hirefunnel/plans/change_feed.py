fact_change_feed: shuffle messages by key once

Symptom: Publishing the feed shuffled about ten times as many bytes as the topic holds.
Evidence: On 600,000 messages, three shuffles by event key made 124 of 234 MB: last version per minute, previous version, and survivor for the event table. The downstream copy also aggregated the feed twice.
Fix: One window by key gives each version the minutes in which it counts, and both the deltas and the event table use that. Hot keys are first cut to one message a minute. The copy takes updates and deletes in one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 805 -> 831 s, shuffle 2.52 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.49 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3110 -> 2427 s, shuffle 16.22 -> 9.42 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.19 GB, longest task 51 -> 49 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 895 -> 848 s, shuffle 2.52 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.49 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from hirefunnel.functions.clock import MINUTE, floor_time, utc_date
 from hirefunnel.operators.events import job_events
 from hirefunnel.operators.funnel import HAS_EVENTS, tally, tally_sums, with_grain
-from hirefunnel.operators.grouping import sums
+from hirefunnel.operators.grouping import last_per_key, sums
+from hirefunnel.operators.joins import hot_keys
 from hirefunnel.operators.messages import message_events
-from hirefunnel.schemas import EVENT, FACT_COUNTS, GRAIN, MEASURED_KINDS, POSITION
-from hirefunnel.session import materialize
+from hirefunnel.schemas import EVENT_VALUES, FACT_COUNTS, GRAIN, MEASURED_KINDS, POSITION
+from hirefunnel.session import materialize, shuffle_partitions
 from hirefunnel.sources.event_table import EventTable
 from hirefunnel.sources.footprint import footprint_of, with_grain_hour
 from hirefunnel.sources.stored import ReplacingTable, StoredTable
@@ -19,6 +20,9 @@ from hirefunnel.sources.stored import ReplacingTable, StoredTable
 FIGURES = {**FACT_COUNTS, "spend_hour": "bigint"}
 FACT_CHANGE = {"feed_minute": "timestamp", **GRAIN, "operation": "string", **FIGURES, "spend_change": "bigint"}
 
+# Keys are counted in buckets, this many for each shuffle task, so that only a hot key makes one outgrow a task.
+_BUCKETS_PER_TASK = 8
+
 
 class ChangeFeed:
     """The feed in FOLDER/changes, a copy of the funnel kept from it alone, and the events that it was derived from.
@@ -46,11 +50,12 @@ class ChangeFeed:
             return
 
         arrived = materialize(message_events(messages.where(_between("arrived_at", since, until))))
-        deltas = materialize(with_grain_hour(_deltas(arrived, self.events.versions_of(arrived))))
-        before = self.copy.read(footprint_of(deltas, "job_id"), keys=deltas.select(*GRAIN).distinct())
-        changes = _changes(deltas, before).withColumn("feed_date", utc_date("feed_minute"))
+        versions = materialize(_versions(_thin_hot_keys(arrived), self.events.versions_of(arrived)))
+        weighted = with_grain_hour(_weighted(versions))
+        before = self.copy.read(footprint_of(weighted, "job_id"), keys=weighted.select(*GRAIN).distinct())
+        changes = _changes(_deltas(weighted), before).withColumn("feed_date", utc_date("feed_minute"))
         self.changes.append(changes, until=until.isoformat())
-        self._remember(arrived, until)
+        self._remember(versions.where("valid_to IS NULL"), until, distinct_keys=True)
         self._update_copy()
 
     def verify(self) -> None:
@@ -61,8 +66,8 @@ class ChangeFeed:
         if wrong := gaps.where(_any_figure()).count():
             raise RuntimeError(f"The copy in {self.copy.path} differs from the events in {wrong} grains")
 
-    def _remember(self, arrived: DataFrame, until: datetime) -> None:
-        self.events.upsert(arrived, until=until.isoformat())
+    def _remember(self, arrived: DataFrame, until: datetime, distinct_keys: bool = False) -> None:
+        self.events.upsert(arrived, distinct_keys=distinct_keys, until=until.isoformat())
 
     def _update_copy(self) -> None:
         """Apply the changes that the copy has not seen, as any consumer would: a grain's last one counts."""
@@ -73,8 +78,7 @@ class ChangeFeed:
         last = F.max(F.struct("feed_minute", "operation", *FIGURES)).alias("last")
         unseen = self.changes.read(days).where(_between("feed_minute", since, until))
         latest = with_grain_hour(unseen.groupBy(*GRAIN).agg(last).select(*GRAIN, "last.*"))
-        is_deleted = F.col("operation") == "delete"
-        self.copy.put(latest.where(~is_deleted), withdrawn=latest.where(is_deleted), until=until.isoformat())
+        self.copy.put(latest, withdrawn=F.col("operation") == "delete", until=until.isoformat())
 
 
 def _complete_until(table: StoredTable) -> datetime | None:
@@ -91,22 +95,47 @@ def _any_figure() -> str:
     return " OR ".join(f"{name} <> 0" for name in FIGURES)
 
 
-def _deltas(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """By how much each minute changes each grain. A key's last version of a minute replaces the one before."""
-    last_version = F.max(F.struct(*POSITION, F.struct(*EVENT).alias("event")))["event"].alias("event")
-    weighted = (
-        arrived.withColumn("feed_minute", floor_time("arrived_at", MINUTE))
-        .unionByName(stored.select(*arrived.columns), allowMissingColumns=True)
-        .groupBy("create_time", "feed_minute")
-        .agg(last_version)
-        .withColumn("replaced", F.lag("event").over(Window.partitionBy("create_time").orderBy("feed_minute")))
+def _thin_hot_keys(arrived: DataFrame) -> DataFrame:
+    """Of keys that would overload a task, keep only the last message of each minute, which is the one that counts.
+
+    They are found without shuffling any key. Fewer buckets can be hot, and are fetched, than there are shuffle tasks.
+    """
+    bucket = F.pmod(F.xxhash64("create_time"), F.lit(_BUCKETS_PER_TASK * shuffle_partitions(arrived.sparkSession)))
+    is_hot = bucket.isin([row.bucket for row in hot_keys(arrived.select(bucket.alias("bucket")), ["bucket"]).collect()])
+    hot = arrived.where(is_hot).withColumn("feed_minute", floor_time("arrived_at", MINUTE))
+    thinned = last_per_key(hot, ["create_time", "feed_minute"], POSITION).drop("feed_minute")
+    return arrived.where(~is_hot).unionByName(thinned)
+
+
+def _versions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The versions that count for a minute or more, from the minute `valid_from` until the minute `valid_to`.
+
+    `valid_from` is null for a version that an earlier run published, and `valid_to` for each key's current one.
+    """
+    minute = F.when(F.col("is_new"), floor_time("arrived_at", MINUTE))
+    in_turn = Window.partitionBy("create_time").orderBy("is_new", *POSITION, *EVENT_VALUES)
+    return (
+        arrived.withColumn("is_new", F.lit(True))
+        .unionByName(stored.select(*arrived.columns, F.lit(False).alias("is_new")))
+        .select(*arrived.columns, "is_new", F.lead(minute).over(in_turn).alias("valid_to"))
+        .select(*arrived.columns, minute.alias("valid_from"), "valid_to")
+        .where("NOT valid_from <=> valid_to")
+    )
+
+
+def _weighted(versions: DataFrame) -> DataFrame:
+    """The measured versions with their grain: `weight` is 1 in the minute they come, and -1 in the minute they go."""
+    return (
+        with_grain(job_events(versions, *MEASURED_KINDS).where("ts IS NOT NULL"))
+        .selectExpr(*GRAIN, "custom_track", "bid", "stack(2, valid_from, 1, valid_to, -1) AS (feed_minute, weight)")
         .where("feed_minute IS NOT NULL")
-        .selectExpr("feed_minute", "stack(2, replaced, -1, event, 1) AS (version, weight)")
-        .select("feed_minute", "version.*", "weight")
     )
+
+
+def _deltas(weighted: DataFrame) -> DataFrame:
+    """By how much each minute changes each grain."""
     return (
-        with_grain(job_events(weighted, *MEASURED_KINDS).where("ts IS NOT NULL"))
-        .groupBy("feed_minute", *GRAIN)
+        weighted.groupBy("feed_minute", *GRAIN)
         .agg(*tally_sums("weight"))
         .selectExpr("feed_minute", *GRAIN, *FACT_COUNTS, "click_bids AS spend_hour")
         .where(_any_figure())

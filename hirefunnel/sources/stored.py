@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirefunnel.schemas import Schema, conform, ddl
@@ -305,11 +305,16 @@ class ReplacingTable(KeyedTable):
         return self._merged(days, keys).where("NOT withdrawn").drop("write_no", "withdrawn")
 
     def put(
-        self, rows: DataFrame, batch: Batch | None = None, withdrawn: DataFrame | None = None, **progress: Any
+        self, rows: DataFrame, batch: Batch | None = None, withdrawn: DataFrame | Column | None = None, **progress: Any
     ) -> None:
-        """Store `rows` in place of those with their keys, and remove the rows that have the keys of `withdrawn`."""
+        """Store `rows` in place of those with their keys, and remove the rows that have the keys of `withdrawn`.
+
+        If those are among `rows`, give the condition that they meet instead, and `rows` is computed only once.
+        """
         changes = rows.withColumn("withdrawn", F.lit(False))
-        if withdrawn is not None:
+        if isinstance(withdrawn, Column):
+            changes = rows.withColumn("withdrawn", withdrawn.eqNullSafe(True))
+        elif withdrawn is not None:
             markers = withdrawn.select(*self._keys, F.lit(True).alias("withdrawn"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
         self.upsert(changes.withColumn("write_no", F.lit(self.version + 1)), batch, **progress)

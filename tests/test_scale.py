@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from hirefunnel.catalog import QUERIES
 from hirefunnel.operators.grouping import top_per_key
-from hirefunnel.plans import queries
-from hirefunnel.schemas import EVENT
+from hirefunnel.plans import change_feed, queries
+from hirefunnel.schemas import EVENT, MESSAGE
+from hirefunnel.session import materialize
 from hirefunnel.sources.datasets import read_dataset
 from hirefunnel.sources.event_table import EventTable
 from hirefunnel.sources.fact_tables import LiveFactTable
+from hirefunnel.sources.stored import StoredTable
 from hirefunnel.streaming.refresh import refresh_warehouse
 from tests.support import (
     Inbox,
@@ -20,6 +22,7 @@ from tests.support import (
     frame,
     job_frame,
     key_at,
+    message,
     physical_plan,
     tuples,
     write_tables,
@@ -93,6 +96,20 @@ def test_a_merge_reads_its_tables_twice_to_find_repeats_and_once_to_load_them(sp
     assert reads.value == 3 * len(history + live)
 
 
+def test_publishing_changes_shuffles_each_message_by_key_once(spark, tmp_path, static_shuffles, monkeypatch):
+    def noting_append(table, rows, *args, **progress):
+        computed.append(rows)
+        return append(table, rows, *args, **progress)
+
+    feed, computed, append = change_feed.ChangeFeed(spark, tmp_path), [], StoredTable.append
+    monkeypatch.setattr(change_feed, "materialize", lambda rows: computed.append(rows.select("*")) or materialize(rows))
+    monkeypatch.setattr(StoredTable, "append", noting_append)
+    feed.publish(frame(spark, [message(n, event(n)) for n in range(1000)], MESSAGE).coalesce(2), at("2025-03-02"))
+    assert 1000 <= sum(map(rows_shuffled, computed)) < 1020
+    assert physical_plan(computed[-1]).count("FileScan") == 1
+    assert tuples(feed.copy.read(), "clicks") == [(1000,)]
+
+
 def test_a_refresh_writes_only_the_grains_that_changed(spark, tmp_path):
     inbox, facts = Inbox(spark, tmp_path, EVENT), LiveFactTable(spark, tmp_path / "facts")
     for rows in ([event(job, job_id=job) for job in range(1, 50)], [event(50, job_id=7)]):

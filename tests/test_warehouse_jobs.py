@@ -7,7 +7,8 @@ import pytest
 
 from hirefunnel.functions.clock import utc_date
 from hirefunnel.operators.funnel import hourly_facts
-from hirefunnel.plans import offboarding
+from hirefunnel.operators.messages import message_events
+from hirefunnel.plans import change_feed, offboarding
 from hirefunnel.plans.change_feed import ChangeFeed
 from hirefunnel.plans.recovery import recover_ids, recoveries
 from hirefunnel.plans.settlement import Settlement
@@ -20,6 +21,7 @@ from hirefunnel.sources.stored import StoredTable
 from tests.support import (
     Stopped,
     assert_matches_definition,
+    assert_same_rows,
     at,
     event,
     frame,
@@ -154,6 +156,41 @@ def test_a_feed_published_in_several_stopped_runs_equals_one_published_at_once(
     assert_matches_definition(feed.read(), "fact_change_feed", awkward_dir)
 
 
+def test_a_hot_key_is_thinned_to_one_message_a_minute_before_it_is_put_in_order(spark, tmp_path, monkeypatch):
+    hot = [message(n, event(0, bid=n), f"2025-03-01 10:0{n // 200}") for n in range(600)]
+    messages = frame(spark, [*hot, *(message(n, event(n, job_id=2), partition=1) for n in range(1, 401))], MESSAGE)
+    feed, ordered, versions = ChangeFeed(spark, tmp_path), [], change_feed._versions
+    monkeypatch.setattr(change_feed, "_versions", lambda new, stored: ordered.append(new) or versions(new, stored))
+    feed.publish(messages, at("2025-03-02"))
+    assert ordered[0].count() == 3 + 400
+    assert tuples(feed.read(), "job_id", "spend_hour") == [(1, 199), (1, 399), (1, 599), (2, 400)]
+
+
+def test_the_feed_and_its_events_agree_on_copies_ties_nulls_and_invalid_messages(spark, tmp_path):
+    def sent(offset, minute, value):
+        return message(offset, value, f"2025-03-02 00:0{minute}")
+
+    first = [sent(0, 0, event(1, bid=None)), sent(0, 0, event(1, bid=4)), sent(1, 0, event(2, publisher_id=None))]
+    # Damaged messages, made up for the test.
+    first += [sent(2, 0, None), sent(3, 0, ""), sent(4, 0, event(3, create_time=None))]
+    later = [sent(5, 1, event(1, None)), sent(6, 2, event(2, job_id=None)), sent(7, 3, event(1, bid=None))]
+    messages, feed = frame(spark, (first + later) * 2, MESSAGE), ChangeFeed(spark, tmp_path / "feed")
+    for minute in (1, 3, 4):
+        feed.publish(messages, at(f"2025-03-02 00:0{minute}"))
+    changes = tuples(feed.read(), "feed_minute", "publisher_id", "operation", "spend_change")
+    assert [(time.minute, *rest) for time, *rest in changes] == [
+        (0, 0, "insert", 1),
+        (0, 1, "insert", 4),
+        (1, 1, "delete", -4),
+        (2, 0, "delete", -1),
+        (3, 1, "insert", 0),
+    ]
+    assert tuples(feed.copy.read(), "publisher_id", "clicks", "spend_hour") == [(1, 1, 0)]
+    ingested = EventTable(spark, tmp_path / "ingested")
+    ingested.upsert(message_events(messages))
+    assert_same_rows(feed.events.read(), ingested.read())
+
+
 def test_a_later_load_adds_members_and_changes_no_key(spark, awkward_dir, tmp_path):
     def members():
         return [
