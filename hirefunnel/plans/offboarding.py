@@ -1,20 +1,23 @@
 """Handing a leaving company its data, and erasing it from the event tables, the warehouse and the job dimension."""
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hirefunnel.functions.clock import utc_date
 from hirefunnel.operators.dimension import job_owners
-from hirefunnel.operators.joins import lookup_join
+from hirefunnel.operators.joins import lookup_join, measured_size
 from hirefunnel.schemas import EVENT
 from hirefunnel.sources.fact_tables import FactTable
-from hirefunnel.sources.stored import StoredTable, days_of
+from hirefunnel.sources.stored import KeyedTable, StoredTable, days_of
 
 Stores = Mapping[str, StoredTable]
 
+# Adds to a store's rows whether each `leaves`.
+Flag = Callable[[DataFrame], DataFrame]
+
 
 def event_history_table(spark: SparkSession, path: str) -> StoredTable:
     """Events as they came, repeats included, divided by the UTC date of `ts`."""
@@ -47,11 +50,18 @@ def offboard_company(company_id: int | None, stores: Stores, export_dir: str) ->
     if leaving.progress["company_id"] != company_id:
         raise ValueError(f"{export_dir} holds the export of company {leaving.progress['company_id']}")
 
+    its_jobs = leaving.read().withColumn("is_its_job", F.lit(True))
+    flag = partial(_flagged, its_jobs=its_jobs, jobs_bytes=measured_size(its_jobs), company_id=company_id)
     for name, store in stores.items():
         export = _export_table(store, export_dir, name)
-        if not export.version:
-            export.append(_flagged(store.read(), leaving.read(), company_id).where("leaves"))
-        _erase(store, leaving.read(), company_id)
+        if export.version:
+            days = _leaving_days(store, store.days(), flag)
+        else:
+            days = _export(store, export, flag)
+            # The export has not seen versions that were since corrected. Only dates with unmerged writes hold any.
+            unmerged = store.days_by_state()[1] if isinstance(store, KeyedTable) else []
+            days += _leaving_days(store, [day for day in unmerged if day not in days], flag)
+        _erase(store, days, flag)
         store.discard_own_replaced_writes()
     return [path for store in stores.values() for path in store.unused_paths() if "write=" in path.rpartition("/")[2]]
 
@@ -81,10 +91,10 @@ def _export_table(store: StoredTable, export_dir: str, name: str) -> StoredTable
     return StoredTable(store.spark, f"{export_dir}/{name}", EVENT if "ts" in store.schema else store.schema)
 
 
-def _flagged(rows: DataFrame, leaving_jobs: DataFrame, company_id: int | None) -> DataFrame:
+def _flagged(rows: DataFrame, its_jobs: DataFrame, jobs_bytes: int, company_id: int | None) -> DataFrame:
     """Add whether each row of the dimension, the facts or the events `leaves`."""
     key = "id" if "id" in rows.columns else "job_id"
-    marked = lookup_join(rows, leaving_jobs.selectExpr(f"job_id AS {key}", "true AS is_its_job"), [key], "left")
+    marked = lookup_join(rows, its_jobs.withColumnRenamed("job_id", key), [key], "left", max_bytes=jobs_bytes)
     leaves = F.col("is_its_job")
     if "spend_hour" in rows.columns:
         leaves &= F.isnull("company_id")
@@ -93,13 +103,31 @@ def _flagged(rows: DataFrame, leaving_jobs: DataFrame, company_id: int | None) -
     return marked.withColumn("leaves", leaves.eqNullSafe(True))
 
 
-def _erase(store: StoredTable, leaving_jobs: DataFrame, company_id: int | None) -> None:
-    """Rewrite the dates that hold any such row, even if only as a version that has since been corrected."""
-    found = _flagged(store.versions(), leaving_jobs, company_id).where("leaves")
-    days = days_of(found.withColumn("day", F.col(store.by) if store.by else F.lit(None)), "day")
+def _export(store: StoredTable, export: StoredTable, flag: Flag) -> list[str | None]:
+    """Write the rows that leave to the export, and return the store's dates that they were found in on the way."""
+    seen = Observation()
+    # A set leaves null out, so the undated rows are counted beside it.
+    days, undated = F.collect_set(_day(store)).alias("days"), F.count_if(_day(store).isNull()).alias("undated")
+    export.append(flag(store.read()).where("leaves").observe(seen, days, undated))
+    return [*seen.get["days"], *([None] if seen.get["undated"] else [])]
+
+
+def _leaving_days(store: StoredTable, among: list[str | None], flag: Flag) -> list[str | None]:
+    """Search these dates for rows that leave, even if only as a version that has since been corrected."""
+    if not among:
+        return []
+    return days_of(flag(store.versions(among)).where("leaves").withColumn("day", _day(store)), "day")
+
+
+def _day(store: StoredTable) -> Column:
+    return (F.col(store.by) if store.by else F.lit(None)).cast("string")
+
+
+def _erase(store: StoredTable, days: list[str | None], flag: Flag) -> None:
+    """Rewrite these dates without the rows that leave."""
     if days:
         mark = store.mark() if isinstance(store, FactTable) else None
-        kept = _flagged(store.read(days), leaving_jobs, company_id).where("NOT leaves")
+        kept = flag(store.read(days)).where("NOT leaves")
         store.replace(kept, days, **({"mark": mark.isoformat()} if mark else {}))
 
 

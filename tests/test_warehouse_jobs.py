@@ -8,7 +8,7 @@ import pytest
 from hirefunnel.functions.clock import utc_date
 from hirefunnel.operators.funnel import hourly_facts
 from hirefunnel.operators.messages import message_events
-from hirefunnel.plans import change_feed, offboarding
+from hirefunnel.plans import change_feed, offboarding, queries
 from hirefunnel.plans.change_feed import ChangeFeed
 from hirefunnel.plans.recovery import recover_ids, recoveries
 from hirefunnel.plans.settlement import Settlement
@@ -23,13 +23,16 @@ from tests.support import (
     assert_matches_definition,
     assert_same_rows,
     at,
+    counted,
     event,
     frame,
     job_frame,
+    key_at,
     message,
     records,
     stop_at_commits,
     tuples,
+    write_tables,
 )
 
 START = at("2025-03-01")
@@ -119,6 +122,61 @@ def test_offboarding_names_the_files_of_earlier_runs_and_deletes_none_of_them(sp
         offboarding.offboard_company(8, stores, tmp_path / "export")
 
 
+def test_offboarding_reads_a_store_once_to_export_and_once_to_erase(spark, tmp_path, monkeypatch):
+    def noting_scan(table, folders):
+        scanned.append(table.path)
+        return counted(scan(table, folders), reads) if table.path.endswith("leaving_jobs") else scan(table, folders)
+
+    stores, scanned, scan = filled_stores(spark, tmp_path), [], StoredTable._scan
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(StoredTable, "_scan", noting_scan)
+    offboarding.offboard_company(7, stores, tmp_path / "export")
+    # The dimension is also read for its owners, and the warehouse for its mark.
+    assert [scanned.count(stores[name].path) for name in ("tracking", "job", "warehouse_facts")] == [2, 3, 3]
+    # The company's one job is read to size the list, and then for each export and each erasure.
+    assert reads.value == 1 + 2 * len(stores)
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_offboarding_finds_undated_repeated_and_corrected_rows_and_spares_other_dates(
+    spark, tmp_path, request, broadcast
+):
+    def on_day(day, job_id):
+        time = START + timedelta(days=day - 1)
+        return event(0, time, create_time=key_at(time, 0), job_id=job_id)
+
+    if not broadcast:
+        request.getfixturevalue("static_shuffles")
+    live, stores = open_stores(spark, tmp_path / "stores")
+    # A made-up key that is no UUID, and so has no date.
+    events = frame(spark, [event(0, None, create_time=""), on_day(1, 1), on_day(2, None), on_day(3, 2)] * 2)
+    stores["job"].append(job_frame(spark, (1, 7), (1, None), (2, 8)).withColumnRenamed("job_id", "id"))
+    stores["tracking"].append(events.withColumn("dates", utc_date("ts")))
+    stores["warehouse_facts"].create()
+    live.upsert(events)
+    live.upsert(frame(spark, [on_day(1, 2), on_day(3, 2)]), distinct_keys=True)
+    spared = set(tmp_path.glob("stores/*/*=2025-03-0[23]/*/*.parquet"))
+
+    assert offboarding.offboard_company(7, stores, tmp_path / "export") == []
+    receipt = offboarding.erasure_receipt(7, stores, tmp_path / "export").where("erased_rows > 0")
+    assert tuples(receipt, "store", "dates", "erased_rows") == [
+        ("job", None, 2),
+        ("tracking", None, 2),
+        ("tracking", START.date(), 2),
+        ("tracking_live", None, 1),
+    ]
+    files = set(tmp_path.glob("stores/**/*.parquet"))
+    on_disk = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    assert {row.get("job_id", row.get("id")) for row in on_disk} == {None, 2}
+    assert spared and spared < files
+
+
+def test_offboarding_without_any_owner_erases_nothing(spark, tmp_path):
+    tables = write_tables(tmp_path, tracking=[event(1)], tracking_live=[event(2)], job=[{"id": 1}])
+    receipt = tuples(queries.company_offboarding(spark, tables), "store", "company_id", "erased_rows", "kept_rows")
+    assert receipt == [(store, None, 0, 1) for store in ("job", "tracking", "tracking_live")]
+
+
 def test_changes_within_a_minute_net_out_and_an_emptied_grain_is_deleted(spark, tmp_path):
     versions = [("00:10", event(1, bid=9)), ("00:50", event(1, bid=2)), ("01:00", event(1, bid=2))]
     versions += [("02:00", event(1, bid=3)), ("03:00", event(1, "2025-03-01 11:00")), ("04:00", event(2))]
