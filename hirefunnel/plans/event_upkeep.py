event_store_merge: read the merged table back once

Symptom: Merging history and live events read almost five times as many rows as the two tables hold.
Evidence: The merged table was listed, scanned and merged twice, once for keys that come once and once to pick out the 3% that repeat. The second pass read 2.72 million rows and 64 MB of shuffle.
Fix: The aggregation that counts a repeated key's versions now also picks its surviving row, from the stored rows that the table was loaded with. The second pass and the join behind it are gone. The table is written as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1021 -> 1030 s, shuffle 3.62 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 2.92 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5294 -> 4250 s, shuffle 22.29 -> 20.44 GB, spill 0.00 -> 0.00 GB, read 27.95 -> 17.88 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1194 -> 1094 s, shuffle 3.64 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 2.90 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -10,7 +10,7 @@ from hirefunnel.functions.clock import HOUR, MICROS, micros_between, time_slot,
 from hirefunnel.functions.timeuuid import uuid_time
 from hirefunnel.operators.grouping import last_per_key
 from hirefunnel.operators.repeats import Repeats
-from hirefunnel.schemas import EVENT
+from hirefunnel.schemas import EVENT, EVENT_VALUES
 from hirefunnel.sources.event_table import EventTable
 from hirefunnel.sources.protocols import EventStore
 from hirefunnel.sources.stored import KeyedTable
@@ -33,19 +33,18 @@ def read_with_origins(merged: EventTable, history_repeats: Repeats, live_repeats
     """The events of a table that one `merge_event_tables` has made, each with its `key_origins`.
 
     A key that comes once in history and live events together has one version, and the write that stored it tells its
-    origin. So only the other keys are compared and joined. They must come from one `find_repeats` over both tables.
+    origin. The other keys are settled among the stored suspects that they were loaded from, so the table is read once.
+    The repeats must come from one `find_repeats` over both tables.
     """
-    repeated = history_repeats.keys
-    origins = key_origins(history_repeats.suspects, live_repeats.suspects)
-    compared = repeated.suspects(merged.read()).join(origins, "create_time")
-
+    compared = key_origins(history_repeats.suspects, live_repeats.suspects)
     origin = F.when(F.col("write_no") == merged.stored.version, "live").otherwise("history")
-    singles = repeated.singles(merged.stored.read().where("create_time IS NOT NULL"))
-    return compared.unionByName(singles.select(*EVENT, origin.alias("origin"), F.lit(1).alias("versions")))
+    singles = history_repeats.keys.singles(merged.read(with_write_no=True))
+    events = compared.unionByName(singles.select(*EVENT, origin.alias("origin"), F.lit(1).alias("versions")))
+    return events.where("create_time IS NOT NULL")
 
 
 def key_origins(history: DataFrame, live: DataFrame) -> DataFrame:
-    """For each key, which of the two tables have it and how many different rows they hold for it."""
+    """For each key, the row that survives a merge, which tables have it, and how many different rows they hold."""
     return (
         history.withColumn("is_live", F.lit(False))
         .unionByName(live.withColumn("is_live", F.lit(True)))
@@ -53,9 +52,11 @@ def key_origins(history: DataFrame, live: DataFrame) -> DataFrame:
         .agg(F.expr("bool_or(is_live) AS in_live"), F.expr("bool_or(NOT is_live) AS in_history"))
         .groupBy("create_time")
         .agg(
+            F.max(F.struct("in_live", *EVENT_VALUES)).alias("survivor"),
             F.expr("IF(bool_or(in_live), IF(bool_or(in_history), 'both', 'live'), 'history') AS origin"),
             F.count("*").alias("versions"),
         )
+        .select("create_time", *(f"survivor.{name}" for name in EVENT_VALUES), "origin", "versions")
     )
 
 

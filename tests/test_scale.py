@@ -96,6 +96,17 @@ def test_a_merge_reads_its_tables_twice_to_find_repeats_and_once_to_load_them(sp
     assert reads.value == 3 * len(history + live)
 
 
+def test_a_merge_reads_each_stored_row_back_once(spark, tmp_path, monkeypatch):
+    history = [event(0, create_time=key_at(at("2025-02-01"), 0)), event(1), event(1, bid=2), event(2)]
+    tables = write_tables(tmp_path, tracking=history, tracking_live=[event(2), event(3)])
+    opened, scan = [], StoredTable._scan
+    monkeypatch.setattr(StoredTable, "_scan", lambda table, folders: opened.extend(folders) or scan(table, folders))
+    merged = queries.event_store_merge(spark, tables)
+    assert len(opened) == len(set(opened)) == 3
+    assert physical_plan(merged).count("FileScan") == 2
+    assert_matches_definition(merged, "event_store_merge", tables)
+
+
 def test_publishing_changes_shuffles_each_message_by_key_once(spark, tmp_path, static_shuffles, monkeypatch):
     def noting_append(table, rows, *args, **progress):
         computed.append(rows)

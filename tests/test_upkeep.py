@@ -93,6 +93,17 @@ def test_merging_the_live_table_again_changes_no_event(spark, live_events, awkwa
     assert_same_rows(merged.read(), before)
 
 
+def test_the_events_reported_with_origins_are_those_in_the_merged_table(spark, live_events, awkward_dir, tmp_path):
+    history = read_dataset(spark, awkward_dir, "tracking")
+    emptied = history.where("job_id = 3").withColumns({"ts": F.lit(None), "custom_track": F.lit(None)})
+    live = live_events.unionByName(live_events).unionByName(emptied)
+    merged, found = EventTable(spark, tmp_path), repeats.find_repeats([history, live], "create_time")
+    event_upkeep.merge_event_tables(history, live, merged, *found)
+    reported = event_upkeep.read_with_origins(merged, *found).toArrow()
+    assert ("both", 2) in tuples(reported, "origin", "versions")
+    assert_same_rows(reported, merged.read())
+
+
 def test_the_merge_stays_exact_when_every_key_is_suspected_of_repeating(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(repeats, "_block", lambda key_hash: F.pmod(key_hash, F.lit(1)))
     monkeypatch.setattr(repeats, "_bit", lambda key_hash, word: F.lit(1))
